@@ -1 +1 @@
-"""Column expressions. They work row by row inside the JVM, on batches and streams alike."""
+"""Expressions that work within a row and never shuffle, on batches and streams alike."""

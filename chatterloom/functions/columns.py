@@ -7,7 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEYS_PER_MAP = 4
+LookUp = Callable[[Column], Column]
+
+_KEYS_PER_MAP = 2
 
 
 def named(name: str) -> Column:
@@ -35,19 +37,19 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def dictionary(entries: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+def dictionary(entries: Mapping[str, object], value_type: str) -> LookUp:
     """A function that looks a string column up in `entries`, giving null for absent keys.
 
     Spark searches a map entry by entry, so the entries are dealt to many short maps by checksum.
     """
-    maps = [{} for _ in range(len(entries) // _KEYS_PER_MAP + 1)]
+    mask = (1 << (len(entries) // _KEYS_PER_MAP).bit_length()) - 1
+    maps = [{} for _ in range(mask + 1)]
     for key, value in entries.items():
-        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+        maps[zlib.crc32(key.encode()) & mask][key] = value
     literal = constant(maps, f"array<map<string, {value_type}>>")
 
     def look_up(key: Column) -> Column:
-        slot = F.pmod(F.crc32(key), F.lit(len(maps))).cast("int")
-        return F.try_element_at(F.get(literal, slot), key)
+        return literal[F.crc32(key).bitwiseAND(mask)][key]
 
     return look_up
 

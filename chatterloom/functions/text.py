@@ -1,8 +1,14 @@
 """Trimming and scrubbing of social text, aware of Unicode throughout."""
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatterloom.functions.columns import let
+
 # The code points with the Unicode property White_Space.
 _WHITE_SPACE_CODES = (
     *range(0x09, 0x0E),
@@ -47,6 +53,16 @@ def collapse_space(text: Column) -> Column:
 
 def scrub_social(text: Column) -> Column:
     """Drop links and mentions, unwrap hashtags and tidy the spacing. Case is kept."""
-    text = F.regexp_replace(text, LINK, " ")
-    text = F.regexp_replace(text, MENTION, " ")
-    return collapse_space(F.regexp_replace(text, HASHTAG_SIGN, ""))
+    text = _replace_if_present(text, ("://", "www."), LINK, " ")
+    text = _replace_if_present(text, ("@",), MENTION, " ")
+    return collapse_space(_replace_if_present(text, ("#",), HASHTAG_SIGN, ""))
+
+
+def _replace_if_present(text: Column, marks: Sequence[str], pattern: str, replacement: str) -> Column:
+    """Every match holds one of the marks, and looking for these is much faster than matching."""
+
+    def replaced(text: Column) -> Column:
+        is_marked = reduce(operator.or_, (F.contains(text, F.lit(mark)) for mark in marks))
+        return F.when(is_marked, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+    return let(text, replaced)

@@ -1,11 +1,8 @@
-"""Ways to cut a text into tokens, and to count tokens within a row without a shuffle."""
-
-from collections.abc import Callable
+"""Ways to cut a text into tokens."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import let
 from chatterloom.functions.text import WORD_CHARACTER
 
 SENTIMENT_TOKEN = r"[\p{L}\p{N}_']+"
@@ -34,62 +31,3 @@ def search_tokens(text: Column) -> Column:
 def character_runs(text: Column, length: int) -> Column:
     """All overlapping runs of `length` code points, found in one pass over the text."""
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * length}))."), 1)
-
-
-def words_and_pairs(tokens: Column) -> Column:
-    """The tokens, followed by each pair of neighbours joined with a space."""
-
-    def extend(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.array_size(words))
-        pairs = F.transform(seconds, lambda second, at: F.concat_ws(" ", F.get(words, at), second))
-        return F.concat(words, pairs)
-
-    return let(tokens, extend)
-
-
-def term_counts(terms: Column) -> Column:
-    """One (term, occurrences) per distinct element."""
-    return let(
-        F.sort_array(terms),
-        lambda ordered: _per_run(
-            ordered,
-            lambda term, start, end: F.named_struct(
-                F.lit("term"), term, F.lit("occurrences"), end - start
-            ),
-        ),
-    )
-
-
-def token_positions(tokens: Column) -> Column:
-    """One (token, positions) per distinct element; positions ascend from 0."""
-    placed = F.transform(
-        tokens, lambda token, at: F.named_struct(F.lit("token"), token, F.lit("at"), at)
-    )
-
-    def group(ordered: Column) -> Column:
-        def entry(token: Column, start: Column, end: Column) -> Column:
-            positions = F.transform(F.sequence(start, end - 1), lambda i: F.get(ordered, i)["at"])
-            return F.named_struct(F.lit("token"), token, F.lit("positions"), positions)
-
-        return let(ordered["token"], lambda words: _per_run(words, entry))
-
-    return let(F.sort_array(placed), group)
-
-
-def _per_run(ordered: Column, describe: Callable[[Column, Column, Column], Column]) -> Column:
-    """`describe(value, start, end)` for each run of equal values in a sorted array."""
-    ends = F.array_compact(
-        F.transform(
-            ordered, lambda value, at: F.when(~F.equal_null(value, F.get(ordered, at + 1)), at + 1)
-        )
-    )
-
-    def runs(ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, run: describe(
-                F.element_at(ordered, end), F.coalesce(F.get(ends, run - 1), F.lit(0)), end
-            ),
-        )
-
-    return let(ends, runs)

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from chatterloom.functions.batches import count_terms
 
 _CELLS_PER_STEP = 2048
 
@@ -60,16 +61,8 @@ def tfidf_rows(token_lists: pa.Array, terms: pa.Array, idf: np.ndarray) -> Spars
 
     A term that is used tf times weighs (1 + ln tf) * idf.
     """
-    height, width = len(token_lists), max(1, len(terms))
-    tokens = pc.list_flatten(token_lists).cast(terms.type)
-    owners = np.repeat(np.arange(height), pc.list_value_length(token_lists).fill_null(0))
-    in_one_text = owners[:-1] == owners[1:]
-    pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], pa.scalar(" ", terms.type))
-    used = pa.chunked_array([tokens, pairs.filter(in_one_text)])
-    owners = np.concatenate([owners, owners[1:][in_one_text]])
-    found = pc.index_in(used, terms).fill_null(-1).to_numpy()
-    cells, uses = np.unique((owners * width + found)[found >= 0], return_counts=True)
-    rows, columns = np.divmod(cells, width)
+    _, rows, columns, uses = count_terms(token_lists, terms)
     weights = (1 + np.log(uses)) * idf[columns]
-    norms = np.sqrt(np.bincount(rows, weights**2, minlength=height))
-    return SparseRows(np.bincount(rows, minlength=height), columns, weights / norms[rows], len(terms))
+    norms = np.sqrt(np.bincount(rows, weights**2))
+    lengths = np.bincount(rows, minlength=len(token_lists))
+    return SparseRows(lengths, columns, weights / norms[rows], len(terms))

@@ -1,13 +1,13 @@
 """Joins against side tables that are usually small, each with a way out for when they are not."""
 
 import json
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import dictionary, with_computed
+from chatterloom.functions.columns import LookUp, dictionary, with_computed
 from chatterloom.functions.numbers import total
 from chatterloom.sources.scratch import checkpointed
 
@@ -57,32 +57,36 @@ def matching_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return stored.join(F.broadcast(digests), F.xxhash64(*key) == F.col("_digest"), "left_semi")
 
 
-def with_entries(rows: DataFrame, words: Column, word_list: DataFrame, name: str) -> DataFrame:
-    """Add the array `name`, which holds for each of `words` its entry in the list, or null.
+def with_word_list(
+    rows: DataFrame,
+    word_list: DataFrame,
+    words: Column,
+    derive: Callable[[LookUp], Mapping[str, Column]],
+) -> DataFrame:
+    """Add the columns of `derive(look_up)`, where `look_up` gives the entry of any of `words`.
 
     `word_list` has the columns `word`, unique, and `entry`. Up to `INLINE_WORDS` words become a
-    literal, which needs no shuffle and works on streams. A longer list is joined word by word.
+    literal, which needs no shuffle and works on streams. From a longer list, a join brings each
+    row just the entries of its own words.
     """
     listed = word_list.select(F.to_json(F.struct("word", "entry"))).head(INLINE_WORDS + 1)
-    entry_type = word_list.schema["entry"].dataType.simpleString()
     if len(listed) > INLINE_WORDS:
-        return _with_joined_entries(rows, words, word_list, name, entry_type)
+        joined = _with_own_entries(rows, word_list, words)
+        return with_computed(joined, **derive(partial(F.try_element_at, "_own"))).drop("_own")
     parsed = (json.loads(text) for (text,) in listed)
-    look_up = dictionary({item["word"]: item.get("entry") for item in parsed}, entry_type)
-    return with_computed(rows, **{name: F.transform(words, look_up)})
+    entries = {item["word"]: item.get("entry") for item in parsed}
+    entry_type = word_list.schema["entry"].dataType.simpleString()
+    return with_computed(rows, **derive(dictionary(entries, entry_type)))
 
 
-def _with_joined_entries(
-    rows: DataFrame, words: Column, word_list: DataFrame, name: str, entry_type: str
-) -> DataFrame:
+def _with_own_entries(rows: DataFrame, word_list: DataFrame, words: Column) -> DataFrame:
     if rows.isStreaming:
         raise ValueError(f"Apply a list of over {INLINE_WORDS} words inside foreachBatch.")
     keyed = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
-    places = keyed.select("_row", F.posexplode(words).alias("at", "word"))
-    entries = (
-        join_lookup(places, word_list, ["word"], "left")
+    used = keyed.select("_row", F.explode(F.array_distinct(words)).alias("word"))
+    own = (
+        join_lookup(used, word_list, ["word"])
         .groupBy("_row")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "entry")))["entry"].alias(name))
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "entry"))).alias("_own"))
     )
-    none = F.array().cast(f"array<{entry_type}>")
-    return keyed.join(entries, "_row", "left").withColumn(name, F.coalesce(name, none)).drop("_row")
+    return keyed.join(own, "_row", "left").drop("_row")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import let, with_computed
+from chatterloom.functions.columns import LookUp, let
 from chatterloom.functions.labels import ENGLISH, UNKNOWN_LANGUAGE
 from chatterloom.functions.numbers import total
 from chatterloom.functions.text import trim
 from chatterloom.functions.tokens import character_runs, letter_runs
-from chatterloom.operators.joins import join_lookup, with_entries
+from chatterloom.operators.joins import join_lookup, with_word_list
 from chatterloom.sources.scratch import checkpointed
 
 MIN_CODE_POINTS = 3
@@ -22,10 +22,14 @@ def with_language(texts: DataFrame, language_cues: DataFrame) -> DataFrame:
     cues = language_cues.groupBy("word").agg(
         F.collect_set(F.struct("lang", "weight")).alias("entry")
     )
-    cued = with_entries(texts, letter_runs(F.col("clean_text")), cues, "_cues")
-    strongest = let(F.flatten(F.array_compact("_cues")), _strongest_language)
-    lang = F.coalesce(F.when(_is_long_enough(), strongest), F.lit(UNKNOWN_LANGUAGE))
-    tagged = with_computed(cued, lang=lang).drop("_cues")
+    words = letter_runs(F.col("clean_text"))
+
+    def language(cues_of: LookUp) -> dict[str, Column]:
+        found = F.flatten(F.array_compact(F.transform(words, lambda word: cues_of(word))))
+        strongest = F.when(_is_long_enough(), let(found, _strongest_language))
+        return {"lang": F.coalesce(strongest, F.lit(UNKNOWN_LANGUAGE))}
+
+    tagged = with_word_list(texts, cues, words, language)
     return tagged.withColumn("sentiment_reliable", F.col("lang") == ENGLISH)
 
 

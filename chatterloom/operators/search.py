@@ -4,13 +4,16 @@ Folders are named after hash buckets rather than values, which bounds their numb
 value intact. Within a folder, sorted rows let Parquet skip files, row groups and pages.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterloom.functions.batches import locate_tokens
 from chatterloom.functions.columns import bucket_of, constant
-from chatterloom.functions.tokens import character_runs, search_tokens, token_positions
+from chatterloom.functions.tokens import character_runs, search_tokens
 from chatterloom.operators.joins import join_lookup
 
 INDEXED_FIELDS = ("clean_text", "keyword", "platform")
@@ -27,6 +30,9 @@ FACETS = (
 INLINE_PHRASES = 1_000
 
 _BUCKETS = 16
+_ENTRY_SCHEMA = """
+    row_id bigint, platform string, keyword string, field string, token string, positions array<int>
+"""
 
 
 def arrange_features(features: DataFrame) -> DataFrame:
@@ -63,11 +69,11 @@ def build_index(texts: DataFrame) -> DataFrame:
     Entries carry their post's platform and keyword, so that hits need no join back to the posts.
     Rebalancing splits a bucket with a very common token over as many files as it needs.
     """
-    fields = [part for name in INDEXED_FIELDS for part in (F.lit(name), F.col(name))]
-    post = ["row_id", "platform", "keyword"]
+    fields = [part for name in INDEXED_FIELDS for part in (F.lit(name), search_tokens(F.col(name)))]
+    per_field = F.stack(F.lit(len(INDEXED_FIELDS)), *fields).alias("field", "tokens")
     entries = (
-        texts.select(*post, F.stack(F.lit(len(INDEXED_FIELDS)), *fields).alias("field", "text"))
-        .select("field", F.inline(token_positions(search_tokens(F.col("text")))), *post)
+        texts.select("row_id", "platform", "keyword", per_field)
+        .mapInArrow(_index_entries, _ENTRY_SCHEMA)
         .withColumn("token_bucket", bucket_of(F.col("token"), _BUCKETS))
     )
     balanced = entries.hint("rebalance", *INDEX_FOLDERS)
@@ -132,6 +138,13 @@ def compare_matching(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
+def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        fields, tokens, positions = locate_tokens(batch["tokens"])
+        entries = batch.drop_columns("tokens").take(fields)
+        yield entries.append_column("token", tokens).append_column("positions", positions)
+
+
 def _candidates(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
     """Try a short list on every text; join a long one on up to three characters that must occur."""
     listed = needles.head(INLINE_PHRASES + 1)

@@ -1,15 +1,17 @@
 """Lexicon sentiment. Each post is scored within its own row, so scoring needs no shuffle."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import let, with_computed
+from chatterloom.functions.columns import LookUp, let, with_computed
 from chatterloom.functions.labels import ENGLISH, UNDETERMINED, label_of_score
 from chatterloom.functions.numbers import array_sum, ratio
 from chatterloom.functions.tokens import SENTIMENT_TOKEN, matches
-from chatterloom.operators.joins import with_entries
+from chatterloom.operators.joins import with_word_list
 
 COMPOUND_MODEL, POLARITY_MODEL = LEXICON_MODELS = ("lexicon_compound", "lexicon_polarity")
 
@@ -25,7 +27,7 @@ _CANCELLED_OUT = 1e-9
 
 
 def rule_entries(lexicon: DataFrame) -> DataFrame:
-    """The lexicon as a word list of (valence, boost, factor), for `with_hit_values`."""
+    """The lexicon as a word list of (valence, boost, factor), for `with_rule_score`."""
     entry = F.struct(
         F.nullif("valence", F.lit(0.0)).alias("valence"),
         "boost",
@@ -34,57 +36,46 @@ def rule_entries(lexicon: DataFrame) -> DataFrame:
     return lexicon.select(F.col("term").alias("word"), entry.alias("entry"))
 
 
-def with_hit_values(texts: DataFrame, text: str, token_pattern: str, entries: DataFrame) -> DataFrame:
-    """Add `_tokens` and, beside each, `_values`: its valence in context, null if it has none.
-
-    Capitals strengthen a word unless the whole text shouts. The three tokens before it first add
-    their boosts and then multiply it by their factors.
-    """
-    tokenised = texts.withColumns(
-        {"_tokens": matches(F.col(text), token_pattern), "_is_mixed": F.upper(text) != F.col(text)}
-    )
-    words = F.transform("_tokens", lambda token: F.lower(token))
-
-    def in_context(entry: Column, at: Column) -> Column:
-        token, valence = F.get("_tokens", at), entry["valence"]
-        before = [F.get("_entries", at - step) for step, _ in enumerate(BOOST_BY_DISTANCE, start=1)]
-        shouts = F.col("_is_mixed") & (F.upper(token) == token)
-        emphasis = sum(
-            (F.zeroifnull(other["boost"]) * fade for other, fade in zip(before, BOOST_BY_DISTANCE)),
-            F.when(shouts, CAPITALS_EMPHASIS).otherwise(0.0),
-        )
-        factors = (F.coalesce(other["factor"], F.lit(1.0)) for other in before)
-        value = math.prod(factors, start=valence + F.signum(valence) * emphasis)
-        return F.when(F.isnotnull(valence), value)
+def exclamation_emphasis(text: Column) -> Column:
+    marks = F.least(F.regexp_count(text, F.lit("!")), F.lit(MAX_EXCLAMATIONS))
+    return marks * EXCLAMATION_EMPHASIS
 
-    valued = with_entries(tokenised, words, entries, "_entries")
-    return valued.withColumn("_values", F.transform("_entries", in_context)).drop(
-        "_entries", "_is_mixed"
-    )
 
+def with_rule_score(
+    texts: DataFrame,
+    entries: DataFrame,
+    text: Column,
+    emphasis: Column,
+    token_pattern: str = SENTIMENT_TOKEN,
+    reweigh: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
+    """Add `hits`, the tokens with a valence, and `compound`, a score between -1 and 1.
 
-def compound_columns(values: Column, emphasis: Column) -> dict[str, Column]:
-    """`hits` and `compound`: the values' sum, pushed outward by `emphasis`, squeezed into -1..1."""
+    The score sums the hits' values in context, moves away from zero by `emphasis`, and is squeezed
+    into its range. `reweigh(tokens, values)` may adjust the values, which are null beside misses.
+    """
+    all_tokens = matches(text, token_pattern)
 
     def squeezed(summed: Column) -> Column:
-        pushed = summed + F.signum(summed) * emphasis
-        score = let(pushed, lambda s: s / F.sqrt(s * s + NORMALISER))
+        score = let(summed + F.signum(summed) * emphasis, lambda s: s / F.sqrt(s * s + NORMALISER))
         return F.when(F.abs(summed) >= _CANCELLED_OUT, score).otherwise(0.0)
 
-    hits = F.array_compact(values)
-    return {"hits": F.size(hits), "compound": let(array_sum(hits), squeezed)}
+    def hit_values(entry_of: LookUp) -> dict[str, Column]:
+        def valued(tokens: Column) -> Column:
+            found = F.transform(tokens, lambda token: entry_of(F.lower(token)))
+            values = let(found, lambda found: _values_in_context(text, tokens, found))
+            return F.array_compact(reweigh(tokens, values) if reweigh else values)
 
+        return {"_values": let(all_tokens, valued)}
 
-def exclamation_emphasis(text: Column) -> Column:
-    marks = F.least(F.regexp_count(text, F.lit("!")), F.lit(MAX_EXCLAMATIONS))
-    return marks * EXCLAMATION_EMPHASIS
+    valued_texts = with_word_list(texts, entries, _lowered(all_tokens), hit_values)
+    compound = let(array_sum(F.col("_values")), squeezed)
+    return with_computed(valued_texts, hits=F.size("_values"), compound=compound).drop("_values")
 
 
 def with_compound(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text") -> DataFrame:
     """Add `compound`, the production score, and `hits`, the number of words that carry it."""
-    valued = with_hit_values(texts, text, SENTIMENT_TOKEN, rule_entries(lexicon))
-    scores = compound_columns(F.col("_values"), exclamation_emphasis(F.col(text)))
-    return with_computed(valued, **scores).drop("_tokens", "_values")
+    return with_rule_score(texts, rule_entries(lexicon), F.col(text), exclamation_emphasis(F.col(text)))
 
 
 def with_polarity(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text") -> DataFrame:
@@ -92,17 +83,17 @@ def with_polarity(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text"
     entries = lexicon.where(F.isnotnull("polarity")).select(
         F.col("term").alias("word"), F.struct("polarity", "subjectivity").alias("entry")
     )
-    words = F.transform(matches(F.col(text), SENTIMENT_TOKEN), lambda token: F.lower(token))
+    tokens = matches(F.col(text), SENTIMENT_TOKEN)
+
+    def hits(entry_of: LookUp) -> dict[str, Column]:
+        return {"_hits": F.array_compact(F.transform(tokens, lambda token: entry_of(F.lower(token))))}
 
     def mean(field: str) -> Column:
-        return let(F.array_compact(f"_entries.{field}"), lambda own: ratio(array_sum(own), F.size(own)))
+        return let(F.array_compact(f"_hits.{field}"), lambda own: ratio(array_sum(own), F.size(own)))
 
-    return with_computed(
-        with_entries(texts, words, entries, "_entries"),
-        polarity_hits=F.size(F.array_compact("_entries")),
-        polarity=mean("polarity"),
-        subjectivity=mean("subjectivity"),
-    ).drop("_entries")
+    scores = {name: mean(name) for name in ("polarity", "subjectivity")}
+    found = with_word_list(texts, entries, _lowered(tokens), hits)
+    return found.withColumns({"polarity_hits": F.size("_hits"), **scores}).drop("_hits")
 
 
 def with_sentiment_label(scored: DataFrame) -> DataFrame:
@@ -125,3 +116,29 @@ def with_lexicon_predictions(texts: DataFrame, lexicon: DataFrame, text: str) ->
         label_of_score(F.col("compound")).alias(COMPOUND_MODEL),
         label_of_score(F.col("polarity")).alias(POLARITY_MODEL),
     )
+
+
+def _lowered(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.lower(token))
+
+
+def _values_in_context(text: Column, tokens: Column, entries: Column) -> Column:
+    """Capitals strengthen a word unless the whole text shouts. The three tokens before it first
+    add their boosts and then multiply it by their factors.
+    """
+
+    def value(is_mixed_case: Column, entry: Column, at: Column) -> Column:
+        token, valence = F.get(tokens, at), entry["valence"]
+        before = [F.get(entries, at - step) for step in range(1, len(BOOST_BY_DISTANCE) + 1)]
+        emphasis = sum(
+            (F.zeroifnull(other["boost"]) * fade for other, fade in zip(before, BOOST_BY_DISTANCE)),
+            F.when(is_mixed_case & (F.upper(token) == token), CAPITALS_EMPHASIS).otherwise(0.0),
+        )
+        factors = (F.coalesce(other["factor"], F.lit(1.0)) for other in before)
+        adjusted = math.prod(factors, start=valence + F.signum(valence) * emphasis)
+        return F.when(F.isnotnull(valence), adjusted)
+
+    return let(
+        F.upper(text) != text,
+        lambda is_mixed_case: F.transform(entries, partial(value, is_mixed_case)),
+    )

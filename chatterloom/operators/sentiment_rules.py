@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import let, with_computed
+from chatterloom.functions.columns import let
 from chatterloom.functions.tokens import SENTIMENT_TOKEN
 from chatterloom.operators import sentiment
 from chatterloom.sources.tables import small_table
@@ -92,11 +92,11 @@ QUESTION_EMPHASIS, MAX_QUESTION_EMPHASIS = 0.18, 0.96
 
 def with_full_compound(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text") -> DataFrame:
     """Add `hits` and `compound`. Where no extra rule applies, they equal the production score."""
-    valued = sentiment.with_hit_values(texts, text, _token_pattern(), _entries(lexicon))
-    weighed = valued.withColumn("_values", _weighed_by_contrast(F.col("_tokens"), F.col("_values")))
-    emphasis = sentiment.exclamation_emphasis(F.col(text)) + _question_emphasis(F.col(text))
-    scores = sentiment.compound_columns(F.col("_values"), emphasis)
-    return with_computed(weighed, **scores).drop("_tokens", "_values")
+    cased = F.col(text)
+    emphasis = sentiment.exclamation_emphasis(cased) + _question_emphasis(cased)
+    return sentiment.with_rule_score(
+        texts, _entries(lexicon), cased, emphasis, _token_pattern(), _weighed_by_contrast
+    )
 
 
 def _token_pattern() -> str:

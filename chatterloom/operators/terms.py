@@ -1,34 +1,40 @@
 """Terms are a text's tokens and its pairs of neighbouring tokens. Inputs have a `tokens` column."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterloom.functions.batches import count_terms
+from chatterloom.functions.columns import LookUp
 from chatterloom.functions.numbers import total
-from chatterloom.functions.tokens import term_counts, words_and_pairs
-from chatterloom.operators.joins import with_entries
+from chatterloom.operators.joins import with_word_list
 from chatterloom.sources.scratch import checkpointed
 
 MIN_DOC_FREQ = 5
 MAX_DOC_SHARE = 0.5
 
-# No real term is empty, so this one, added to every text, counts the texts in the same pass.
+# No real term is empty, so this one, which every text is said to hold, counts the texts.
 _EVERY_TEXT = ""
 _SKETCH_MERGERS = 256
 
 
-def count_terms(texts: DataFrame) -> DataFrame:
-    """One row per `row_id` and term with its occurrences, counted within the row."""
-    return texts.select("row_id", F.inline(term_counts(words_and_pairs(F.col("tokens")))))
+def term_counts(texts: DataFrame) -> DataFrame:
+    """One row per `row_id` and term with its occurrences, counted without a shuffle."""
+    schema = "row_id bigint, term string, occurrences int"
+    return texts.select("row_id", "tokens").mapInArrow(_counts_per_text, schema)
 
 
 def select_vocabulary(texts: DataFrame, max_terms: int) -> DataFrame:
     """The most used terms that are neither rare nor in most texts, with their smoothed `idf`."""
-    terms = F.array_append(words_and_pairs(F.col("tokens")), _EVERY_TEXT)
     doc_freq = F.col("doc_freq")
     frequent = checkpointed(
-        texts.select(F.inline(term_counts(terms)))
+        texts.select("tokens")
+        .mapInArrow(_counts_per_batch, "term string, doc_freq bigint, occurrences bigint")
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), F.sum("occurrences").alias("occurrences"))
+        .agg(F.sum(doc_freq).alias("doc_freq"), F.sum("occurrences").alias("occurrences"))
         .where(doc_freq >= MIN_DOC_FREQ)
     )
     documents = frequent.agg(F.max(doc_freq)).scalar()
@@ -47,9 +53,12 @@ def frequent_terms(texts: DataFrame, share: float = 0.001) -> DataFrame:
     two levels. They are sized so that no estimate is off by more than a quarter of `share`.
     """
     tracked, reported = int(12 / share), int(2 / share)
-    occurrences = texts.select(
-        F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("merger"),
-        F.explode(words_and_pairs(F.col("tokens"))).alias("term"),
+    pair = F.concat("token", F.lit(" "), F.get("tokens", F.col("at") + 1))
+    occurrences = (
+        texts.select("tokens", F.posexplode("tokens").alias("at", "token"))
+        .select(F.stack(F.lit(2), "token", pair).alias("term"))
+        .dropna()
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
     )
     merged = (
         occurrences.groupBy("merger")
@@ -73,13 +82,12 @@ def vocabulary_coverage(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     words = vocabulary.where(~F.col("term").contains(" ")).select(
         F.col("term").alias("word"), F.lit(True).alias("entry")
     )
-    per_post = with_entries(texts.dropna(subset="keyword"), F.col("tokens"), words, "found").select(
-        "platform",
-        "keyword",
-        F.size("found").alias("length"),
-        F.size(F.array_compact("found")).alias("known"),
-    )
-    tokens, unknown = F.sum("length"), F.sum(F.col("length") - F.col("known"))
+
+    def known(is_listed: LookUp) -> dict[str, Column]:
+        return {"known": F.size(F.filter("tokens", lambda token: is_listed(token)))}
+
+    per_post = with_word_list(texts.dropna(subset="keyword"), words, F.col("tokens"), known)
+    tokens, unknown = F.sum(F.size("tokens")), F.sum(F.size("tokens") - F.col("known"))
     return per_post.groupBy("platform", "keyword").agg(
         F.count("*").alias("posts"),
         tokens.alias("tokens"),
@@ -87,3 +95,22 @@ def vocabulary_coverage(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         F.try_divide(unknown, tokens).alias("unknown_share"),
         F.count_if(F.col("known") == 0).alias("blind_posts"),
     )
+
+
+def _counts_per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms, texts, codes, uses = count_terms(batch["tokens"])
+        columns = [batch["row_id"].take(texts), terms.take(codes), pa.array(uses, pa.int32())]
+        yield pa.record_batch(columns, ["row_id", "term", "occurrences"])
+
+
+def _counts_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms, _, codes, uses = count_terms(batch["tokens"])
+        yield pa.record_batch(
+            {
+                "term": pa.concat_arrays([terms, pa.array([_EVERY_TEXT], terms.type)]),
+                "doc_freq": np.append(np.bincount(codes), len(batch)),
+                "occurrences": np.append(np.bincount(codes, uses), len(batch)).astype(np.int64),
+            }
+        )

@@ -1,12 +1,13 @@
 """The text of a post as the scorers and models read it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterloom.functions.columns import LookUp
 from chatterloom.functions.entities import decode_entities
 from chatterloom.functions.text import is_non_blank, scrub_social
 from chatterloom.functions.tokens import term_tokens
-from chatterloom.operators.joins import with_entries
+from chatterloom.operators.joins import with_word_list
 
 
 def non_blank(posts: DataFrame) -> DataFrame:
@@ -26,10 +27,12 @@ def with_modelling_text(posts: DataFrame) -> DataFrame:
 def with_topic_tokens(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add `tokens`: the words of `clean_text` that are on no stop list, in order."""
     listed = stop_words.select("word", F.lit(True).alias("entry")).distinct()
-    words = texts.withColumn("_words", term_tokens(F.col("clean_text")))
-    marked = with_entries(words, F.col("_words"), listed, "_stopped")
-    kept = F.filter("_words", lambda _, at: F.isnull(F.get("_stopped", at)))
-    return marked.withColumn("tokens", kept).drop("_words", "_stopped")
+    words = term_tokens(F.col("clean_text"))
+
+    def kept(stopped: LookUp) -> dict[str, Column]:
+        return {"tokens": F.filter(words, lambda word: F.isnull(stopped(word)))}
+
+    return with_word_list(texts, listed, words, kept)
 
 
 def with_classifier_tokens(texts: DataFrame, text: str) -> DataFrame:

@@ -1,16 +1,13 @@
-"""Per-post features, one family at a time, and the mart that holds them all."""
+"""Per-post features, one family at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterloom.functions.structure import structure_features
-from chatterloom.jobs import features
 from chatterloom.operators import engagement, language
-from chatterloom.operators.features import with_sentiment
 from chatterloom.operators.ranking import with_row_number
 from chatterloom.plans.inputs import Inputs
 from chatterloom.sources.schemas import SHORT
-from chatterloom.sources.warehouse import Warehouse
 
 
 def dense_post_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,26 +62,3 @@ def approx_engagement_percentile(spark: SparkSession, data_dir: str) -> DataFram
     """Each post's percentile within its platform, estimated to 0.01 from a small summary."""
     estimated = engagement.with_estimated_percentile(Inputs(spark, data_dir).posts())
     return estimated.select("row_id", "platform", "engagement_raw", "pct_estimate", "high_estimate")
-
-
-def build_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feature job and return the mart: one row per non-blank post, with every feature."""
-    inputs = Inputs(spark, data_dir)
-    with inputs.release() as release:
-        features.build_mart(release, inputs.read("posts"), inputs.lists)
-    return release.read(features.MART)
-
-
-def upsert_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the posts up to a week before the latest, then merge in those of the last two weeks."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    latest = inputs.posts().agg(F.max("published_date")).first()[0]
-    age = F.datediff(F.lit(latest).cast("date"), "published_date")
-    scored = with_sentiment(inputs.spread_posts(), inputs.lists).drop("cased_text", "hits")
-    for in_batch in (age.isNull() | (age >= 7), age < 14):
-        with warehouse.release() as release:
-            features.merge_posts(release, scored.where(in_batch))
-    return warehouse.read(features.ROLLING_MART).select(
-        *("row_id", "platform", "sentiment_label", "engagement_pct", "engagement_tier"),
-        *("inserted", "previous_pct", "previous_tier"),
-    )

@@ -16,7 +16,7 @@ from chatterloom.plans.inputs import Inputs, with_topics
 
 def topic_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each post uses each word and word pair, once stop words are removed."""
-    return terms.count_terms(_tokenised(Inputs(spark, data_dir)))
+    return terms.term_counts(_tokenised(Inputs(spark, data_dir)))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
