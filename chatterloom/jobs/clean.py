@@ -1,11 +1,17 @@
-"""The cleaner: write the cleaned version of a table and account for what was changed."""
+"""The cleaner: write the cleaned version of a table and account for what was changed.
+
+`switches` are those of `Cleaner`. Each job returns the counts of the cleaning steps.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from chatterloom.operators.cleaning import Cleaner
+from chatterloom.operators.cleaning import ARRIVAL, Cleaner
 from chatterloom.operators.roles import infer_roles
+from chatterloom.sources.csv_files import parse_as
+from chatterloom.sources.schemas import Source
 from chatterloom.sources.warehouse import Release
 
 log = logging.getLogger(__name__)
@@ -15,8 +21,25 @@ def cleaned_name(platform: str) -> str:
     return f"{platform}_cleaned"
 
 
-def clean_table(release: Release, platform: str, table: DataFrame, cleaner: Cleaner) -> dict[str, int]:
-    """Replace the platform's cleaned table, and return the counts observed while writing it."""
+def clean_source(
+    release: Release, source: Source, table: DataFrame, **switches: bool
+) -> dict[str, int]:
+    """Clean a known source by its declared roles, and store it under its platform's name."""
+    cleaner = Cleaner(source.roles, **switches)
+    return _clean(release, source.platform, _as_declared(table, source), cleaner)
+
+
+def clean_unknown_table(
+    release: Release, platform: str, table: DataFrame, **switches: bool
+) -> dict[str, int]:
+    """Clean a table by roles that are inferred from it once, before any cleaning."""
+    roles = infer_roles(table)
+    log.info("Roles of %s: %s", platform, {name: str(role) for name, role in roles.items()})
+    return _clean(release, platform, table, Cleaner(roles, **switches))
+
+
+def _clean(release: Release, platform: str, table: DataFrame, cleaner: Cleaner) -> dict[str, int]:
+    """The counts are observed in the stage that writes, where a retried task counts only once."""
     steps = Observation()
     traced = cleaner.trace(table).observe(steps, *cleaner.step_counts())
     release.replace(cleaned_name(platform), cleaner.finish(traced))
@@ -24,8 +47,12 @@ def clean_table(release: Release, platform: str, table: DataFrame, cleaner: Clea
     return steps.get
 
 
-def clean_unknown_table(release: Release, platform: str, table: DataFrame, **switches: bool) -> dict[str, int]:
-    """Clean a table by roles that are inferred from it once, before any cleaning."""
-    roles = infer_roles(table)
-    log.info("Roles of %s: %s", platform, {name: str(role) for name, role in roles.items()})
-    return clean_table(release, platform, table, Cleaner(roles, **switches))
+def _as_declared(table: DataFrame, source: Source) -> DataFrame:
+    """A source read from CSV has guessed types, and its place in the file as arrival order."""
+    found = dict(table.dtypes)
+    arrival = F.col(ARRIVAL) if ARRIVAL in found else F.monotonically_increasing_id()
+    columns = [
+        name if found[name] == declared else parse_as(F.col(name).cast("string"), declared).alias(name)
+        for name, declared in source.columns.items()
+    ]
+    return table.select(arrival.cast("bigint").alias(ARRIVAL), *columns)

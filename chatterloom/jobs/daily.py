@@ -9,26 +9,25 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.jobs.clean import cleaned_name
 from chatterloom.jobs.collect import ARRIVAL, Intake, collect_fetch_log, collect_responses
-from chatterloom.jobs.unify import pool_name
 from chatterloom.operators.cleaning import Cleaner
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.pools import POOL_COLUMNS, to_pool
 from chatterloom.operators.ranking import with_row_number
 from chatterloom.session import concurrently
-from chatterloom.sources.schemas import COLLECTED_SOURCES, MODELLING_POOL, Source, ddl
+from chatterloom.sources.responses import fetch_day
+from chatterloom.sources.schemas import COLLECTED_SOURCES, Source, ddl
 from chatterloom.sources.tables import small_table
 from chatterloom.sources.warehouse import Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-RUN_LOG = "collection_runs"
+POOL = "daily/modelling_pool"
+RUN_LOG = "daily/runs"
 
-_POOL = pool_name(MODELLING_POOL)
 _EMPTY_POOL = {"pool_rows": 0, "pool_non_empty": 0, "pool_engagement": 0}
 _RUN_LOG_COLUMNS = {
     "run_date": "date",
@@ -37,11 +36,6 @@ _RUN_LOG_COLUMNS = {
 }
 
 
-def fetch_day() -> Column:
-    """The day of the run that a response belongs to."""
-    return F.col("fetched_at").cast("date")
-
-
 def load_history(warehouse: Warehouse, fetch_logs: Mapping[Source, DataFrame]) -> None:
     """Start the masters and the pool from the rows that earlier runs fetched."""
     with warehouse.release() as release:
@@ -75,6 +69,11 @@ def read_run_log(snapshot: Snapshot) -> DataFrame:
     return snapshot.read_or_empty(RUN_LOG, ddl(_RUN_LOG_COLUMNS))
 
 
+def read_pool(snapshot: Snapshot) -> DataFrame:
+    """The modelling pool that the runs have built so far."""
+    return snapshot.read_or_empty(POOL, ddl(POOL_COLUMNS))
+
+
 def admit_responses(release: Release, responses: DataFrame) -> dict[Source, Intake]:
     """Carry a batch of responses through the masters and cleaned tables into the pool."""
     return _admit(
@@ -88,7 +87,7 @@ def _admit(release: Release, collectors: Mapping[Source, Callable[[], Intake]])
         if not intake.added:
             return intake, None
         cleaned = Cleaner(source.roles, drop_repeats=False).clean(intake.new_rows)
-        stored, _ = release.append(cleaned_name(source.platform), cleaned)
+        stored, _ = release.append(f"daily/{source.platform}_cleaned", cleaned)
         return intake, to_pool(stored, source, keep=list(ARRIVAL))
 
     outcomes = concurrently(release.spark, [partial(collect_and_clean, s) for s in collectors])
@@ -99,11 +98,11 @@ def _admit(release: Release, collectors: Mapping[Source, Callable[[], Intake]])
 
 def _extend_pool(release: Release, posts: DataFrame) -> None:
     """Give the posts the pool's next row ids in arrival order, and keep its totals current."""
-    totals = dict(release.notes.get(_POOL, {}))
+    totals = dict(release.notes.get(POOL, {}))
     next_id = sum(own["pool_rows"] for own in totals.values())
     numbered = with_row_number(posts, "row_id", "arrival_id", then_by=["platform", "item_no"])
     shifted = numbered.withColumn("row_id", F.col("row_id") + next_id)
-    added, _ = release.append(_POOL, shifted.select(*POOL_COLUMNS))
+    added, _ = release.append(POOL, shifted.select(*POOL_COLUMNS))
     growth = added.groupBy("platform").agg(
         F.count("*").alias("pool_rows"),
         F.count_if(F.col("content") != "").alias("pool_non_empty"),
@@ -112,9 +111,9 @@ def _extend_pool(release: Release, posts: DataFrame) -> None:
     for row in growth.collect():
         before = totals.get(row.platform, _EMPTY_POOL)
         totals[row.platform] = {name: before[name] + row[name] for name in _EMPTY_POOL}
-    release.notes[_POOL] = totals
+    release.notes[POOL] = totals
 
 
 def _pool_totals(snapshot: Snapshot, source: Source) -> list[int]:
-    totals = snapshot.notes.get(_POOL, {}).get(source.platform, _EMPTY_POOL)
+    totals = snapshot.notes.get(POOL, {}).get(source.platform, _EMPTY_POOL)
     return [totals[name] for name in _EMPTY_POOL]

@@ -5,6 +5,7 @@ benchmark still has to beat the lexicon scorers on a gold sample of those posts.
 """
 
 import logging
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from chatterloom.operators.text import with_classifier_tokens
 from chatterloom.session import concurrently
 from chatterloom.sources.csv_files import as_report
 from chatterloom.sources.scratch import checkpointed
-from chatterloom.sources.warehouse import Release, Snapshot
+from chatterloom.sources.warehouse import Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +56,13 @@ def with_untrained_predictions(examples: DataFrame, known: DataFrame, lexicon: D
 
 
 def run_benchmark(
-    release: Release, examples: DataFrame, lexicon: DataFrame, models: Release | None = None
+    release: Release, short_posts: DataFrame, lexicon: DataFrame, models: Warehouse | None = None
 ) -> DataFrame:
-    """Rank six models on held-out examples and return the leaderboard, which is also written.
+    """Rank six models on held-out cleaned short posts; write and return the leaderboard.
 
     The best supervised model is saved in `models`, by default in the same release.
     """
-    split = split_examples(examples)
+    split = split_examples(evaluation.training_examples(short_posts))
     log.info("Class balance: %s", {r.label: r.share for r in evaluation.class_balance(split).collect()})
     train = part_of(split, sampling.TRAIN)
     training = TrainingSet.of(train)
@@ -84,7 +85,9 @@ def run_benchmark(
         (F.col("model") == best.name).alias("saved"),
     )
     release.export(LEADERBOARD, as_report(board, ["place"], decimals=4))
-    best.save(models or release)
+    apart = models is not None and models.root != release.root
+    with models.release() if apart else nullcontext(release) as destination:
+        best.save(destination)
     log.info("Saved %s, in place %d", best.name, places[best.name])
     return board
 

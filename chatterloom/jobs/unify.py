@@ -1,17 +1,17 @@
 """The unifier: cleaned sources in one layout, with biased sources kept out of the modelling pool."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from chatterloom.jobs.clean import cleaned_name
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.pools import POOL_COLUMNS, to_pool
 from chatterloom.session import concurrently
-from chatterloom.sources.schemas import SOURCES, Source, ddl
-from chatterloom.sources.warehouse import Release, Snapshot
+from chatterloom.sources.schemas import SOURCES, ddl
+from chatterloom.sources.warehouse import MissingTable, Release, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +33,16 @@ def read_pool(snapshot: Snapshot, pool: str) -> DataFrame:
     return snapshot.read_or_empty(pool_name(pool), ddl(POOL_COLUMNS))
 
 
-def build_pools(
-    release: Release, cleaned: Mapping[Source, DataFrame], tracked_keywords: DataFrame
-) -> PoolReport:
-    """Replace and export each pool that has a source. The cleaned tables should be stored ones."""
-    if not cleaned:
-        raise FileNotFoundError("None of the sources has a cleaned table")
+def build_pools(release: Release, tracked_keywords: DataFrame) -> PoolReport:
+    """Replace and export each pool for which some source has been cleaned."""
+    cleaned = {}
     for source in SOURCES:
-        if source not in cleaned:
+        if release.has(cleaned_name(source.platform)):
+            cleaned[source] = release.read(cleaned_name(source.platform))
+        else:
             log.warning("Skipping %s: it has no cleaned table", source.platform)
+    if not cleaned:
+        raise MissingTable("None of the sources has a cleaned table")
 
     def write(pool: str) -> dict[str, int]:
         mapped = (to_pool(t, s, tracked_keywords) for s, t in cleaned.items() if s.pool == pool)

@@ -50,11 +50,11 @@ def _statistics(strengths: np.ndarray, rows: SparseRows) -> np.ndarray:
     """The weight that each term gives each topic, then the log-likelihood and the total weight."""
     k = strengths.shape[1]
     starts = rows.offsets[:-1]
-    expected = _exp_digamma(strengths) / _exp_digamma(strengths.sum(axis=0))
+    expected = exp_digamma(strengths) / exp_digamma(strengths.sum(axis=0))
     term_affinity = expected.T.take(rows.columns, axis=1)
     amounts = np.ones((k, len(starts)))
     for _ in range(_INFERENCE_STEPS):
-        shares = np.repeat(_exp_digamma(amounts), rows.lengths, axis=1)
+        shares = np.repeat(exp_digamma(amounts), rows.lengths, axis=1)
         shares *= term_affinity
         shares *= rows.values / shares.sum(axis=0)
         amounts = 1 / k + np.add.reduceat(shares, starts, axis=1)
@@ -66,8 +66,8 @@ def _statistics(strengths: np.ndarray, rows: SparseRows) -> np.ndarray:
     return np.concatenate([given.ravel(), [min(log_likelihood, 0), rows.values.sum()]])
 
 
-def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """exp(digamma(x)) for x > 0: shift x up by three, where a short series is accurate to 1e-6."""
+def exp_digamma(x: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)) for x > 0: shift x up by three, where a short series is accurate to about 1e-5."""
     y = x + 2.5
     series = y + (1 / 24 - 37 / 5760 / (y * y)) / y
     return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.operators.keywords import with_keyword
-from chatterloom.sources.schemas import TABLES, Source
+from chatterloom.sources.schemas import SOURCES, TABLES, Source
 
 POOL_COLUMNS = {**TABLES["posts"], "source_key": "string"}
 
@@ -37,3 +37,10 @@ def to_pool(
         engagement.cast("bigint").alias("engagement_score"),
         F.col(source.identifier).alias("source_key"),
     )
+
+
+def as_posts(pool: DataFrame) -> DataFrame:
+    """A pool as the input of the feature jobs, with row ids that are unique across platforms."""
+    platforms = [source.platform for source in SOURCES]
+    lane = F.array_position(F.lit(platforms), F.col("platform")) - 1
+    return pool.withColumn("row_id", F.col("row_id") * len(platforms) + lane).select(*TABLES["posts"])

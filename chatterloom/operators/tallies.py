@@ -13,7 +13,8 @@ from chatterloom.operators.joins import union_all
 from chatterloom.sources.scratch import checkpointed
 
 TOPIC = ("dominant_topic_id", "dominant_topic_label")
-ALL_FACETS = ("platform", "keyword", "published_date", "sentiment_label", *TOPIC)
+POST_FACETS = ("platform", "keyword", "published_date", "sentiment_label")
+ALL_FACETS = (*POST_FACETS, *TOPIC)
 
 
 def tally(posts: DataFrame, *facets: str) -> DataFrame:

@@ -12,7 +12,6 @@ from chatterloom.operators.keywords import with_keyword
 from chatterloom.plans.inputs import Inputs
 from chatterloom.session import concurrently
 from chatterloom.sources.schemas import EDA_POOL, IMAGE, MODELLING_POOL, SHORT, SOURCES, VIDEO, Source
-from chatterloom.sources.warehouse import Release
 
 
 def clean_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +56,10 @@ def derive_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_unified_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the sources that exist, build the modelling and the exploration pool, and list both."""
     inputs = Inputs(spark, data_dir)
-    present = [source for source in SOURCES if inputs.has(source.table)]
+    raw = {source: inputs.read(source.table) for source in SOURCES if inputs.has(source.table)}
     with inputs.release() as release:
-        cleaned = concurrently(spark, [partial(_store_cleaned, inputs, release, s) for s in present])
-        unify.build_pools(release, dict(zip(present, cleaned)), inputs.read("tracked_keywords"))
+        concurrently(spark, [partial(clean.clean_source, release, *own) for own in raw.items()])
+        unify.build_pools(release, inputs.read("tracked_keywords"))
     pools = union_all(
         unify.read_pool(release, pool).withColumn("pool", F.lit(pool))
         for pool in (MODELLING_POOL, EDA_POOL)
@@ -71,9 +70,5 @@ def build_unified_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_source(inputs: Inputs, source: Source) -> DataFrame:
     with inputs.release() as release:
-        return _store_cleaned(inputs, release, source)
-
-
-def _store_cleaned(inputs: Inputs, release: Release, source: Source) -> DataFrame:
-    clean.clean_table(release, source.platform, inputs.read(source.table), Cleaner(source.roles))
+        clean.clean_source(release, source, inputs.read(source.table))
     return release.read(clean.cleaned_name(source.platform))

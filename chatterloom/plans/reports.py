@@ -9,7 +9,7 @@ from chatterloom.models.topics import TopicModel, coherences
 from chatterloom.operators import insights, summaries
 from chatterloom.operators.engagement import with_engagement
 from chatterloom.operators.language import english
-from chatterloom.operators.tallies import ALL_FACETS, TOPIC, side_by_side, tally
+from chatterloom.operators.tallies import ALL_FACETS, POST_FACETS, TOPIC, side_by_side, tally
 from chatterloom.plans.inputs import Inputs, with_topics
 from chatterloom.sources.warehouse import Warehouse
 
@@ -77,7 +77,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the posts afresh, write the dashboard's tables, and return its headline row."""
     inputs = Inputs(spark, data_dir)
     with inputs.release() as release:
-        reports.publish_dashboard(release, _sentiment_tally(inputs, "keyword", "published_date"))
+        reports.publish_dashboard(release, tally(inputs.scored_posts(), *POST_FACETS))
     return release.read(reports.HEADLINE)
 
 

@@ -12,6 +12,7 @@ from chatterloom.operators.language import english
 from chatterloom.operators.sentiment_rules import with_full_compound
 from chatterloom.operators.text import with_classifier_tokens
 from chatterloom.plans.inputs import Inputs
+from chatterloom.sources.schemas import SHORT
 from chatterloom.sources.scratch import checkpointed
 from chatterloom.sources.warehouse import Warehouse
 
@@ -104,7 +105,7 @@ def sentiment_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three classifiers, two lexicon scorers and a baseline, ranked on held-out examples."""
     inputs = Inputs(spark, data_dir)
     with inputs.release() as release:
-        return job.run_benchmark(release, inputs.examples(), inputs.lists.lexicon)
+        return job.run_benchmark(release, inputs.cleaned(SHORT), inputs.lists.lexicon)
 
 
 def gold_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def gold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon scorers and the benchmark's best classifier, ranked on the hand labels."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     with warehouse.release() as release:
-        job.run_benchmark(release, inputs.examples(), inputs.lists.lexicon)
+        job.run_benchmark(release, inputs.cleaned(SHORT), inputs.lists.lexicon)
     with warehouse.release() as release:
         return job.evaluate_on_gold(release, inputs.read("sentiment_gold"), inputs.lists.lexicon)
 

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterloom.jobs import collect, daily, unify
+from chatterloom.jobs import collect, daily
 from chatterloom.operators.joins import union_all
 from chatterloom.plans.inputs import Inputs
-from chatterloom.sources.schemas import IMAGE, MODELLING_POOL, VIDEO
+from chatterloom.sources.responses import fetch_day
+from chatterloom.sources.schemas import IMAGE, VIDEO
 from chatterloom.sources.warehouse import Warehouse
 from chatterloom.streaming import ingest, trends
 from chatterloom.streaming.replay import replay
@@ -36,9 +37,9 @@ def stream_responses_to_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling pool that a stream of landed responses builds from nothing."""
     warehouse = Warehouse.temporary(spark)
     job = partial(ingest.keep_pool_current, warehouse=warehouse)
-    replay(Inputs(spark, data_dir).read("api_responses"), F.unix_date(daily.fetch_day()), job)
+    replay(Inputs(spark, data_dir).read("api_responses"), F.unix_date(fetch_day()), job)
     post = ["keyword", "content", "author", "published_date", "engagement_score"]
-    return unify.read_pool(warehouse.snapshot(), MODELLING_POOL).select("platform", "source_key", *post)
+    return daily.read_pool(warehouse.snapshot()).select("platform", "source_key", *post)
 
 
 def stream_late_content(spark: SparkSession, data_dir: str) -> DataFrame:

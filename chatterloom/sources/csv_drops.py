@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chatterloom.functions.dates import parse_day
 from chatterloom.functions.file_names import file_tags
-from chatterloom.functions.numbers import parse_number
 from chatterloom.functions.text import WHITE_SPACE
-from chatterloom.sources.csv_files import BYTE_ORDER_MARK
+from chatterloom.sources.csv_files import BYTE_ORDER_MARK, parse_as
 from chatterloom.sources.schemas import SOURCES, Source
 
 _RECORDS_PER_BATCH = 10_000
@@ -79,10 +77,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def _field(name: str, data_type: str) -> Column:
     place = F.array_position("header", name).cast("int")
-    text = F.get("fields", place - 1)
-    if data_type in ("bigint", "double"):
-        return parse_number(text, data_type)
-    return parse_day(text) if data_type == "date" else text.try_cast(data_type)
+    return parse_as(F.get("fields", place - 1), data_type)
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

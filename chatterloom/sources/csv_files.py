@@ -16,6 +16,8 @@ from pyspark.sql.types import (
 )
 
 from chatterloom.functions.columns import named
+from chatterloom.functions.dates import parse_day
+from chatterloom.functions.numbers import parse_number
 from chatterloom.functions.text import WHITE_SPACE
 from chatterloom.sources.files import File
 
@@ -67,6 +69,13 @@ def read_export(spark: SparkSession, folders: list[str], schema: StructType) ->
     return rows.withColumns({name: F.from_json(named(name), kind) for name, kind in nested.items()})
 
 
+def parse_as(text: Column, data_type: str) -> Column:
+    """A field's text as a value of its declared type, or null if it is none."""
+    if data_type in ("bigint", "double"):
+        return parse_number(text, data_type)
+    return parse_day(text) if data_type == "date" else text.try_cast(data_type)
+
+
 def read_any(spark: SparkSession, location: str, charset: str = "utf-8") -> DataFrame:
     """A table of unknown layout: CSV if its name ends in '.csv', else Parquet."""
     if not File(spark, location).exists():

@@ -1,27 +1,27 @@
-"""Landed API responses: JSON payloads turned into rows of the raw tables."""
+"""Landed API responses: JSON payloads turned into rows of the raw tables.
+
+Items are parsed one by one, so that a malformed item doesn't take its neighbours with it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import let, with_computed
+from chatterloom.functions.columns import with_computed
 from chatterloom.sources.schemas import IMAGE, VIDEO, Source
 
-_VIDEO_PAYLOAD = """
-    video struct<id: struct<videoId: string>, snippet: struct<title: string>>,
-    items array<struct<snippet: struct<topLevelComment: struct<snippet: struct<
-        textDisplay: string, authorDisplayName: string, publishedAt: string, likeCount: bigint
-    >>>>>,
-    error string
-"""
-
+_PAYLOAD = """struct<
+    video: struct<id: struct<videoId: string>, snippet: struct<title: string>>,
+    items: array<string>,
+    error: string
+>"""
+_COMMENT = """struct<snippet: struct<topLevelComment: struct<snippet: struct<
+    textDisplay: string, authorDisplayName: string, publishedAt: string, likeCount: bigint
+>>>>"""
 # An id that arrives as a JSON number keeps all its digits because it is declared as a string.
-_IMAGE_PAYLOAD = """
-    items array<struct<
-        id: string, caption: string, ownerUsername: string, timestamp: string,
-        likesCount: bigint, commentsCount: bigint, url: string
-    >>,
-    error string
-"""
+_IMAGE_POST = """struct<
+    id: string, caption: string, ownerUsername: string, timestamp: string,
+    likesCount: bigint, commentsCount: bigint, url: string
+>"""
 
 # Raw columns and the fields of an item that they come from.
 _COMMENT_FIELDS = {
@@ -43,21 +43,35 @@ _IMAGE_FIELDS = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def fetch_day() -> Column:
+    """The day of the run that a response belongs to."""
+    return F.col("fetched_at").cast("date")
+
+
 def parse_responses(responses: DataFrame, source: Source) -> DataFrame:
     """One row per response of the source's platform, however often it was delivered.
 
     `items` holds its usable records. `failure` says why some or all are missing, if they are.
     """
-    schema, interpret = _PARSERS[source]
     own = responses.where(F.col("platform") == source.platform).dropDuplicates(["response_id"])
-    items, failure = interpret(F.col("body"))
-    return with_computed(own, body=F.from_json("payload", schema, _STRICT_JSON)).select(
+    # Spark ignores whatever follows a document. Only after a valid one does it reach the flag.
+    flagged = F.concat(F.lit('{"body":'), "payload", F.lit(',"is_valid":true}'))
+    document = F.from_json(flagged, f"body {_PAYLOAD}, is_valid boolean", _STRICT_JSON)
+    opened = with_computed(own, document=document).select("*", "document.*")
+    failure = (
+        F.when(F.isnull("payload"), "no_payload")
+        .when(F.isnull("is_valid"), "invalid_json")
+        .when(F.isnotnull("body.items"), F.col("defect"))
+        .when(F.isnotnull("body.error"), "api_error")
+        .otherwise("no_items")
+    )
+    return _INTERPRETERS[source](opened).select(
         "response_id",
         "platform",
         "keyword",
-        F.col("fetched_at").cast("date").alias("collected_at"),
-        items.alias("items"),
-        F.coalesce(_why_no_items(), failure).alias("failure"),
+        fetch_day().alias("collected_at"),
+        F.when(F.col("is_valid"), F.col("items")).alias("items"),
+        failure.alias("failure"),
     )
 
 
@@ -69,47 +83,41 @@ def fetched_rows(parsed: DataFrame, source: Source) -> DataFrame:
 
 def failures(parsed: DataFrame) -> DataFrame:
     """The parsed responses that failed in whole or in part."""
-    return parsed.where(F.col("failure").isNotNull()).drop("items")
-
-
-def _why_no_items() -> Column:
-    reason = (
-        F.when(F.isnull("payload"), "no_payload")
-        .when(F.isnull(F.try_parse_json("payload")), "invalid_json")
-        .when(F.isnotnull("body.error"), "api_error")
-        .otherwise("no_items")
+    return parsed.where(F.isnotnull("failure")).drop("items")
+
+
+def _with_comments(opened: DataFrame) -> DataFrame:
+    """A page of comments needs its video, and is trusted only up to its first incomplete item."""
+    video_id = F.col("body.video.id.videoId")
+    video = [video_id.alias("video_id"), F.col("body.video.snippet.title").alias("video_title")]
+
+    def record(comment: Column) -> Column:
+        is_complete = F.least(*(F.isnotnull(comment[name]) for name in _COMMENT_FIELDS.values()))
+        return F.when(is_complete, F.struct(*video, *_renamed(comment, _COMMENT_FIELDS)))
+
+    comments = _items(_COMMENT)["snippet"]["topLevelComment"]["snippet"]
+    gap = F.array_position(F.transform("records", lambda own: F.isnull(own)), True).cast("int")
+    trusted = F.when(gap > 0, F.slice("records", 1, gap - 1)).otherwise(F.col("records"))
+    return with_computed(opened, records=F.transform(comments, record)).withColumns(
+        {
+            "items": F.when(F.isnotnull(video_id), trusted),
+            "defect": F.when(F.isnull(video_id), "no_video_id").when(gap > 0, "incomplete_item"),
+        }
     )
-    return F.when(F.isnull("body.items"), reason)
 
 
-def _renamed(item: Column, fields: dict[str, str]) -> list[Column]:
-    return [item[field].alias(column) for column, field in fields.items()]
+def _with_image_posts(opened: DataFrame) -> DataFrame:
+    """Every image post is usable; what it lacks is null."""
+    items = F.transform(_items(_IMAGE_POST), lambda post: F.struct(*_renamed(post, _IMAGE_FIELDS)))
+    return opened.withColumns({"items": items, "defect": F.lit(None)})
 
 
-def _video_comments(body: Column) -> tuple[Column, Column]:
-    """A page of comments is trusted only up to its first incomplete one."""
-    video_id = body["video"]["id"]["videoId"]
-    video = [video_id.alias("video_id"), body["video"]["snippet"]["title"].alias("video_title")]
-    comments = body["items"]["snippet"]["topLevelComment"]["snippet"]
-    is_incomplete = F.transform(
-        comments, lambda item: F.greatest(*(F.isnull(item[f]) for f in _COMMENT_FIELDS.values()))
-    )
-    first_incomplete = F.array_position(is_incomplete, True)
-    usable = let(
-        first_incomplete,
-        lambda stop: F.filter(comments, lambda _, at: (stop == 0) | (at + 1 < stop)),
-    )
-    items = F.transform(usable, lambda item: F.struct(*video, *_renamed(item, _COMMENT_FIELDS)))
-    failure = F.when(F.isnull(video_id), "no_video_id").when(
-        first_incomplete > 0, "incomplete_item"
-    )
-    return F.when(F.isnotnull(video_id), items), failure
+def _items(schema: str) -> Column:
+    return F.transform("body.items", lambda item: F.from_json(item, schema))
 
 
-def _image_posts(body: Column) -> tuple[Column, Column]:
-    """Every image post is usable; what it lacks is null."""
-    items = F.transform(body["items"], lambda item: F.struct(*_renamed(item, _IMAGE_FIELDS)))
-    return items, F.lit(None)
+def _renamed(item: Column, fields: dict[str, str]) -> list[Column]:
+    return [item[field].alias(column) for column, field in fields.items()]
 
 
-_PARSERS = {VIDEO: (_VIDEO_PAYLOAD, _video_comments), IMAGE: (_IMAGE_PAYLOAD, _image_posts)}
+_INTERPRETERS = {VIDEO: _with_comments, IMAGE: _with_image_posts}

@@ -49,6 +49,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema, or with its own if none is declared."""
+        if not self.has(name):
+            raise FileNotFoundError(f"No input table at {self.location(name)}")
         reader = self.spark.read
         if name in TABLES:
             reader = reader.schema(ddl(TABLES[name]))
@@ -66,6 +68,10 @@ class Tables:
             return table.repartition(cores, named(table.columns[0]))
         return table
 
+    def stream(self, name: str) -> DataFrame:
+        """The files that land in a table's folder, as a stream with the declared schema."""
+        return self.spark.readStream.schema(ddl(TABLES[name])).parquet(self.location(name))
+
     @property
     def lists(self) -> WordLists:
         return WordLists(self.read)

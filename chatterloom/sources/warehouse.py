@@ -29,6 +29,10 @@ from chatterloom.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 
+class MissingTable(LookupError):
+    """The job that publishes a table has not run yet."""
+
+
 class ConcurrentRelease(RuntimeError):
     """Another job published while this release was being written."""
 
@@ -57,7 +61,7 @@ class Snapshot:
 
     def locations(self, name: str) -> list[str]:
         if not self.has(name):
-            raise LookupError(f"No table '{name}' has been published in {self.root}")
+            raise MissingTable(f"No table '{name}' has been published in {self.root}")
         return [f"{self.root}/{folder}" for folder in self.tables[name].folders]
 
     def read(self, name: str) -> DataFrame:
@@ -95,6 +99,11 @@ class Release(Snapshot):
             self.tables[name] = StoredTable("parquet", rows.schema.jsonValue(), [*earlier, folder])
         return added, count
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered over many small files."""
+        if len(self.locations(name)) > 1:
+            self.replace(name, self.read(name).hint("rebalance"))
+
     def export(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table, as CSV with one file per partition."""
         folder = self._new_folder(name)

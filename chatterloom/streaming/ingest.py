@@ -55,11 +55,11 @@ def suppress_refetches(posts: DataFrame, warehouse: Warehouse, days: int = 7) ->
 
 
 def route_by_lateness(
-    comments: DataFrame, warehouse: Warehouse, allowed_days: int = 7 * TREND_WEEKS
+    comments: DataFrame, warehouse: Warehouse, days: int = 7 * TREND_WEEKS
 ) -> DataStreamWriter:
-    """Keep comments that were collected in time apart from late and undated ones, losing none."""
+    """Keep comments collected within `days` of publication apart from late and undated ones."""
     delay = F.col("delay_days")
-    route = F.when(delay.isNull(), "undated").when(delay > allowed_days, "late").otherwise("on_time")
+    route = F.when(delay.isNull(), "undated").when(delay > days, "late").otherwise("on_time")
     routed = comments.withColumn(
         "delay_days", F.datediff("collected_at", parse_day(F.col("published_date")))
     ).withColumn("route", route)

@@ -3,11 +3,11 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chatterloom.session import build_session
 from chatterloom.sources.schemas import TABLES, ddl
-from chatterloom.sources.tables import small_table
+from chatterloom.sources.tables import WordLists, small_table
 from chatterloom.sources.warehouse import Warehouse
 from tests.support import Dataset
 
@@ -64,3 +64,35 @@ def dataset(spark, data_root) -> Iterator[Dataset]:
     tables = Dataset(spark, data_root / "sf0.01")
     yield tables
     tables.close()
+
+
+@pytest.fixture(scope="session")
+def lists(table) -> WordLists:
+    """Word lists that are short enough to work results out by hand."""
+    cues = [("the", "en", 4), ("a", "en", 1), ("a", "es", 1), ("muy", "es", 3), ("und", "de", 4)]
+    tables = {
+        "language_cues": table("language_cues", *(dict(zip(TABLES["language_cues"], c)) for c in cues)),
+        "sentiment_lexicon": table(
+            "sentiment_lexicon",
+            {"term": "good", "valence": 2.0, "polarity": 0.5, "subjectivity": 0.5, "negates": False},
+            {"term": "bad", "valence": -2.0, "polarity": -1.0, "negates": False},
+            {"term": "plain", "valence": 0.0, "polarity": 0.0, "subjectivity": 1.0, "negates": False},
+            {"term": "very", "boost": 0.3, "negates": False},
+            {"term": "not", "negates": True},
+            {"term": "never", "negates": True},
+            {"term": "isn't", "negates": True},
+        ),
+        "stop_words": table("stop_words", {"word": "the"}, {"word": "the"}, {"word": "very"}),
+    }
+    return WordLists(tables.get)
+
+
+@pytest.fixture(scope="session")
+def check(frame) -> Callable[[Column, dict], None]:
+    """Assert what an expression over the column `text` gives for each of some texts."""
+
+    def assert_results(expression: Column, expected: dict) -> None:
+        texts = frame("text string", *zip(expected))
+        assert dict(texts.select("text", expression).collect()) == expected
+
+    return assert_results
