@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from chatterloom.operators.cleaning import ARRIVAL, Cleaner
 from chatterloom.operators.roles import infer_roles
-from chatterloom.sources.csv_files import parse_as
 from chatterloom.sources.schemas import Source
+from chatterloom.sources.scratch import checkpointed
 from chatterloom.sources.warehouse import Release
 
 log = logging.getLogger(__name__)
@@ -24,9 +24,13 @@ def cleaned_name(platform: str) -> str:
 def clean_source(
     release: Release, source: Source, table: DataFrame, **switches: bool
 ) -> dict[str, int]:
-    """Clean a known source by its declared roles, and store it under its platform's name."""
-    cleaner = Cleaner(source.roles, **switches)
-    return _clean(release, source.platform, _as_declared(table, source), cleaner)
+    """Clean a known source by its declared roles, and store it under its platform's name.
+
+    Rows that come without an arrival order, as in a CSV file, take their order in the input.
+    """
+    if ARRIVAL not in table.columns:
+        table = checkpointed(table.select(F.monotonically_increasing_id().alias(ARRIVAL), "*"))
+    return _clean(release, source.platform, table, Cleaner(source.roles, **switches))
 
 
 def clean_unknown_table(
@@ -45,14 +49,3 @@ def _clean(release: Release, platform: str, table: DataFrame, cleaner: Cleaner)
     release.replace(cleaned_name(platform), cleaner.finish(traced))
     log.info("Cleaned %s: %s", platform, steps.get)
     return steps.get
-
-
-def _as_declared(table: DataFrame, source: Source) -> DataFrame:
-    """A source read from CSV has guessed types, and its place in the file as arrival order."""
-    found = dict(table.dtypes)
-    arrival = F.col(ARRIVAL) if ARRIVAL in found else F.monotonically_increasing_id()
-    columns = [
-        name if found[name] == declared else parse_as(F.col(name).cast("string"), declared).alias(name)
-        for name, declared in source.columns.items()
-    ]
-    return table.select(arrival.cast("bigint").alias(ARRIVAL), *columns)

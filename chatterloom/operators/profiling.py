@@ -109,10 +109,10 @@ def _one_pass(table: DataFrame, rows: list[Column]) -> DataFrame:
 
 def _metrics(table: DataFrame, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     def row(column_name: str, metric: str, figure: Column) -> Column:
-        return F.struct(F.lit(column_name), F.lit(metric), figure.cast("double"))
+        return F.struct(F.lit(column_name), F.lit(metric), F.lit(""), figure.cast("double"))
 
     rows = [row(name, *metric) for name, metrics in figures.items() for metric in metrics.items()]
-    return _one_pass(table, rows).toDF("column_name", "metric", "metric_value")
+    return _one_pass(table, rows).toDF(*METRIC_KEY, "metric_value")
 
 
 def _summary(table: DataFrame, roles: Mapping[str, Role]) -> DataFrame:

@@ -20,6 +20,7 @@ from chatterloom.functions.dates import parse_day
 from chatterloom.functions.numbers import parse_number
 from chatterloom.functions.text import WHITE_SPACE
 from chatterloom.sources.files import File
+from chatterloom.sources.schemas import SOURCES
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -86,23 +87,25 @@ def read_any(spark: SparkSession, location: str, charset: str = "utf-8") -> Data
 
 
 def read_csv(spark: SparkSession, location: str, charset: str = "utf-8") -> DataFrame:
-    """CSV files with a header, with trimmed column names and inferred numbers and booleans.
+    """CSV files with a header, whose names are trimmed.
 
-    Timestamps stay text, so that the cleaner sees them as they were written.
+    A header of a known source gives that source's types. Otherwise numbers and booleans are
+    inferred, while timestamps stay text so that the cleaner sees them as they were written.
     """
     is_windows = codecs.lookup(charset).name == "cp1252"
     options = {**_DIALECT, "encoding": "iso-8859-1" if is_windows else charset}
-    inferred = spark.read.options(**options, inferSchema=True).csv(location).schema
-    schema = StructType(
-        [
-            StructField(f.name, f.dataType if isinstance(f.dataType, _INFERRED) else StringType())
-            for f in inferred
-        ]
-    )
-    rows = spark.read.options(**options).csv(location, schema=schema)
-    names = schema.names
-    if is_windows:
-        texts = [f.name for f in schema if isinstance(f.dataType, StringType)]
-        rows = rows.withColumns({n: F.translate(named(n), _AS_LATIN, _AS_WINDOWS) for n in texts})
-        names = [name.translate(str.maketrans(_AS_LATIN, _AS_WINDOWS)) for name in names]
-    return rows.toDF(*(name.strip(WHITE_SPACE + BYTE_ORDER_MARK) for name in names))
+    texts = spark.read.options(**options).csv(location)
+    fields = {}
+    for name in texts.columns:
+        text = F.translate(named(name), _AS_LATIN, _AS_WINDOWS) if is_windows else named(name)
+        shown = name.translate(str.maketrans(_AS_LATIN, _AS_WINDOWS)) if is_windows else name
+        fields[shown.strip(WHITE_SPACE + BYTE_ORDER_MARK)] = text
+
+    types = next((s.columns for s in SOURCES if s.columns.keys() == fields.keys()), None)
+    if types is None:
+        inferred = spark.read.options(**options, inferSchema=True).csv(location).schema
+        types = {
+            name: own.dataType.simpleString() if isinstance(own.dataType, _INFERRED) else "string"
+            for name, own in zip(fields, inferred, strict=True)
+        }
+    return texts.select([parse_as(text, types[name]).alias(name) for name, text in fields.items()])
