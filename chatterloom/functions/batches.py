@@ -37,16 +37,22 @@ def count_terms(token_lists: pa.Array, terms: pa.Array | None = None) -> TermCou
     return TermCounts(terms, *np.divmod(cells, width), uses)
 
 
-def locate_tokens(token_lists: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """For each distinct token of each text: the text, the token, and its positions from 0."""
+def invert(token_lists: pa.Array, owners: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    """Each distinct token with its postings: per text that has it, its owner and the `positions`."""
     tokens, texts = _flattened(token_lists)
+    positions = np.arange(len(texts)) - np.searchsorted(texts, texts)
     encoded = tokens.dictionary_encode()
-    cells = texts * len(encoded.dictionary) + encoded.indices.to_numpy()
-    order = np.argsort(cells, kind="stable")
-    starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    positions = order - np.searchsorted(texts, texts)
-    lists = pa.ListArray.from_arrays(np.append(starts, len(order)), positions.astype(np.int32))
-    return texts[starts], tokens.take(order[starts]), lists
+    order = np.argsort(encoded.indices.to_numpy(), kind="stable")
+    codes, texts = encoded.indices.to_numpy()[order], texts[order]
+    firsts, placed = _runs(codes * np.int64(len(owners)) + texts, positions[order].astype(np.int32))
+    postings = owners.take(texts[firsts]).append_column("positions", placed)
+    return encoded.dictionary, _runs(codes[firsts], postings.to_struct_array())[1]
+
+
+def _runs(keys: np.ndarray, values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Where each run of equal keys starts, and its values as a list."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return starts, pa.ListArray.from_arrays(np.append(starts, len(keys)), values)
 
 
 def _flattened(token_lists: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatterloom.functions.columns import constant, dictionary, let
+from chatterloom.functions.tokens import from_fixed_width
 
 _ENTITY = "&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]{1,31};?)"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
@@ -62,5 +63,5 @@ def _character(code: Column) -> Column:
         F.when(invalid, _REPLACEMENT_CHARACTER)
         .when(non_character, "")
         .when(code < len(LOW_CODES), F.get(constant(LOW_CODES, "array<string>"), code))
-        .otherwise(F.decode(F.unhex(F.format_string("0000feff%08x", code)), "UTF-32"))
+        .otherwise(from_fixed_width(F.unhex(F.lpad(F.hex(code), 8, "0"))))
     )

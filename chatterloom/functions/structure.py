@@ -4,7 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatterloom.functions.numbers import ratio
-from chatterloom.functions.text import HASHTAG_SIGN, LINK, MENTION, NON_SPACE, SPACE
+from chatterloom.functions.text import (
+    HASHTAG_SIGN,
+    LINK,
+    LINK_MARKS,
+    MENTION,
+    collapse_space,
+    contains_any,
+    count_of,
+)
 
 # The code points counted as emoji: pictographs, symbols and dingbats, game tiles, and arrows.
 EMOJI = r"[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}\x{1F000}-\x{1F0FF}\x{2190}-\x{21FF}]"
@@ -13,22 +21,22 @@ EMOJI = r"[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}\x{1F000}-\x{1F0FF}\x{2190}-\x{21
 def structure_features(text: Column) -> dict[str, Column]:
     """Ten measures of length, tagging and emphasis, by name. Lengths are in code points."""
 
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def occurrences(pattern: str, possible: Column) -> Column:
+        return F.when(possible, F.regexp_count(text, F.lit(pattern))).otherwise(0)
 
-    def length_without(pattern: str) -> Column:
-        return F.length(F.regexp_replace(text, pattern + "+", ""))
-
-    words = occurrences(NON_SPACE + "+")
+    spaced = collapse_space(text)
+    spaces = count_of(" ", spaced)
+    words = spaces + (spaced != "").cast("int")
+    letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
     return {
         "char_len": F.length(text),
         "word_count": words,
-        "avg_word_len": ratio(length_without(SPACE), words),
-        "hashtag_count": occurrences(HASHTAG_SIGN),
-        "mention_count": occurrences(MENTION),
-        "url_count": occurrences(LINK),
-        "emoji_count": occurrences(EMOJI),
-        "uppercase_ratio": ratio(occurrences(r"\p{Lu}"), length_without(r"\P{L}")),
-        "exclaim_count": occurrences("!"),
-        "question_count": occurrences(r"\?"),
+        "avg_word_len": ratio(F.length(spaced) - spaces, words),
+        "hashtag_count": occurrences(HASHTAG_SIGN, contains_any(text, ["#"])),
+        "mention_count": occurrences(MENTION, contains_any(text, ["@"])),
+        "url_count": occurrences(LINK, contains_any(text, LINK_MARKS)),
+        "emoji_count": occurrences(EMOJI, F.octet_length(text) > F.length(text)),
+        "uppercase_ratio": ratio(F.regexp_count(text, F.lit(r"\p{Lu}")), letters),
+        "exclaim_count": count_of("!", text),
+        "question_count": count_of("?", text),
     }

@@ -23,6 +23,7 @@ SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 LINK = rf"(?:https?://|www\.){NON_SPACE}+"
+LINK_MARKS = ("://", "www.")
 MENTION = rf"@{WORD_CHARACTER}+"
 HASHTAG_SIGN = rf"#(?={WORD_CHARACTER})"
 
@@ -53,16 +54,23 @@ def collapse_space(text: Column) -> Column:
 
 def scrub_social(text: Column) -> Column:
     """Drop links and mentions, unwrap hashtags and tidy the spacing. Case is kept."""
-    text = _replace_if_present(text, ("://", "www."), LINK, " ")
-    text = _replace_if_present(text, ("@",), MENTION, " ")
-    return collapse_space(_replace_if_present(text, ("#",), HASHTAG_SIGN, ""))
+    text = _replace_if_marked(text, LINK_MARKS, LINK, " ")
+    text = _replace_if_marked(text, ["@"], MENTION, " ")
+    return collapse_space(_replace_if_marked(text, ["#"], HASHTAG_SIGN, ""))
 
 
-def _replace_if_present(text: Column, marks: Sequence[str], pattern: str, replacement: str) -> Column:
-    """Every match holds one of the marks, and looking for these is much faster than matching."""
+def contains_any(text: Column, marks: Sequence[str]) -> Column:
+    """A cheap test for whether a pattern that needs one of these marks is worth trying."""
+    return reduce(operator.or_, (F.contains(text, F.lit(mark)) for mark in marks))
 
-    def replaced(text: Column) -> Column:
-        is_marked = reduce(operator.or_, (F.contains(text, F.lit(mark)) for mark in marks))
-        return F.when(is_marked, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+def count_of(mark: str, text: Column) -> Column:
+    """How often an ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+
+
+def _replace_if_marked(text: Column, marks: Sequence[str], pattern: str, by: str) -> Column:
+    def replaced(own: Column) -> Column:
+        return F.when(contains_any(own, marks), F.regexp_replace(own, pattern, by)).otherwise(own)
 
     return let(text, replaced)

@@ -1,6 +1,8 @@
 """Ways to cut a text into tokens."""
 
-from pyspark.sql import Column
+import codecs
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.functions.text import WORD_CHARACTER
@@ -28,6 +30,25 @@ def search_tokens(text: Column) -> Column:
     return matches(F.lower(text), r"[\p{L}\p{N}]+")
 
 
-def character_runs(text: Column, length: int) -> Column:
-    """All overlapping runs of `length` code points, found in one pass over the text."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * length}))."), 1)
+def fixed_width(text: Column) -> Column:
+    """The text as four bytes per code point. Any part of that can be cut out in constant time."""
+    return F.encode(text, "UTF-32")
+
+
+def from_fixed_width(code_points: Column) -> Column:
+    """The inverse of `fixed_width`. The added byte order mark protects one that the text has."""
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), code_points), "UTF-32")
+
+
+def with_character_runs(rows: DataFrame, text: Column, length: int) -> DataFrame:
+    """One row per overlapping run of `length` code points, as a fixed-width `gram`.
+
+    A text that has no such run keeps one row, with a null gram.
+    """
+    size, last = 4 * length, F.octet_length("_code_points") - 4 * length + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(4)))
+    return (
+        rows.withColumn("_code_points", fixed_width(text))
+        .withColumn("_start", F.explode_outer(starts))
+        .select(*rows.columns, F.substring("_code_points", "_start", size).alias("gram"))
+    )

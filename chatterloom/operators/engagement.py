@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chatterloom.functions.columns import constant
 from chatterloom.operators.joins import join_lookup
-from chatterloom.operators.ranking import quantiles, with_running_total
+from chatterloom.operators.quantiles import quantiles
+from chatterloom.operators.ranking import with_running_total
 from chatterloom.sources.scratch import checkpointed
 
 HIGH_PERCENTILE = 0.75
@@ -21,7 +22,8 @@ FEATURES = (
     "engagement_tier",
 )
 
-_SUMMARY_STEPS = 200
+_SUMMARY_BITS = 8
+_SUMMARY_STEPS = 2**_SUMMARY_BITS - 1
 _SUMMARY_ACCURACY = 1_000
 
 
@@ -47,33 +49,29 @@ def with_estimated_percentile(posts: DataFrame) -> DataFrame:
     among these, which is off by at most half a step plus the sketch's error.
     """
     scored = posts.withColumn("engagement_raw", raw_engagement())
-    shares = constant([(step + 0.5) / _SUMMARY_STEPS for step in range(_SUMMARY_STEPS)], "array<double>")
-    summary = (
-        scored.groupBy("platform")
-        .agg(F.percentile_approx("engagement_raw", shares, _SUMMARY_ACCURACY).alias("steps"))
-        .select("platform", _levels(F.col("steps")).alias("_levels"))
-    )
     raw = F.col("engagement_raw")
-    half_steps = F.aggregate(
-        "_levels",
-        F.lit(0.0),
-        lambda so_far, level: so_far + (F.signum(raw - level["score"]) + 1) * level["steps"],
-    )
-    estimated = join_lookup(scored, summary, ["platform"]).withColumn(
-        "pct_estimate", half_steps / (2 * _SUMMARY_STEPS)
+    shares = [(step + 0.5) / _SUMMARY_STEPS for step in range(_SUMMARY_STEPS)]
+    steps = F.percentile_approx(raw, constant(shares, "array<double>"), _SUMMARY_ACCURACY)
+    summary = scored.groupBy("platform").agg(steps.alias("_steps"))
+    placed = join_lookup(scored, summary, ["platform"])
+    placed = _with_steps_up_to(_with_steps_up_to(placed, "_below", raw - 1), "_reached", raw)
+    estimate = (F.col("_below") + F.col("_reached")) / (2 * _SUMMARY_STEPS)
+    return placed.select(
+        *scored.columns,
+        estimate.alias("pct_estimate"),
+        (estimate >= HIGH_PERCENTILE).cast("int").alias("high_estimate"),
     )
-    is_high = F.col("pct_estimate") >= HIGH_PERCENTILE
-    return estimated.withColumn("high_estimate", is_high.cast("int")).drop("_levels")
 
 
-def _levels(steps: Column) -> Column:
-    """The distinct scores among a summary's steps, each with how many steps it takes."""
-    return F.transform(
-        F.array_distinct(steps),
-        lambda score: F.struct(
-            score.alias("score"), F.size(F.filter(steps, lambda step: step == score)).alias("steps")
-        ),
-    )
+def _with_steps_up_to(rows: DataFrame, name: str, score: Column) -> DataFrame:
+    """Add how many of the ascending `_steps` are at most the score, by an unrolled binary search."""
+    count = F.lit(0)
+    for bit in reversed(range(_SUMMARY_BITS)):
+        further = count + 2**bit
+        reached = F.element_at("_steps", further) <= score
+        rows = rows.withColumn(name, F.when(reached, further).otherwise(count))
+        count = F.col(name)
+    return rows
 
 
 def _scale(population: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.functions.numbers import total
-from chatterloom.operators.ranking import place_by, quantiles
+from chatterloom.operators.quantiles import quantiles
+from chatterloom.operators.ranking import place_by
 from chatterloom.operators.tallies import tally
 
 

@@ -7,7 +7,12 @@ from chatterloom.functions.columns import LookUp, let
 from chatterloom.functions.labels import ENGLISH, UNKNOWN_LANGUAGE
 from chatterloom.functions.numbers import total
 from chatterloom.functions.text import trim
-from chatterloom.functions.tokens import character_runs, letter_runs
+from chatterloom.functions.tokens import (
+    fixed_width,
+    from_fixed_width,
+    letter_runs,
+    with_character_runs,
+)
 from chatterloom.operators.joins import join_lookup, with_word_list
 from chatterloom.sources.scratch import checkpointed
 
@@ -40,10 +45,14 @@ def english(texts: DataFrame) -> DataFrame:
 
 def trigram_profiles(labelled: DataFrame, text: str) -> DataFrame:
     """Per two-letter `lang` and character trigram: occurrences and add-one smoothed `log_prob`."""
-    grams = labelled.where(F.col("lang").rlike(r"^[a-z]{2}\z")).select(
-        "lang", F.explode(character_runs(F.lower(text), 3)).alias("gram")
+    coded = labelled.where(F.col("lang").rlike(r"^[a-z]{2}\z"))
+    counts = checkpointed(
+        with_character_runs(coded, F.lower(text), 3)
+        .dropna(subset="gram")
+        .groupBy("lang", "gram")
+        .agg(F.count("*").alias("occurrences"))
+        .withColumn("gram", from_fixed_width(F.col("gram")))
     )
-    counts = checkpointed(grams.groupBy("lang", "gram").agg(F.count("*").alias("occurrences")))
     log_prob = F.log((F.col("occurrences") + 1) / F.col("smoothed_total"))
     # There are at most 26 x 26 languages.
     return counts.join(F.broadcast(_smoothed_totals(counts)), "lang").select(
@@ -62,18 +71,17 @@ def detect_by_trigrams(texts: DataFrame, profiles: DataFrame) -> DataFrame:
         nothing = F.lit(None).cast("double").alias("log_likelihood")
         return texts.select("row_id", F.lit(UNKNOWN_LANGUAGE).alias("lang"), nothing)
 
-    evidence = profiles.groupBy("gram").agg(
+    evidence = profiles.groupBy(fixed_width(F.col("gram")).alias("gram")).agg(
         F.lit(1).alias("known"),
         *(F.log1p(total("occurrences", F.col("lang") == lang)).alias(lang) for lang, _ in totals),
     )
-    usable = F.when(_is_long_enough(), character_runs(F.col("clean_text"), 3))
-    grams = texts.select("row_id", F.explode_outer(usable).alias("gram"))
+    grams = with_character_runs(texts, F.when(_is_long_enough(), F.col("clean_text")), 3)
     costs = [
         F.struct((F.sum("known") * log_total - F.sum(lang)).alias("cost"), F.lit(lang).alias("lang"))
         for lang, log_total in totals
     ]
     scored = (
-        join_lookup(grams, evidence, ["gram"], "left")
+        join_lookup(grams.select("row_id", "gram"), evidence, ["gram"], "left")
         .groupBy("row_id")
         .agg(F.when(F.sum("known") > 0, F.array_min(F.array(*costs))).alias("best"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql.types import NumericType, StructField
 from chatterloom.functions.columns import named
 from chatterloom.functions.numbers import nan_as_null, total
 from chatterloom.operators.joins import union_all
-from chatterloom.operators.ranking import place_by, quantiles
+from chatterloom.operators.quantiles import quantiles
+from chatterloom.operators.ranking import place_by
 from chatterloom.operators.roles import cells
 from chatterloom.sources.schemas import Role
 
@@ -147,8 +148,7 @@ def _duplicates(table: DataFrame) -> DataFrame:
 
 
 def _quartiles(table: DataFrame, names: list[str]) -> DataFrame:
-    values = cells(table, names, "double").where(~F.isnan("value"))
-    return quantiles(values, "value", ["column_name"], QUARTILES)
+    return quantiles(cells(table, names, "double"), "value", ["column_name"], QUARTILES)
 
 
 def _commonest_values(table: DataFrame, names: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact ranks, running totals and quantiles within groups of any size.
+"""Exact row numbers and running totals within groups of any size.
 
 A window over a group would sort that group in one task. Here the value range is first cut into
 slices of similar size. Only the slices' totals are accumulated per group, and rows are sorted
@@ -6,10 +6,10 @@ within their slice. The cuts are estimates, but they affect only the balance, ne
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatterloom.functions.columns import constant
@@ -18,8 +18,6 @@ from chatterloom.operators.joins import join_lookup
 MIN_SLICE_ROWS = 2_000
 _SLICES_PER_PARTITION = 4
 
-Ranks = Callable[[Column], Mapping[str, Column]]
-
 
 def cut_points(rows: DataFrame, value: Column, slices: int, min_rows: int = 1) -> list:
     """Distinct ascending values that cut the rows into at most `slices` parts of similar size."""
@@ -36,13 +34,27 @@ def with_running_total(
     weight: str | None = None,
     then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `preceding`, the weight of the group's earlier rows, and `group_total`.
+    """Add `preceding`, the weight of the group's earlier rows by `value`, and `group_total`.
 
     Rows weigh 1 by default. Equal values share a slice, so count hot values into one row first.
     """
     amount = F.col(weight) if weight else F.lit(1)
-    placed = _with_slice_offsets(rows, value, by, amount)
-    return _with_preceding(placed, amount, [value, *then_by]).drop("_slice", "_offset")
+
+    def earlier(within: WindowSpec) -> Column:
+        so_far = within.orderBy(value, *then_by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(amount).over(so_far) - amount
+
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = cut_points(rows, F.col(value).cast("double"), slices, MIN_SLICE_ROWS)
+    if not cuts:
+        group = Window.partitionBy(*by)
+        totals = {"preceding": earlier(group), "group_total": F.sum(amount).over(group)}
+        return rows.withColumns(totals)
+
+    sliced = _with_slice(rows, value, by, cuts)
+    placed = join_lookup(sliced, _slice_offsets(sliced, by, amount), ["_slice"])
+    preceding = F.col("_offset") + earlier(Window.partitionBy("_slice"))
+    return placed.select(*rows.columns, preceding.alias("preceding"), "group_total")
 
 
 def with_row_number(
@@ -53,102 +65,24 @@ def with_row_number(
     return numbered.withColumnRenamed("preceding", name).drop("group_total")
 
 
-def values_at(
-    rows: DataFrame, value: str, by: Sequence[str], ranks: Ranks, weight: str | None = None
-) -> DataFrame:
-    """Per group, `group_total` and the values at the 0-based `ranks(group_total)`, by name.
-
-    Only the slices that hold such a rank are shuffled, and only as counts of distinct values.
-    """
-    wanted = ranks(F.col("group_total"))
-
-    def holds(first: Column, size: Column, rank: Column) -> Column:
-        return (first <= rank) & (rank < first + size)
-
-    def holds_any(first: Column, size: Column) -> Column:
-        return F.exists(F.array(*wanted.values()), lambda rank: holds(first, size, rank))
-
-    amount = F.col(weight) if weight else F.lit(1)
-    counts = (
-        _with_slice_offsets(rows.where(F.isnotnull(value)), value, by, amount, holds_any)
-        .groupBy(*by, "_slice", "_offset", "group_total", value)
-        .agg(F.sum(amount).alias("_rows"))
-    )
-    first, size = F.col("preceding"), F.col("_rows")
-    picks = [
-        F.max(F.when(holds(first, size, rank), F.col(value))).alias(name)
-        for name, rank in wanted.items()
-    ]
-    return _with_preceding(counts, size, [value]).groupBy(*by, "group_total").agg(*picks)
-
-
-def quantiles(
-    rows: DataFrame,
-    value: str,
-    by: Sequence[str],
-    shares: Mapping[str, float],
-    weight: str | None = None,
-) -> DataFrame:
-    """Exact, linearly interpolated quantiles by name, for each group that has a value."""
-
-    def position(count: Column, share: float) -> Column:
-        return (count - 1) * share
-
-    def neighbours(count: Column) -> dict[str, Column]:
-        return {
-            f"{side}_{name}": nearest(position(count, share))
-            for name, share in shares.items()
-            for side, nearest in (("below", F.floor), ("above", F.ceil))
-        }
-
-    def interpolated(name: str) -> Column:
-        below, above = (F.col(f"{side}_{name}").cast("double") for side in ("below", "above"))
-        fraction = position(F.col("group_total"), shares[name]) % 1
-        return F.when(below == above, below).otherwise(below + (above - below) * fraction)
-
-    found = values_at(rows, value, by, neighbours, weight)
-    return found.select(*by, *(interpolated(name).alias(name) for name in shares))
-
-
 def place_by(*order: Column | str, within: Sequence[str] = ()) -> Column:
     """A place from 1, for rows that are already aggregated to the size of a report."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
 
 
-def _with_slice_offsets(
-    rows: DataFrame,
-    value: str,
-    by: Sequence[str],
-    amount: Column,
-    keep: Callable[[Column, Column], Column] | None = None,
-) -> DataFrame:
-    """Add `_slice`, the weight `_offset` before it, and `group_total`.
+def _with_slice(rows: DataFrame, value: str, by: Sequence[str], cuts: list[float]) -> DataFrame:
+    """Add `_slice`: the group and the range of the value, as one key in which nulls are equal."""
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    ranged = Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(rows)
+    return ranged.withColumn("_slice", F.struct(*by, F.col("_range").cast("int"))).drop("_range")
 
-    Slices that `keep(offset, weight)` turns down may be left out.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    number = F.col(value).cast("double")
-    cuts = cut_points(rows, number, _SLICES_PER_PARTITION * partitions, MIN_SLICE_ROWS)
-    if not cuts:
-        whole = rows.withColumns({"_slice": F.struct(*by, F.lit(0)), "_offset": F.lit(0)})
-        return whole.withColumn("group_total", F.sum(amount).over(Window.partitionBy("_slice")))
 
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    sliced = Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(rows)
-    sliced = sliced.withColumn("_slice", F.struct(*by, F.col("_range").cast("int"))).drop("_range")
+def _slice_offsets(sliced: DataFrame, by: Sequence[str], amount: Column) -> DataFrame:
+    """Each slice with the weight of its group's earlier slices and of the whole group."""
     group = Window.partitionBy(*(f"_slice.{key}" for key in by))
-    size = F.col("_size")
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(F.sum(amount).alias("_size"))
-        .withColumn("_offset", F.sum(size).over(group.orderBy("_slice")) - size)
-        .withColumn("group_total", F.sum(size).over(group))
+    sizes = sliced.groupBy("_slice").agg(F.sum(amount).alias("size"))
+    return sizes.select(
+        "_slice",
+        (F.sum("size").over(group.orderBy("_slice")) - F.col("size")).alias("_offset"),
+        F.sum("size").over(group).alias("group_total"),
     )
-    if keep:
-        offsets = offsets.where(keep(F.col("_offset"), size))
-    return join_lookup(sliced, offsets.drop("_size"), ["_slice"])
-
-
-def _with_preceding(placed: DataFrame, amount: Column, order: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumn("preceding", F.col("_offset") + F.sum(amount).over(so_far) - amount)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.operators.joins import join_lookup
-from chatterloom.operators.ranking import place_by, values_at
+from chatterloom.operators.quantiles import values_at
+from chatterloom.operators.ranking import place_by
 
 SEED = 42
 TRAIN, TEST = "train", "test"

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.batches import locate_tokens
+from chatterloom.functions.batches import invert
 from chatterloom.functions.columns import bucket_of, constant
-from chatterloom.functions.tokens import character_runs, search_tokens
+from chatterloom.functions.tokens import matches, search_tokens
 from chatterloom.operators.joins import join_lookup
 
 INDEXED_FIELDS = ("clean_text", "keyword", "platform")
@@ -30,8 +30,9 @@ FACETS = (
 INLINE_PHRASES = 1_000
 
 _BUCKETS = 16
-_ENTRY_SCHEMA = """
-    row_id bigint, platform string, keyword string, field string, token string, positions array<int>
+_POSTING_LISTS = """
+    field string, token string,
+    postings array<struct<row_id: bigint, platform: string, keyword: string, positions: array<int>>>
 """
 
 
@@ -66,18 +67,22 @@ def look_up(
 def build_index(texts: DataFrame) -> DataFrame:
     """The positional inverted index of the posts, to be written in folders by `INDEX_FOLDERS`.
 
-    Entries carry their post's platform and keyword, so that hits need no join back to the posts.
-    Rebalancing splits a bucket with a very common token over as many files as it needs.
+    A row lists one token's postings in one batch of posts, so only lists are shuffled and sorted and
+    none grows without bound. Rebalancing splits the folder of a very common token over many files.
+    Postings carry platform and keyword, so that hits need no join back to the posts.
     """
-    fields = [part for name in INDEXED_FIELDS for part in (F.lit(name), search_tokens(F.col(name)))]
-    per_field = F.stack(F.lit(len(INDEXED_FIELDS)), *fields).alias("field", "tokens")
-    entries = (
-        texts.select("row_id", "platform", "keyword", per_field)
-        .mapInArrow(_index_entries, _ENTRY_SCHEMA)
+    tokens = [search_tokens(F.col(field)).alias(f"{field}_tokens") for field in INDEXED_FIELDS]
+    lists = (
+        texts.select("row_id", "platform", "keyword", *tokens)
+        .mapInArrow(_posting_lists, _POSTING_LISTS)
         .withColumn("token_bucket", bucket_of(F.col("token"), _BUCKETS))
     )
-    balanced = entries.hint("rebalance", *INDEX_FOLDERS)
-    return balanced.sortWithinPartitions(*INDEX_FOLDERS, "token", "row_id")
+    return lists.hint("rebalance", *INDEX_FOLDERS).sortWithinPartitions(*INDEX_FOLDERS, "token")
+
+
+def entries(index: DataFrame) -> DataFrame:
+    """The index as one row per field, token and post."""
+    return index.select("field", "token", F.inline("postings"))
 
 
 def search(index: DataFrame, phrases: DataFrame, field: str = "clean_text") -> DataFrame:
@@ -90,14 +95,14 @@ def search(index: DataFrame, phrases: DataFrame, field: str = "clean_text") -> D
     wanted = phrases.select(
         "search_phrase", F.size(tokens).alias("length"), F.posexplode(tokens).alias("step", "token")
     )
-    entries = index.where(F.col("field") == field)
+    lists = index.where(F.col("field") == field)
     sought = wanted.select("token", bucket_of(F.col("token"), _BUCKETS)).head(INLINE_PHRASES + 1)
     if len(sought) <= INLINE_PHRASES:
-        entries = entries.where(F.col("token").isin([token for token, _ in sought]))
-        entries = entries.where(F.col("token_bucket").isin([bucket for _, bucket in sought]))
-        candidates = entries.join(F.broadcast(wanted), "token")
+        lists = lists.where(F.col("token").isin([token for token, _ in sought]))
+        lists = lists.where(F.col("token_bucket").isin([bucket for _, bucket in sought]))
+        candidates = entries(lists).join(F.broadcast(wanted), "token")
     else:
-        candidates = join_lookup(entries, wanted, ["token"])
+        candidates = join_lookup(entries(lists), wanted, ["token"])
     starts = F.transform("positions", lambda position: position - F.col("step"))
     shared = F.aggregate("starts", F.get("starts", 0), lambda a, b: F.array_intersect(a, b))
     return (
@@ -138,23 +143,25 @@ def compare_matching(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _posting_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        fields, tokens, positions = locate_tokens(batch["tokens"])
-        entries = batch.drop_columns("tokens").take(fields)
-        yield entries.append_column("token", tokens).append_column("positions", positions)
+        posts = batch.select(["row_id", "platform", "keyword"])
+        for field in INDEXED_FIELDS:
+            tokens, postings = invert(batch[f"{field}_tokens"], posts)
+            fields = pa.repeat(field, len(tokens))
+            yield pa.record_batch({"field": fields, "token": tokens, "postings": postings})
 
 
 def _candidates(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
-    """Try a short list on every text; join a long one on up to three characters that must occur."""
+    """Try a short list on every text; join a long one on a character that every hit must have."""
     listed = needles.head(INLINE_PHRASES + 1)
     if len(listed) <= INLINE_PHRASES:
         literal = constant([row.asDict() for row in listed], f"array<{needles.schema.simpleString()}>")
         return haystacks.select("*", F.inline(literal))
     certain = F.coalesce(F.get(search_tokens(F.col("substring")), 0), "substring")
-    grams = F.concat(*(character_runs(F.col("clean_text"), length) for length in (1, 2, 3)))
+    characters = F.array_distinct(F.array_append(matches(F.col("clean_text"), "(?s)."), ""))
     return join_lookup(
-        haystacks.withColumn("gram", F.explode(F.array_distinct(F.array_append(grams, "")))),
-        needles.withColumn("gram", F.left(certain, F.lit(3))),
-        ["gram"],
+        haystacks.withColumn("character", F.explode(characters)),
+        needles.withColumn("character", F.left(certain, F.lit(1))),
+        ["character"],
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatterloom.functions.columns import LookUp, let, with_computed
 from chatterloom.functions.labels import ENGLISH, UNDETERMINED, label_of_score
 from chatterloom.functions.numbers import array_sum, ratio
+from chatterloom.functions.text import count_of
 from chatterloom.functions.tokens import SENTIMENT_TOKEN, matches
 from chatterloom.operators.joins import with_word_list
 
@@ -37,7 +38,7 @@ def rule_entries(lexicon: DataFrame) -> DataFrame:
 
 
 def exclamation_emphasis(text: Column) -> Column:
-    marks = F.least(F.regexp_count(text, F.lit("!")), F.lit(MAX_EXCLAMATIONS))
+    marks = F.least(count_of("!", text), F.lit(MAX_EXCLAMATIONS))
     return marks * EXCLAMATION_EMPHASIS
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.functions.columns import let
+from chatterloom.functions.text import count_of
 from chatterloom.functions.tokens import SENTIMENT_TOKEN
 from chatterloom.operators import sentiment
 from chatterloom.sources.tables import small_table
@@ -143,4 +144,4 @@ def _question_emphasis(text: Column) -> Column:
             .otherwise(0.0)
         )
 
-    return let(F.regexp_count(text, F.lit(r"\?")), emphasis)
+    return let(count_of("?", text), emphasis)

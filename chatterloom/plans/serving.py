@@ -19,7 +19,8 @@ def load_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     with inputs.release() as release:
         features.build_mart(release, inputs.read("posts"), inputs.lists)
         serving.load_store(release)
-    entries = release.read(serving.FULLTEXT_INDEX).where(F.col("field") == "clean_text")
+    index = release.read(serving.FULLTEXT_INDEX)
+    entries = search.entries(index.where(F.col("field") == "clean_text"))
     return (
         union_all([release.read(serving.POST_FEATURES), entries])
         .groupBy("platform", "keyword")
@@ -64,7 +65,8 @@ def lookup_by_facets(
 
 def fulltext_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the inverted index over each post's clean text, keyword and platform."""
-    return _stored_index(Inputs(spark, data_dir)).select("field", "token", "row_id", "positions")
+    index = _stored_index(Inputs(spark, data_dir))
+    return search.entries(index).select("field", "token", "row_id", "positions")
 
 
 def fulltext_search(spark: SparkSession, data_dir: str) -> DataFrame:

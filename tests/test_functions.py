@@ -75,9 +75,11 @@ def test_structure_is_measured_in_code_points(frame):
     ]
 
 
-def test_character_runs_never_split_a_code_point(check):
-    cases = {f"{ROCKET}a\n{ROCKET}": [f"{ROCKET}a\n", f"a\n{ROCKET}"], "ab": []}
-    check(tokens.character_runs(cell(), 3), cases)
+def test_character_runs_never_split_or_lose_a_code_point(frame):
+    long = f"\N{BYTE ORDER MARK}{ROCKET}\n{ROCKET}"
+    runs = tokens.with_character_runs(frame("text string", [long], ["ab"]), cell(), 3)
+    grams = [gram for (gram,) in runs.select(tokens.from_fixed_width(F.col("gram"))).collect()]
+    assert grams == [long[:3], long[1:], None]
 
 
 @pytest.mark.parametrize("lists", [TOKEN_LISTS, [[]], []])
@@ -92,9 +94,13 @@ def test_terms_are_counted_within_their_text(lists):
 
 
 def test_tokens_are_located_within_their_text():
-    texts, words, positions = batches.locate_tokens(pa.array([["x"], *TOKEN_LISTS])[1:])
-    found = list(zip(texts, words.to_pylist(), positions.to_pylist()))
-    assert found == [(0, "b", [0, 2, 4]), (0, "a", [1, 3]), (2, "a", [0]), (4, "c", [0, 1])]
+    owners = pa.record_batch({"id": range(len(TOKEN_LISTS))})
+    words, postings = batches.invert(pa.array([["x"], *TOKEN_LISTS])[1:], owners)
+    assert dict(zip(words.to_pylist(), postings.to_pylist())) == {
+        "a": [{"id": 0, "positions": [1, 3]}, {"id": 2, "positions": [0]}],
+        "b": [{"id": 0, "positions": [0, 2, 4]}],
+        "c": [{"id": 4, "positions": [0, 1]}],
+    }
 
 
 def test_days_are_parsed_strictly(check):
