@@ -1,6 +1,7 @@
 """Building blocks for larger expressions."""
 
 import json
+import math
 import zlib
 from collections.abc import Callable, Mapping
 
@@ -9,8 +10,6 @@ from pyspark.sql import functions as F
 
 LookUp = Callable[[Column], Column]
 
-_KEYS_PER_MAP = 2
-
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -42,7 +41,7 @@ def dictionary(entries: Mapping[str, object], value_type: str) -> LookUp:
 
     Spark searches a map entry by entry, so the entries are dealt to many short maps by checksum.
     """
-    mask = (1 << (len(entries) // _KEYS_PER_MAP).bit_length()) - 1
+    mask = (1 << (4 * math.isqrt(len(entries))).bit_length()) - 1
     maps = [{} for _ in range(mask + 1)]
     for key, value in entries.items():
         maps[zlib.crc32(key.encode()) & mask][key] = value

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,13 @@ ARRIVAL = {"arrival_id": "bigint", "item_no": "int"}
 
 @dataclass(frozen=True)
 class Intake:
-    """What one batch did to a master. `failures` counts its failed responses by reason."""
+    """What one batch did to a master, with its new rows and its failed responses if it has any."""
 
     fetched: int
     added: int
     master_rows: int
     new_rows: DataFrame | None = None
-    failures: dict[str, int] = field(default_factory=dict)
+    failed_responses: DataFrame | None = None
 
 
 def master_name(source: Source) -> str:
@@ -43,11 +43,12 @@ def read_master(snapshot: Snapshot, source: Source) -> DataFrame:
 def collect_responses(release: Release, source: Source, responses: DataFrame) -> Intake:
     """Take in the source's landed responses. Failed ones are reported and skipped."""
     parsed = checkpointed(payloads.parse_responses(responses, source))
-    failures = dict(payloads.failures(parsed).groupBy("failure").count().collect())
-    if failures:
-        log.warning("%s: failed responses %s", source.platform, failures)
-    rows = payloads.fetched_rows(parsed, source)
-    return replace(_append_unseen(release, source, rows, ["collected_at", *ARRIVAL]), failures=failures)
+    rows, failed = payloads.fetched_rows(parsed, source), payloads.failures(parsed)
+    intake = _append_unseen(release, source, rows, ["collected_at", *ARRIVAL])
+    if reasons := dict(failed.groupBy("failure").count().collect()):
+        log.warning("%s: failed responses %s", source.platform, reasons)
+        return replace(intake, failed_responses=failed)
+    return intake
 
 
 def collect_fetch_log(release: Release, source: Source, fetches: DataFrame) -> Intake:

@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 POOL = "daily/modelling_pool"
 RUN_LOG = "daily/runs"
+FAILED_RESPONSES = "daily/failed_responses"
 
 _EMPTY_POOL = {"pool_rows": 0, "pool_non_empty": 0, "pool_engagement": 0}
 _RUN_LOG_COLUMNS = {
@@ -75,10 +76,12 @@ def read_pool(snapshot: Snapshot) -> DataFrame:
 
 
 def admit_responses(release: Release, responses: DataFrame) -> dict[Source, Intake]:
-    """Carry a batch of responses through the masters and cleaned tables into the pool."""
-    return _admit(
-        release, {s: partial(collect_responses, release, s, responses) for s in COLLECTED_SOURCES}
-    )
+    """Carry a batch of responses into the pool, and keep a record of those that failed."""
+    collectors = {s: partial(collect_responses, release, s, responses) for s in COLLECTED_SOURCES}
+    intakes = _admit(release, collectors)
+    if failed := [own.failed_responses for own in intakes.values() if own.failed_responses]:
+        release.append(FAILED_RESPONSES, union_all(failed))
+    return intakes
 
 
 def _admit(release: Release, collectors: Mapping[Source, Callable[[], Intake]]) -> dict[Source, Intake]:

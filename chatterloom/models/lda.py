@@ -47,23 +47,26 @@ def allocate(matrix: TermMatrix, k: int, seed: int = SEED) -> Allocation:
 
 
 def _statistics(strengths: np.ndarray, rows: SparseRows) -> np.ndarray:
-    """The weight that each term gives each topic, then the log-likelihood and the total weight."""
+    """The weight that each term gives each topic, then the log-likelihood and the total weight.
+
+    In the products, t runs over topics, p over posts and w over the terms of a post.
+    """
     k = strengths.shape[1]
-    starts = rows.offsets[:-1]
-    expected = exp_digamma(strengths) / exp_digamma(strengths.sum(axis=0))
-    term_affinity = expected.T.take(rows.columns, axis=1)
-    amounts = np.ones((k, len(starts)))
-    for _ in range(_INFERENCE_STEPS):
-        shares = np.repeat(exp_digamma(amounts), rows.lengths, axis=1)
-        shares *= term_affinity
-        shares *= rows.values / shares.sum(axis=0)
-        amounts = 1 / k + np.add.reduceat(shares, starts, axis=1)
-
-    given = np.column_stack([np.bincount(rows.columns, own, rows.width) for own in shares])
-    mixture = np.repeat(amounts / amounts.sum(axis=0), rows.lengths, axis=1)
-    topics = (strengths / strengths.sum(axis=0)).T.take(rows.columns, axis=1)
-    log_likelihood = rows.values @ np.log((mixture * topics).sum(axis=0))
-    return np.concatenate([given.ravel(), [min(log_likelihood, 0), rows.values.sum()]])
+    affinity = exp_digamma(strengths) / exp_digamma(strengths.sum(axis=0))
+    by_topic, probability = affinity.T.copy(), (strengths / strengths.sum(axis=0)).T.copy()
+    given, log_likelihood = np.zeros(by_topic.shape), 0.0
+    for _, columns, values in rows.rectangles(k):
+        terms, weights = columns.T.copy(), values.T.copy()
+        own_affinity = by_topic.take(terms, axis=1)
+        amounts = np.ones((k, len(columns)))
+        for _ in range(_INFERENCE_STEPS):
+            leaning = exp_digamma(amounts)
+            scaled = weights / np.einsum("twp,tp->wp", own_affinity, leaning)
+            amounts = 1 / k + leaning * np.einsum("twp,wp->tp", own_affinity, scaled)
+        given += [np.bincount(terms.ravel(), (scaled * own).ravel(), rows.width) for own in leaning]
+        mixed = np.einsum("twp,tp->wp", probability.take(terms, axis=1), amounts / amounts.sum(axis=0))
+        log_likelihood += np.vdot(weights, np.log(np.minimum(mixed, 1)))
+    return np.concatenate([(given.T * affinity).ravel(), [log_likelihood, rows.values.sum()]])
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from chatterloom.functions.batches import count_terms
 
-_CELLS_PER_STEP = 2048
+_NUMBERS_IN_CACHE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -40,20 +40,26 @@ class SparseRows:
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         dense = np.ascontiguousarray(dense)
         product = np.zeros((len(self.lengths), dense.shape[1]))
-        for rows, cells in self._rectangles():
-            product[rows] = (self.values[cells][:, None, :] @ dense[self.columns[cells]])[:, 0]
+        for rows, columns, values in self.rectangles(dense.shape[1]):
+            product[rows] = (values[:, None, :] @ dense.take(columns, axis=0))[:, 0]
         return product
 
-    def _rectangles(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of equal length with the places of their values, in portions that fit the cache."""
-        offsets = self.offsets
-        order = np.argsort(self.lengths, kind="stable")
-        lengths, firsts = np.unique(self.lengths[order], return_index=True)
-        for length, alike in zip(lengths, np.split(order, firsts[1:])):
-            step = max(1, _CELLS_PER_STEP // max(1, length))
-            for first in range(0, len(alike), step):
-                rows = alike[first : first + step]
-                yield rows, offsets[rows, None] + np.arange(length)
+    def rectangles(self, numbers_per_cell: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Non-empty rows of similar length, with their columns and values padded by zeros.
+
+        Each portion is small enough for `numbers_per_cell` numbers per cell to fit the CPU's cache.
+        """
+        offsets, filled = self.offsets, np.flatnonzero(self.lengths)
+        grain = 2 ** np.maximum(np.log2(self.lengths[filled]).astype(int) - 2, 0)
+        padded = -(-self.lengths[filled] // grain) * grain
+        columns, values = np.append(self.columns, 0), np.append(self.values, 0)
+        for length in np.unique(padded):
+            alike, steps = filled[padded == length], np.arange(length)
+            portion = max(1, _NUMBERS_IN_CACHE // (length * numbers_per_cell))
+            for first in range(0, len(alike), portion):
+                rows = alike[first : first + portion]
+                cells = np.where(steps < self.lengths[rows, None], offsets[rows, None] + steps, -1)
+                yield rows, columns[cells], values[cells]
 
 
 def tfidf_rows(token_lists: pa.Array, terms: pa.Array, idf: np.ndarray) -> SparseRows:

@@ -11,6 +11,7 @@ from chatterloom.functions.columns import constant
 from chatterloom.operators.joins import join_lookup
 from chatterloom.operators.quantiles import quantiles
 from chatterloom.operators.ranking import with_running_total
+from chatterloom.session import task_count
 from chatterloom.sources.scratch import checkpointed
 
 HIGH_PERCENTILE = 0.75
@@ -52,7 +53,9 @@ def with_estimated_percentile(posts: DataFrame) -> DataFrame:
     raw = F.col("engagement_raw")
     shares = [(step + 0.5) / _SUMMARY_STEPS for step in range(_SUMMARY_STEPS)]
     steps = F.percentile_approx(raw, constant(shares, "array<double>"), _SUMMARY_ACCURACY)
-    summary = scored.groupBy("platform").agg(steps.alias("_steps"))
+    # Each task hands over one sketch per platform, so their number must not grow with the posts.
+    grouped = scored.coalesce(task_count(posts.sparkSession))
+    summary = grouped.groupBy("platform").agg(steps.alias("_steps"))
     placed = join_lookup(scored, summary, ["platform"])
     placed = _with_steps_up_to(_with_steps_up_to(placed, "_below", raw - 1), "_reached", raw)
     estimate = (F.col("_below") + F.col("_reached")) / (2 * _SUMMARY_STEPS)
@@ -82,7 +85,7 @@ def _scale(population: DataFrame) -> DataFrame:
     raw = F.col("engagement_raw")
     ranked = with_running_total(counts, "engagement_raw", ["platform"], weight="count")
     medians = quantiles(
-        counts.where(raw > 0), "engagement_raw", ["platform"], {"platform_median": 0.5}, "count"
+        counts.where(raw > 0), "engagement_raw", "platform", {"platform_median": 0.5}, "count"
     )
     percentile = (F.col("preceding") + (F.col("count") + 1) / 2) / F.col("group_total")
     tier = F.when(raw == 0, "none").when(raw < F.col("platform_median"), "med").otherwise("high")

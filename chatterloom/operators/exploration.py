@@ -21,7 +21,7 @@ def platform_summary(scores: DataFrame) -> DataFrame:
     summary = scores.groupBy("platform").agg(
         F.count_distinct("keyword").alias("keywords"), *_engagement()
     )
-    medians = quantiles(scores, "engagement_score", ["platform"], {"median_engagement": 0.5}, "posts")
+    medians = quantiles(scores, "engagement_score", "platform", {"median_engagement": 0.5}, "posts")
     return summary.join(medians, "platform").select(
         "platform", "records", "keywords", "avg_engagement", "median_engagement", "max_engagement"
     )

@@ -10,6 +10,9 @@ from chatterloom.operators.joins import join_lookup
 
 INLINE_KEYWORDS = 100
 
+# No lookbehind here: Java's sees only half of a letter from beyond the basic plane.
+_WHOLE_WORDS = f"(?:^|[^{WORD_CHARACTER}])%s(?!{WORD_CHARACTER})"
+
 
 def with_keyword(posts: DataFrame, text: str, tracked_keywords: DataFrame) -> DataFrame:
     """Add `keyword`: the first tracked keyword by priority that the text names as whole words.
@@ -23,7 +26,7 @@ def with_keyword(posts: DataFrame, text: str, tracked_keywords: DataFrame) -> Da
         "priority",
         "keyword",
         phrase.alias("phrase"),
-        F.format_string(f"(?<!{WORD_CHARACTER})%s(?!{WORD_CHARACTER})", quoted).alias("pattern"),
+        F.format_string(_WHOLE_WORDS, quoted).alias("pattern"),
     )
     listed = keywords.orderBy("priority", "keyword").head(INLINE_KEYWORDS + 1)
     if len(listed) > INLINE_KEYWORDS:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from chatterloom.functions.columns import named
+from chatterloom.functions.columns import constant, named
 from chatterloom.functions.numbers import nan_as_null, total
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.quantiles import quantiles
 from chatterloom.operators.ranking import place_by
 from chatterloom.operators.roles import cells
+from chatterloom.session import task_count
 from chatterloom.sources.schemas import Role
 
 TOP_VALUES = 20
@@ -89,7 +90,9 @@ def estimated_profile(table: DataFrame) -> DataFrame:
             quartiles.cast("array<double>").alias("quartiles"),
         )
 
-    summary = _one_pass(table, [estimates(field) for field in table.schema])
+    # Each task hands over one set of sketches, so their number must not grow with the table.
+    grouped = table.coalesce(task_count(table.sparkSession))
+    summary = _one_pass(grouped, [estimates(field) for field in table.schema])
     spread_out = {name: F.get("quartiles", at) for at, name in enumerate(QUARTILES)}
     return summary.withColumns(spread_out).drop("quartiles")
 
@@ -148,7 +151,11 @@ def _duplicates(table: DataFrame) -> DataFrame:
 
 
 def _quartiles(table: DataFrame, names: list[str]) -> DataFrame:
-    return quantiles(cells(table, names, "double"), "value", ["column_name"], QUARTILES)
+    """Columns go by their position until the end, because a number is the cheapest key."""
+    numbers = F.array(*(named(name).cast("double") for name in names))
+    values = table.select(F.posexplode(numbers).alias("position", "value"))
+    name = F.get(constant(names, "array<string>"), "position").alias("column_name")
+    return quantiles(values, "value", "position", QUARTILES).select(name, *QUARTILES)
 
 
 def _commonest_values(table: DataFrame, names: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ Each scan counts a group's values into bins and keeps only the bins that hold a
 narrows a trillion values down to a million in two scans, and only those are sorted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,14 +21,16 @@ Ranks = Callable[[Column], Mapping[str, Column]]
 
 
 def values_at(
-    rows: DataFrame, value: str, by: Sequence[str], ranks: Ranks, weight: str | None = None
+    rows: DataFrame, value: str, by: str, ranks: Ranks, weight: str | None = None
 ) -> DataFrame:
     """Per group, `group_total` and the values at the 0-based `ranks(group_total)`, by name.
 
     A row stands for `weight` equal values. Null and NaN values are left out.
     """
+    # Inside a struct, null joins like any other group. A key that is never null is faster bare.
+    is_wrapped = rows.schema[by].nullable
     values = rows.dropna(subset=value).select(
-        F.struct(*by).alias("_group"),
+        (F.struct(by) if is_wrapped else F.col(by)).alias("_group"),
         F.col(value).alias("_value"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     )
@@ -37,13 +39,13 @@ def values_at(
         values = _within(values, _narrow_ranges(values, list(wanted.values())))
     picks = [F.max(F.when(_holds(at), F.col("_low"))).alias(name) for name, at in wanted.items()]
     found = _ranges(values, F.col("_value")).groupBy("_group", "group_total").agg(*picks)
-    return found.select("_group.*", "group_total", *wanted)
+    return found.withColumn(by, F.col(f"_group.{by}" if is_wrapped else "_group")).drop("_group")
 
 
 def quantiles(
     rows: DataFrame,
     value: str,
-    by: Sequence[str],
+    by: str,
     shares: Mapping[str, float],
     weight: str | None = None,
 ) -> DataFrame:
@@ -65,7 +67,7 @@ def quantiles(
         return F.when(below == above, below).otherwise(below + (above - below) * fraction)
 
     found = values_at(rows, value, by, neighbours, weight)
-    return found.select(*by, *(interpolated(name).alias(name) for name in shares))
+    return found.select(by, *(interpolated(name).alias(name) for name in shares))
 
 
 def _narrow_ranges(values: DataFrame, ranks: list[Column]) -> DataFrame:

@@ -12,19 +12,26 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import constant
 from chatterloom.operators.joins import join_lookup
+from chatterloom.session import task_count
 
 MIN_SLICE_ROWS = 2_000
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
+_PROBES_PER_PART = 30
 
 
 def cut_points(rows: DataFrame, value: Column, slices: int, min_rows: int = 1) -> list:
-    """Distinct ascending values that cut the rows into at most `slices` parts of similar size."""
-    shares = constant([step / slices for step in range(1, slices + 1)], "array<double>")
-    count, steps = rows.agg(F.count(value), F.percentile_approx(value, shares, 10 * slices)).first()
+    """Distinct ascending values that cut the rows into at most `slices` parts of similar size.
+
+    As in Spark's own range partitioning, they come from a fixed number of probes per part.
+    """
+    count = rows.count()
     parts = min(slices, math.ceil(count / min_rows))
-    return sorted({steps[part * slices // parts - 1] for part in range(1, parts)})
+    if parts <= 1:
+        return []
+    probes = rows.select(value).sample(min(1.0, _PROBES_PER_PART * parts / count), seed=0)
+    ordered = probes.toArrow()[0].sort().to_pylist()
+    return sorted({ordered[part * len(ordered) // parts - 1] for part in range(1, parts)})
 
 
 def with_running_total(
@@ -44,7 +51,7 @@ def with_running_total(
         so_far = within.orderBy(value, *then_by).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(amount).over(so_far) - amount
 
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * task_count(rows.sparkSession)
     cuts = cut_points(rows, F.col(value).cast("double"), slices, MIN_SLICE_ROWS)
     if not cuts:
         group = Window.partitionBy(*by)

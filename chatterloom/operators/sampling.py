@@ -22,7 +22,7 @@ def with_split(examples: DataFrame, test_share: float = 0.2, seed: int = SEED) -
     last_lots = values_at(
         drawn.select("label", "_lot"),
         "_lot",
-        ["label"],
+        "label",
         lambda count: {"_last_lot": F.round(count * test_share) - 1},
     )
     split = F.when(F.col("_lot") <= F.col("_last_lot"), TEST).otherwise(TRAIN)

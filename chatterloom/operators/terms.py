@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chatterloom.functions.batches import count_terms
 from chatterloom.functions.columns import LookUp
-from chatterloom.functions.numbers import total
 from chatterloom.operators.joins import with_word_list
 from chatterloom.sources.scratch import checkpointed
 
@@ -60,21 +59,18 @@ def frequent_terms(texts: DataFrame, share: float = 0.001) -> DataFrame:
         .dropna()
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
     )
-    merged = (
-        occurrences.groupBy("merger")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
-            F.count("*").alias("occurrences"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-            total("occurrences").alias("total_occurrences"),
-        )
+    sketches = occurrences.groupBy("merger").agg(
+        F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
+        F.count("*").alias("occurrences"),
     )
-    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
-    return merged.select(estimates.alias("term", "occurrences_estimate"), "total_occurrences").where(
-        F.col("occurrences_estimate") >= F.col("total_occurrences") * (0.75 * share)
+    # Spark can't combine no sketches at all; grouping by a constant then gives no row instead.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("occurrences").alias("total_occurrences"),
     )
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+    top = merged.select(estimates.alias("term", "occurrences_estimate"), "total_occurrences")
+    return top.where(F.col("occurrences_estimate") >= F.col("total_occurrences") * (0.75 * share))
 
 
 def vocabulary_coverage(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:

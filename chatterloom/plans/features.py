@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterloom.functions.dates import calendar_features
 from chatterloom.functions.structure import structure_features
 from chatterloom.operators import engagement, language
 from chatterloom.operators.ranking import with_row_number
@@ -26,6 +27,12 @@ def text_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).spread_posts().withColumns(measures).select("row_id", *measures)
 
 
+def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year, month and weekday of each post, and whether it was published at a weekend."""
+    parts = calendar_features("published_date")
+    return Inputs(spark, data_dir).posts().withColumns(parts).select("row_id", *parts)
+
+
 def post_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's language by the word list. Only English posts get a sentiment label."""
     posts = Inputs(spark, data_dir).texts_with_language()

@@ -5,7 +5,15 @@ from html.entities import html5
 from chatterloom.functions.entities import BARE_NAMES, LOW_CODES
 from chatterloom.functions.structure import EMOJI
 from chatterloom.plans.cleaning_sql import CLEAN_SHORT_POSTS
-from chatterloom.plans.inputs_sql import LINK, NON_BLANK_POSTS, SPACES, WORD, scrubbed, trimmed
+from chatterloom.plans.inputs_sql import (
+    LINK,
+    NON_BLANK_POSTS,
+    SPACES,
+    WORD,
+    lowered,
+    scrubbed,
+    trimmed,
+)
 
 _LETTER, _UPPER = r"\p{L}", r"\p{Lu}"
 
@@ -48,7 +56,8 @@ decoded AS (
     LEFT JOIN entities whole ON whole.name = full_name
     LEFT JOIN entities bare ON bare.name = bare_name
     GROUP BY row_id)
-SELECT row_id, {scrubbed("text")} AS cased_text, lower(cased_text) AS clean_text FROM decoded"""
+SELECT row_id, {scrubbed("text")} AS cased_text, {lowered("cased_text")} AS clean_text
+FROM decoded"""
 
 
 def _occurrences(pattern: str) -> str:
@@ -65,6 +74,13 @@ SELECT row_id, CAST(length(content) AS INTEGER) AS char_len,
     {_occurrences("!")} AS exclaim_count, {_occurrences("[?]")} AS question_count
 FROM ({NON_BLANK_POSTS})"""
 
+DATE_PARTS = f"""
+SELECT row_id, CAST(year(published_date) AS INTEGER) AS pub_year,
+    CAST(month(published_date) AS INTEGER) AS pub_month,
+    CAST(isodow(published_date) - 1 AS INTEGER) AS pub_dayofweek,
+    CASE WHEN isodow(published_date) >= 6 THEN 1 ELSE 0 END AS pub_is_weekend
+FROM ({NON_BLANK_POSTS})"""
+
 _LONG_ENOUGH = f"length({trimmed('content')}) >= 3"
 
 POST_LANGUAGE = f"""
@@ -90,7 +106,7 @@ def _trigrams(key: str, text: str, rows: str) -> str:
 _GRAM_COUNTS = f"""
 counts AS (
     SELECT lang, gram, count(*) AS occurrences
-    FROM ({_trigrams("lang", "lower(post_text)", CLEAN_SHORT_POSTS)})
+    FROM ({_trigrams("lang", lowered("post_text"), CLEAN_SHORT_POSTS)})
     WHERE regexp_full_match(lang, '[a-z][a-z]') GROUP BY ALL),
 sizes AS (
     SELECT lang, sum(occurrences) + (SELECT count(DISTINCT gram) FROM counts) AS size

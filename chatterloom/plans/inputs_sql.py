@@ -16,6 +16,14 @@ def trimmed(text: str) -> str:
     return replaced(text, f"^[{SPACES}]+|[{SPACES}]+$", "")
 
 
+def lowered(text: str) -> str:
+    """Unlike DuckDB's `lower`, Unicode writes a sigma at the end of a word in its final form."""
+    cased = r"\p{Lu}\p{Ll}\p{Lt}"
+    ignorable = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:"
+    final = f"([{cased}][{ignorable}]*)Σ([{ignorable}]*(?:$|[^{cased}{ignorable}]))"
+    return "lower(" + replaced(text, final, r"\1ς\2") + ")"
+
+
 def untagged(text: str) -> str:
     return trimmed(replaced(f"coalesce({text}, '')", "<[^>]+>", ""))
 

@@ -2,7 +2,7 @@
 
 from chatterloom.plans.cleaning_sql import CLEAN_SHORT_POSTS
 from chatterloom.plans.features_sql import MODELLING_TEXT, POST_LANGUAGE
-from chatterloom.plans.inputs_sql import LABELS, WORD, label_of, scrubbed
+from chatterloom.plans.inputs_sql import LABELS, WORD, label_of, lowered, scrubbed
 from chatterloom.plans.topics_sql import term_counts, tokens, vocabulary
 
 
@@ -63,7 +63,7 @@ SCORED_POSTS = f"SELECT * FROM posts JOIN ({POST_SENTIMENT}) USING (row_id, plat
 LABELLED_POSTS = f"{SCORED_POSTS} WHERE sentiment_label <> 'undetermined'"
 
 _EXAMPLES = f"""
-SELECT row_id, post_text AS cased_text, lower(post_text) AS clean_text,
+SELECT row_id, post_text AS cased_text, {lowered("post_text")} AS clean_text,
     CASE sign(sentiment) WHEN -1 THEN 'negative' WHEN 0 THEN 'neutral' ELSE 'positive' END AS label
 FROM ({CLEAN_SHORT_POSTS}) WHERE lang = 'en' AND post_text <> ''"""
 

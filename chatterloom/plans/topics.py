@@ -47,6 +47,11 @@ def nmf_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.ranked_terms(spark)
 
 
+def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten top terms of each of the nine topics, with the weight that sizes them in a cloud."""
+    return job.fit_topics(Inputs(spark, data_dir).topic_texts()).top_term_table(spark)
+
+
 def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's mixture of nine topics, and the strongest of them with a readable label."""
     assigned = with_topics(Inputs(spark, data_dir).topic_texts())

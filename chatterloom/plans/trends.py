@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterloom.jobs import reports
-from chatterloom.operators import trends
+from chatterloom.operators import summaries, trends
 from chatterloom.operators.tallies import ALL_FACETS, TOPIC, side_by_side, tally
 from chatterloom.plans.inputs import MODELLED_PLATFORMS, Inputs, with_topics
 
@@ -25,6 +25,13 @@ def sentiment_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.sentiment_over_time(_period(scored, "platform", "sentiment_label"))
 
 
+def sentiment_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positive and the negative share per week and platform, 0 included, as lines of a chart."""
+    period = _period(Inputs(spark, data_dir).scored_posts(), "platform", "sentiment_label")
+    shares = summaries.sentiment_matrix(period, "week", "platform")
+    return shares.select("week", "platform", "positive_pct", "negative_pct")
+
+
 def keyword_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per week and keyword."""
     return trends.keyword_over_time(_period(Inputs(spark, data_dir).posts(), "keyword"))

@@ -25,6 +25,12 @@ FROM ({_PERIOD}) GROUP BY week"""
 
 SENTIMENT_OVER_TIME = weekly_sentiment(_PERIOD)
 
+SENTIMENT_SHARE_SERIES = f"""
+SELECT week, platform,
+    coalesce(max(share_pct) FILTER (sentiment_label = 'positive'), 0) AS positive_pct,
+    coalesce(max(share_pct) FILTER (sentiment_label = 'negative'), 0) AS negative_pct
+FROM ({SENTIMENT_OVER_TIME}) GROUP BY ALL"""
+
 KEYWORD_OVER_TIME = f"""
 SELECT week, keyword, count(*) AS posts FROM ({_PERIOD}) WHERE keyword IS NOT NULL GROUP BY ALL"""
 

@@ -39,7 +39,7 @@ class File:
         target = File(self._spark, location)
         return not target.exists() and self._system.rename(self._path, target._path)
 
-    def make_session_folder(self) -> None:
+    def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self._path.toString())

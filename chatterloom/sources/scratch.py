@@ -2,7 +2,6 @@
 
 import tempfile
 import threading
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark).rstrip('/')}/chatterloom-{uuid4().hex}"
-    File(spark, folder).make_session_folder()
-    return folder
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location on shared storage that lasts until the application ends."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/chatterloom-{uuid4().hex}"
+    File(spark, folder).make_temporary_folder()
+    return f"{folder}/{purpose}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

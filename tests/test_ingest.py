@@ -114,6 +114,7 @@ def test_a_stopped_day_leaves_no_trace_and_a_finished_one_is_not_repeated(table,
         "api_responses",
         response(1, "image", {"items": images}, day=1),
         response(2, "video", video(comment("<b>hi</b>", 4), comment("<b>hi</b>", 5)), day=2),
+        response(3, "image", {"error": {"code": 500}}, day=2),
     )
     daily.run_day(warehouse, landed, date(2025, 6, 1))
     after_first_day = warehouse.snapshot()
@@ -132,6 +133,8 @@ def test_a_stopped_day_leaves_no_trace_and_a_finished_one_is_not_repeated(table,
         ("video", 2, 1, 1, 1, 1, 4),
     ]
     assert by_key(warehouse.read(daily.POOL), "row_id", "content") == {0: "", 1: "hi"}
+    failed = warehouse.read(daily.FAILED_RESPONSES)
+    assert tuples(failed.select("response_id", "failure")) == [(3, "api_error")]
 
 
 def test_csv_drops_are_loaded_or_rejected_record_by_record(table, warehouse):

@@ -1,20 +1,53 @@
-"""Each named query returns what its SQL states."""
+"""Each named query returns what its SQL states, on the test tables and on awkward ones."""
 
 import pytest
 
-from tests.support import assert_same_rows, queries_with_sql
+from chatterloom.plans import cleaning, exploration, features, ingest, reports, sentiment, serving, topics
+from tests.awkward_tables import AwkwardTables
+from tests.support import Dataset, assert_same_rows, queries_with_sql
 
 STATEMENTS = queries_with_sql()
 
+# Between them, these pass awkward values through every parser, scorer and file format.
+MOST_EXPOSED = [
+    ingest.collect_video_comments,
+    ingest.collect_image_posts,
+    cleaning.build_unified_pools,
+    cleaning.clean_audit,
+    features.modelling_text,
+    features.text_structure,
+    features.detect_language,
+    sentiment.post_sentiment,
+    sentiment.lexicon_classification_report,
+    topics.tfidf_weights,
+    reports.dashboard_refresh,
+    exploration.engagement_by_keyword,
+    serving.fulltext_index,
+    serving.match_vs_substring,
+]
+CASES = [("dataset", query) for query in STATEMENTS] + [("awkward", query) for query in MOST_EXPOSED]
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(seed=1).write(folder)
+    tables = Dataset(spark, folder)
+    yield tables
+    tables.close()
+
 
 @pytest.fixture(scope="module", autouse=True)
-def start_selected_queries(request, dataset):
-    selected = (item for item in request.session.items if item.module is request.module)
-    dataset.start(item.callspec.params["query"] for item in selected)
+def start_selected_queries(request):
+    for item in request.session.items:
+        if item.module is request.module:
+            case = item.callspec.params
+            request.getfixturevalue(case["tables"]).start([case["query"]])
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(dataset, query):
+@pytest.mark.parametrize(("tables", "query"), CASES)
+def test_query_matches_its_sql(request, tables, query):
+    dataset = request.getfixturevalue(tables)
     expected = dataset.sql(STATEMENTS[query])
     assert expected
     assert_same_rows(dataset.rows(query), expected)

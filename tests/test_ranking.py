@@ -44,14 +44,14 @@ def test_row_numbers_follow_ids_that_are_too_long_for_a_double(any_size, posts,
 
 def test_quantiles_are_exact(any_size, posts, skewed):
     shares = {"lowest": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "highest": 1.0}
-    found = tuples(quantiles.quantiles(posts, "engagement_score", ["platform"], shares))
+    found = tuples(quantiles.quantiles(posts, "engagement_score", "platform", shares))
     expected = skewed.groupby("platform").engagement_score.quantile(list(shares.values())).unstack()
     assert [row[1:] for row in found] == pytest.approx(expected.to_numpy())
 
 
 def test_quantiles_keep_null_groups_and_infinite_values(any_size, frame):
     rows = [(None, 1.0), (None, 2.0), (None, None), ("none", None), *[("far", float("inf"))] * 30]
-    found = quantiles.quantiles(frame("key string, value double", *rows), "value", ["key"], {"p": 0.5})
+    found = quantiles.quantiles(frame("key string, value double", *rows), "value", "key", {"p": 0.5})
     assert by_key(found, "key", "p") == {None: 1.5, "far": float("inf")}
 
 

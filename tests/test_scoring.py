@@ -114,6 +114,10 @@ def test_vocabulary_counts_texts_without_terms_and_breaks_ties_by_term(frame):
     assert [row.term for row in terms.select_vocabulary(padded, 2).collect()] == ["common", "a"]
 
 
+def test_no_terms_are_frequent_where_there_are_none(frame):
+    assert terms.frequent_terms(frame("tokens array<string>", [[]])).collect() == []
+
+
 def test_keywords_match_whole_words_in_list_order(any_list_size, frame):
     tracked = frame("keyword string, priority bigint", ("NIM", 2), ("Task Robots", 1), ("C++", 2), ("++", 3))
     expected = {
@@ -122,6 +126,7 @@ def test_keywords_match_whole_words_in_list_order(any_list_size, frame):
         "nim or c++": "C++",
         "a ++ b": "++",
         "minimal nim_tools énim c++x task, robots": None,
+        "\N{DESERET SMALL LETTER EW}nim": None,
         "": None,
     }
     posts = frame("row_id bigint, text string", *enumerate(expected))

@@ -53,7 +53,7 @@ def corpus(dataset) -> Corpus:
     dataset.start([topics.nmf_topics, topics.dominant_topic, topics.lda_topics])
     dataset.start([topics.lsa_embeddings, trends.topic_over_time, trends.emerging_topics])
     dataset.start([reports.topic_by_keyword, reports.engagement_by_topic])
-    dataset.start([trends.publish_trend_tables])
+    dataset.start([trends.publish_trend_tables, topics.topic_terms])
     posts = dataset.sql(
         f"FROM ({NON_BLANK_POSTS}) JOIN ({features_sql.POST_LANGUAGE}) USING (row_id) ORDER BY row_id"
     )
@@ -118,6 +118,15 @@ def test_factorisation_explains_nearly_as_much_as_the_best_of_its_rank(dataset,
     assert_terms_are_ranked(rows, "weight")
 
 
+def test_top_terms_are_the_head_of_the_ranking(dataset, corpus):
+    expected = {
+        (row["topic_id"], row["term_rank"], row["term"], 11 - row["term_rank"])
+        for row in dataset.rows(topics.nmf_topics)
+        if row["term_rank"] <= 10
+    }
+    assert {tuple(row.values()) for row in dataset.rows(topics.topic_terms)} == expected
+
+
 def test_each_post_gets_its_best_mixture_and_the_largest_part_of_it(dataset, corpus):
     terms = sorted(dataset.rows(topics.nmf_topics), key=lambda row: row["term_rank"])
     labels = [
@@ -206,11 +215,12 @@ def test_topic_job_compares_both_models_at_the_chosen_size(dataset, corpus):
         features_sql.MODELLING_TEXT,
         features_sql.TEXT_STRUCTURE,
         features_sql.POST_LANGUAGE,
+        features_sql.DATE_PARTS,
         features_sql.RANKED_POSTS,
         sentiment_sql.LEXICON_POLARITY,
         sentiment_sql.POST_SENTIMENT,
     ],
-    ids=["post", "id", "text", "structure", "language", "engagement", "polarity", "sentiment"],
+    ids=["post", "id", "text", "structure", "language", "date", "engagement", "polarity", "label"],
 )
 def test_mart_holds_the_features_as_their_own_sql_states_them(dataset, corpus, statement):
     rows, expected = dataset.rows(mart.build_feature_mart), dataset.sql(statement)
