@@ -1,6 +1,6 @@
 """Run a job of the social-listening pipeline.
 
-Jobs read input tables from --tables and publish into --warehouse. A job that fails publishes nothing.
+Jobs read their input from --tables and publish into --warehouse. A failed job publishes nothing.
 """
 
 import argparse
@@ -164,7 +164,7 @@ def _profile(run: Run) -> None:
     *("--drop-repeats", "--strip-tags", "--scrub-social", "--drop-repeats-after"),
 )
 def _clean(run: Run) -> None:
-    """Clean any table or CSV file: a known source by its declared roles, others by inferred ones."""
+    """Clean any table or CSV file, by inferred roles unless it is a known source."""
     table, platform, _ = run.input_table()
     names = ("drop_repeats", "strip_tags", "scrub_social", "drop_repeats_after")
     switches = {name: getattr(run.args, name) for name in names}
@@ -316,7 +316,8 @@ def _stream(run: Run) -> None:
 def _query(run: Run) -> None:
     """Run a named query, such as trends.volume_over_time."""
     group, _, name = run.args.name.partition(".")
-    run.deliver(getattr(import_module(f"chatterloom.plans.{group}"), name)(run.spark, run.args.tables))
+    query = getattr(import_module(f"chatterloom.plans.{group}"), name)
+    run.deliver(query(run.spark, run.args.tables))
 
 
 @_command("list", "--warehouse")

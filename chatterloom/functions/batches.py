@@ -38,7 +38,7 @@ def count_terms(token_lists: pa.Array, terms: pa.Array | None = None) -> TermCou
 
 
 def invert(token_lists: pa.Array, owners: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
-    """Each distinct token with its postings: per text that has it, its owner and the `positions`."""
+    """Each distinct token with its postings: the owners of its texts, with its `positions`."""
     tokens, texts = _flattened(token_lists)
     positions = np.arange(len(texts)) - np.searchsorted(texts, texts)
     encoded = tokens.dictionary_encode()

@@ -54,10 +54,13 @@ def collect_responses(release: Release, source: Source, responses: DataFrame) ->
 def collect_fetch_log(release: Release, source: Source, fetches: DataFrame) -> Intake:
     """Take in rows that are already in the source's layout, in the order of their `row_id`."""
     arrival = [F.col("row_id").alias("arrival_id"), F.lit(0).alias("item_no")]
-    return _append_unseen(release, source, fetches.select(*source.columns, *arrival), ["arrival_id"])
+    rows = fetches.select(*source.columns, *arrival)
+    return _append_unseen(release, source, rows, ["arrival_id"])
 
 
-def _append_unseen(release: Release, source: Source, rows: DataFrame, order: Sequence[str]) -> Intake:
+def _append_unseen(
+    release: Release, source: Source, rows: DataFrame, order: Sequence[str]
+) -> Intake:
     name, key = master_name(source), source.natural_key
     before = release.notes.get(name, {"rows": 0})["rows"]
     firsts = checkpointed(masters.first_per_key(rows, key, order))

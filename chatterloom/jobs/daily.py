@@ -18,7 +18,7 @@ from chatterloom.operators.joins import union_all
 from chatterloom.operators.pools import POOL_COLUMNS, to_pool
 from chatterloom.operators.ranking import with_row_number
 from chatterloom.session import concurrently
-from chatterloom.sources.responses import fetch_day
+from chatterloom.sources.responses import fetch_day, fetched_on
 from chatterloom.sources.schemas import COLLECTED_SOURCES, Source, ddl
 from chatterloom.sources.tables import small_table
 from chatterloom.sources.warehouse import Release, Snapshot, Warehouse
@@ -29,18 +29,19 @@ POOL = "daily/modelling_pool"
 RUN_LOG = "daily/runs"
 FAILED_RESPONSES = "daily/failed_responses"
 
-_EMPTY_POOL = {"pool_rows": 0, "pool_non_empty": 0, "pool_engagement": 0}
-_RUN_LOG_COLUMNS = {
-    "run_date": "date",
-    "platform": "string",
-    **dict.fromkeys(["fetched", "added", "master_rows", *_EMPTY_POOL], "bigint"),
-}
+_POOL_TOTALS = ("pool_rows", "pool_non_empty", "pool_engagement")
+_RUN_LOG_SCHEMA = """
+    run_date date, platform string, fetched bigint, added bigint, master_rows bigint,
+    pool_rows bigint, pool_non_empty bigint, pool_engagement bigint
+"""
+
+Collector = Callable[[Release, Source, DataFrame], Intake]
 
 
 def load_history(warehouse: Warehouse, fetch_logs: Mapping[Source, DataFrame]) -> None:
     """Start the masters and the pool from the rows that earlier runs fetched."""
     with warehouse.release() as release:
-        _admit(release, {s: partial(collect_fetch_log, release, s, f) for s, f in fetch_logs.items()})
+        _admit(release, collect_fetch_log, fetch_logs)
 
 
 def run_day(warehouse: Warehouse, responses: DataFrame, run_date: date) -> None:
@@ -50,12 +51,7 @@ def run_day(warehouse: Warehouse, responses: DataFrame, run_date: date) -> None:
         if run_date.isoformat() in finished:
             log.info("The run of %s is already finished", run_date)
             return
-        intakes = admit_responses(release, responses.where(fetch_day() == run_date))
-        figures = [
-            (run_date, s.platform, own.fetched, own.added, own.master_rows, *_pool_totals(release, s))
-            for s, own in intakes.items()
-        ]
-        release.append(RUN_LOG, small_table(release.spark, figures, ddl(_RUN_LOG_COLUMNS)).coalesce(1))
+        _log_run(release, run_date, admit_responses(release, fetched_on(responses, run_date)))
         release.notes[RUN_LOG] = [*finished, run_date.isoformat()]
 
 
@@ -65,9 +61,18 @@ def run_all_days(warehouse: Warehouse, responses: DataFrame) -> None:
         run_day(warehouse, responses, run_date)
 
 
+def admit_responses(release: Release, responses: DataFrame) -> dict[Source, Intake]:
+    """Carry a batch of responses into the pool, and keep a record of those that failed."""
+    intakes = _admit(release, collect_responses, dict.fromkeys(COLLECTED_SOURCES, responses))
+    failed = [own.failed_responses for own in intakes.values() if own.failed_responses is not None]
+    if failed:
+        release.append(FAILED_RESPONSES, union_all(failed))
+    return intakes
+
+
 def read_run_log(snapshot: Snapshot) -> DataFrame:
-    """Per run and platform: what was fetched and added, and the size of master and pool after it."""
-    return snapshot.read_or_empty(RUN_LOG, ddl(_RUN_LOG_COLUMNS))
+    """Per run and platform: the rows fetched and added, and the size of master and pool after."""
+    return snapshot.read_or_empty(RUN_LOG, _RUN_LOG_SCHEMA)
 
 
 def read_pool(snapshot: Snapshot) -> DataFrame:
@@ -75,34 +80,31 @@ def read_pool(snapshot: Snapshot) -> DataFrame:
     return snapshot.read_or_empty(POOL, ddl(POOL_COLUMNS))
 
 
-def admit_responses(release: Release, responses: DataFrame) -> dict[Source, Intake]:
-    """Carry a batch of responses into the pool, and keep a record of those that failed."""
-    collectors = {s: partial(collect_responses, release, s, responses) for s in COLLECTED_SOURCES}
-    intakes = _admit(release, collectors)
-    if failed := [own.failed_responses for own in intakes.values() if own.failed_responses]:
-        release.append(FAILED_RESPONSES, union_all(failed))
+def _admit(
+    release: Release, collect: Collector, batches: Mapping[Source, DataFrame]
+) -> dict[Source, Intake]:
+    """Take in each source's batch, and clean and pool the rows that were new."""
+    collections = [partial(collect, release, source, batch) for source, batch in batches.items()]
+    intakes = dict(zip(batches, concurrently(release.spark, collections)))
+    cleanings = [
+        partial(_clean_and_map, release, source, intake.new_rows)
+        for source, intake in intakes.items()
+        if intake.added
+    ]
+    if cleanings:
+        _extend_pool(release, union_all(concurrently(release.spark, cleanings)))
     return intakes
 
 
-def _admit(release: Release, collectors: Mapping[Source, Callable[[], Intake]]) -> dict[Source, Intake]:
-    def collect_and_clean(source: Source) -> tuple[Intake, DataFrame | None]:
-        intake = collectors[source]()
-        if not intake.added:
-            return intake, None
-        cleaned = Cleaner(source.roles, drop_repeats=False).clean(intake.new_rows)
-        stored, _ = release.append(f"daily/{source.platform}_cleaned", cleaned)
-        return intake, to_pool(stored, source, keep=list(ARRIVAL))
-
-    outcomes = concurrently(release.spark, [partial(collect_and_clean, s) for s in collectors])
-    if posts := [own for _, own in outcomes if own is not None]:
-        _extend_pool(release, union_all(posts))
-    return {source: intake for source, (intake, _) in zip(collectors, outcomes)}
+def _clean_and_map(release: Release, source: Source, new_rows: DataFrame) -> DataFrame:
+    cleaned = Cleaner(source.roles, drop_repeats=False).clean(new_rows)
+    stored, _ = release.append(f"daily/{source.platform}_cleaned", cleaned)
+    return to_pool(stored, source, keep=list(ARRIVAL))
 
 
 def _extend_pool(release: Release, posts: DataFrame) -> None:
     """Give the posts the pool's next row ids in arrival order, and keep its totals current."""
-    totals = dict(release.notes.get(POOL, {}))
-    next_id = sum(own["pool_rows"] for own in totals.values())
+    next_id = sum(_pool_totals(release, own.platform)["pool_rows"] for own in COLLECTED_SOURCES)
     numbered = with_row_number(posts, "row_id", "arrival_id", then_by=["platform", "item_no"])
     shifted = numbered.withColumn("row_id", F.col("row_id") + next_id)
     added, _ = release.append(POOL, shifted.select(*POOL_COLUMNS))
@@ -112,11 +114,19 @@ def _extend_pool(release: Release, posts: DataFrame) -> None:
         F.sum("engagement_score").alias("pool_engagement"),
     )
     for row in growth.collect():
-        before = totals.get(row.platform, _EMPTY_POOL)
-        totals[row.platform] = {name: before[name] + row[name] for name in _EMPTY_POOL}
-    release.notes[POOL] = totals
+        before = _pool_totals(release, row.platform)
+        after = {name: before[name] + row[name] for name in _POOL_TOTALS}
+        release.notes[f"{POOL}/{row.platform}"] = after
+
+
+def _pool_totals(snapshot: Snapshot, platform: str) -> dict[str, int]:
+    return snapshot.notes.get(f"{POOL}/{platform}", dict.fromkeys(_POOL_TOTALS, 0))
 
 
-def _pool_totals(snapshot: Snapshot, source: Source) -> list[int]:
-    totals = snapshot.notes.get(POOL, {}).get(source.platform, _EMPTY_POOL)
-    return [totals[name] for name in _EMPTY_POOL]
+def _log_run(release: Release, run_date: date, intakes: Mapping[Source, Intake]) -> None:
+    rows = []
+    for source, intake in intakes.items():
+        master = (intake.fetched, intake.added, intake.master_rows)
+        pool = map(_pool_totals(release, source.platform).get, _POOL_TOTALS)
+        rows.append((run_date, source.platform, *master, *pool))
+    release.append(RUN_LOG, small_table(release.spark, rows, _RUN_LOG_SCHEMA).coalesce(1))

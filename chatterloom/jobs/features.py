@@ -36,6 +36,8 @@ MART_COLUMNS = (
     *("pub_year", "pub_month", "pub_dayofweek", "pub_is_weekend"),
 )
 
+_PREVIOUS = {"previous_pct": "engagement_pct", "previous_tier": "engagement_tier"}
+
 
 @dataclass(frozen=True)
 class MartReport:
@@ -77,20 +79,22 @@ def merge_posts(release: Release, batch: DataFrame, table: str = ROLLING_MART) -
     `previous_tier` tell what this merge changed.
     """
     batch = staged(batch)
-    previous = {"previous_pct": F.col("engagement_pct"), "previous_tier": F.col("engagement_tier")}
     if release.has(table):
-        stored = release.read(table).withColumns(previous).select(*batch.columns, *previous)
-        merged = _overlay(stored, batch, list(previous))
+        merged = _overlay(release.read(table), batch)
     else:
-        unknown = {"previous_pct": F.lit(None).cast("double"), "previous_tier": F.lit(None).cast("string")}
-        merged = batch.withColumns(unknown)
+        merged = batch.withColumn("previous_pct", F.lit(None).cast("double"))
+        merged = merged.withColumn("previous_tier", F.lit(None).cast("string"))
     ranked = engagement.with_engagement(merged).withColumn("inserted", F.isnull("previous_tier"))
-    return release.replace(table, ranked.select(*batch.columns, *engagement.FEATURES, "inserted", *previous))
+    columns = [*batch.columns, *engagement.FEATURES, "inserted", *_PREVIOUS]
+    return release.replace(table, ranked.select(*columns))
 
 
-def _overlay(stored: DataFrame, batch: DataFrame, inherited: list[str]) -> DataFrame:
+def _overlay(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows with those of the batch in their place. A small batch leaves them unshuffled."""
+    previous = [F.col(current).alias(name) for name, current in _PREVIOUS.items()]
     ids = batch.select("row_id")
     untouched = stored.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "row_id", "left_anti")
-    replaced = matching_rows(stored.select("row_id", *inherited), batch, ["row_id"])
-    return untouched.unionByName(batch.join(replaced, "row_id", "left"))
+    replaced = matching_rows(stored.select("row_id", *previous), batch, ["row_id"])
+    return untouched.select(*batch.columns, *previous).unionByName(
+        batch.join(replaced, "row_id", "left")
+    )

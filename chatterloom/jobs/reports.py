@@ -1,6 +1,7 @@
-"""Report jobs. Each writes its CSV tables from one tally, `counts`, and so from one state of the mart."""
+"""Report jobs. Each draws all its tables from one tally, `counts`, so that they agree."""
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from chatterloom.jobs import topics
 from chatterloom.operators import exploration, insights, summaries, trends
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.tallies import commonest
-from chatterloom.sources.csv_files import as_report
+from chatterloom.sources.csv_files import Decimals, as_report
 from chatterloom.sources.warehouse import Release
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,15 @@ HEADLINE = "dashboard/headline"
 EXPLORED_AUTHORS = 10
 
 
+@dataclass(frozen=True)
+class Report:
+    """How a CSV table is drawn from a tally, sorted and rounded."""
+
+    draw: Callable[[DataFrame], DataFrame]
+    order: Sequence[str]
+    decimals: Decimals = None
+
+
 @dataclass(frozen=True)
 class Period:
     """The days and the number of posts that the trend tables cover."""
@@ -38,48 +48,51 @@ class Period:
     posts: int
 
 
+_TRENDS = {
+    VOLUME_OVER_TIME: Report(trends.volume_over_time, ["week", "platform"]),
+    SENTIMENT_OVER_TIME: Report(
+        trends.sentiment_over_time, ["platform", "week", "sentiment_label"], decimals=1
+    ),
+    KEYWORD_OVER_TIME: Report(trends.keyword_over_time, ["week", "keyword"]),
+    TOPIC_OVER_TIME: Report(trends.topic_over_time, ["week", "dominant_topic_id"]),
+    # These shares are fractions, so three decimals are one decimal of a percentage.
+    EMERGING_TOPICS: Report(
+        trends.emerging_topics,
+        ["place"],
+        decimals={"early_share": 3, "late_share": 3, "change_pct_points": 2},
+    ),
+}
+
+_SUMMARIES = {
+    "features/sentiment_by_keyword": Report(
+        summaries.sentiment_by_keyword, ["platform", "keyword", "sentiment_label"], decimals=1
+    ),
+    "features/topic_by_keyword": Report(summaries.topic_by_keyword, ["keyword", "place"]),
+    "features/engagement_by_topic": Report(summaries.engagement_by_topic, ["place"], decimals=3),
+    "features/engagement_by_sentiment": Report(
+        summaries.engagement_by_sentiment, ["sentiment_label"], decimals=3
+    ),
+    SENTIMENT_BY_PLATFORM: Report(summaries.sentiment_by_platform, ["platform", "sentiment_label"]),
+}
+
+
 def publish_trends(release: Release, counts: DataFrame, weeks: int = trends.TREND_WEEKS) -> Period:
     """Write the five weekly trend tables, all for the same period."""
     period = trends.trend_period(counts, weeks)
-    release.export_all(
-        {
-            VOLUME_OVER_TIME: as_report(trends.volume_over_time(period), ["week", "platform"]),
-            SENTIMENT_OVER_TIME: as_report(
-                trends.sentiment_over_time(period), ["platform", "week", "sentiment_label"], 1
-            ),
-            KEYWORD_OVER_TIME: as_report(trends.keyword_over_time(period), ["week", "keyword"]),
-            TOPIC_OVER_TIME: as_report(
-                trends.topic_over_time(period), ["week", F.desc("posts"), "dominant_topic_id"]
-            ),
-            # These shares are fractions, so three decimals are one decimal of a percentage.
-            EMERGING_TOPICS: as_report(trends.emerging_topics(period), ["place"], 3, change_pct_points=2),
-        }
-    )
-    covered = Period(*period.agg(F.min("published_date"), F.max("published_date"), total("posts")).first())
-    log.info("Trends cover %d posts from %s to %s", covered.posts, covered.first_date, covered.last_date)
-    return covered
+    _publish(release, _TRENDS, period)
+    extent = period.agg(F.min("published_date"), F.max("published_date"), total("posts")).first()
+    log.info("The trends run from %s to %s and cover %d posts", *extent)
+    return Period(*extent)
 
 
 def publish_summaries(release: Release, counts: DataFrame) -> None:
     """Write the five marketing summaries of sentiment, topics and engagement."""
-    release.export_all(
-        {
-            "features/sentiment_by_keyword": as_report(
-                summaries.sentiment_by_keyword(counts), ["platform", "keyword", "sentiment_label"], 1
-            ),
-            "features/topic_by_keyword": as_report(summaries.topic_by_keyword(counts), ["keyword", "place"]),
-            "features/engagement_by_topic": as_report(summaries.engagement_by_topic(counts), ["place"], 3),
-            "features/engagement_by_sentiment": as_report(
-                summaries.engagement_by_sentiment(counts), ["sentiment_label"], 3
-            ),
-            SENTIMENT_BY_PLATFORM: as_report(
-                summaries.sentiment_by_platform(counts), ["platform", "sentiment_label"]
-            ),
-        }
-    )
+    _publish(release, _SUMMARIES, counts)
 
 
-def publish_insights(release: Release, counts: DataFrame, gold_ranking: DataFrame | None = None) -> DataFrame:
+def publish_insights(
+    release: Release, counts: DataFrame, gold_ranking: DataFrame | None = None
+) -> DataFrame:
     """Replace and return the table of key facts, with those on trends and models that exist."""
     model_facts = insights.model_facts(
         counts,
@@ -93,14 +106,13 @@ def publish_insights(release: Release, counts: DataFrame, gold_ranking: DataFram
 
 def publish_dashboard(release: Release, counts: DataFrame, weeks: int = trends.TREND_WEEKS) -> None:
     """Write the headline row and the table behind each panel."""
-    keywords = commonest(counts, "keyword", insights.DASHBOARD_KEYWORDS)
+    matrix = summaries.sentiment_matrix(counts, "platform")
     volume = trends.volume_over_time(trends.trend_period(counts, weeks))
+    keywords = commonest(counts, "keyword", insights.DASHBOARD_KEYWORDS)
     release.export_all(
         {
             HEADLINE: insights.headline(counts, weeks),
-            "dashboard/platform_sentiment_matrix": as_report(
-                summaries.sentiment_matrix(counts, "platform"), ["platform"]
-            ),
+            "dashboard/platform_sentiment_matrix": as_report(matrix, ["platform"]),
             "dashboard/category_movers": as_report(trends.category_movers(counts, weeks), ["slot"]),
             "dashboard/volume_over_time": as_report(volume, ["week", "platform"]),
             "dashboard/top_keywords": as_report(keywords, [F.desc("posts"), "keyword"]),
@@ -111,15 +123,25 @@ def publish_dashboard(release: Release, counts: DataFrame, weeks: int = trends.T
 def publish_exploration(release: Release, posts: DataFrame, eda_pool: DataFrame) -> DataFrame:
     """Write the exploration tables of both pools, and return the platform summary unrounded."""
     scores = exploration.score_tally(union_all([posts, eda_pool]))
-    summary, by_keyword = exploration.platform_summary(scores), exploration.engagement_by_keyword(scores)
-    by_volume = as_report(by_keyword, ["platform", "volume_place"], 2)
+    summary = exploration.platform_summary(scores)
+    by_keyword = as_report(
+        exploration.engagement_by_keyword(scores), ["platform", "volume_place"], decimals=2
+    )
     authors = exploration.top_authors(posts, F.col("engagement_score"), EXPLORED_AUTHORS)
     release.export_all(
         {
-            "eda/platform_summary": as_report(summary, ["platform"], 2),
-            "eda/keyword_distribution": by_volume.select("platform", "keyword", "records"),
-            "eda/engagement_by_keyword": by_volume,
+            "eda/platform_summary": as_report(summary, ["platform"], decimals=2),
+            "eda/keyword_distribution": by_keyword.select("platform", "keyword", "records"),
+            "eda/engagement_by_keyword": by_keyword,
             "eda/top_authors": as_report(authors, ["place"]),
         }
     )
     return summary
+
+
+def _publish(release: Release, reports: Mapping[str, Report], counts: DataFrame) -> None:
+    tables = {
+        name: as_report(report.draw(counts), report.order, report.decimals)
+        for name, report in reports.items()
+    }
+    release.export_all(tables)

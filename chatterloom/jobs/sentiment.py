@@ -49,7 +49,9 @@ def part_of(split: DataFrame, part: str) -> DataFrame:
     return split.where(F.col("split") == part)
 
 
-def with_untrained_predictions(examples: DataFrame, known: DataFrame, lexicon: DataFrame) -> DataFrame:
+def with_untrained_predictions(
+    examples: DataFrame, known: DataFrame, lexicon: DataFrame
+) -> DataFrame:
     """Add the lexicon scorers' predictions, and the baseline's: the commonest label of `known`."""
     scored = with_lexicon_predictions(examples, lexicon, "post_text")
     return scored.withColumn(BASELINE_MODEL, F.lit(evaluation.majority_label(known)))
@@ -63,7 +65,8 @@ def run_benchmark(
     The best supervised model is saved in `models`, by default in the same release.
     """
     split = split_examples(evaluation.training_examples(short_posts))
-    log.info("Class balance: %s", {r.label: r.share for r in evaluation.class_balance(split).collect()})
+    balance = evaluation.class_balance(split).select("label", "share")
+    log.info("Class balance: %s", dict(balance.collect()))
     train = part_of(split, sampling.TRAIN)
     training = TrainingSet.of(train)
     trained = concurrently(release.spark, [partial(training.train, name) for name in TRAINERS])
@@ -101,8 +104,8 @@ def score_posts(models: Snapshot, posts: DataFrame, name: str = "predicted") ->
 def draw_gold_sheet(release: Release, posts: DataFrame) -> DataFrame:
     """Write and return a blind labelling sheet of the posts whose `lang` is English."""
     sheet = checkpointed(sampling.labelling_sheet(english(posts)))
-    shown = as_report(sheet, ["sheet_order"]).select("row_id", "platform", "keyword", "content", "gold_label")
-    release.export(GOLD_SHEET, shown)
+    shown = ["row_id", "platform", "keyword", "content", "gold_label"]
+    release.export(GOLD_SHEET, as_report(sheet, ["sheet_order"]).select(*shown))
     log.info("Drew %s", dict(sheet.groupBy("platform").count().collect()))
     return sheet
 
@@ -117,7 +120,8 @@ def evaluate_on_gold(
     log.info("Gold labels: %s", dict(evaluation.gold_label_counts(sheets).collect()))
     models = models or release
     names = list(LEXICON_MODELS)
-    predictions = with_lexicon_predictions(evaluation.gold_examples(sheets), lexicon, "scrubbed_text")
+    gold = evaluation.gold_examples(sheets)
+    predictions = with_lexicon_predictions(gold, lexicon, "scrubbed_text")
     if models.has(classifiers.STORED_AS):
         predictions = score_posts(models, predictions, SAVED_MODEL)
         names.append(SAVED_MODEL)

@@ -1,4 +1,4 @@
-"""The feature store: the mart, its full-text index and the model results, laid out for retrieval."""
+"""The feature store: mart, full-text index and model results, laid out for retrieval."""
 
 import logging
 from functools import partial

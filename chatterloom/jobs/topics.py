@@ -11,9 +11,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from chatterloom.models import lda, lsa, topics
+from chatterloom.models import lsa, topics
 from chatterloom.models.matrix import TermMatrix
-from chatterloom.models.topics import TOPIC_COUNTS, Candidate, TopicModel
+from chatterloom.models.topics import TOPIC_COUNTS, Rating, TopicModel
 from chatterloom.models.vocabulary import TOPIC_TERMS, Vocabulary
 from chatterloom.operators.features import with_text_and_language
 from chatterloom.operators.language import english
@@ -66,16 +66,16 @@ def fit_topics(texts: DataFrame, k: int = topics.DEFAULT_TOPICS) -> TopicModel:
 
 def publish_model(release: Release, model: TopicModel) -> None:
     """Save a model with its vocabulary for later scoring, and write its topics' top terms."""
-    terms = as_report(model.top_term_table(release.spark), ["topic_id", "rank"])
-    concurrently(release.spark, [partial(model.save, release), partial(release.export, TERMS, terms)])
+    model.save(release)
+    release.export(TERMS, as_report(model.top_term_table(release.spark), ["topic_id", "rank"]))
 
 
-def publish_sweep(release: Release, candidates: list[Candidate]) -> DataFrame:
+def publish_sweep(release: Release, ratings: list[Rating]) -> DataFrame:
     """Write how each number of topics fared, and return the same rows unrounded."""
-    best = topics.most_coherent(candidates)
+    best = topics.most_coherent(ratings)
     rows = [
         (own.model.k, own.reconstruction_error, own.model.top_terms(), own.coherence, own is best)
-        for own in candidates
+        for own in ratings
         if len(own.model.vocabulary)
     ]
     table = small_table(release.spark, rows, _SWEEP_SCHEMA)
@@ -86,19 +86,22 @@ def publish_sweep(release: Release, candidates: list[Candidate]) -> DataFrame:
 def publish_embeddings(
     release: Release, texts: DataFrame, vocabulary: Vocabulary, directions: np.ndarray
 ) -> DataFrame:
+    """Replace and return the posts' embeddings."""
     return release.replace(EMBEDDINGS, lsa.embed(texts, vocabulary, directions))
 
 
-def publish_evaluation(
-    release: Release, fitted_posts: int, results: dict[str, tuple[TopicModel, float | None, float | None]]
-) -> None:
-    """Write one row per named (model, coherence, perplexity); none if there were no terms to fit."""
-    rows = [
-        (name, "topic", model.k, fitted_posts, len(model.vocabulary), model.top_terms(), *scores)
-        for name, (model, *scores) in results.items()
-        if len(model.vocabulary)
-    ]
-    release.export(EVALUATION, as_report(small_table(release.spark, rows, _EVALUATION_SCHEMA), ["model"]))
+def publish_evaluation(release: Release, texts: DataFrame, **ratings: Rating) -> None:
+    """Write one row per named model, or none if there were no terms to fit."""
+    fitted_posts = english(texts).count()
+    rows = []
+    for name, rating in ratings.items():
+        model = rating.model
+        if len(model.vocabulary):
+            size = (model.k, fitted_posts, len(model.vocabulary))
+            quality = (model.top_terms(), rating.coherence, rating.perplexity)
+            rows.append((name, "topic", *size, *quality))
+    table = small_table(release.spark, rows, _EVALUATION_SCHEMA)
+    release.export(EVALUATION, as_report(table, ["model"]))
 
 
 def select_and_publish(
@@ -111,22 +114,16 @@ def select_and_publish(
     """
     with english_matrix(texts) as matrix:
         directions = lsa.principal_directions(matrix, lsa.DIMENSIONS)
-        candidates = topics.sweep(matrix, directions, sizes)
-        best = topics.most_coherent(candidates)
+        ratings = topics.sweep(matrix, directions, sizes)
+        best = topics.most_coherent(ratings)
         log.info("Chose %d topics with coherence %s", best.model.k, best.coherence)
 
-        def compare() -> None:
-            allocation = lda.allocate(matrix, best.model.k)
-            rival = TopicModel(matrix.vocabulary, allocation.topics)
-            results = {
-                "nmf": (best.model, best.coherence, None),
-                "lda": (rival, *topics.coherences(matrix, [rival]), allocation.perplexity),
-            }
-            publish_evaluation(release, english(texts).count(), results)
+        def compare_with_lda() -> None:
+            publish_evaluation(release, texts, nmf=best, lda=topics.rate_lda(matrix, best.model.k))
 
         outputs = [
-            compare,
-            partial(publish_sweep, release, candidates),
+            compare_with_lda,
+            partial(publish_sweep, release, ratings),
             partial(publish_model, release, best.model),
             partial(publish_embeddings, release, texts, matrix.vocabulary, directions),
         ]

@@ -1,4 +1,4 @@
-"""The unifier: cleaned sources in one layout, with biased sources kept out of the modelling pool."""
+"""The unifier: cleaned sources in one layout, with biased ones kept out of the modelling pool."""
 
 import logging
 from dataclasses import dataclass
@@ -45,13 +45,20 @@ def build_pools(release: Release, tracked_keywords: DataFrame) -> PoolReport:
         raise MissingTable("None of the sources has a cleaned table")
 
     def write(pool: str) -> dict[str, int]:
-        mapped = (to_pool(t, s, tracked_keywords) for s, t in cleaned.items() if s.pool == pool)
-        stored = release.replace(pool_name(pool), union_all(mapped))
+        members = [source for source in cleaned if source.pool == pool]
+        posts = union_all(to_pool(cleaned[source], source, tracked_keywords) for source in members)
+        stored = release.replace(pool_name(pool), posts)
         release.export(f"{pool_name(pool)}_csv", stored)
         return dict(stored.groupBy("platform").count().collect())
 
-    written = concurrently(release.spark, [partial(write, p) for p in {s.pool for s in cleaned}])
-    rows = {s.platform: sum(counts.get(s.platform, 0) for counts in written) for s in cleaned}
-    off_topic = sum(t.count() - rows[s.platform] for s, t in cleaned.items() if "keyword" not in s.columns)
+    rows = {source.platform: 0 for source in cleaned}
+    pools = {source.pool for source in cleaned}
+    for written in concurrently(release.spark, [partial(write, pool) for pool in pools]):
+        rows.update(written)
+    off_topic = sum(
+        table.count() - rows[source.platform]
+        for source, table in cleaned.items()
+        if "keyword" not in source.columns
+    )
     log.info("Pooled %s; dropped %d as off-topic", rows, off_topic)
     return PoolReport(rows, off_topic)

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import constant
+from chatterloom.functions.columns import dictionary
 from chatterloom.functions.labels import NEUTRAL
 from chatterloom.models.sparse import SparseRows
 from chatterloom.models.vocabulary import SENTIMENT_TERMS, Vocabulary
@@ -33,7 +33,7 @@ Parameters = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Classifier:
-    """Per label a column of `weights` and an intercept; the highest score wins, the first on ties."""
+    """Per label a column of `weights` and an intercept. The first of the highest scores wins."""
 
     name: str
     vocabulary: Vocabulary
@@ -80,11 +80,11 @@ class TrainingSet:
         vocabulary = Vocabulary.fit(examples, SENTIMENT_TERMS)
         sizes = dict(sorted(examples.groupBy("label").count().collect()))
         rows = sum(sizes.values())
-        index = (F.array_position(constant(list(sizes), "array<string>"), F.col("label")) - 1).cast("int")
-        balance = constant([rows / (len(sizes) * size) for size in sizes.values()], "array<double>")
+        numbers = {label: number for number, label in enumerate(sizes)}
+        balance = {label: rows / (len(sizes) * size) for label, size in sizes.items()}
         vectors = examples.select(
-            index.cast("double").alias("label"),
-            F.get(balance, index).alias("weight"),
+            dictionary(numbers, "double")(F.col("label")).alias("label"),
+            dictionary(balance, "double")(F.col("label")).alias("weight"),
             vocabulary.features().alias("features"),
         )
         # Every iteration is a job, which for few examples costs more to schedule than to compute.

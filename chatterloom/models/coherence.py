@@ -29,7 +29,7 @@ class CoOccurrence:
 
     @classmethod
     def count(cls, matrix: TermMatrix, terms: Iterable[str]) -> CoOccurrence:
-        """One pass for any number of topics: a matrix product per block instead of rows of pairs."""
+        """One pass for any number of topics, with a matrix product in place of rows of pairs."""
         chosen = sorted(set(terms))
         if not chosen:
             return cls({}, np.empty((0, 0)))
@@ -44,7 +44,7 @@ class CoOccurrence:
         return cls({term: at for at, term in enumerate(chosen)}, posts)
 
     def coherence(self, top_terms: Sequence[str]) -> float | None:
-        """The mean of ln((D(a, b) + 1) / D(a)) over terms a listed before b; None without a pair."""
+        """The mean of ln((D(a, b) + 1) / D(a)) over all a before b; None without a pair."""
         places = np.array([self.places[term] for term in top_terms], int)
         a, b = (places[side] for side in np.triu_indices(len(places), 1))
         return float(np.log((self.posts[a, b] + 1) / self.posts[a, a]).mean()) if len(a) else None

@@ -64,13 +64,14 @@ def _statistics(strengths: np.ndarray, rows: SparseRows) -> np.ndarray:
             scaled = weights / np.einsum("twp,tp->wp", own_affinity, leaning)
             amounts = 1 / k + leaning * np.einsum("twp,wp->tp", own_affinity, scaled)
         given += [np.bincount(terms.ravel(), (scaled * own).ravel(), rows.width) for own in leaning]
-        mixed = np.einsum("twp,tp->wp", probability.take(terms, axis=1), amounts / amounts.sum(axis=0))
+        mixtures = amounts / amounts.sum(axis=0)
+        mixed = np.einsum("twp,tp->wp", probability.take(terms, axis=1), mixtures)
         log_likelihood += np.vdot(weights, np.log(np.minimum(mixed, 1)))
     return np.concatenate([(given.T * affinity).ravel(), [log_likelihood, rows.values.sum()]])
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
-    """exp(digamma(x)) for x > 0: shift x up by three, where a short series is accurate to about 1e-5."""
+    """exp(digamma(x)) for x > 0, to five digits: a short series at x + 3, shifted back down."""
     y = x + 2.5
     series = y + (1 / 24 - 37 / 5760 / (y * y)) / y
     return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))

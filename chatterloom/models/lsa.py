@@ -55,7 +55,7 @@ def _strongest_first(gram: np.ndarray, scale: float | None = None) -> tuple[np.n
 
 
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what the block adds to `basis`. A second go removes rounding error."""
+    """An orthonormal basis of what the block adds to `basis`; a second go mends rounding."""
     for _ in range(2):
         scale = np.square(block).sum()
         block = block - basis @ (basis.T @ block)

@@ -27,7 +27,7 @@ _BLOCK_FIELDS = {"lengths": np.int32, "columns": np.int32, "values": np.float64}
 
 @dataclass(frozen=True)
 class TermMatrix:
-    """One row of `blocks` packs the weights of a batch of posts. Posts without terms are left out."""
+    """A row of `blocks` packs the weights of a batch of posts, less those without terms."""
 
     vocabulary: Vocabulary
     blocks: DataFrame
@@ -36,7 +36,7 @@ class TermMatrix:
     @classmethod
     @contextmanager
     def of(cls, texts: DataFrame, vocabulary: Vocabulary) -> Iterator[TermMatrix]:
-        """Weigh the texts once. Blocks are cached, and reread from a checkpoint if they get lost."""
+        """Weigh the texts once. Blocks are cached, and lost ones reread from a checkpoint."""
         weigh = vocabulary.weigher()
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

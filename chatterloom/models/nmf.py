@@ -57,7 +57,9 @@ def mixtures(rows: SparseRows, topics: np.ndarray) -> np.ndarray:
     return non_negative_least_squares(topics.T @ topics, rows @ topics, _FINAL_PRECISION)
 
 
-def non_negative_least_squares(gram: np.ndarray, targets: np.ndarray, precision: float) -> np.ndarray:
+def non_negative_least_squares(
+    gram: np.ndarray, targets: np.ndarray, precision: float
+) -> np.ndarray:
     """For each row t of `targets`, the w >= 0 that minimises w'Gw - 2 t'w, by coordinate descent.
 
     Each row stops on its own, so its solution doesn't depend on the rows that it is solved with.

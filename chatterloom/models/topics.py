@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chatterloom.functions.columns import constant, with_computed
 from chatterloom.functions.labels import NO_TOPIC, NO_TOPIC_ID
 from chatterloom.functions.numbers import array_sum, ratio
-from chatterloom.models import lsa
+from chatterloom.models import lda, lsa
 from chatterloom.models.coherence import TOP_TERMS, CoOccurrence
 from chatterloom.models.matrix import TermMatrix
 from chatterloom.models.nmf import factorise, mixtures
@@ -57,7 +57,9 @@ class TopicModel:
         return [self.vocabulary.terms.take(own[:count]).to_pylist() for own in self._ranking()]
 
     def labels(self) -> list[str]:
-        return [f"T{at}: {', '.join(terms)}" for at, terms in enumerate(self.top_terms(_LABEL_TERMS))]
+        """A readable name per topic, such as 'T3: ranking, backlink, traffic, crawler'."""
+        heaviest = self.top_terms(_LABEL_TERMS)
+        return [f"T{topic_id}: {', '.join(terms)}" for topic_id, terms in enumerate(heaviest)]
 
     def ranked_terms(self, spark: SparkSession) -> DataFrame:
         """Every topic and term with its `weight` and its `term_rank` within the topic."""
@@ -74,11 +76,9 @@ class TopicModel:
     def top_term_table(self, spark: SparkSession) -> DataFrame:
         """Each topic's top terms with their rank, and a weight that sizes them in a word cloud."""
         rank = F.col("term_rank")
-        return (
-            self.ranked_terms(spark)
-            .where(rank <= TOP_TERMS)
-            .select("topic_id", rank.alias("rank"), "term", (TOP_TERMS + 1 - rank).alias("display_weight"))
-        )
+        display_weight = (TOP_TERMS + 1 - rank).alias("display_weight")
+        top = self.ranked_terms(spark).where(rank <= TOP_TERMS)
+        return top.select("topic_id", rank.alias("rank"), "term", display_weight)
 
     def assign(self, texts: DataFrame) -> DataFrame:
         """Add `topic_mix` and the id, label and share (`topic_weight`) of its largest amount."""
@@ -98,38 +98,47 @@ class TopicModel:
         )
 
     def _ranking(self) -> np.ndarray:
-        """Per topic, the terms by descending weight. Ties keep the vocabulary's code point order."""
+        """Per topic, the terms by descending weight, ties in the vocabulary's order."""
         return np.argsort(-self.topics.T, axis=1, kind="stable")
 
 
 @dataclass(frozen=True)
-class Candidate:
-    """One model of a sweep over the number of topics."""
+class Rating:
+    """A model with its coherence, and with the measure of fit that its method reports."""
 
     model: TopicModel
-    reconstruction_error: float
     coherence: float | None
+    reconstruction_error: float | None = None
+    perplexity: float | None = None
+
+
+def rate(matrix: TermMatrix, models: list[TopicModel]) -> list[Rating]:
+    """Rate models by the mean coherence of their topics, all in one pass."""
+    top_terms = [model.top_terms() for model in models]
+    listed = (term for topics in top_terms for topic in topics for term in topic)
+    together = CoOccurrence.count(matrix, listed)
+    return [Rating(model, together.mean_coherence(own)) for model, own in zip(models, top_terms)]
 
 
 def sweep(
     matrix: TermMatrix, directions: np.ndarray, sizes: Iterable[int] = TOPIC_COUNTS
-) -> list[Candidate]:
-    """Fit and score a model of each size, all on the whole matrix and in the same passes."""
+) -> list[Rating]:
+    """Fit and rate a model of each size, all on the whole matrix and in the same passes."""
     fits = factorise(matrix, directions, sorted(sizes), SWEEP_PASSES).values()
-    models = [TopicModel(matrix.vocabulary, fit.topics) for fit in fits]
+    ratings = rate(matrix, [TopicModel(matrix.vocabulary, fit.topics) for fit in fits])
     return [
-        Candidate(model, fit.reconstruction_error, score)
-        for model, fit, score in zip(models, fits, coherences(matrix, models))
+        replace(rating, reconstruction_error=fit.reconstruction_error)
+        for rating, fit in zip(ratings, fits)
     ]
 
 
-def coherences(matrix: TermMatrix, models: list[TopicModel]) -> list[float | None]:
-    """The mean coherence of each model's topics, from one pass."""
-    lists = [model.top_terms() for model in models]
-    together = CoOccurrence.count(matrix, (t for topics in lists for own in topics for t in own))
-    return [together.mean_coherence(topics) for topics in lists]
+def rate_lda(matrix: TermMatrix, k: int) -> Rating:
+    """Fit and rate the model that the factorisation is compared with."""
+    allocation = lda.allocate(matrix, k)
+    (rating,) = rate(matrix, [TopicModel(matrix.vocabulary, allocation.topics)])
+    return replace(rating, perplexity=allocation.perplexity)
 
 
-def most_coherent(candidates: list[Candidate]) -> Candidate:
-    """The candidate with the highest coherence, the smallest on ties."""
-    return max(candidates, key=lambda own: -np.inf if own.coherence is None else own.coherence)
+def most_coherent(ratings: list[Rating]) -> Rating:
+    """The rating with the highest coherence, the first on ties."""
+    return max(ratings, key=lambda own: -np.inf if own.coherence is None else own.coherence)

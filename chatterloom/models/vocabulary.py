@@ -83,7 +83,8 @@ class Vocabulary:
             sparse_tag = np.zeros(len(rows.lengths), np.int8)
             size = np.full(len(rows.lengths), rows.width, np.int32)
             indices, values = _lists(rows, rows.columns.astype(np.int32)), _lists(rows, rows.values)
-            return pa.StructArray.from_arrays([sparse_tag, size, indices, values], layout.names).cast(layout)
+            fields = [sparse_tag, size, indices, values]
+            return pa.StructArray.from_arrays(fields, layout.names).cast(layout)
 
         return self.apply(vectors, VectorUDT())
 

@@ -41,7 +41,7 @@ class Cleaner:
         return self.finish(self.trace(table))
 
     def audit(self, table: DataFrame, texts: Sequence[str] | None = None) -> DataFrame:
-        """One row with the counts of every step, and `repeats_left`: rows made equal by cleaning."""
+        """One row with the count of every step and `repeats_left`, the rows made equal."""
         compared = [named(name) for name in table.columns if name != ARRIVAL]
         groups = self.trace(table, texts).groupBy(*compared).agg(*self.step_counts())
         counts = groups.columns[len(compared) :]
@@ -54,7 +54,10 @@ class Cleaner:
         Of the text columns, those in `texts` are traced, all by default.
         """
         fields = table.schema.fields
-        rows = _without_repeats(table) if self.drop_repeats else table.withColumn("_copies", F.lit(1))
+        if self.drop_repeats:
+            rows = _without_repeats(table)
+        else:
+            rows = table.withColumn("_copies", F.lit(1))
         cleaned = rows.select(
             *(self._cleaned(field).alias(field.name) for field in fields),
             F.struct(*(_is_missing(field).alias(field.name) for field in fields)).alias("_missing"),

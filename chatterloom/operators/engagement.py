@@ -67,7 +67,7 @@ def with_estimated_percentile(posts: DataFrame) -> DataFrame:
 
 
 def _with_steps_up_to(rows: DataFrame, name: str, score: Column) -> DataFrame:
-    """Add how many of the ascending `_steps` are at most the score, by an unrolled binary search."""
+    """Add how many of the ascending `_steps` are at most the score, by binary search."""
     count = F.lit(0)
     for bit in reversed(range(_SUMMARY_BITS)):
         further = count + 2**bit

@@ -95,7 +95,7 @@ def classification_report(predictions: DataFrame, models: Sequence[str]) -> Data
     )
     f1 = ratio(2 * F.col("correct"), F.col("support") + F.col("predicted"))
     # Summing in the order of the labels gives models with equal counts exactly equal means.
-    in_order = model.orderBy("label").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = model.orderBy("label").rowsBetween(-len(SENTIMENT_LABELS), len(SENTIMENT_LABELS))
     return counts.withColumns(
         {
             "class_precision": ratio("correct", "predicted"),

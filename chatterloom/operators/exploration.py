@@ -30,12 +30,15 @@ def platform_summary(scores: DataFrame) -> DataFrame:
 def engagement_by_keyword(scores: DataFrame) -> DataFrame:
     """Records, mean and maximum score of each keyword, placed by volume within its platform."""
     summary = scores.dropna(subset="keyword").groupBy("platform", "keyword").agg(*_engagement())
-    return summary.withColumn("volume_place", place_by(F.desc("records"), "keyword", within=["platform"]))
+    place = place_by(F.desc("records"), "keyword", within=["platform"])
+    return summary.withColumn("volume_place", place)
 
 
 def keyword_platform_pivot(scores: DataFrame, platforms: Sequence[str]) -> DataFrame:
     """One row per keyword, with a column of records for each listed platform."""
-    columns = [total("posts", F.col("platform") == own).alias(f"{own}_records") for own in platforms]
+    columns = [
+        total("posts", F.col("platform") == own).alias(f"{own}_records") for own in platforms
+    ]
     pivot = scores.dropna(subset="keyword").groupBy("keyword").agg(*columns, *_engagement())
     return pivot.drop("max_engagement")
 

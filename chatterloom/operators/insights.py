@@ -54,10 +54,10 @@ def model_facts(
     """Rows of (section, name, fact) about topics and models, for the inputs that exist."""
     facts = [_leaders(topical(counts), "topic", "dominant_topic_label")]
     if emerging_topics is not None:
-        facts += [
-            _row_facts(emerging_topics.where(way), way, "dominant_topic_label", F.col("change_pct_points"))
-            for way in ("rising", "declining")
-        ]
+        change = F.col("change_pct_points")
+        for trend in ("rising", "declining"):
+            topics = emerging_topics.where(trend)
+            facts.append(_row_facts(topics, trend, "dominant_topic_label", change))
     if gold_ranking is not None:
         production = gold_ranking.where("is_production")
         facts.append(_row_facts(production, "sentiment_model", "model", F.col("macro_f1")))
@@ -82,11 +82,12 @@ def headline(counts: DataFrame, weeks: int = trends.TREND_WEEKS) -> DataFrame:
         ),
     )
     shifts = trends.category_trends(trends.trend_period(counts, weeks))
+    moods = summaries.sentiment_matrix(counts, "platform")
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("posts"), "keyword")))["keyword"]
     winners = totals.withColumns(
         {
             "riser": winner(shifts, "keyword", "change_pct_points"),
-            "happiest": winner(summaries.sentiment_matrix(counts, "platform"), "platform", "positive_pct"),
+            "happiest": winner(moods, "platform", "positive_pct"),
             "largest": winner(posts_by(counts, "platform"), "platform", "posts"),
             "top_keywords": commonest(counts, "keyword", DASHBOARD_KEYWORDS).agg(ranked).scalar(),
         }

@@ -76,10 +76,10 @@ def detect_by_trigrams(texts: DataFrame, profiles: DataFrame) -> DataFrame:
         *(F.log1p(total("occurrences", F.col("lang") == lang)).alias(lang) for lang, _ in totals),
     )
     grams = with_character_runs(texts, F.when(_is_long_enough(), F.col("clean_text")), 3)
-    costs = [
-        F.struct((F.sum("known") * log_total - F.sum(lang)).alias("cost"), F.lit(lang).alias("lang"))
-        for lang, log_total in totals
-    ]
+    costs = []
+    for lang, log_total in totals:
+        cost = F.sum("known") * log_total - F.sum(lang)
+        costs.append(F.struct(cost.alias("cost"), F.lit(lang).alias("lang")))
     scored = (
         join_lookup(grams.select("row_id", "gram"), evidence, ["gram"], "left")
         .groupBy("row_id")
@@ -97,12 +97,13 @@ def _is_long_enough() -> Column:
 
 
 def _strongest_language(cues: Column) -> Column:
+    """Totals are negated, so that one minimum finds the highest total and the first code."""
+
     def standing(lang: Column) -> Column:
-        deficit = F.aggregate(
-            cues,
-            F.lit(0).cast("bigint"),
-            lambda so_far, cue: F.when(cue["lang"] == lang, so_far - cue["weight"]).otherwise(so_far),
-        )
+        def subtract(so_far: Column, cue: Column) -> Column:
+            return F.when(cue["lang"] == lang, so_far - cue["weight"]).otherwise(so_far)
+
+        deficit = F.aggregate(cues, F.lit(0).cast("bigint"), subtract)
         return F.named_struct(F.lit("deficit"), deficit, F.lit("lang"), lang)
 
     return F.array_min(F.transform(F.array_distinct(cues["lang"]), standing))["lang"]

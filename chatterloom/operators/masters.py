@@ -34,9 +34,8 @@ def growth_by_day(fetch_logs: Mapping[Source, DataFrame]) -> DataFrame:
     """
 
     def days(source: Source, log: DataFrame) -> DataFrame:
-        earliest = log.groupBy(*source.natural_key).agg(
-            F.when(F.every(F.isnotnull("collected_at")), F.min("collected_at")).alias("collected_at")
-        )
+        first_day = F.when(F.every(F.isnotnull("collected_at")), F.min("collected_at"))
+        earliest = log.groupBy(*source.natural_key).agg(first_day.alias("collected_at"))
         fetched = log.select("collected_at", F.lit(False).alias("is_key"))
         added = earliest.select("collected_at", F.lit(True).alias("is_key"))
         return fetched.union(added).withColumn("platform", F.lit(source.platform))

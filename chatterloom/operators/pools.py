@@ -43,4 +43,5 @@ def as_posts(pool: DataFrame) -> DataFrame:
     """A pool as the input of the feature jobs, with row ids that are unique across platforms."""
     platforms = [source.platform for source in SOURCES]
     lane = F.array_position(F.lit(platforms), F.col("platform")) - 1
-    return pool.withColumn("row_id", F.col("row_id") * len(platforms) + lane).select(*TABLES["posts"])
+    unique = pool.withColumn("row_id", F.col("row_id") * len(platforms) + lane)
+    return unique.select(*TABLES["posts"])

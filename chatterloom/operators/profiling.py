@@ -30,9 +30,8 @@ def profile(table: DataFrame, roles: Mapping[str, Role]) -> DataFrame:
     categories = [name for name, role in roles.items() if role == Role.CATEGORY]
     parts = [_summary(table, roles), _duplicates(table)]
     if numbers:
-        parts.append(
-            _quartiles(table, numbers).unpivot("column_name", list(QUARTILES), "metric", "metric_value")
-        )
+        quartiles = _quartiles(table, numbers)
+        parts.append(quartiles.unpivot("column_name", list(QUARTILES), "metric", "metric_value"))
     if categories:
         parts.append(_commonest_values(table, categories))
     # The summary has a blank for each figure that the other parts omit when a column has no values.
@@ -141,7 +140,11 @@ def _figures_of_role(role: Role, value: Column) -> dict[str, Column]:
         }
     if role == Role.TEXT:
         length = F.length(value)
-        return {"avg_length": F.avg(length), "min_length": F.min(length), "max_length": F.max(length)}
+        return {
+            "avg_length": F.avg(length),
+            "min_length": F.min(length),
+            "max_length": F.max(length),
+        }
     return {"distinct": F.lit(0)} if role == Role.CATEGORY else {}
 
 

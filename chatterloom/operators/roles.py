@@ -33,7 +33,8 @@ def evident_role(field: T.StructField) -> Role | None:
             return Role.DATE
         case T.StringType():
             name = re.sub("[ -]", "_", field.name.lower())
-            return next((role for role, fit in _NAME_PATTERNS.items() if re.search(fit, name)), None)
+            fitting = (role for role, pattern in _NAME_PATTERNS.items() if re.search(pattern, name))
+            return next(fitting, None)
     return Role.OTHER
 
 
@@ -59,7 +60,8 @@ def infer_roles(table: DataFrame) -> dict[str, Role]:
 def describe_roles(table: DataFrame) -> DataFrame:
     """Each column's role, with the exact number of distinct values for categories and texts."""
     roles = {field.name: evident_role(field) for field in table.schema}
-    counts = _distinct_counts(table, [n for n, role in roles.items() if role in (None, Role.CATEGORY)])
+    counted = [name for name, role in roles.items() if role in (None, Role.CATEGORY)]
+    counts = _distinct_counts(table, counted)
     rows = table.count()
     described = [
         (name, str(role or _role_by_cardinality(counts[name], rows)), counts.get(name))

@@ -41,7 +41,9 @@ def arrange_features(features: DataFrame) -> DataFrame:
 
     Ranges that end in `row_id` give files of even size however common one platform or keyword is.
     """
-    buckets = {f"{name}_bucket": bucket_of(F.col(name), _BUCKETS) for name in ("platform", "keyword")}
+    buckets = {
+        f"{name}_bucket": bucket_of(F.col(name), _BUCKETS) for name in ("platform", "keyword")
+    }
     order = [*FEATURE_FOLDERS, *(name for name in FACETS if name in features.columns), "row_id"]
     return features.withColumns(buckets).repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -67,8 +69,8 @@ def look_up(
 def build_index(texts: DataFrame) -> DataFrame:
     """The positional inverted index of the posts, to be written in folders by `INDEX_FOLDERS`.
 
-    A row lists one token's postings in one batch of posts, so only lists are shuffled and sorted and
-    none grows without bound. Rebalancing splits the folder of a very common token over many files.
+    A row lists one token's postings in one batch of posts, so only lists are shuffled and sorted,
+    and none grows without bound. Rebalancing splits a very common token over many files.
     Postings carry platform and keyword, so that hits need no join back to the posts.
     """
     tokens = [search_tokens(F.col(field)).alias(f"{field}_tokens") for field in INDEXED_FIELDS]
@@ -156,7 +158,8 @@ def _candidates(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
     """Try a short list on every text; join a long one on a character that every hit must have."""
     listed = needles.head(INLINE_PHRASES + 1)
     if len(listed) <= INLINE_PHRASES:
-        literal = constant([row.asDict() for row in listed], f"array<{needles.schema.simpleString()}>")
+        rows = [row.asDict() for row in listed]
+        literal = constant(rows, f"array<{needles.schema.simpleString()}>")
         return haystacks.select("*", F.inline(literal))
     certain = F.coalesce(F.get(search_tokens(F.col("substring")), 0), "substring")
     characters = F.array_distinct(F.array_append(matches(F.col("clean_text"), "(?s)."), ""))

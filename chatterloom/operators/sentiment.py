@@ -76,21 +76,24 @@ def with_rule_score(
 
 def with_compound(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text") -> DataFrame:
     """Add `compound`, the production score, and `hits`, the number of words that carry it."""
-    return with_rule_score(texts, rule_entries(lexicon), F.col(text), exclamation_emphasis(F.col(text)))
+    cased = F.col(text)
+    return with_rule_score(texts, rule_entries(lexicon), cased, exclamation_emphasis(cased))
 
 
 def with_polarity(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text") -> DataFrame:
-    """Add the mean `polarity` and `subjectivity` of the words that have one, and `polarity_hits`."""
+    """Add `polarity_hits`, the words with a polarity, and their mean polarity and subjectivity."""
     entries = lexicon.where(F.isnotnull("polarity")).select(
         F.col("term").alias("word"), F.struct("polarity", "subjectivity").alias("entry")
     )
     tokens = matches(F.col(text), SENTIMENT_TOKEN)
 
     def hits(entry_of: LookUp) -> dict[str, Column]:
-        return {"_hits": F.array_compact(F.transform(tokens, lambda token: entry_of(F.lower(token))))}
+        found = F.transform(tokens, lambda token: entry_of(F.lower(token)))
+        return {"_hits": F.array_compact(found)}
 
     def mean(field: str) -> Column:
-        return let(F.array_compact(f"_hits.{field}"), lambda own: ratio(array_sum(own), F.size(own)))
+        given = F.array_compact(f"_hits.{field}")
+        return ratio(array_sum(given), F.size(given))
 
     scores = {name: mean(name) for name in ("polarity", "subjectivity")}
     found = with_word_list(texts, entries, _lowered(tokens), hits)
@@ -124,8 +127,10 @@ def _lowered(tokens: Column) -> Column:
 
 
 def _values_in_context(text: Column, tokens: Column, entries: Column) -> Column:
-    """Capitals strengthen a word unless the whole text shouts. The three tokens before it first
-    add their boosts and then multiply it by their factors.
+    """Beside each token, its valence as adjusted by its surroundings, or null if it has none.
+
+    Capitals strengthen a word unless the whole text shouts. The three tokens before it first add
+    their boosts and then multiply it by their factors.
     """
 
     def value(is_mixed_case: Column, entry: Column, at: Column) -> Column:

@@ -69,7 +69,8 @@ def engagement_by_topic(counts: DataFrame) -> DataFrame:
 def engagement_by_sentiment(counts: DataFrame) -> DataFrame:
     """Mean engagement per label, and whether it is much the same for all labels."""
     means = _mean_engagement(labelled(counts), "sentiment_label")
-    spread = spread_of(*(end("avg_engagement_pct").over(Window.partitionBy()) for end in (F.min, F.max)))
+    mean, all_labels = F.col("avg_engagement_pct"), Window.partitionBy()
+    spread = spread_of(F.min(mean).over(all_labels), F.max(mean).over(all_labels))
     return means.withColumn("is_flat", spread < FLAT_SPREAD)
 
 

@@ -39,9 +39,8 @@ def commonest(counts: DataFrame, facet: str, limit: int) -> DataFrame:
 
 def side_by_side(key: str, **tables: DataFrame) -> DataFrame:
     """The summed `posts` of several tables per value of a key, one column each, 0 where absent."""
-    stacked = union_all(
-        table.select(key, F.col("posts").cast("bigint").alias(name)) for name, table in tables.items()
-    )
+    posts = F.col("posts").cast("bigint")
+    stacked = union_all(table.select(key, posts.alias(name)) for name, table in tables.items())
     return stacked.groupBy(key).agg(*(total(name).alias(name) for name in tables))
 
 

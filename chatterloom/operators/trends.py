@@ -113,6 +113,10 @@ def _share_shifts(counts: DataFrame, facets: Sequence[str], is_early: Column) ->
     # Over a common denominator, changes that are equal come out equal and tie.
     change = ratio((late * all_early - early * all_late) * 100, all_early * all_late)
     shifts = halves.withColumns(
-        {"early_share": early / all_early, "late_share": late / all_late, "change_pct_points": change}
+        {
+            "early_share": early / all_early,
+            "late_share": late / all_late,
+            "change_pct_points": change,
+        }
     )
     return shifts.withColumn("place", place_by(F.desc("change_pct_points"), facets[0]))

@@ -11,7 +11,15 @@ from chatterloom.operators.joins import union_all
 from chatterloom.operators.keywords import with_keyword
 from chatterloom.plans.inputs import Inputs
 from chatterloom.session import concurrently
-from chatterloom.sources.schemas import EDA_POOL, IMAGE, MODELLING_POOL, SHORT, SOURCES, VIDEO, Source
+from chatterloom.sources.schemas import (
+    EDA_POOL,
+    IMAGE,
+    MODELLING_POOL,
+    SHORT,
+    SOURCES,
+    VIDEO,
+    Source,
+)
 
 
 def clean_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +28,7 @@ def clean_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_image_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The image posts with scrubbed captions; post links, long ids and withheld likes stay intact."""
+    """The image posts with scrubbed captions; their links, ids and withheld likes are intact."""
     return _clean_source(Inputs(spark, data_dir), IMAGE)
 
 

@@ -35,7 +35,7 @@ def keyword_platform_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far one keyword dominates each platform, which decides whether it is fit for modelling."""
+    """How far one keyword dominates each platform, and so whether it is fit for modelling."""
     inputs = Inputs(spark, data_dir)
     tracked = inputs.read("tracked_keywords")
     short = with_keyword(inputs.cleaned(SHORT), SHORT.content, tracked)

@@ -25,9 +25,8 @@ def collect_image_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that the collector skips in whole or in part, and why: what to fetch again."""
     landed = Inputs(spark, data_dir).read("api_responses")
-    return union_all(
-        responses.failures(responses.parse_responses(landed, source)) for source in COLLECTED_SOURCES
-    )
+    parsed = (responses.parse_responses(landed, source) for source in COLLECTED_SOURCES)
+    return union_all(map(responses.failures, parsed))
 
 
 def append_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ class Inputs(Tables):
         """What `describe` gives for each source, under the name of the source's table."""
         parts = concurrently(self.spark, [partial(describe, source) for source in SOURCES])
         return union_all(
-            part.select(F.lit(source.table).alias("source"), "*") for source, part in zip(SOURCES, parts)
+            part.select(F.lit(source.table).alias("source"), "*")
+            for source, part in zip(SOURCES, parts)
         )
 
     def cleaned(self, source: Source) -> DataFrame:

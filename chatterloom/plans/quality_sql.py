@@ -1,6 +1,10 @@
 """DuckDB SQL for the column roles and the exact profiles."""
 
-from chatterloom.plans.cleaning_sql import CLEAN_IMAGE_POSTS, CLEAN_SHORT_POSTS, CLEAN_VIDEO_COMMENTS
+from chatterloom.plans.cleaning_sql import (
+    CLEAN_IMAGE_POSTS,
+    CLEAN_SHORT_POSTS,
+    CLEAN_VIDEO_COMMENTS,
+)
 
 _RAW = {name: f"FROM {name}" for name in ("video_comments", "image_posts", "short_posts")}
 _CLEAN = dict(zip(_RAW, (CLEAN_VIDEO_COMMENTS, CLEAN_IMAGE_POSTS, CLEAN_SHORT_POSTS)))
@@ -56,7 +60,8 @@ def _profile(source: str, rows: str) -> str:
     )
     return f"""(
     {_roles(rows)},
-    typed AS (SELECT *, TRY_CAST(value AS DOUBLE) AS number FROM cells JOIN roles USING (column_name))
+    typed AS (
+        SELECT *, TRY_CAST(value AS DOUBLE) AS number FROM cells JOIN roles USING (column_name))
     SELECT '{source}' AS source, * FROM (
         SELECT '*' AS column_name, 'records' AS metric, '' AS item,
             CAST(count(*) AS DOUBLE) AS metric_value FROM data
@@ -68,7 +73,8 @@ def _profile(source: str, rows: str) -> str:
         UNION ALL (
             SELECT column_name, 'top', value, count(*) FROM typed
             WHERE role = 'category' AND value IS NOT NULL GROUP BY column_name, value
-            QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) <= 20)
+            QUALIFY row_number()
+                OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) <= 20)
         {by_role}))"""
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from chatterloom.functions.labels import POSITIVE
 from chatterloom.jobs import features, reports, topics, weekly
-from chatterloom.models.topics import TopicModel, coherences
+from chatterloom.models.topics import TopicModel, rate
 from chatterloom.operators import insights, summaries
 from chatterloom.operators.engagement import with_engagement
-from chatterloom.operators.language import english
 from chatterloom.operators.tallies import ALL_FACETS, POST_FACETS, TOPIC, side_by_side, tally
 from chatterloom.plans.inputs import Inputs, with_topics
 from chatterloom.sources.warehouse import Warehouse
@@ -63,11 +62,10 @@ def insights_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     texts = inputs.scored_topic_texts()
     with topics.english_matrix(texts) as matrix:
-        model = TopicModel.fit(matrix)
-        (coherence,) = coherences(matrix, [model])
-    counts = _full_tally(texts, model)
+        (rating,) = rate(matrix, [TopicModel.fit(matrix)])
+    counts = _full_tally(texts, rating.model)
     with inputs.release() as release:
-        topics.publish_evaluation(release, english(texts).count(), {"nmf": (model, coherence, None)})
+        topics.publish_evaluation(release, texts, nmf=rating)
         reports.publish_trends(release, counts)
         facts = reports.publish_insights(release, counts)
     return facts.where(F.col("section").isin(*insights.POST_SECTIONS))

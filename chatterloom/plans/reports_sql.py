@@ -58,7 +58,8 @@ SELECT 'overview' AS section, unnest(['posts', 'platforms', 'first_date', 'last_
         CAST(strftime(max(published_date), '%Y%m%d') AS DOUBLE)]) AS fact
 FROM kept
 UNION ALL SELECT 'platform', platform, count(*) FROM kept GROUP BY platform
-UNION ALL SELECT unnest({list(_LABELS)}), platform, unnest([positive_pct, neutral_pct, negative_pct])
+UNION ALL SELECT unnest({list(_LABELS)}), platform,
+        unnest([positive_pct, neutral_pct, negative_pct])
     FROM ({PLATFORM_SENTIMENT_MATRIX})
 UNION ALL SELECT 'engagement', * FROM means
 UNION ALL SELECT 'engagement', 'spread', spread FROM spread

@@ -25,9 +25,10 @@ def lexicon_compound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's score with contrast, idioms, emoticons, emoji, special negations and '?' added."""
+    """Each post's score, also heeding contrast, idioms, emoticons, emoji and question marks."""
     inputs = Inputs(spark, data_dir)
-    return with_full_compound(inputs.texts(), inputs.lists.lexicon).select("row_id", "hits", "compound")
+    scored = with_full_compound(inputs.texts(), inputs.lists.lexicon)
+    return scored.select("row_id", "hits", "compound")
 
 
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def lexicon_classification_report(spark: SparkSession, data_dir: str) -> DataFra
     inputs = Inputs(spark, data_dir)
     examples = checkpointed(inputs.examples())
     predictions = job.with_untrained_predictions(examples, examples, inputs.lists.lexicon)
-    return evaluation.classification_report(predictions, [job.BASELINE_MODEL, *sentiment.LEXICON_MODELS])
+    models = [job.BASELINE_MODEL, *sentiment.LEXICON_MODELS]
+    return evaluation.classification_report(predictions, models)
 
 
 def sentiment_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a logistic regression on all examples, save it, and label the posts with the saved copy."""
+    """Save a logistic regression of all examples, and label the posts with the loaded copy."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     examples = with_classifier_tokens(checkpointed(inputs.examples()), "post_text")
     with warehouse.release() as release:

@@ -57,7 +57,8 @@ def lookup_by_facets(
     """
     inputs = Inputs(spark, data_dir)
     since = days_before_latest(inputs.posts(), days)
-    candidates = search.look_up(inputs.with_engagement(inputs.spread_posts()), since, engagement_tier=tier)
+    ranked = inputs.with_engagement(inputs.spread_posts())
+    candidates = search.look_up(ranked, since, engagement_tier=tier)
     post = ["row_id", "platform", "keyword", "author", "published_date", "engagement_score"]
     found = search.look_up(with_sentiment(candidates, inputs.lists), sentiment_label=label)
     return found.select(*post, "sentiment_score")

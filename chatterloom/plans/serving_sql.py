@@ -19,7 +19,8 @@ FROM (
     FROM posts JOIN ({MODELLING_TEXT}) USING (row_id))"""
 
 FULLTEXT_INDEX = f"""
-SELECT field, token, row_id, list_sort(list(place)) AS positions FROM ({_PLACED_TOKENS}) GROUP BY ALL"""
+SELECT field, token, row_id, list_sort(list(place)) AS positions
+FROM ({_PLACED_TOKENS}) GROUP BY ALL"""
 
 FULLTEXT_SEARCH = f"""
 WITH wanted AS (

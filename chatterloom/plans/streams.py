@@ -28,7 +28,8 @@ def stream_dedup_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each image post got past a filter that remembers ids for a week."""
     warehouse = Warehouse.temporary(spark)
     dated = Inputs(spark, data_dir).read(IMAGE.table).dropna(subset="collected_at")
-    replay(dated, F.unix_date("collected_at"), partial(ingest.suppress_refetches, warehouse=warehouse))
+    job = partial(ingest.suppress_refetches, warehouse=warehouse)
+    replay(dated, F.unix_date("collected_at"), job)
     days = F.sort_array(F.collect_list("collected_at"))
     return warehouse.read(ingest.RECENT_POSTS).groupBy("post_id").agg(days.alias("passed_days"))
 
@@ -43,7 +44,7 @@ def stream_responses_to_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per collection day, the streamed comments that were on time, too old for trends, or undated."""
+    """Per collection day, the comments that came on time, too late for trends, or undated."""
     warehouse = Warehouse.temporary(spark)
     job = partial(ingest.route_by_lateness, warehouse=warehouse)
     replay(Inputs(spark, data_dir).read(VIDEO.table), F.col("row_id"), job)
@@ -62,7 +63,7 @@ def stream_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment counts and shares per week and platform, from posts that are scored as they arrive."""
+    """Sentiment counts and shares per week and platform, from posts scored as they arrive."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     job = partial(trends.weekly_sentiment, warehouse=warehouse, lists=inputs.lists)
     replay(inputs.read_spread("posts"), F.col("row_id"), job)

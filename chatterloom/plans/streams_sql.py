@@ -1,6 +1,12 @@
 """DuckDB SQL for what the streams must have built once they have seen all their input."""
 
-from chatterloom.plans.ingest_sql import COMMENT_KEY, FETCHED_COMMENTS, FETCHED_IMAGES, master, pooled
+from chatterloom.plans.ingest_sql import (
+    COMMENT_KEY,
+    FETCHED_COMMENTS,
+    FETCHED_IMAGES,
+    master,
+    pooled,
+)
 from chatterloom.plans.inputs_sql import NON_BLANK_POSTS, day_of, week_of
 from chatterloom.plans.trends_sql import weekly_sentiment
 
@@ -26,6 +32,7 @@ _DATED_POSTS = f"""
 SELECT *, {week_of("published_date")} AS week FROM ({NON_BLANK_POSTS})
 WHERE published_date IS NOT NULL"""
 
-STREAM_WEEKLY_VOLUME = f"SELECT week, platform, count(*) AS posts FROM ({_DATED_POSTS}) GROUP BY ALL"
+STREAM_WEEKLY_VOLUME = f"""
+SELECT week, platform, count(*) AS posts FROM ({_DATED_POSTS}) GROUP BY ALL"""
 
 STREAM_WEEKLY_SENTIMENT = weekly_sentiment(_DATED_POSTS)

@@ -69,15 +69,17 @@ def topic_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models of 5 to 15 topics with their error and coherence; the most coherent one is chosen."""
     inputs = Inputs(spark, data_dir)
     with job.english_matrix(inputs.topic_texts()) as matrix:
-        candidates = topics.sweep(matrix, lsa.principal_directions(matrix, max(topics.TOPIC_COUNTS)))
+        directions = lsa.principal_directions(matrix, max(topics.TOPIC_COUNTS))
+        ratings = topics.sweep(matrix, directions)
     with inputs.release() as release:
-        return job.publish_sweep(release, candidates)
+        return job.publish_sweep(release, ratings)
 
 
 def lda_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine topics by latent Dirichlet allocation, the model that the primary one is compared with."""
+    """Nine topics by latent Dirichlet allocation, to compare the primary model with."""
     with job.english_matrix(Inputs(spark, data_dir).topic_texts()) as matrix:
-        model = topics.TopicModel(matrix.vocabulary, lda.allocate(matrix, topics.DEFAULT_TOPICS).topics)
+        allocation = lda.allocate(matrix, topics.DEFAULT_TOPICS)
+    model = topics.TopicModel(matrix.vocabulary, allocation.topics)
     return model.ranked_terms(spark).withColumnRenamed("weight", "probability")
 
 

@@ -8,7 +8,8 @@ def tokens(texts: str) -> str:
     """Rows of (row_id, place, token) for rows of (row_id, clean_text)."""
     return f"""
     SELECT row_id, generate_subscripts(found, 1) AS place, unnest(found) AS token
-    FROM (SELECT row_id, regexp_extract_all(clean_text, '[{WORD}]{{2,}}') AS found FROM ({texts}))"""
+    FROM (SELECT row_id, regexp_extract_all(clean_text, '[{WORD}]{{2,}}') AS found
+          FROM ({texts}))"""
 
 
 def term_counts(token_rows: str) -> str:

@@ -26,7 +26,7 @@ def sentiment_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positive and the negative share per week and platform, 0 included, as lines of a chart."""
+    """The positive and the negative share per week and platform, zeros included, for charts."""
     period = _period(Inputs(spark, data_dir).scored_posts(), "platform", "sentiment_label")
     shares = summaries.sentiment_matrix(period, "week", "platform")
     return shares.select("week", "platform", "positive_pct", "negative_pct")
@@ -58,8 +58,10 @@ def category_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.category_movers(counts)
 
 
-def publish_trend_tables(spark: SparkSession, data_dir: str, weeks: int = trends.TREND_WEEKS) -> DataFrame:
-    """Run the trend job, and reconcile what it wrote: each week's posts in the four weekly tables."""
+def publish_trend_tables(
+    spark: SparkSession, data_dir: str, weeks: int = trends.TREND_WEEKS
+) -> DataFrame:
+    """Run the trend job, and set each week's posts in its four weekly tables side by side."""
     inputs = Inputs(spark, data_dir)
     counts = tally(with_topics(inputs.scored_topic_texts()), *ALL_FACETS)
     with inputs.release() as release:

@@ -56,7 +56,8 @@ WITH trends AS ({CATEGORY_TRENDS}),
 listed AS (
     SELECT 1 AS part, * FROM trends WHERE place <= 3
     UNION ALL SELECT 2, * FROM trends WHERE place > (SELECT count(*) FROM trends) - 3)
-SELECT CAST(row_number() OVER (ORDER BY part, place) AS INTEGER) AS slot, keyword, change_pct_points,
+SELECT CAST(row_number() OVER (ORDER BY part, place) AS INTEGER) AS slot,
+    keyword, change_pct_points,
     CASE WHEN round(change_pct_points, 2) >= 0 THEN 'up' ELSE 'down' END AS direction, posts
 FROM listed
 JOIN (SELECT keyword, count(*) AS posts FROM ({NON_BLANK_POSTS}) GROUP BY ALL) USING (keyword)"""

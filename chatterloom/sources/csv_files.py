@@ -1,14 +1,13 @@
 """CSV files in the dialect of spreadsheets: doubled quotes, quoted line breaks, no escapes."""
 
 import codecs
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
     BooleanType,
-    DoubleType,
     NumericType,
     StringType,
     StructField,
@@ -24,6 +23,8 @@ from chatterloom.sources.schemas import SOURCES
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+Decimals = int | Mapping[str, int] | None
+
 _DIALECT = {"header": True, "escape": '"', "multiLine": True}
 _INFERRED = (NumericType, BooleanType)
 
@@ -34,11 +35,12 @@ _AS_WINDOWS = _WINDOWS_BYTES.decode("windows-1252", errors="replace")
 
 
 def as_report(
-    rows: DataFrame, order: Sequence[Column | str], decimals: int | None = None, **exceptions: int
+    rows: DataFrame, order: Sequence[Column | str], decimals: Decimals = None
 ) -> DataFrame:
-    """Aggregated rows as one sorted file's worth, with fractions rounded for reading."""
-    places = {f.name: decimals for f in rows.schema if isinstance(f.dataType, DoubleType)} | exceptions
-    rounded = {name: F.round(name, own) for name, own in places.items() if own is not None}
+    """Aggregated rows as one sorted file's worth, with all or the named fractions rounded."""
+    if isinstance(decimals, int):
+        decimals = {name: decimals for name, data_type in rows.dtypes if data_type == "double"}
+    rounded = {name: F.round(name, places) for name, places in (decimals or {}).items()}
     return rows.coalesce(1).sortWithinPartitions(*order).withColumns(rounded)
 
 
@@ -89,8 +91,8 @@ def read_any(spark: SparkSession, location: str, charset: str = "utf-8") -> Data
 def read_csv(spark: SparkSession, location: str, charset: str = "utf-8") -> DataFrame:
     """CSV files with a header, whose names are trimmed.
 
-    A header of a known source gives that source's types. Otherwise numbers and booleans are
-    inferred, while timestamps stay text so that the cleaner sees them as they were written.
+    The header of a known source, also when spelled like 'Video ID', gives that source's names and
+    types. Otherwise numbers and booleans are inferred, and timestamps stay as they were written.
     """
     is_windows = codecs.lookup(charset).name == "cp1252"
     options = {**_DIALECT, "encoding": "iso-8859-1" if is_windows else charset}
@@ -101,8 +103,10 @@ def read_csv(spark: SparkSession, location: str, charset: str = "utf-8") -> Data
         shown = name.translate(str.maketrans(_AS_LATIN, _AS_WINDOWS)) if is_windows else name
         fields[shown.strip(WHITE_SPACE + BYTE_ORDER_MARK)] = text
 
-    types = next((s.columns for s in SOURCES if s.columns.keys() == fields.keys()), None)
-    if types is None:
+    plain = {name.lower().replace(" ", "_"): text for name, text in fields.items()}
+    if source := next((own for own in SOURCES if own.columns.keys() == plain.keys()), None):
+        fields, types = plain, source.columns
+    else:
         inferred = spark.read.options(**options, inferSchema=True).csv(location).schema
         types = {
             name: own.dataType.simpleString() if isinstance(own.dataType, _INFERRED) else "string"

@@ -3,6 +3,8 @@
 Items are parsed one by one, so that a malformed item doesn't take its neighbours with it.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,12 @@ def fetch_day() -> Column:
     return F.col("fetched_at").cast("date")
 
 
+def fetched_on(responses: DataFrame, day: date) -> DataFrame:
+    """The responses of one day, chosen by a range that the scan can skip other files with."""
+    start, end = (F.lit(own.isoformat()).cast("timestamp_ntz") for own in (day, day + timedelta(1)))
+    return responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+
+
 def parse_responses(responses: DataFrame, source: Source) -> DataFrame:
     """One row per response of the source's platform, however often it was delivered.
 

@@ -22,7 +22,9 @@ SET_ASIDE_COMMENTS = "set_aside_comments"
 _SECONDS_PER_DAY = 86_400
 
 
-def keep_master_current(fetches: DataFrame, warehouse: Warehouse, source: Source) -> DataStreamWriter:
+def keep_master_current(
+    fetches: DataFrame, warehouse: Warehouse, source: Source
+) -> DataStreamWriter:
     """Append each batch's unseen keys. The master itself is the memory, so no key is forgotten."""
 
     def append(release: Release, batch: DataFrame) -> None:
@@ -50,8 +52,11 @@ def suppress_refetches(posts: DataFrame, warehouse: Warehouse, days: int = 7) ->
         .dropDuplicatesWithinWatermark(["post_id"])
         .drop("collected_time")
     )
-    sink = ReleaseSink(warehouse, RECENT_POSTS, lambda release, rows: release.append(RECENT_POSTS, rows))
-    return sink.writer(passed)
+
+    def append(release: Release, batch: DataFrame) -> None:
+        release.append(RECENT_POSTS, batch)
+
+    return ReleaseSink(warehouse, RECENT_POSTS, append).writer(passed)
 
 
 def route_by_lateness(
@@ -73,7 +78,7 @@ def route_by_lateness(
 
 
 def _earliest_fetches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out repeats before the shuffle, so that a viral post doesn't flood one state partition."""
+    """Thin out repeats before the shuffle, lest a viral post flood one state partition."""
     for batch in batches:
         ordered = batch.sort_by("collected_at")
         ids = ordered["post_id"]

@@ -31,13 +31,15 @@ def weekly_volume(posts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def weekly_sentiment(posts: DataFrame, warehouse: Warehouse, lists: WordLists) -> DataStreamWriter:
-    """Label posts within the stream, and keep each label's count and share per week and platform."""
+    """Label posts in the stream, and keep each label's count and share per week and platform."""
 
     def upsert(release: Release, changed: DataFrame) -> None:
-        counts = _latest_counts(release, WEEKLY_SENTIMENT, changed)
-        release.replace(WEEKLY_SENTIMENT, counts.withColumn("share_pct", share_within("week", "platform")))
+        latest = _latest_counts(release, WEEKLY_SENTIMENT, changed)
+        shares = latest.withColumn("share_pct", share_within("week", "platform"))
+        release.replace(WEEKLY_SENTIMENT, shares)
 
-    counts = _weekly_counts(labelled(with_sentiment(_dated(posts), lists)), "platform", "sentiment_label")
+    scored = labelled(with_sentiment(_dated(posts), lists))
+    counts = _weekly_counts(scored, "platform", "sentiment_label")
     return ReleaseSink(warehouse, WEEKLY_SENTIMENT, upsert).writer(counts).outputMode("update")
 
 
@@ -46,11 +48,12 @@ def _dated(posts: DataFrame) -> DataFrame:
 
 
 def _weekly_counts(posts: DataFrame, *facets: str) -> DataFrame:
-    return posts.groupBy(week_of("published_date").alias("week"), *facets).agg(F.count("*").alias("posts"))
+    week = week_of("published_date").alias("week")
+    return posts.groupBy(week, *facets).agg(F.count("*").alias("posts"))
 
 
 def _latest_counts(release: Release, table: str, changed: DataFrame) -> DataFrame:
-    """The stored counts with the changed ones in their place. Counts only grow, so the larger wins."""
+    """The stored counts, updated with the changed ones. Counts only grow, so the larger wins."""
     key = [name for name in changed.columns if name != "posts"]
     if release.has(table):
         changed = changed.unionByName(release.read(table).select(*changed.columns))

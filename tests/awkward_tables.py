@@ -18,8 +18,9 @@ from chatterloom.sources.schemas import SOURCES, TABLES, ddl
 NAN = float("nan")
 PIECES = [
     *("the", "THE", "a", "und", "good", "GOOD", "bad", "very", "not", "isn't", "naïve", "ΟΔΟΣ"),
-    *("nim", "Task", "robots", "c++", "x_y", "42", "²", "です", "\N{ROCKET}", "\N{DESERET SMALL LETTER EW}"),
-    *("\n", "\r\n", "\t", "\x85", "\N{NO-BREAK SPACE}", "\N{BYTE ORDER MARK}", "\N{COMBINING ACUTE ACCENT}"),
+    *("nim", "Task", "robots", "c++", "x_y", "42", "²", "です"),
+    *("\N{ROCKET}", "\N{DESERET SMALL LETTER EW}", "\n", "\r\n", "\t", "\x85"),
+    *("\N{NO-BREAK SPACE}", "\N{BYTE ORDER MARK}", "\N{COMBINING ACUTE ACCENT}"),
     *("<", ">", "<b>", "@", "#", "!", "?", '"', "\\", ",", "$1", "http://", "www.", "HTTP://"),
     *("&", "&amp", "&amp;", "&#64;", "&#x20;", "&nbsp;", "&#35;", "&zzq;", "&#150;"),
 ]
@@ -87,7 +88,9 @@ class AwkwardTables:
         return self._text(1 if name.endswith(("id", "author")) else 14)
 
     def _fetches(self, columns: dict[str, str]) -> list[dict]:
-        rows = [{name: self._cell(name, kind) for name, kind in columns.items()} for _ in range(100)]
+        rows = [
+            {name: self._cell(name, kind) for name, kind in columns.items()} for _ in range(100)
+        ]
         return self._with_ids(rows)
 
     def _response(self, number: int) -> dict:
@@ -99,7 +102,9 @@ class AwkwardTables:
 
         def comment() -> dict:
             text, author, day = self._text(1), self._text(0), self.draw.choice(DAYS)
-            said = item(textDisplay=text, authorDisplayName=author, publishedAt=day, likeCount=count())
+            said = item(
+                textDisplay=text, authorDisplayName=author, publishedAt=day, likeCount=count()
+            )
             return {"snippet": {"topLevelComment": {"snippet": said}}}
 
         def image() -> dict:

@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
@@ -67,23 +69,20 @@ def dataset(spark, data_root) -> Iterator[Dataset]:
 
 
 @pytest.fixture(scope="session")
-def lists(table) -> WordLists:
+def lists(frame) -> WordLists:
     """Word lists that are short enough to work results out by hand."""
     cues = [("the", "en", 4), ("a", "en", 1), ("a", "es", 1), ("muy", "es", 3), ("und", "de", 4)]
-    tables = {
-        "language_cues": table("language_cues", *(dict(zip(TABLES["language_cues"], c)) for c in cues)),
-        "sentiment_lexicon": table(
-            "sentiment_lexicon",
-            {"term": "good", "valence": 2.0, "polarity": 0.5, "subjectivity": 0.5, "negates": False},
-            {"term": "bad", "valence": -2.0, "polarity": -1.0, "negates": False},
-            {"term": "plain", "valence": 0.0, "polarity": 0.0, "subjectivity": 1.0, "negates": False},
-            {"term": "very", "boost": 0.3, "negates": False},
-            {"term": "not", "negates": True},
-            {"term": "never", "negates": True},
-            {"term": "isn't", "negates": True},
-        ),
-        "stop_words": table("stop_words", {"word": "the"}, {"word": "the"}, {"word": "very"}),
-    }
+    stop_words = [("the", "english"), ("the", "chatter"), ("very", "english")]
+    # Term, valence, polarity, subjectivity, boost, and whether it negates.
+    lexicon = [
+        ("good", 2.0, 0.5, 0.5, None, False),
+        ("bad", -2.0, -1.0, None, None, False),
+        ("plain", 0.0, 0.0, 1.0, None, False),
+        ("very", None, None, None, 0.3, False),
+        *((negation, None, None, None, None, True) for negation in ("not", "never", "isn't")),
+    ]
+    rows = {"language_cues": cues, "stop_words": stop_words, "sentiment_lexicon": lexicon}
+    tables = {name: frame(ddl(TABLES[name]), *own) for name, own in rows.items()}
     return WordLists(tables.get)
 
 

@@ -46,7 +46,9 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     if not actual:
         return
     assert list(actual[0]) == list(expected[0])
-    ordered = (sorted((tuple(row.values()) for row in rows), key=_sort_key) for rows in (actual, expected))
+    ordered = (
+        sorted((tuple(row.values()) for row in rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(*ordered):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 

@@ -93,7 +93,9 @@ def examples(dataset) -> list[dict]:
     dataset.start([sentiment.logreg_classifier, sentiment.svm_classifier])
     dataset.start([sentiment.score_with_saved_model, sentiment.gold_sample])
     texts = {row["row_id"]: row["post_text"] for row in dataset.sql(CLEAN_SHORT_POSTS)}
-    return [{**row, "text": texts[row["row_id"]]} for row in dataset.rows(sentiment.stratified_split)]
+    return [
+        {**row, "text": texts[row["row_id"]]} for row in dataset.rows(sentiment.stratified_split)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -35,7 +35,8 @@ def test_any_csv_file_can_be_profiled_and_cleaned(run, warehouse, tmp_path):
 def test_a_known_source_in_csv_reaches_the_pool(run, warehouse, tmp_path):
     path = tmp_path / "anything.csv"
     path.write_text(
-        "keyword,post_id,caption,author,published_date,like_count,comment_count,post_url,collected_at\n"
+        "Keyword,Post ID,Caption,Author,Published Date,"
+        "Like Count,Comment Count,Post URL,Collected At\n"
         "NIM,07100000000047000141,#hello,me,2025-04-01T23:30:00.000Z,n/a,3.0,,2025-04-02\n"
     )
     run("clean", path)
@@ -51,7 +52,9 @@ def test_missing_input_is_a_clear_failure(run, warehouse, command):
     assert warehouse.snapshot().number == 0
 
 
-def test_weekly_refresh_resumes_after_a_stop_and_feeds_the_store(spark, run, warehouse, monkeypatch, tmp_path):
+def test_weekly_refresh_resumes_after_a_stop_and_feeds_the_store(
+    spark, run, warehouse, monkeypatch, tmp_path
+):
     models = Warehouse(spark, str(tmp_path / "models"))
     run("benchmark TABLES --models", models.root)
     run("gold-eval TABLES --models", models.root)
@@ -69,7 +72,9 @@ def test_weekly_refresh_resumes_after_a_stop_and_feeds_the_store(spark, run, war
     published = warehouse.snapshot()
     assert published.number == before.number + 1
     assert all(map(published.has, [topics.SWEEP, topics.EMBEDDINGS, "features/topic_by_keyword"]))
-    sections = by_key(published.read(reports.INSIGHTS).groupBy("section").count(), "section", "count")
+    sections = by_key(
+        published.read(reports.INSIGHTS).groupBy("section").count(), "section", "count"
+    )
     from_models = {"topic": 5, "rising": 3, "declining": 2, "sentiment_model": 1, "topic_model": 2}
     assert sections.items() >= from_models.items()
 

@@ -37,7 +37,7 @@ def test_estimated_percentiles(dataset):
     rows = dataset.rows(features.approx_engagement_percentile)
     assert len(rows) == len(exact)
     for row in rows:
-        assert row["pct_estimate"] == pytest.approx(exact[row["row_id"]]["engagement_pct"], abs=0.01)
+        assert abs(row["pct_estimate"] - exact[row["row_id"]]["engagement_pct"]) <= 0.01
         assert row["high_estimate"] == (row["pct_estimate"] >= 0.75)
     steps = sorted({(row["platform"], row["engagement_raw"], row["pct_estimate"]) for row in rows})
     assert all(a[1] < b[1] and a[2] <= b[2] for a, b in pairwise(steps) if a[0] == b[0])
@@ -48,7 +48,8 @@ def test_frequent_terms(dataset):
     for row in dataset.sql(topics_sql.TOPIC_TERM_COUNTS):
         exact[row["term"]] += row["occurrences"]
     rows, total = dataset.rows(topics.approx_frequent_terms), exact.total()
-    assert {row["term"] for row in rows} >= {t for t, n in exact.items() if n >= 0.001 * total} != set()
+    frequent = {term for term, count in exact.items() if count >= 0.001 * total}
+    assert set() < frequent <= {row["term"] for row in rows}
     for row in rows:
         assert row["total_occurrences"] == total
         assert exact[row["term"]] >= 0.0005 * total
@@ -57,9 +58,11 @@ def test_frequent_terms(dataset):
 
 def test_each_post_passes_the_week_long_filter_at_most_once_a_week(dataset):
     fetched = defaultdict(set)
-    for row in dataset.sql("FROM image_posts WHERE post_id IS NOT NULL AND collected_at IS NOT NULL"):
-        fetched[row["post_id"]].add(row["collected_at"])
-    passed = {row["post_id"]: row["passed_days"] for row in dataset.rows(streams.stream_dedup_recent)}
+    for row in dataset.sql("FROM image_posts"):
+        if None not in (row["post_id"], row["collected_at"]):
+            fetched[row["post_id"]].add(row["collected_at"])
+    rows = dataset.rows(streams.stream_dedup_recent)
+    passed = {row["post_id"]: row["passed_days"] for row in rows}
     assert passed.keys() == fetched.keys()
     for post_id, days in passed.items():
         assert set() < set(days) <= fetched[post_id]

@@ -1,4 +1,4 @@
-"""Row-level expressions on awkward texts. The broken markup and entities are made up for the tests."""
+"""Row-level expressions on awkward texts. The broken markup is made up for the tests."""
 
 import html
 import random
@@ -105,7 +105,9 @@ def test_tokens_are_located_within_their_text():
 
 def test_days_are_parsed_strictly(check):
     invalid = dict.fromkeys(["2025-02-30", "2025-4-1", "yesterday", "0000-01-01", "", None])
-    check(dates.parse_day(cell()), {f"{NBSP}2024-02-29T23:59:59-08:00": date(2024, 2, 29), **invalid})
+    check(
+        dates.parse_day(cell()), {f"{NBSP}2024-02-29T23:59:59-08:00": date(2024, 2, 29), **invalid}
+    )
 
 
 def test_calendar_features(check):

@@ -1,4 +1,4 @@
-"""Collection and loading. All payloads and files, broken ones included, are made up for the tests."""
+"""Collection and loading. All payloads and files, broken or not, are made up for the tests."""
 
 import csv
 import io
@@ -108,8 +108,13 @@ def test_the_first_fetch_wins_and_a_rerun_changes_nothing(table, warehouse):
     assert by_key(warehouse.read("image_master"), "post_id", "like_count") == {"1": 5, None: None}
 
 
-def test_a_stopped_day_leaves_no_trace_and_a_finished_one_is_not_repeated(table, warehouse, monkeypatch):
-    images = [{"id": 1, "caption": "@gone", "likesCount": -1, "commentsCount": 3}, {"caption": "no id"}]
+def test_a_stopped_day_leaves_no_trace_and_a_finished_one_is_not_repeated(
+    table, warehouse, monkeypatch
+):
+    images = [
+        {"id": 1, "caption": "@gone", "likesCount": -1, "commentsCount": 3},
+        {"caption": "no id"},
+    ]
     landed = table(
         "api_responses",
         response(1, "image", {"items": images}, day=1),
@@ -154,7 +159,8 @@ def test_csv_drops_are_loaded_or_rejected_record_by_record(table, warehouse):
     with warehouse.release() as release:
         assert load_csv.load_drops(release, table("csv_exports", *drops)) == 3
     loaded = release.read("video_exports")
-    assert tuples(loaded.select("file_id", "collected_at", "like_count", "author", "comment_text")) == [
+    shown = ["file_id", "collected_at", "like_count", "author", "comment_text"]
+    assert tuples(loaded.select(*shown)) == [
         (0, date(2025, 1, 2), 3.5, None, ' "a\N{REPLACEMENT CHARACTER}'),
         (1, None, None, "€\N{REPLACEMENT CHARACTER}", 'a\\"\r\n,b'),
     ]
@@ -169,7 +175,8 @@ def test_loaded_and_rejected_records_are_those_of_the_files(dataset):
     dataset.start([ingest.load_csv_exports, ingest.rejected_csv_records])
     expected, surplus = [], 0
     for file in dataset.sql("FROM csv_exports"):
-        content = file["file_bytes"].decode(file["charset"].replace("utf-8", "utf-8-sig"), "replace")
+        charset = file["charset"].replace("utf-8", "utf-8-sig")
+        content = file["file_bytes"].decode(charset, "replace")
         stem = PurePosixPath(file["file_path"]).stem
         for fields in csv.DictReader(io.StringIO(content, newline=""), restkey="surplus"):
             record = {name.strip(): value or None for name, value in fields.items()}
@@ -193,6 +200,7 @@ def test_loaded_and_rejected_records_are_those_of_the_files(dataset):
 
 
 def test_every_response_that_does_not_parse_is_listed_as_failed(dataset):
-    broken = dataset.sql("SELECT DISTINCT response_id FROM api_responses WHERE NOT json_valid(payload)")
-    listed = [row for row in dataset.rows(ingest.failed_responses) if row["failure"] == "invalid_json"]
-    assert sorted(r["response_id"] for r in listed) == sorted(r["response_id"] for r in broken) != []
+    broken = dataset.sql("SELECT DISTINCT * FROM api_responses WHERE NOT json_valid(payload)")
+    failed = dataset.rows(ingest.failed_responses)
+    listed = sorted(row["response_id"] for row in failed if row["failure"] == "invalid_json")
+    assert listed == sorted(row["response_id"] for row in broken) != []

@@ -108,7 +108,9 @@ def test_a_saved_classifier_predicts_as_the_trained_one(frame, warehouse):
 
 
 def test_without_features_every_classifier_says_the_commonest_label(frame):
-    examples = frame("tokens array<string>, label string", ([], "negative"), *[(["a"], "positive")] * 2)
+    examples = frame(
+        "tokens array<string>, label string", ([], "negative"), *[(["a"], "positive")] * 2
+    )
     training = TrainingSet.of(examples)
     predictions = examples.select(*(training.train(name).prediction() for name in TRAINERS))
     assert set(tuples(predictions)) == {("positive",) * 3}

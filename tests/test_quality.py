@@ -1,4 +1,4 @@
-"""Roles, profiles and cleaning of small, deliberately dirty tables that are made up for the tests."""
+"""Roles, profiles and cleaning of deliberately dirty tables, made up for the tests."""
 
 import logging
 from datetime import date

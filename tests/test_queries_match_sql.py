@@ -2,7 +2,16 @@
 
 import pytest
 
-from chatterloom.plans import cleaning, exploration, features, ingest, reports, sentiment, serving, topics
+from chatterloom.plans import (
+    cleaning,
+    exploration,
+    features,
+    ingest,
+    reports,
+    sentiment,
+    serving,
+    topics,
+)
 from tests.awkward_tables import AwkwardTables
 from tests.support import Dataset, assert_same_rows, queries_with_sql
 
@@ -25,7 +34,10 @@ MOST_EXPOSED = [
     serving.fulltext_index,
     serving.match_vs_substring,
 ]
-CASES = [("dataset", query) for query in STATEMENTS] + [("awkward", query) for query in MOST_EXPOSED]
+CASES = [
+    *(("dataset", query) for query in STATEMENTS),
+    *(("awkward", query) for query in MOST_EXPOSED),
+]
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from tests.support import by_key, tuples
 
 @pytest.fixture(params=["small", "large"])
 def any_size(request, monkeypatch):
-    """Run a test on the plans for small inputs, and again on those that take over for large ones."""
+    """Run a test on the plans for small inputs, and again on those for large ones."""
     if request.param == "large":
         monkeypatch.setattr(ranking, "MIN_SLICE_ROWS", 10)
         monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 25)
@@ -51,7 +51,9 @@ def test_quantiles_are_exact(any_size, posts, skewed):
 
 def test_quantiles_keep_null_groups_and_infinite_values(any_size, frame):
     rows = [(None, 1.0), (None, 2.0), (None, None), ("none", None), *[("far", float("inf"))] * 30]
-    found = quantiles.quantiles(frame("key string, value double", *rows), "value", "key", {"p": 0.5})
+    found = quantiles.quantiles(
+        frame("key string, value double", *rows), "value", "key", {"p": 0.5}
+    )
     assert by_key(found, "key", "p") == {None: 1.5, "far": float("inf")}
 
 

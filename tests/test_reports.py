@@ -32,7 +32,9 @@ def counts(frame):
             (None if day is None else MONDAY + timedelta(day), *(DEFAULTS | facets).values())
             for day, facets in rows
         )
-        return frame(schema, *values).selectExpr("*", "'T' || dominant_topic_id AS dominant_topic_label")
+        return frame(schema, *values).selectExpr(
+            "*", "'T' || dominant_topic_id AS dominant_topic_label"
+        )
 
     return make
 
@@ -40,7 +42,8 @@ def counts(frame):
 def test_period_includes_its_first_day_and_is_fixed_before_other_filters(counts):
     period = trends.trend_period(counts((1, {}), (2, {}), (None, {}), (86, {"keyword": None})))
     assert tuples(trends.keyword_over_time(period)) == [(MONDAY, "k", 1)]
-    assert tuples(trends.volume_matrix(period, ["image"])) == [(MONDAY, 0, 1), (date(2025, 5, 26), 0, 1)]
+    matrix = trends.volume_matrix(period, ["image"])
+    assert tuples(matrix) == [(MONDAY, 0, 1), (date(2025, 5, 26), 0, 1)]
 
 
 def test_keyword_shifts_split_by_number_of_weeks_not_by_date(counts):
@@ -70,27 +73,37 @@ def test_the_midpoint_day_is_late_unless_the_midpoint_is_at_noon(counts, last_da
 @pytest.mark.parametrize(("highest", "is_flat"), [(0.5494, True), (0.5495, False)])
 def test_flatness_is_judged_on_whole_thousandths(counts, highest, is_flat):
     means = {"negative": 0.5004, "positive": highest, "undetermined": 1.0}
-    tally = counts(*((0, {"sentiment_label": k, "engagement_pct_sum": v}) for k, v in means.items()))
+    tally = counts(
+        *((0, {"sentiment_label": k, "engagement_pct_sum": v}) for k, v in means.items())
+    )
     verdicts = by_key(summaries.engagement_by_sentiment(tally), "sentiment_label", "is_flat")
     assert verdicts == {"negative": is_flat, "positive": is_flat}
 
 
 def test_posts_without_keyword_count_only_at_the_coarser_grains(counts):
     tally = counts((0, {"sentiment_label": "neutral", "keyword": None}))
-    assert by_key(summaries.sentiment_rollup(tally), "grain", "posts") == {"platform": 1, "total": 1}
+    rollup = summaries.sentiment_rollup(tally)
+    assert by_key(rollup, "grain", "posts") == {"platform": 1, "total": 1}
 
 
 def test_figures_without_underlying_posts_are_null_or_absent(counts):
     tally = counts((None, {"keyword": None}))
-    assert tuples(insights.headline(tally)) == [(1, 0, None, None, None, None, None, "video", 1, [])]
+    assert tuples(insights.headline(tally)) == [
+        (1, 0, None, None, None, None, None, "video", 1, [])
+    ]
     facts = by_key(insights.post_facts(tally), "name", "fact")
     assert facts == {"posts": 1, "platforms": 1, "first_date": None, "last_date": None, "video": 1}
     assert insights.model_facts(tally).isEmpty()
 
 
 def test_a_label_that_never_occurs_scores_zero(frame):
-    predictions = frame("label string, b string, a string", *[("neutral",) * 3] * 2, ("positive", "neutral", "neutral"))
+    predictions = frame(
+        "label string, b string, a string",
+        *[("neutral",) * 3] * 2,
+        ("positive", "neutral", "neutral"),
+    )
     assert tuples(evaluation.leaderboard(predictions, ["b", "a"])) == [
-        (model, pytest.approx(0.8 / 3), 2 / 3, 3, 0, 0.8, 0, place) for place, model in enumerate("ab", 1)
+        (model, pytest.approx(0.8 / 3), 2 / 3, 3, 0, 0.8, 0, place)
+        for place, model in enumerate("ab", 1)
     ]
     assert tuples(evaluation.class_balance(predictions.limit(0)).drop("label")) == [(0, None)] * 3

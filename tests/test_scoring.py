@@ -71,7 +71,9 @@ def test_full_rules_extend_the_production_score(texts, lists):
 
 
 def test_polarity_skips_missing_subjectivities(any_list_size, texts, lists):
-    scored = sentiment.with_polarity(texts(["not GOOD plain bad bad", "bad", "none"]), lists.lexicon)
+    scored = sentiment.with_polarity(
+        texts(["not GOOD plain bad bad", "bad", "none"]), lists.lexicon
+    )
     assert tuples(scored.select("row_id", "polarity_hits", "polarity", "subjectivity")) == [
         (0, 4, -0.375, 0.75),
         (1, 1, -1.0, 0.0),
@@ -119,7 +121,9 @@ def test_no_terms_are_frequent_where_there_are_none(frame):
 
 
 def test_keywords_match_whole_words_in_list_order(any_list_size, frame):
-    tracked = frame("keyword string, priority bigint", ("NIM", 2), ("Task Robots", 1), ("C++", 2), ("++", 3))
+    tracked = frame(
+        "keyword string, priority bigint", ("NIM", 2), ("Task Robots", 1), ("C++", 2), ("++", 3)
+    )
     expected = {
         "nim and TASK ROBOTS": "Task Robots",
         "(nim)": "NIM",
@@ -143,4 +147,5 @@ def test_trigram_detection_ignores_grams_that_no_language_has(frame, texts):
         (2, "unknown", None),
         (3, "unknown", None),
     ]
-    assert {r.lang for r in language.detect_by_trigrams(posts, profiles.limit(0)).collect()} == {"unknown"}
+    untrained = language.detect_by_trigrams(posts, profiles.limit(0))
+    assert {row.lang for row in untrained.collect()} == {"unknown"}

@@ -21,7 +21,10 @@ PHRASES = ["Task Robots", "no no", "NIM", "café", "++", "tool"]
 
 @pytest.fixture(scope="module")
 def posts(frame):
-    return frame("row_id bigint, platform string, keyword string, clean_text string, published_date date", *POSTS)
+    return frame(
+        "row_id bigint, platform string, keyword string, clean_text string, published_date date",
+        *POSTS,
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +44,11 @@ def phrases(request, frame, monkeypatch):
 
 def test_phrases_are_found_across_punctuation_with_overlaps(store, phrases):
     hits = search.search(store.read(serving.FULLTEXT_INDEX), phrases)
-    assert tuples(hits) == [("NIM", 2, "video", 1), ("Task Robots", 1, "video", 1), ("no no", 1, "video", 2)]
+    assert tuples(hits) == [
+        ("NIM", 2, "video", 1),
+        ("Task Robots", 1, "video", 1),
+        ("no no", 1, "video", 2),
+    ]
 
 
 def test_token_and_substring_search_differ_both_ways(posts, phrases):
@@ -71,7 +78,8 @@ def test_lookups_compare_exactly(store, facets, found):
 
 def test_lookups_and_searches_skip_most_of_the_store(store, frame, capsys):
     search.look_up(store.read(serving.POST_FEATURES), keyword="NIM").explain("formatted")
-    search.search(store.read(serving.FULLTEXT_INDEX), frame("search_phrase string", ["no"])).explain("formatted")
+    phrase = frame("search_phrase string", ["no"])
+    search.search(store.read(serving.FULLTEXT_INDEX), phrase).explain("formatted")
     plans = capsys.readouterr().out.splitlines()
     lookup_folders, search_folders = (line for line in plans if line.startswith("PartitionFilters"))
     lookup_rows, search_rows = (line for line in plans if line.startswith("PushedFilters"))
@@ -93,7 +101,8 @@ def test_a_merge_replaces_posts_ranks_all_anew_and_can_be_repeated(frame, wareho
     merge((1, "video", 5), (2, "video", 0))
     batch = [(2, "video", 7), (3, "video", 9), (4, "video", 9)]
     merged = merge(*batch)
-    assert tuples(merged.select("row_id", "engagement_tier", "inserted", "previous_pct", "previous_tier")) == [
+    shown = ["row_id", "engagement_tier", "inserted", "previous_pct", "previous_tier"]
+    assert tuples(merged.select(*shown)) == [
         (1, "med", False, 1.0, "high"),
         (2, "med", False, 0.5, "none"),
         (3, "high", True, None, None),

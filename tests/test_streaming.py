@@ -35,7 +35,9 @@ def test_a_batch_that_is_delivered_twice_is_applied_once(spark, warehouse):
     assert tuples(warehouse.read("numbers")) == [(0,), (1,)]
 
 
-def test_counts_survive_a_stop_between_publishing_and_logging_a_batch(deliver, warehouse, monkeypatch):
+def test_counts_survive_a_stop_between_publishing_and_logging_a_batch(
+    deliver, warehouse, monkeypatch
+):
     def post(day: int) -> dict:
         return {"platform": "video", "content": "x", "published_date": MONDAY + timedelta(day)}
 

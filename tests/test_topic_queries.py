@@ -54,9 +54,8 @@ def corpus(dataset) -> Corpus:
     dataset.start([topics.lsa_embeddings, trends.topic_over_time, trends.emerging_topics])
     dataset.start([reports.topic_by_keyword, reports.engagement_by_topic])
     dataset.start([trends.publish_trend_tables, topics.topic_terms])
-    posts = dataset.sql(
-        f"FROM ({NON_BLANK_POSTS}) JOIN ({features_sql.POST_LANGUAGE}) USING (row_id) ORDER BY row_id"
-    )
+    with_language = f"FROM ({NON_BLANK_POSTS}) JOIN ({features_sql.POST_LANGUAGE}) USING (row_id)"
+    posts = in_arrival_order(dataset.sql(with_language))
     columns = {row["term"]: at for at, row in enumerate(dataset.sql(topics_sql.TOPIC_VOCABULARY))}
     places = {post["row_id"]: at for at, post in enumerate(posts)}
     weights = np.zeros((len(posts), len(columns)))

@@ -70,7 +70,9 @@ def test_exports_open_in_a_spreadsheet_and_read_back_exactly(frame, warehouse):
     assert tuples(release.read("all")) == tuples(rows)
     assert tuples(release.read("none")) == []
     files = {name: list(Path(*release.locations(name)).glob("*.csv")) for name in release.tables}
-    assert all(p.read_bytes().startswith(codecs.BOM_UTF8 + b"id,") for ps in files.values() for p in ps)
+    assert all(
+        p.read_bytes().startswith(codecs.BOM_UTF8 + b"id,") for ps in files.values() for p in ps
+    )
     with Path(*files["report"]).open(encoding="utf-8-sig", newline="") as report:
         assert list(csv.reader(report))[1:] == [
             ["1", "", "", "0.3"],
@@ -79,10 +81,14 @@ def test_exports_open_in_a_spreadsheet_and_read_back_exactly(frame, warehouse):
         ]
 
 
-@pytest.mark.parametrize(("written_as", "charset"), [("utf-8-sig", "utf-8"), ("cp1252", "windows-1252")])
+@pytest.mark.parametrize(
+    ("written_as", "charset"), [("utf-8-sig", "utf-8"), ("cp1252", "windows-1252")]
+)
 def test_csv_files_of_unknown_layout(spark, tmp_path, written_as, charset):
     path = tmp_path / "forum.csv"
-    path.write_bytes(' price in € ,a.b,at\r\n3,"“é”\n\\",2025-04-01T23:30:00Z\r\n'.encode(written_as))
+    path.write_bytes(
+        ' price in € ,a.b,at\r\n3,"“é”\n\\",2025-04-01T23:30:00Z\r\n'.encode(written_as)
+    )
     rows = read_any(spark, str(path), charset).collect()
     assert [row.asDict() for row in rows] == [
         {"price in €": 3, "a.b": "“é”\n\\", "at": "2025-04-01T23:30:00Z"}
