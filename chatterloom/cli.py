@@ -33,7 +33,7 @@ from chatterloom.operators import search
 from chatterloom.operators.cleaning import Cleaner
 from chatterloom.operators.features import with_post_features, with_sentiment
 from chatterloom.operators.pools import as_posts
-from chatterloom.operators.tallies import ALL_FACETS, POST_FACETS, tally
+from chatterloom.operators.tallies import ALL_FACETS, POST_FACETS, shared_tally
 from chatterloom.operators.text import non_blank
 from chatterloom.operators.trends import TREND_WEEKS
 from chatterloom.session import build_session
@@ -65,7 +65,7 @@ class Run:
         return self.tables.read_spread("posts")
 
     def mart_tally(self) -> DataFrame:
-        return tally(self.warehouse.read(features.MART), *ALL_FACETS)
+        return shared_tally(self.warehouse.read(features.MART), *ALL_FACETS)
 
     def input_table(self) -> tuple[DataFrame, str, str]:
         """The table given as `input`, with the platform and the stage that its name implies."""
@@ -254,7 +254,7 @@ def _insights(run: Run) -> None:
 @_command("dashboard", "--tables", "--warehouse", "--pool", "--weeks")
 def _dashboard(run: Run) -> None:
     """Score the posts afresh and write the dashboard's headline and panels."""
-    counts = tally(with_sentiment(non_blank(run.posts()), run.tables.lists), *POST_FACETS)
+    counts = shared_tally(with_sentiment(non_blank(run.posts()), run.tables.lists), *POST_FACETS)
     with run.warehouse.release() as release:
         reports.publish_dashboard(release, counts, run.args.weeks)
 

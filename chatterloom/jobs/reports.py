@@ -1,4 +1,4 @@
-"""Report jobs. Each draws all its tables from one tally, `counts`, so that they agree."""
+"""Report jobs. Each draws all its tables from one shared tally, `counts`, so that they agree."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +14,7 @@ from chatterloom.operators import exploration, insights, summaries, trends
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.tallies import commonest
 from chatterloom.sources.csv_files import Decimals, as_report
+from chatterloom.sources.scratch import checkpointed
 from chatterloom.sources.warehouse import Release
 
 log = logging.getLogger(__name__)
@@ -122,7 +123,7 @@ def publish_dashboard(release: Release, counts: DataFrame, weeks: int = trends.T
 
 def publish_exploration(release: Release, posts: DataFrame, eda_pool: DataFrame) -> DataFrame:
     """Write the exploration tables of both pools, and return the platform summary unrounded."""
-    scores = exploration.score_tally(union_all([posts, eda_pool]))
+    scores = checkpointed(exploration.score_tally(union_all([posts, eda_pool])))
     summary = exploration.platform_summary(scores)
     by_keyword = as_report(
         exploration.engagement_by_keyword(scores), ["platform", "volume_place"], decimals=2

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from chatterloom.jobs import features, reports, sentiment
 from chatterloom.models.topics import TOPIC_COUNTS
-from chatterloom.operators.tallies import ALL_FACETS, tally
+from chatterloom.operators.tallies import ALL_FACETS, shared_tally
 from chatterloom.sources.tables import WordLists
 from chatterloom.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def refresh(
 
     @cache
     def counts() -> DataFrame:
-        return tally(draft.read(features.MART), *ALL_FACETS)
+        return shared_tally(draft.read(features.MART), *ALL_FACETS)
 
     stages = [
         lambda stage: features.build_mart(stage, posts, lists, topic_counts),

@@ -128,7 +128,7 @@ def _logistic_regression(training: TrainingSet) -> Parameters:
 
 def _linear_svm(training: TrainingSet) -> Parameters:
     estimator = OneVsRest(
-        classifier=LinearSVC(tol=1e-3, **_penalised(training)),
+        classifier=LinearSVC(tol=1e-2, **_penalised(training)),
         weightCol="weight",
         parallelism=len(training.class_sizes),
     )

@@ -1,7 +1,7 @@
 """Exact quantiles within groups of any size, without sorting or shuffling the values.
 
 Each scan counts a group's values into bins and keeps only the bins that hold a wanted rank. That
-narrows a trillion values down to a million in two scans, and only those are sorted.
+narrows a hundred billion values down to thousands in two scans, and only those are sorted.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from chatterloom.operators.joins import join_lookup
 from chatterloom.sources.scratch import checkpointed
 
-SORTABLE_ROWS = 1_000_000
-BINS = 1_024
+SORTABLE_ROWS = 50_000
+BINS = 4_096
 
 _ALMOST_INFINITE = 1e300
 
@@ -35,8 +35,7 @@ def values_at(
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     )
     wanted = ranks(F.col("group_total"))
-    if values.count() > SORTABLE_ROWS:
-        values = _within(values, _narrow_ranges(values, list(wanted.values())))
+    values = _near_ranks(values, list(wanted.values()))
     picks = [F.max(F.when(_holds(at), F.col("_low"))).alias(name) for name, at in wanted.items()]
     found = _ranges(values, F.col("_value")).groupBy("_group", "group_total").agg(*picks)
     return found.withColumn(by, F.col(f"_group.{by}" if is_wrapped else "_group")).drop("_group")
@@ -70,8 +69,8 @@ def quantiles(
     return found.select(by, *(interpolated(name).alias(name) for name in shares))
 
 
-def _narrow_ranges(values: DataFrame, ranks: list[Column]) -> DataFrame:
-    """Ranges around the ranks that each have few rows or few distinct values."""
+def _near_ranks(values: DataFrame, ranks: list[Column]) -> DataFrame:
+    """The values within ranges around the ranks that each have few rows or few distinct values."""
     value, low, high = (
         F.greatest(F.least(F.col(name), F.lit(_ALMOST_INFINITE)), F.lit(-_ALMOST_INFINITE))
         for name in ("_value", "_low", "_high")
@@ -79,10 +78,12 @@ def _narrow_ranges(values: DataFrame, ranks: list[Column]) -> DataFrame:
     too_wide = (F.col("_rows") > SORTABLE_ROWS) & (low < high)
     bin_number = F.floor(F.try_divide(value - low, high - low) * BINS)
     ranges = checkpointed(_ranges(values, F.lit(True)))
+    if ranges.where(too_wide).isEmpty():
+        return values
     while not ranges.where(too_wide).isEmpty():
         bins = _ranges(_within(values, ranges), bin_number)
         ranges = checkpointed(bins.where(F.exists(F.array(*ranks), _holds)))
-    return ranges
+    return _within(values, ranges)
 
 
 def _within(values: DataFrame, ranges: DataFrame) -> DataFrame:

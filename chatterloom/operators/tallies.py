@@ -24,7 +24,12 @@ def tally(posts: DataFrame, *facets: str) -> DataFrame:
         for name in ("engagement_pct", "engagement_high")
         if name in posts.columns
     ]
-    return checkpointed(posts.groupBy(*facets).agg(F.count("*").alias("posts"), *sums))
+    return posts.groupBy(*facets).agg(F.count("*").alias("posts"), *sums)
+
+
+def shared_tally(posts: DataFrame, *facets: str) -> DataFrame:
+    """A tally that is computed now, to be read more than once."""
+    return checkpointed(tally(posts, *facets))
 
 
 def posts_by(counts: DataFrame, *facets: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Weekly trends over the most recent weeks of content, where it is dense enough to compare."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,20 +10,38 @@ from chatterloom.functions.dates import week_of
 from chatterloom.functions.numbers import ratio, total
 from chatterloom.operators.ranking import place_by
 from chatterloom.operators.tallies import TOPIC, labelled, posts_by, share_within, topical
+from chatterloom.operators.text import non_blank
+from chatterloom.sources.scratch import checkpointed
 
 TREND_WEEKS = 12
 RISING_TOPICS, DECLINING_TOPICS = 3, 2
 MOVERS = 3
 
 
-def days_before_latest(rows: DataFrame, days: int) -> Column:
-    """The day that lies so many days before the latest `published_date` of the rows."""
-    return rows.agg(F.date_sub(F.max("published_date"), days)).scalar()
+def latest_day(posts: DataFrame) -> date | None:
+    """The latest `published_date` of a non-blank post.
 
+    It is nearly always the latest date of all, which takes hardly any content to confirm.
+    """
+    latest = F.max("published_date")
+    day = posts.agg(latest).first()[0]
+    if non_blank(posts.where(F.col("published_date") == day)).isEmpty():
+        return non_blank(posts).agg(latest).first()[0]
+    return day
 
-def trend_period(counts: DataFrame, weeks: int = TREND_WEEKS) -> DataFrame:
-    """A tally's rows from at most so many weeks before its latest day, each with its `week`."""
-    recent = counts.where(F.col("published_date") >= days_before_latest(counts, 7 * weeks))
+
+def days_before(day: date | None, days: int) -> Column:
+    """An earlier day as a constant, which a scan can use to skip older files."""
+    return F.date_sub(F.lit(day).cast("date"), days)
+
+
+def trend_period(counts: DataFrame, weeks: int = TREND_WEEKS, end: date | None = None) -> DataFrame:
+    """A tally's rows from at most so many weeks before its latest day, each with its `week`.
+
+    If that day is given as `end`, older posts are not even read for the tally.
+    """
+    end = end or counts.agg(F.max("published_date")).first()[0]
+    recent = counts.where(F.col("published_date") >= days_before(end, 7 * weeks))
     return recent.withColumn("week", week_of("published_date"))
 
 
@@ -52,7 +71,8 @@ def topic_over_time(period: DataFrame) -> DataFrame:
 
 def emerging_topics(period: DataFrame) -> DataFrame:
     """Each topic's share of posts before and from the midpoint of the dates that have topics."""
-    posts, day = topical(period), F.unix_date("published_date")
+    posts = checkpointed(posts_by(topical(period), "published_date", *TOPIC))
+    day = F.unix_date("published_date")
     twice_midpoint = posts.agg(F.min(day) + F.max(day)).scalar()
     shifts = _share_shifts(posts, TOPIC, is_early=day * 2 < twice_midpoint)
     topics = F.count("*").over(Window.partitionBy())
@@ -66,7 +86,7 @@ def emerging_topics(period: DataFrame) -> DataFrame:
 
 def category_trends(period: DataFrame) -> DataFrame:
     """Each keyword's percentage of posts in the earlier half of the weeks and in the rest."""
-    weekly = keyword_over_time(period)
+    weekly = checkpointed(keyword_over_time(period))
     weeks = F.sort_array(F.collect_set("week"))
     first_late_week = weekly.agg(F.get(weeks, (F.size(weeks) / 2).cast("int"))).scalar()
     return _share_shifts(weekly, ["keyword"], is_early=F.col("week") < first_late_week).select(

@@ -120,11 +120,16 @@ FROM counts JOIN sizes USING (lang)"""
 DETECT_LANGUAGE = f"""
 WITH {_GRAM_COUNTS},
 known AS (
-    SELECT row_id, gram, unnest((SELECT list(lang) FROM sizes)) AS lang
     FROM ({_trigrams("row_id", "clean_text", MODELLING_TEXT)}) SEMI JOIN counts USING (gram)),
+numerators AS (
+    SELECT row_id, lang, sum(ln(occurrences + 1)) AS evidence
+    FROM known JOIN counts USING (gram) GROUP BY ALL),
+candidates AS (
+    SELECT *, unnest((SELECT list(lang) FROM sizes)) AS lang
+    FROM (SELECT row_id, count(*) AS grams FROM known GROUP BY row_id)),
 scores AS (
-    SELECT row_id, lang, sum(ln((coalesce(occurrences, 0) + 1) / size)) AS score
-    FROM known JOIN sizes USING (lang) LEFT JOIN counts USING (lang, gram) GROUP BY ALL),
+    SELECT row_id, lang, coalesce(evidence, 0) - grams * ln(size) AS score
+    FROM candidates JOIN sizes USING (lang) LEFT JOIN numerators USING (row_id, lang)),
 best AS (
     SELECT row_id, first(lang ORDER BY score DESC, lang) AS lang, max(score) AS log_likelihood
     FROM scores GROUP BY ALL)

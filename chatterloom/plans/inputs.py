@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.jobs import topics
+from chatterloom.operators import trends
 from chatterloom.operators.cleaning import Cleaner
 from chatterloom.operators.engagement import with_engagement
 from chatterloom.operators.evaluation import training_examples
@@ -53,6 +55,9 @@ class Inputs(Tables):
         """The non-blank posts, for queries that do."""
         return non_blank(self.read_spread("posts"))
 
+    def latest_day(self) -> date | None:
+        return trends.latest_day(self.read("posts"))
+
     def texts(self) -> DataFrame:
         return with_modelling_text(self.spread_posts())
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterloom.jobs import features
+from chatterloom.operators.trends import days_before
 from chatterloom.plans.inputs import Inputs
 from chatterloom.sources.warehouse import Warehouse
 
@@ -19,10 +20,11 @@ def build_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts up to a week before the latest, then merge in those of the last two weeks."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    latest = inputs.posts().agg(F.max("published_date")).first()[0]
-    age = F.datediff(F.lit(latest).cast("date"), "published_date")
+    day, latest = F.col("published_date"), inputs.latest_day()
+    older = day.isNull() | (day <= days_before(latest, 7))
+    recent = day > days_before(latest, 14)
     scored = inputs.scored_posts().drop("cased_text", "hits")
-    for in_batch in (age.isNull() | (age >= 7), age < 14):
+    for in_batch in (older, recent):
         with warehouse.release() as release:
             features.merge_posts(release, scored.where(in_batch))
     return warehouse.read(features.ROLLING_MART).select(

@@ -8,7 +8,14 @@ from chatterloom.jobs import features, reports, topics, weekly
 from chatterloom.models.topics import TopicModel, rate
 from chatterloom.operators import insights, summaries
 from chatterloom.operators.engagement import with_engagement
-from chatterloom.operators.tallies import ALL_FACETS, POST_FACETS, TOPIC, side_by_side, tally
+from chatterloom.operators.tallies import (
+    ALL_FACETS,
+    POST_FACETS,
+    TOPIC,
+    shared_tally,
+    side_by_side,
+    tally,
+)
 from chatterloom.plans.inputs import Inputs, with_topics
 from chatterloom.sources.warehouse import Warehouse
 
@@ -75,7 +82,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the posts afresh, write the dashboard's tables, and return its headline row."""
     inputs = Inputs(spark, data_dir)
     with inputs.release() as release:
-        reports.publish_dashboard(release, tally(inputs.scored_posts(), *POST_FACETS))
+        reports.publish_dashboard(release, shared_tally(inputs.scored_posts(), *POST_FACETS))
     return release.read(reports.HEADLINE)
 
 
@@ -101,4 +108,4 @@ def _sentiment_tally(inputs: Inputs, *facets: str) -> DataFrame:
 
 
 def _full_tally(texts: DataFrame, model: TopicModel) -> DataFrame:
-    return tally(with_engagement(model.assign(texts), population=texts), *ALL_FACETS)
+    return shared_tally(with_engagement(model.assign(texts), population=texts), *ALL_FACETS)

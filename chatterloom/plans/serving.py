@@ -8,7 +8,7 @@ from chatterloom.jobs import features, serving
 from chatterloom.operators import search
 from chatterloom.operators.features import with_sentiment
 from chatterloom.operators.joins import union_all
-from chatterloom.operators.trends import days_before_latest
+from chatterloom.operators.trends import days_before
 from chatterloom.plans.inputs import Inputs
 from chatterloom.sources.scratch import staged
 
@@ -56,7 +56,7 @@ def lookup_by_facets(
     Tier and date are checked first, so that only the posts that remain are scored.
     """
     inputs = Inputs(spark, data_dir)
-    since = days_before_latest(inputs.posts(), days)
+    since = days_before(inputs.latest_day(), days)
     ranked = inputs.with_engagement(inputs.spread_posts())
     candidates = search.look_up(ranked, since, engagement_tier=tier)
     post = ["row_id", "platform", "keyword", "author", "published_date", "engagement_score"]

@@ -4,37 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatterloom.jobs import reports
 from chatterloom.operators import summaries, trends
-from chatterloom.operators.tallies import ALL_FACETS, TOPIC, side_by_side, tally
+from chatterloom.operators.tallies import ALL_FACETS, TOPIC, shared_tally, side_by_side, tally
 from chatterloom.plans.inputs import MODELLED_PLATFORMS, Inputs, with_topics
 
 
 def volume_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per week and platform."""
-    return trends.volume_over_time(_period(Inputs(spark, data_dir).posts(), "platform"))
+    inputs = Inputs(spark, data_dir)
+    return trends.volume_over_time(_period(inputs, inputs.posts(), "platform"))
 
 
 def volume_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per week, with one column per platform, as the activity chart needs them."""
-    period = _period(Inputs(spark, data_dir).posts(), "platform")
-    return trends.volume_matrix(period, MODELLED_PLATFORMS)
+    inputs = Inputs(spark, data_dir)
+    return trends.volume_matrix(_period(inputs, inputs.posts(), "platform"), MODELLED_PLATFORMS)
 
 
 def sentiment_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and shares of each sentiment label per week and platform."""
-    scored = Inputs(spark, data_dir).scored_posts()
-    return trends.sentiment_over_time(_period(scored, "platform", "sentiment_label"))
+    return trends.sentiment_over_time(_sentiment_period(Inputs(spark, data_dir)))
 
 
 def sentiment_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive and the negative share per week and platform, zeros included, for charts."""
-    period = _period(Inputs(spark, data_dir).scored_posts(), "platform", "sentiment_label")
+    period = _sentiment_period(Inputs(spark, data_dir))
     shares = summaries.sentiment_matrix(period, "week", "platform")
     return shares.select("week", "platform", "positive_pct", "negative_pct")
 
 
 def keyword_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per week and keyword."""
-    return trends.keyword_over_time(_period(Inputs(spark, data_dir).posts(), "keyword"))
+    inputs = Inputs(spark, data_dir)
+    return trends.keyword_over_time(_period(inputs, inputs.posts(), "keyword"))
 
 
 def topic_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +50,13 @@ def emerging_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each keyword's share of posts shifts from the earlier to the later weeks."""
-    return trends.category_trends(_period(Inputs(spark, data_dir).posts(), "keyword"))
+    inputs = Inputs(spark, data_dir)
+    return trends.category_trends(_period(inputs, inputs.posts(), "keyword"))
 
 
 def category_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fastest rising and the three fastest falling keywords, with all their posts."""
-    counts = tally(Inputs(spark, data_dir).posts(), "published_date", "keyword")
+    counts = shared_tally(Inputs(spark, data_dir).posts(), "published_date", "keyword")
     return trends.category_movers(counts)
 
 
@@ -63,7 +65,7 @@ def publish_trend_tables(
 ) -> DataFrame:
     """Run the trend job, and set each week's posts in its four weekly tables side by side."""
     inputs = Inputs(spark, data_dir)
-    counts = tally(with_topics(inputs.scored_topic_texts()), *ALL_FACETS)
+    counts = shared_tally(with_topics(inputs.scored_topic_texts()), *ALL_FACETS)
     with inputs.release() as release:
         reports.publish_trends(release, counts, weeks)
     return side_by_side(
@@ -75,9 +77,13 @@ def publish_trend_tables(
     )
 
 
-def _period(posts: DataFrame, *facets: str) -> DataFrame:
-    return trends.trend_period(tally(posts, "published_date", *facets))
+def _period(inputs: Inputs, posts: DataFrame, *facets: str) -> DataFrame:
+    return trends.trend_period(tally(posts, "published_date", *facets), end=inputs.latest_day())
+
+
+def _sentiment_period(inputs: Inputs) -> DataFrame:
+    return _period(inputs, inputs.scored_posts(), "platform", "sentiment_label")
 
 
 def _topic_period(inputs: Inputs) -> DataFrame:
-    return _period(with_topics(inputs.topic_texts("published_date")), *TOPIC)
+    return _period(inputs, with_topics(inputs.topic_texts("published_date")), *TOPIC)

@@ -46,6 +46,14 @@ def test_period_includes_its_first_day_and_is_fixed_before_other_filters(counts)
     assert tuples(matrix) == [(MONDAY, 0, 1), (date(2025, 5, 26), 0, 1)]
 
 
+def test_blank_posts_do_not_set_the_latest_day(frame):
+    rows = [("x", MONDAY), (" ", MONDAY + timedelta(1)), ("x", None)]
+    schema = "content string, published_date date"
+    assert trends.latest_day(frame(schema, *rows)) == MONDAY
+    assert trends.latest_day(frame(schema, *rows[1:])) is None
+    assert trends.latest_day(frame(schema, *rows[2:])) is None
+
+
 def test_keyword_shifts_split_by_number_of_weeks_not_by_date(counts):
     tally = counts((0, {"keyword": "a"}), (7, {"keyword": "b", "posts": 3}), (70, {"keyword": "a"}))
     shifts = trends.category_trends(trends.trend_period(tally))
