@@ -223,7 +223,7 @@ def _gold_sample(run: Run) -> None:
 @_command("gold-eval", "--tables", "--warehouse", "--models")
 def _gold_eval(run: Run) -> None:
     """Choose the production scorer on the hand-labelled sheets."""
-    sheets, lexicon = run.tables.read("sentiment_gold"), run.tables.lists.lexicon
+    sheets, lexicon = run.tables.read_spread("sentiment_gold"), run.tables.lists.lexicon
     models = Warehouse(run.spark, run.args.models or run.args.warehouse).snapshot()
     with run.warehouse.release() as release:
         sentiment.evaluate_on_gold(release, sheets, lexicon, models).show()

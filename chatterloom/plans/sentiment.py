@@ -125,7 +125,7 @@ def gold_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each lexicon scorer disagrees with the hand labels."""
     inputs = Inputs(spark, data_dir)
-    gold = evaluation.gold_examples(inputs.read("sentiment_gold"))
+    gold = evaluation.gold_examples(inputs.read_spread("sentiment_gold"))
     predictions = sentiment.with_lexicon_predictions(gold, inputs.lists.lexicon, "scrubbed_text")
     matrix = evaluation.confusion_matrix(predictions, sentiment.LEXICON_MODELS)
     return matrix.withColumnRenamed("label", "gold_label")
@@ -136,8 +136,9 @@ def gold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     with warehouse.release() as release:
         job.run_benchmark(release, inputs.cleaned(SHORT), inputs.lists.lexicon)
+    sheets = inputs.read_spread("sentiment_gold")
     with warehouse.release() as release:
-        return job.evaluate_on_gold(release, inputs.read("sentiment_gold"), inputs.lists.lexicon)
+        return job.evaluate_on_gold(release, sheets, inputs.lists.lexicon)
 
 
 def _train_and_predict(inputs: Inputs, name: str) -> DataFrame:

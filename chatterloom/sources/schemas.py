@@ -177,3 +177,9 @@ TABLES: Mapping[str, Columns] = {
     "stop_words": {"word": "string", "list_name": "string"},
     "language_cues": {"word": "string", "lang": "string", "weight": "bigint"},
 }
+
+UNIQUE_KEYS: Mapping[str, tuple[str, ...]] = {
+    **{source.table: ("row_id",) for source in SOURCES},
+    "posts": ("row_id",),
+    "csv_exports": ("file_id",),
+}

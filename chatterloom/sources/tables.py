@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chatterloom.functions.columns import named
 from chatterloom.sources.files import File
-from chatterloom.sources.schemas import TABLES, ddl
+from chatterloom.sources.schemas import TABLES, UNIQUE_KEYS, ddl
 
 _BYTES_PER_TASK = 128 << 20
 
@@ -59,13 +58,14 @@ class Tables:
     def read_spread(self, name: str) -> DataFrame:
         """A table whose rows are costly to process, in enough partitions to use every core.
 
-        Only a table of a few small files is shuffled for this, by its first column.
+        Only a table of a few small files is shuffled for this: by its unique key if it has one,
+        which is cheaper than dealing out the rows in turn.
         """
         table = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
         files, size = File(self.spark, self.location(name)).files_and_bytes()
         if files < cores and size < cores * _BYTES_PER_TASK:
-            return table.repartition(cores, named(table.columns[0]))
+            return table.repartition(cores, *UNIQUE_KEYS.get(name, ()))
         return table
 
     def stream(self, name: str) -> DataFrame:
