@@ -20,6 +20,7 @@ from chatterloom.jobs import (
     clean,
     daily,
     features,
+    language,
     load_csv,
     profile,
     reports,
@@ -59,11 +60,18 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
+    @property
+    def models(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.models or self.args.warehouse)
+
     def posts(self) -> DataFrame:
         if self.args.pool:
             return as_posts(self.warehouse.read(self.args.pool))
         return self.tables.read_spread("posts")
 
+    def short_posts(self) -> DataFrame:
+        return Cleaner(SHORT.roles).clean(self.tables.read(SHORT.table))
+
     def mart_tally(self) -> DataFrame:
         return shared_tally(self.warehouse.read(features.MART), *ALL_FACETS)
 
@@ -204,13 +212,37 @@ def _topics(run: Run) -> None:
         topics.run_topic_job(release, run.posts(), run.tables.lists)
 
 
+@_command("assign-topics", "--tables", "--warehouse", "--pool", "--output")
+def _assign_topics(run: Run) -> None:
+    """Give the posts their topics by the saved topic model."""
+    run.deliver(topics.assign_saved(run.warehouse.snapshot(), run.posts(), run.tables.lists))
+
+
+@_command("learn-languages", "--tables", "--warehouse")
+def _learn_languages(run: Run) -> None:
+    """Learn and store trigram profiles of the short posts' languages."""
+    with run.warehouse.release() as release:
+        language.learn_profiles(release, run.short_posts())
+
+
+@_command("detect-languages", "--tables", "--warehouse", "--pool", "--output")
+def _detect_languages(run: Run) -> None:
+    """Tell the posts' languages by the stored trigram profiles."""
+    run.deliver(language.detect(run.warehouse.snapshot(), run.posts()))
+
+
 @_command("benchmark", "--tables", "--warehouse", "--models")
 def _benchmark(run: Run) -> None:
     """Compare the sentiment models on held-out short posts and save the best classifier."""
-    short_posts = Cleaner(SHORT.roles).clean(run.tables.read(SHORT.table))
-    models = Warehouse(run.spark, run.args.models) if run.args.models else None
+    lexicon = run.tables.lists.lexicon
     with run.warehouse.release() as release:
-        sentiment.run_benchmark(release, short_posts, run.tables.lists.lexicon, models).show()
+        sentiment.run_benchmark(release, run.short_posts(), lexicon, run.models).show()
+
+
+@_command("classify", "--tables", "--warehouse", "--models", "--pool", "--output")
+def _classify(run: Run) -> None:
+    """Label the posts with the saved sentiment classifier."""
+    run.deliver(sentiment.score_posts(run.models.snapshot(), non_blank(run.posts())))
 
 
 @_command("gold-sample", "--warehouse")
@@ -224,9 +256,8 @@ def _gold_sample(run: Run) -> None:
 def _gold_eval(run: Run) -> None:
     """Choose the production scorer on the hand-labelled sheets."""
     sheets, lexicon = run.tables.read_spread("sentiment_gold"), run.tables.lists.lexicon
-    models = Warehouse(run.spark, run.args.models or run.args.warehouse).snapshot()
     with run.warehouse.release() as release:
-        sentiment.evaluate_on_gold(release, sheets, lexicon, models).show()
+        sentiment.evaluate_on_gold(release, sheets, lexicon, run.models.snapshot()).show()
 
 
 @_command("trends", "--warehouse", "--weeks")
@@ -248,7 +279,7 @@ def _insights(run: Run) -> None:
     """Write the key facts from the mart, the trends and the model results."""
     with run.warehouse.release() as release:
         gold_ranking = release.read_if_present(sentiment.GOLD_RANKING)
-        reports.publish_insights(release, run.mart_tally(), gold_ranking)
+        reports.publish_insights(release, run.mart_tally(), gold_ranking).show(100, truncate=False)
 
 
 @_command("dashboard", "--tables", "--warehouse", "--pool", "--weeks")

@@ -18,12 +18,12 @@ from chatterloom.models.vocabulary import TOPIC_TERMS, Vocabulary
 from chatterloom.operators.features import with_text_and_language
 from chatterloom.operators.language import english
 from chatterloom.operators.tallies import TOPIC
-from chatterloom.operators.text import non_blank, with_topic_tokens
+from chatterloom.operators.text import non_blank, with_modelling_text, with_topic_tokens
 from chatterloom.session import concurrently
 from chatterloom.sources.csv_files import as_report
 from chatterloom.sources.scratch import staged
 from chatterloom.sources.tables import WordLists, small_table
-from chatterloom.sources.warehouse import Release
+from chatterloom.sources.warehouse import Release, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -137,3 +137,9 @@ def run_topic_job(release: Release, posts: DataFrame, lists: WordLists) -> Topic
     model = select_and_publish(release, texts)
     release.replace(ASSIGNMENTS, model.assign(texts).select("row_id", *TOPIC, "topic_weight"))
     return model
+
+
+def assign_saved(models: Snapshot, posts: DataFrame, lists: WordLists) -> DataFrame:
+    """The non-blank posts with their topic by the saved model, without fitting anything."""
+    texts = with_topic_tokens(with_modelling_text(non_blank(posts)), lists.stop_words)
+    return TopicModel.load(models).assign(texts).select(*posts.columns, *TOPIC, "topic_weight")

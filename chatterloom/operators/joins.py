@@ -35,12 +35,13 @@ def join_lookup(
     """Join many rows, whose keys may be heavily skewed, to a table with few rows per key.
 
     The lookup is computed once and measured. If it is small it is broadcast and the rows stay where
-    they are. Otherwise each key's rows are dealt over `SALTS` copies of the lookup.
+    they are. Otherwise the rows are dealt over `SALTS` copies of the lookup, by partition so that
+    even identical rows part ways, and Spark's skew handling splits whatever is still too large.
     """
     lookup = checkpointed(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from chatterloom.functions.dates import calendar_features
 from chatterloom.functions.structure import structure_features
-from chatterloom.operators import engagement, language
+from chatterloom.jobs import language
+from chatterloom.operators import engagement
 from chatterloom.operators.ranking import with_row_number
 from chatterloom.plans.inputs import Inputs
 from chatterloom.sources.schemas import SHORT
@@ -42,15 +43,16 @@ def post_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_trigram_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a character-trigram profile of each language of the short posts."""
     inputs = Inputs(spark, data_dir)
-    profiles = language.trigram_profiles(inputs.cleaned(SHORT), SHORT.content)
     with inputs.release() as release:
-        return release.replace("language_profiles", profiles)
+        return language.learn_profiles(release, inputs.cleaned(SHORT))
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's likeliest language under the stored trigram profiles."""
-    profiles = language_trigram_profile(spark, data_dir)
-    return language.detect_by_trigrams(Inputs(spark, data_dir).texts(), profiles)
+    """Each post's likeliest language under those profiles, with its log-likelihood."""
+    inputs = Inputs(spark, data_dir)
+    with inputs.release() as release:
+        language.learn_profiles(release, inputs.cleaned(SHORT))
+    return language.detect(release, inputs.read_spread("posts"))
 
 
 def engagement_percentile(spark: SparkSession, data_dir: str) -> DataFrame:

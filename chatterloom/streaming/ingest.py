@@ -41,7 +41,8 @@ def keep_pool_current(responses: DataFrame, warehouse: Warehouse) -> DataStreamW
 def suppress_refetches(posts: DataFrame, warehouse: Warehouse, days: int = 7) -> DataStreamWriter:
     """Let a `post_id` through once, and again only when `days` of `collected_at` have passed.
 
-    Ids behind the watermark are forgotten, so the state stays bounded.
+    Ids behind the watermark are forgotten, so the state stays bounded. Fetches must arrive in
+    order of `collected_at` to within those days; later ones are dropped.
     """
     identified = posts.dropna(subset=["post_id", "collected_at"])
     midnight = F.timestamp_seconds(F.unix_date("collected_at").cast("bigint") * _SECONDS_PER_DAY)

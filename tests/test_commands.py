@@ -78,6 +78,11 @@ def test_weekly_refresh_resumes_after_a_stop_and_feeds_the_store(
     from_models = {"topic": 5, "rising": 3, "declining": 2, "sentiment_model": 1, "topic_model": 2}
     assert sections.items() >= from_models.items()
 
+    run("assign-topics TABLES --output", tmp_path / "assigned")
+    assigned = spark.read.parquet(str(tmp_path / "assigned"))
+    in_mart = by_key(published.read(features.MART), "row_id", "dominant_topic_label")
+    assert by_key(assigned, "row_id", "dominant_topic_label") == in_mart
+
     run("load-store")
     tasks = warehouse.read(serving.MODEL_EVAL).groupBy("task").agg({"macro_f1": "count"})
     assert tuples(tasks) == [("sentiment", 6), ("topic", 0)]

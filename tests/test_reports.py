@@ -88,6 +88,22 @@ def test_flatness_is_judged_on_whole_thousandths(counts, highest, is_flat):
     assert verdicts == {"negative": is_flat, "positive": is_flat}
 
 
+def test_key_facts_of_a_full_size_tally(counts):
+    posts = {"image": (283, 298, 3417), "video": (3768, 5168, 15502)}
+    means = {"negative": 0.493, "neutral": 0.494, "positive": 0.507}
+    cells = [
+        {"platform": name, "sentiment_label": label, "posts": n, "engagement_pct_sum": n * mean}
+        for name, sizes in posts.items()
+        for (label, mean), n in zip(means.items(), sizes)
+    ]
+    rows = tuples(insights.post_facts(counts(*((0, cell) for cell in cells))))
+    facts = {(section, name): fact for section, name, fact in rows}
+    assert [round(facts[label, "image"], 1) for label in means] == [7.1, 7.5, 85.5]
+    assert [round(facts[label, "video"], 1) for label in means] == [15.4, 21.1, 63.4]
+    assert (facts["engagement", "spread"], facts["engagement", "flat"]) == (0.014, 1)
+    assert (facts["overview", "posts"], facts["overview", "first_date"]) == (28_436, 20250303)
+
+
 def test_posts_without_keyword_count_only_at_the_coarser_grains(counts):
     tally = counts((0, {"sentiment_label": "neutral", "keyword": None}))
     rollup = summaries.sentiment_rollup(tally)

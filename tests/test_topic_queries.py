@@ -197,7 +197,9 @@ def test_embeddings_capture_the_strongest_directions_in_order(dataset, corpus):
 
 def test_topic_job_compares_both_models_at_the_chosen_size(dataset, corpus):
     lda, nmf = sorted(dataset.rows(topics.topic_model_run), key=lambda row: row["model"])
-    assert lda["k"] == nmf["k"] in range(5, 16)
+    (chosen,) = (row for row in dataset.rows(topics.topic_k_selection) if row["chosen"])
+    assert lda["k"] == nmf["k"] == chosen["k"]
+    assert nmf["top_terms"] == chosen["top_terms"]
     assert nmf["perplexity"] is None
     assert 1 <= lda["perplexity"] < len(corpus.columns)
     for row in (lda, nmf):
