@@ -9,6 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatterloom.functions.columns import with_computed
 from chatterloom.functions.labels import SENTIMENT_LABELS, label_of_sign
 from chatterloom.functions.numbers import ratio, total
 from chatterloom.functions.text import scrub_social
@@ -19,8 +20,9 @@ from chatterloom.sources.tables import small_table
 
 def training_examples(short_posts: DataFrame) -> DataFrame:
     """The English cleaned short posts that have a text, as (row_id, post_text, label)."""
-    usable = english(short_posts).where(F.col("post_text") != "")
-    return usable.select("row_id", "post_text", label_of_sign(F.col("sentiment")).alias("label"))
+    texts = with_computed(english(short_posts), text=F.col("post_text"))
+    label = label_of_sign(F.col("sentiment")).alias("label")
+    return texts.where(F.col("text") != "").select("row_id", texts.text.alias("post_text"), label)
 
 
 def gold_examples(sheets: DataFrame) -> DataFrame:

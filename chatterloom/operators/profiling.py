@@ -14,6 +14,7 @@ from chatterloom.operators.ranking import place_by
 from chatterloom.operators.roles import cells
 from chatterloom.session import task_count
 from chatterloom.sources.schemas import Role
+from chatterloom.sources.scratch import checkpointed
 
 TOP_VALUES = 20
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -33,7 +34,7 @@ def profile(table: DataFrame, roles: Mapping[str, Role]) -> DataFrame:
         quartiles = _quartiles(table, numbers)
         parts.append(quartiles.unpivot("column_name", list(QUARTILES), "metric", "metric_value"))
     if categories:
-        parts.append(_commonest_values(table, categories))
+        parts.extend(_category_metrics(table, categories))
     # The summary has a blank for each figure that the other parts omit when a column has no values.
     report = union_all(parts).fillna({"item": ""})
     return report.groupBy(*METRIC_KEY).agg(F.max("metric_value").alias("metric_value"))
@@ -161,18 +162,14 @@ def _quartiles(table: DataFrame, names: list[str]) -> DataFrame:
     return quantiles(values, "value", "position", QUARTILES).select(name, *QUARTILES)
 
 
-def _commonest_values(table: DataFrame, names: list[str]) -> DataFrame:
-    """The top values of each category; the last place is its number of distinct values."""
-    counts = cells(table, names, "string").dropna().groupBy("column_name", "value").count()
-    place = place_by(F.desc("count"), "value", within=["column_name"])
-    rows = F.stack(
-        F.lit(2),
-        *(F.lit("top"), F.col("value"), F.col("count").cast("double")),
-        *(F.lit("distinct"), F.lit(""), F.col("place").cast("double")),
-    )
-    return (
-        counts.withColumn("place", place)
-        .select("column_name", "place", rows.alias("metric", "item", "metric_value"))
-        .where((F.col("metric") == "distinct") | (F.col("place") <= TOP_VALUES))
-        .drop("place")
-    )
+def _category_metrics(table: DataFrame, names: list[str]) -> list[DataFrame]:
+    """Each category's number of distinct values, and its commonest values with their counts."""
+    values = cells(table, names, "string").dropna().withColumnRenamed("value", "item")
+    size = F.count("*").alias("metric_value")
+    counts = checkpointed(values.groupBy("column_name", "item").agg(size))
+    place = place_by(F.desc("metric_value"), "item", within=["column_name"])
+    top = counts.withColumn("place", place).where(F.col("place") <= TOP_VALUES).drop("place")
+    return [
+        counts.groupBy("column_name").agg(size).withColumn("metric", F.lit("distinct")),
+        top.withColumn("metric", F.lit("top")),
+    ]

@@ -4,7 +4,8 @@ Folders are named after hash buckets rather than values, which bounds their numb
 value intact. Within a folder, sorted rows let Parquet skip files, row groups and pages.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.functions.batches import invert
-from chatterloom.functions.columns import bucket_of, constant
+from chatterloom.functions.columns import bucket_of, constant, dictionary
 from chatterloom.functions.tokens import matches, search_tokens
 from chatterloom.operators.joins import join_lookup
 
@@ -30,6 +31,7 @@ FACETS = (
 INLINE_PHRASES = 1_000
 
 _BUCKETS = 16
+_HIT = ("search_phrase", "row_id", "platform")
 _POSTING_LISTS = """
     field string, token string,
     postings array<struct<row_id: bigint, platform: string, keyword: string, positions: array<int>>>
@@ -90,30 +92,19 @@ def entries(index: DataFrame) -> DataFrame:
 def search(index: DataFrame, phrases: DataFrame, field: str = "clean_text") -> DataFrame:
     """Per distinct `search_phrase` and post, the `hits`: places where its tokens stand in order.
 
-    Each token of a phrase tells where the phrase could start; hits are the places they all share.
-    Up to `INLINE_PHRASES` tokens are pushed into the scan, so that only their entries are read.
+    The tokens of up to `INLINE_PHRASES` phrases are pushed into the scan, so that only their lists
+    are read, and single words are answered without any shuffle. More phrases are joined.
     """
-    tokens = search_tokens(F.col("search_phrase"))
-    wanted = phrases.select(
-        "search_phrase", F.size(tokens).alias("length"), F.posexplode(tokens).alias("step", "token")
-    )
     lists = index.where(F.col("field") == field)
-    sought = wanted.select("token", bucket_of(F.col("token"), _BUCKETS)).head(INLINE_PHRASES + 1)
-    if len(sought) <= INLINE_PHRASES:
-        lists = lists.where(F.col("token").isin([token for token, _ in sought]))
-        lists = lists.where(F.col("token_bucket").isin([bucket for _, bucket in sought]))
-        candidates = entries(lists).join(F.broadcast(wanted), "token")
-    else:
-        candidates = join_lookup(entries(lists), wanted, ["token"])
-    starts = F.transform("positions", lambda position: position - F.col("step"))
-    shared = F.aggregate("starts", F.get("starts", 0), lambda a, b: F.array_intersect(a, b))
-    return (
-        candidates.groupBy("search_phrase", "row_id", "platform", "length")
-        .agg(F.collect_list(starts).alias("starts"))
-        .where(F.size("starts") == F.col("length"))
-        .select("search_phrase", "row_id", "platform", F.size(shared).alias("hits"))
-        .where(F.col("hits") > 0)
-    )
+    tokenised = phrases.withColumn("tokens", search_tokens(F.col("search_phrase")))
+    listed = dict(tokenised.select("search_phrase", "tokens").head(INLINE_PHRASES + 1))
+    if len(listed) > INLINE_PHRASES:
+        steps = F.posexplode("tokens").alias("step", "token")
+        uses = tokenised.select("search_phrase", F.size("tokens").alias("length"), steps)
+        return _phrase_hits(join_lookup(entries(lists), uses, ["token"]))
+    words = _entries_for(lists, {own: tokens for own, tokens in listed.items() if len(tokens) == 1})
+    longer = _entries_for(lists, {own: tokens for own, tokens in listed.items() if len(tokens) > 1})
+    return words.select(*_HIT, F.size("positions").alias("hits")).union(_phrase_hits(longer))
 
 
 def compare_matching(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -145,6 +136,31 @@ def compare_matching(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
+def _entries_for(lists: DataFrame, phrases: Mapping[str, list[str]]) -> DataFrame:
+    """The entries of the phrases' tokens, each with its phrase and the token's `step` in that."""
+    uses = defaultdict(list)
+    for phrase, tokens in phrases.items():
+        for step, token in enumerate(tokens):
+            uses[token].append({"search_phrase": phrase, "length": len(tokens), "step": step})
+    uses_of = dictionary(uses, "array<struct<search_phrase: string, length: int, step: int>>")
+    buckets = [bucket_of(F.lit(token), _BUCKETS) for token in uses]
+    wanted = lists.where(F.col("token_bucket").isin(buckets) & F.col("token").isin(list(uses)))
+    return entries(wanted).select("*", F.inline(uses_of(F.col("token"))))
+
+
+def _phrase_hits(candidates: DataFrame) -> DataFrame:
+    """Each token tells where its phrase could start; hits are the places that all of them share."""
+    starts = F.transform("positions", lambda position: position - F.col("step"))
+    shared = F.aggregate("starts", F.get("starts", 0), lambda a, b: F.array_intersect(a, b))
+    return (
+        candidates.groupBy(*_HIT, "length")
+        .agg(F.collect_list(starts).alias("starts"))
+        .where(F.size("starts") == F.col("length"))
+        .select(*_HIT, F.size(shared).alias("hits"))
+        .where(F.col("hits") > 0)
+    )
+
+
 def _posting_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         posts = batch.select(["row_id", "platform", "keyword"])

@@ -14,8 +14,9 @@ from tests.support import Dataset
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A local session in which, as on a cluster, a failed task gets another attempt."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
