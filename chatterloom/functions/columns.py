@@ -22,13 +22,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+    """Add or replace costly columns so that each is evaluated once per row.
 
     Spark copies the expression behind an ordinary column into every filter on that column, which
     would repeat the whole chain of text processing. It never does so for a generator's output.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    replaced = [rows[name] for name in columns if name in rows.columns]
+    return rows.select("*", F.inline(F.array(values))).drop(*replaced)
 
 
 def constant(value: object, data_type: str) -> Column:

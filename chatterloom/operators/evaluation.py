@@ -20,9 +20,9 @@ from chatterloom.sources.tables import small_table
 
 def training_examples(short_posts: DataFrame) -> DataFrame:
     """The English cleaned short posts that have a text, as (row_id, post_text, label)."""
-    texts = with_computed(english(short_posts), text=F.col("post_text"))
+    texts = with_computed(english(short_posts), post_text=F.col("post_text"))
     label = label_of_sign(F.col("sentiment")).alias("label")
-    return texts.where(F.col("text") != "").select("row_id", texts.text.alias("post_text"), label)
+    return texts.where(F.col("post_text") != "").select("row_id", "post_text", label)
 
 
 def gold_examples(sheets: DataFrame) -> DataFrame:

@@ -150,3 +150,8 @@ def test_a_filter_does_not_repeat_a_computed_column(spark, capsys):
     computed = with_computed(spark.range(1), digest=F.sha1(F.col("id").cast("string")))
     computed.where("digest > '0' AND digest < 'z'").explain()
     assert capsys.readouterr().out.count("sha1(") == 1
+
+
+def test_a_computed_column_replaces_one_of_the_same_name(spark):
+    computed = with_computed(spark.range(1), id=F.col("id") + 1)
+    assert [row.asDict() for row in computed.collect()] == [{"id": 1}]
