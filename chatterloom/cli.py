@@ -36,7 +36,7 @@ from chatterloom.operators.features import with_post_features, with_sentiment
 from chatterloom.operators.pools import as_posts
 from chatterloom.operators.tallies import ALL_FACETS, POST_FACETS, shared_tally
 from chatterloom.operators.text import non_blank
-from chatterloom.operators.trends import TREND_WEEKS
+from chatterloom.operators.trends import TREND_WEEKS, latest_day, recent
 from chatterloom.session import build_session
 from chatterloom.sources.csv_files import read_any
 from chatterloom.sources.schemas import COLLECTED_SOURCES, EDA_POOL, IMAGE, SHORT, SOURCES, VIDEO
@@ -263,8 +263,10 @@ def _gold_eval(run: Run) -> None:
 @_command("trends", "--warehouse", "--weeks")
 def _trends(run: Run) -> None:
     """Write the weekly trend tables from the mart."""
+    mart = run.warehouse.read(features.MART)
+    counts = shared_tally(recent(mart, latest_day(mart), run.args.weeks), *ALL_FACETS)
     with run.warehouse.release() as release:
-        reports.publish_trends(release, run.mart_tally(), run.args.weeks)
+        reports.publish_trends(release, counts, run.args.weeks)
 
 
 @_command("summaries", "--warehouse")

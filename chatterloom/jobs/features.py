@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from chatterloom.jobs import topics
 from chatterloom.models.topics import TOPIC_COUNTS
 from chatterloom.operators import engagement
-from chatterloom.operators.features import with_post_features
+from chatterloom.operators.features import numbered_posts, with_post_features
 from chatterloom.operators.joins import fits_broadcast, matching_rows
-from chatterloom.operators.ranking import with_row_number
-from chatterloom.operators.text import non_blank, with_topic_tokens
+from chatterloom.operators.text import with_topic_tokens
 from chatterloom.sources.scratch import staged
 from chatterloom.sources.tables import WordLists
 from chatterloom.sources.warehouse import Release
@@ -56,8 +55,8 @@ def build_mart(
     Posts are shuffled once, to number them. Their text is processed once, into a staged table from
     which the models and the engagement scale read only the columns that they need.
     """
-    numbered = with_row_number(non_blank(posts), "post_id", "row_id")
-    texts = staged(with_topic_tokens(with_post_features(numbered, lists), lists.stop_words))
+    featured = with_post_features(numbered_posts(posts), lists)
+    texts = staged(with_topic_tokens(featured, lists.stop_words))
     model = topics.select_and_publish(release, texts, topic_counts)
     complete = engagement.with_engagement(model.assign(texts), population=texts)
     mart = release.replace(MART, complete.select(*MART_COLUMNS))

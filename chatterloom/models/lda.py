@@ -15,7 +15,7 @@ from chatterloom.operators.sampling import SEED
 
 MAX_PASSES = 20
 
-_INFERENCE_STEPS = 15
+_INFERENCE_STEPS = 8
 _WARM_UP_PASSES = 5
 _MIN_GAIN = 1e-3
 

@@ -1,4 +1,4 @@
-"""The features that follow from a post alone. They need no shuffle and also work on streams."""
+"""The features of a post. Apart from its id, they need no shuffle and also work on streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from chatterloom.functions.dates import calendar_features
 from chatterloom.functions.structure import structure_features
 from chatterloom.operators.language import with_language
+from chatterloom.operators.ranking import with_row_number
 from chatterloom.operators.sentiment import with_compound, with_polarity, with_sentiment_label
-from chatterloom.operators.text import with_modelling_text
+from chatterloom.operators.text import non_blank, with_modelling_text
 from chatterloom.sources.tables import WordLists
 
 
+def numbered_posts(posts: DataFrame) -> DataFrame:
+    """The non-blank posts with a `post_id` that runs from 0 without gaps, in arrival order."""
+    return with_row_number(non_blank(posts), "post_id", "row_id", superset=posts)
+
+
 def with_text_and_language(posts: DataFrame, lists: WordLists) -> DataFrame:
     """Add the modelling texts and the language."""
     return with_language(with_modelling_text(posts), lists.language_cues)

@@ -54,7 +54,6 @@ def trigram_profiles(labelled: DataFrame, text: str) -> DataFrame:
         .withColumn("gram", from_fixed_width(F.col("gram")))
     )
     log_prob = F.log((F.col("occurrences") + 1) / F.col("smoothed_total"))
-    # There are at most 26 x 26 languages.
     return counts.join(F.broadcast(_smoothed_totals(counts)), "lang").select(
         "lang", "gram", "occurrences", log_prob.alias("log_prob")
     )
@@ -110,7 +109,10 @@ def _strongest_language(cues: Column) -> Column:
 
 
 def _smoothed_totals(counts: DataFrame) -> DataFrame:
-    """Per language, its occurrences plus one for every gram that any language has."""
+    """Per language, its occurrences plus one for every gram that any language has.
+
+    Codes have two letters, so this has at most 676 rows and is safe to broadcast or collect.
+    """
     distinct_grams = counts.agg(F.count_distinct("gram")).scalar()
     sums = counts.groupBy("lang").agg(F.sum("occurrences").alias("occurrences"))
     return sums.select("lang", (F.col("occurrences") + distinct_grams).alias("smoothed_total"))

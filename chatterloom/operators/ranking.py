@@ -40,10 +40,12 @@ def with_running_total(
     by: Sequence[str] = (),
     weight: str | None = None,
     then_by: Sequence[str] = (),
+    superset: DataFrame | None = None,
 ) -> DataFrame:
     """Add `preceding`, the weight of the group's earlier rows by `value`, and `group_total`.
 
     Rows weigh 1 by default. Equal values share a slice, so count hot values into one row first.
+    If the rows are costly to pick out, the cuts can be taken from a similar `superset` instead.
     """
     amount = F.col(weight) if weight else F.lit(1)
 
@@ -52,7 +54,8 @@ def with_running_total(
         return F.sum(amount).over(so_far) - amount
 
     slices = _SLICES_PER_PARTITION * task_count(rows.sparkSession)
-    cuts = cut_points(rows, F.col(value).cast("double"), slices, MIN_SLICE_ROWS)
+    probed = rows if superset is None else superset
+    cuts = cut_points(probed, F.col(value).cast("double"), slices, MIN_SLICE_ROWS)
     if not cuts:
         group = Window.partitionBy(*by)
         totals = {"preceding": earlier(group), "group_total": F.sum(amount).over(group)}
@@ -65,10 +68,14 @@ def with_running_total(
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order: str, then_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    order: str,
+    then_by: Sequence[str] = (),
+    superset: DataFrame | None = None,
 ) -> DataFrame:
     """Number all rows from 0, without gaps, by a numeric column."""
-    numbered = with_running_total(rows, order, then_by=then_by)
+    numbered = with_running_total(rows, order, then_by=then_by, superset=superset)
     return numbered.withColumnRenamed("preceding", name).drop("group_total")
 
 

@@ -35,14 +35,18 @@ def days_before(day: date | None, days: int) -> Column:
     return F.date_sub(F.lit(day).cast("date"), days)
 
 
+def recent(rows: DataFrame, end: date | None, weeks: int = TREND_WEEKS) -> DataFrame:
+    """The posts or tallies from at most so many weeks before a day."""
+    return rows.where(F.col("published_date") >= days_before(end, 7 * weeks))
+
+
 def trend_period(counts: DataFrame, weeks: int = TREND_WEEKS, end: date | None = None) -> DataFrame:
     """A tally's rows from at most so many weeks before its latest day, each with its `week`.
 
     If that day is given as `end`, older posts are not even read for the tally.
     """
     end = end or counts.agg(F.max("published_date")).first()[0]
-    recent = counts.where(F.col("published_date") >= days_before(end, 7 * weeks))
-    return recent.withColumn("week", week_of("published_date"))
+    return recent(counts, end, weeks).withColumn("week", week_of("published_date"))
 
 
 def volume_over_time(period: DataFrame) -> DataFrame:

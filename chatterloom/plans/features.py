@@ -7,14 +7,14 @@ from chatterloom.functions.dates import calendar_features
 from chatterloom.functions.structure import structure_features
 from chatterloom.jobs import language
 from chatterloom.operators import engagement
-from chatterloom.operators.ranking import with_row_number
+from chatterloom.operators.features import numbered_posts
 from chatterloom.plans.inputs import Inputs
 from chatterloom.sources.schemas import SHORT
 
 
 def dense_post_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank posts numbered from 0 without gaps, in arrival order."""
-    return with_row_number(Inputs(spark, data_dir).posts().select("row_id"), "post_id", "row_id")
+    return numbered_posts(Inputs(spark, data_dir).read("posts")).select("row_id", "post_id")
 
 
 def modelling_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def publish_trend_tables(
 ) -> DataFrame:
     """Run the trend job, and set each week's posts in its four weekly tables side by side."""
     inputs = Inputs(spark, data_dir)
-    counts = shared_tally(with_topics(inputs.scored_topic_texts()), *ALL_FACETS)
+    posts = trends.recent(with_topics(inputs.scored_topic_texts()), inputs.latest_day(), weeks)
+    counts = shared_tally(posts, *ALL_FACETS)
     with inputs.release() as release:
         reports.publish_trends(release, counts, weeks)
     return side_by_side(

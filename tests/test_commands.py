@@ -1,5 +1,7 @@
 """The jobs as an operator runs them, from the command line into one warehouse."""
 
+from datetime import date
+
 import pytest
 
 from chatterloom.cli import main
@@ -7,6 +9,8 @@ from chatterloom.jobs import features, reports, sentiment, serving, topics
 from chatterloom.sources.warehouse import Warehouse
 from tests.support import by_key, tuples
 
+ROUTED_TABLES = ["on_time_comments", "set_aside_comments"]
+
 
 @pytest.fixture
 def run(spark, warehouse, data_root):
@@ -45,6 +49,17 @@ def test_a_known_source_in_csv_reaches_the_pool(run, warehouse, tmp_path):
     assert tuples(pooled) == [("07100000000047000141", "hello", 3)]
 
 
+def test_a_stream_takes_in_what_has_landed_and_is_listed(run, table, warehouse, tmp_path, capsys):
+    published = ["2025-03-01", "2025-03-02T23:00:00Z", "2025-04-01", "soon"]
+    comments = ({"published_date": day, "collected_at": date(2025, 3, 12)} for day in published)
+    table("video_comments", *comments).write.parquet(str(tmp_path / "video_comments.parquet"))
+    run("stream lateness --once --allowed-days 10 --tables", tmp_path)
+    routes = [by_key(warehouse.read(name), "delay_days", "route") for name in ROUTED_TABLES]
+    assert routes == [{10: "on_time", -20: "on_time"}, {11: "late", None: "undated"}]
+    run("list")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ROUTED_TABLES
+
+
 @pytest.mark.parametrize("command", ["profile nowhere.csv", "trends", "unify TABLES"])
 def test_missing_input_is_a_clear_failure(run, warehouse, command):
     with pytest.raises(SystemExit, match="chatterloom: No"):
@@ -78,6 +93,9 @@ def test_weekly_refresh_resumes_after_a_stop_and_feeds_the_store(
     from_models = {"topic": 5, "rising": 3, "declining": 2, "sentiment_model": 1, "topic_model": 2}
     assert sections.items() >= from_models.items()
 
+    run("trends --weeks 2")
+    assert warehouse.read(reports.VOLUME_OVER_TIME).select("week").distinct().count() == 3
+
     run("assign-topics TABLES --output", tmp_path / "assigned")
     assigned = spark.read.parquet(str(tmp_path / "assigned"))
     in_mart = by_key(published.read(features.MART), "row_id", "dominant_topic_label")
