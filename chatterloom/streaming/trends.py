@@ -4,12 +4,15 @@ Posts are often collected long after they were published, so there is no waterma
 still be corrected. The state is one counter per week and facet, whatever the number of posts.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatterloom.functions.dates import week_of
 from chatterloom.operators.features import with_sentiment
+from chatterloom.operators.joins import ListTooLongForStream
 from chatterloom.operators.tallies import labelled, share_within
 from chatterloom.operators.text import non_blank
 from chatterloom.sources.tables import WordLists
@@ -19,6 +22,8 @@ from chatterloom.streaming.sinks import ReleaseSink
 WEEKLY_VOLUME = "weekly_volume"
 WEEKLY_SENTIMENT = "weekly_sentiment"
 
+Combine = Callable[[str], Column]
+
 
 def weekly_volume(posts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the number of posts per week and platform."""
@@ -31,15 +36,27 @@ def weekly_volume(posts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def weekly_sentiment(posts: DataFrame, warehouse: Warehouse, lists: WordLists) -> DataStreamWriter:
-    """Label posts in the stream, and keep each label's count and share per week and platform."""
+    """Label posts in the stream, and keep each label's count and share per week and platform.
 
-    def upsert(release: Release, changed: DataFrame) -> None:
-        latest = _latest_counts(release, WEEKLY_SENTIMENT, changed)
+    With word lists that are too long for that, each batch is labelled and added on its own.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        scored = labelled(with_sentiment(_dated(rows), lists))
+        return _weekly_counts(scored, "platform", "sentiment_label")
+
+    def upsert(release: Release, changed: DataFrame, combine: Combine = F.max) -> None:
+        latest = _latest_counts(release, WEEKLY_SENTIMENT, changed, combine)
         shares = latest.withColumn("share_pct", share_within("week", "platform"))
         release.replace(WEEKLY_SENTIMENT, shares)
 
-    scored = labelled(with_sentiment(_dated(posts), lists))
-    counts = _weekly_counts(scored, "platform", "sentiment_label")
+    def add(release: Release, batch: DataFrame) -> None:
+        upsert(release, counted(batch), F.sum)
+
+    try:
+        counts = counted(posts)
+    except ListTooLongForStream:
+        return ReleaseSink(warehouse, WEEKLY_SENTIMENT, add).writer(posts)
     return ReleaseSink(warehouse, WEEKLY_SENTIMENT, upsert).writer(counts).outputMode("update")
 
 
@@ -52,9 +69,11 @@ def _weekly_counts(posts: DataFrame, *facets: str) -> DataFrame:
     return posts.groupBy(week, *facets).agg(F.count("*").alias("posts"))
 
 
-def _latest_counts(release: Release, table: str, changed: DataFrame) -> DataFrame:
-    """The stored counts, updated with the changed ones. Counts only grow, so the larger wins."""
+def _latest_counts(
+    release: Release, table: str, changed: DataFrame, combine: Combine = F.max
+) -> DataFrame:
+    """The stored counts combined with changed ones. Of two running totals the larger is newer."""
     key = [name for name in changed.columns if name != "posts"]
     if release.has(table):
         changed = changed.unionByName(release.read(table).select(*changed.columns))
-    return changed.repartition(1).groupBy(*key).agg(F.max("posts").alias("posts"))
+    return changed.repartition(1).groupBy(*key).agg(combine("posts").alias("posts"))

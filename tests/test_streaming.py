@@ -1,10 +1,12 @@
 """Streams across restarts, repeated batches and failures."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chatterloom.operators import joins
 from chatterloom.sources.tables import Tables
 from chatterloom.streaming import ingest, trends
 from chatterloom.streaming.sinks import ReleaseSink
@@ -49,6 +51,20 @@ def test_counts_survive_a_stop_between_publishing_and_logging_a_batch(
     assert [row[2] for row in tuples(warehouse.read(trends.WEEKLY_VOLUME))] == [2, 1]
 
 
+def test_late_posts_correct_the_shares_also_with_long_word_lists(
+    deliver, warehouse, lists, monkeypatch
+):
+    def post(content: str) -> dict:
+        return {"platform": "video", "content": content, "published_date": MONDAY}
+
+    monkeypatch.setattr(joins, "INLINE_WORDS", 5)
+    job = partial(trends.weekly_sentiment, lists=lists)
+    deliver(job, "posts", post("the good"), post("the bad"), post("muy good"))
+    deliver(job, "posts", post("the good"), post("the good"))
+    shares = [row[2:] for row in tuples(warehouse.read(trends.WEEKLY_SENTIMENT))]
+    assert shares == [("negative", 1, 25.0), ("positive", 3, 75.0)]
+
+
 def test_ids_are_remembered_for_a_week_and_then_forgotten(deliver, warehouse):
     def fetch(post_id: str | None, day: int) -> dict:
         return {"post_id": post_id, "collected_at": MONDAY + timedelta(day), "like_count": day}
