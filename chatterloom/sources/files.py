@@ -11,6 +11,10 @@ class File:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The full URI, which means the same place on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
