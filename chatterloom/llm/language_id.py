@@ -77,8 +77,10 @@ class LanguageModel:
         kept = np.vstack([np.zeros_like(weights[:1]), weights[used]])
         return cls(languages, idf, (np.cumsum(used) * used).astype(np.int32), kept, temperature)
 
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """Add or replace `lang_pred` and `score`, its probability, from each row's whole text.
+    def predict(
+        self, documents: DataFrame, language: str = "lang_pred", score: str = "score"
+    ) -> DataFrame:
+        """Add or replace two columns: the language of each whole text, and its probability.
 
         A text that is null or has no letter is `und` with score 0, as is every text if nothing
         could be learned. Ties go to the first language by name. All rows and other columns stay.
@@ -91,7 +93,7 @@ class LanguageModel:
                 lambda texts: model().classify(texts.to_pylist()), "lang_pred string, score double"
             )
             verdict = F.when(_has_letter(), classify(text_or_empty())).otherwise(unknown)
-        return with_computed(documents, lang_pred=verdict["lang_pred"], score=verdict["score"])
+        return with_computed(documents, **{language: verdict["lang_pred"], score: verdict["score"]})
 
     def classify(self, texts: Sequence[str]) -> pa.Array:
         """The likeliest language and its probability for a slice of texts."""

@@ -1,14 +1,21 @@
 """Each corpus operator applied to its whole table, with digests in place of long outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterloom.functions.columns import with_computed
 from chatterloom.llm.byte_bpe import ByteBpe
+from chatterloom.llm.chat_format import assemble, segments, text_under_loss, turns_in
 from chatterloom.llm.decontamination import find_leaks
 from chatterloom.llm.fertility import judge_quality
+from chatterloom.llm.jaccard_join import JaccardJoin
 from chatterloom.llm.language_id import LanguageModel
+from chatterloom.llm.personal_data import IDENTIFIERS
+from chatterloom.llm.sanitisation import TERM_KIND, sanitise
+from chatterloom.llm.substring_dedup import remove_repeats
 from chatterloom.llm.token_store import TokenStore
 from chatterloom.llm.vocabularies import vocabulary_file
+from chatterloom.llm.words import words_of
 from chatterloom.sources.scratch import new_folder
 from chatterloom.sources.tables import Tables
 
@@ -18,6 +25,14 @@ END_OF_DOCUMENT = 1
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 20 earlier ones, and a digest of the others."""
+    kept = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return remove_repeats(Tables(spark, data_dir).read("documents")).select(
+        "doc_id", "n_words", "n_removed", kept.alias("kept_sha256")
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, then fetch each by its key and checksum its ids."""
     documents = Tables(spark, data_dir).read("documents")
@@ -39,6 +54,31 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted by kind and as a digest, and all that gets masked."""
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        return F.array_join(entries, ",")
+
+    direct = F.filter("spans", lambda span: span["kind"] != TERM_KIND)
+    return sanitise(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(of_kind(own.kind).alias(f"n_{own.kind}") for own in IDENTIFIERS),
+        F.sha2(listed(direct), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents with 90% of their 3-word shingles alike link."""
+    documents = Tables(spark, data_dir).read("documents")
+    return JaccardJoin.of(documents, shingle_words=3, threshold=0.9).groups()
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a model that has not seen the quarter marked `held_out`."""
     in_fold = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -53,6 +93,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(_documents(spark, data_dir), vocabularies)
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, then read their turns and their loss text back from the output."""
+    formatted = with_computed(
+        assemble(segments(turns)),
+        turns=turns_in(F.col("text")),
+        learned=text_under_loss(F.col("text"), F.col("loss_spans")),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return formatted.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "fault",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item and how much of it is there."""
     return find_leaks(_documents(spark, data_dir), Tables(spark, data_dir).read("benchmark"))

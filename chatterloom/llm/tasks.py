@@ -37,6 +37,14 @@ def named_texts(documents: DataFrame) -> DataFrame:
     return named.where(F.col("doc_id").isNotNull())
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of the rows has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of about `SLICE_BYTES`, so that working arrays stay small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
