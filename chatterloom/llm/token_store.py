@@ -53,7 +53,9 @@ Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class TokenStore:
-    folder: str
+    """A store at a URI, with the numpy type of its ids."""
+
+    address: str
     id_type: str
     index_files: int
 
@@ -78,7 +80,7 @@ class TokenStore:
         spark = documents.sparkSession
         if File(spark, folder).exists():
             raise FileExistsError(folder)
-        folder = File(spark, folder).address()
+        address = File(spark, folder).address()
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         id_type = "<u2" if largest_id < 1 << 16 else "<u4"
@@ -92,14 +94,14 @@ class TokenStore:
             .where("place = 1")
             .sortWithinPartitions("doc_id")
         )
-        write_shard = partial(_write_shard, folder, id_type, encoder)
+        write_shard = partial(_write_shard, address, id_type, encoder)
         entries = settled(ordered.mapInArrow(write_shard, _IN_SHARD))
 
         files = max(math.ceil(entries.count() / KEYS_PER_INDEX_FILE), task_count(spark))
-        stored = _write_index(entries, folder, files)
+        stored = _write_index(entries, address, files)
         layout = {"id_type": id_type, "index_files": files, "documents": stored}
         File(spark, f"{folder}/store.json").write_text(json.dumps(layout))
-        return cls(folder, id_type, files)
+        return cls(address, id_type, files)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> TokenStore:
@@ -112,7 +114,7 @@ class TokenStore:
         It has `start`, the number of ids of all earlier documents, `n_tokens`, and `ids` as
         little-endian unsigned 32-bit integers. The cost follows the keys, not the store's size.
         """
-        folder = self.folder
+        folder = self.address
         wanted = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
         neighbourhood = F.floor(F.col("offset") / _IDS_PER_READ)
         places = (
