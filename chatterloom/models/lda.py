@@ -4,6 +4,7 @@ It runs on the cached matrix of the other topic models, a whole block of posts a
 several times faster than the post-by-post inference of `pyspark.ml`.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,9 +14,12 @@ from chatterloom.models.matrix import TermMatrix
 from chatterloom.models.sparse import SparseRows
 from chatterloom.operators.sampling import SEED
 
+log = logging.getLogger(__name__)
+
 MAX_PASSES = 20
+INFERENCE_TOLERANCE = 1e-3
+MAX_INFERENCE_STEPS = 2_000
 
-_INFERENCE_STEPS = 8
 _WARM_UP_PASSES = 5
 _MIN_GAIN = 1e-3
 
@@ -24,11 +28,13 @@ _MIN_GAIN = 1e-3
 class Allocation:
     """Topics as the columns of a terms x k array, each summing to 1.
 
-    `perplexity` is that of the fitted posts, each under its own inferred mixture.
+    `perplexity` is that of the fitted posts, each under its own inferred mixture. `unsettled`
+    counts, over all passes, the posts whose mixture was still moving at the last allowed step.
     """
 
     topics: np.ndarray
     perplexity: float
+    unsettled: int = 0
 
 
 def allocate(matrix: TermMatrix, k: int, seed: int = SEED) -> Allocation:
@@ -37,37 +43,64 @@ def allocate(matrix: TermMatrix, k: int, seed: int = SEED) -> Allocation:
     fit = Allocation(strengths, np.inf)
     for number in range(MAX_PASSES if matrix.width else 0):
         sums = matrix.total(partial(_statistics, strengths))
-        log_likelihood, weight = sums[-2:]
-        before = fit.perplexity
-        fit = Allocation(strengths / strengths.sum(axis=0), float(np.exp(-log_likelihood / weight)))
-        if number >= _WARM_UP_PASSES and abs(before - fit.perplexity) <= _MIN_GAIN * fit.perplexity:
+        log_likelihood, weight, unsettled = sums[-3:]
+        before, perplexity = fit.perplexity, float(np.exp(-log_likelihood / weight))
+        topics = strengths / strengths.sum(axis=0)
+        fit = Allocation(topics, perplexity, fit.unsettled + int(unsettled))
+        if number >= _WARM_UP_PASSES and abs(before - perplexity) <= _MIN_GAIN * perplexity:
             break
-        strengths = 1 / k + sums[:-2].reshape(strengths.shape)
+        strengths = 1 / k + sums[:-3].reshape(strengths.shape)
+    if fit.unsettled:
+        log.warning("%d mixtures had not settled after %d steps", fit.unsettled, MAX_INFERENCE_STEPS)
     return fit
 
 
 def _statistics(strengths: np.ndarray, rows: SparseRows) -> np.ndarray:
-    """The weight that each term gives each topic, then the log-likelihood and the total weight.
+    """The weight that each term gives each topic, then log-likelihood, weight and unsettled posts.
 
     In the products, t runs over topics, p over posts and w over the terms of a post.
     """
-    k = strengths.shape[1]
     affinity = exp_digamma(strengths) / exp_digamma(strengths.sum(axis=0))
     by_topic, probability = affinity.T.copy(), (strengths / strengths.sum(axis=0)).T.copy()
-    given, log_likelihood = np.zeros(by_topic.shape), 0.0
-    for _, columns, values in rows.rectangles(k):
+    given, log_likelihood, unsettled = np.zeros(by_topic.shape), 0.0, 0
+    for _, columns, values in rows.rectangles(len(by_topic)):
         terms, weights = columns.T.copy(), values.T.copy()
         own_affinity = by_topic.take(terms, axis=1)
-        amounts = np.ones((k, len(columns)))
-        for _ in range(_INFERENCE_STEPS):
-            leaning = exp_digamma(amounts)
-            scaled = weights / np.einsum("twp,tp->wp", own_affinity, leaning)
-            amounts = 1 / k + leaning * np.einsum("twp,wp->tp", own_affinity, scaled)
+        amounts, still_moving = _infer(own_affinity, weights)
+        leaning = exp_digamma(amounts)
+        scaled = weights / np.einsum("twp,tp->wp", own_affinity, leaning)
         given += [np.bincount(terms.ravel(), (scaled * own).ravel(), rows.width) for own in leaning]
         mixtures = amounts / amounts.sum(axis=0)
         mixed = np.einsum("twp,tp->wp", probability.take(terms, axis=1), mixtures)
         log_likelihood += np.vdot(weights, np.log(np.minimum(mixed, 1)))
-    return np.concatenate([(given.T * affinity).ravel(), [log_likelihood, rows.values.sum()]])
+        unsettled += still_moving
+    totals = [log_likelihood, rows.values.sum(), unsettled]
+    return np.concatenate([(given.T * affinity).ravel(), totals])
+
+
+def _infer(affinity: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each post's amounts of the topics, and how many posts did not settle.
+
+    A post stops on its own, as soon as a step moves its amounts by less than the tolerance.
+    """
+    k, _, posts = affinity.shape
+    result, amounts = np.ones((2, k, posts))
+    active, moving = np.arange(posts), np.ones(posts, bool)
+    for _ in range(MAX_INFERENCE_STEPS):
+        leaning, before = exp_digamma(amounts), amounts
+        scaled = weights / np.einsum("twp,tp->wp", affinity, leaning)
+        amounts = 1 / k + leaning * np.einsum("twp,wp->tp", affinity, scaled)
+        stops = moving & (np.abs(amounts - before).sum(axis=0) < k * INFERENCE_TOLERANCE)
+        result[:, active[stops]], moving = amounts[:, stops], moving & ~stops
+        left = np.count_nonzero(moving)
+        if not left:
+            break
+        if 3 * left < 2 * len(active):
+            active, affinity, weights, amounts, moving = (
+                own.compress(moving, axis=-1) for own in (active, affinity, weights, amounts, moving)
+            )
+    result[:, active[moving]] = amounts[:, moving]
+    return result, np.count_nonzero(moving)
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Latent semantic analysis: the strongest directions in term space, and embeddings along them."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -7,6 +9,8 @@ from chatterloom.models.matrix import TermMatrix
 from chatterloom.models.vocabulary import Vocabulary, list_per_row
 from chatterloom.operators.sampling import SEED
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = 100
 
 _EXTRA_DIRECTIONS = 20
@@ -36,6 +40,8 @@ def principal_directions(matrix: TermMatrix, count: int, seed: int = SEED) -> np
         before, captured = captured, energies[:count].sum()
         if captured - before <= _MIN_GAIN * captured:
             break
+    else:
+        log.warning("The directions were still improving after %d passes", _MAX_PASSES)
     return directions
 
 

@@ -4,6 +4,7 @@ A pass solves each block's mixtures W for the current topics H and returns only
 which the next H follows. W is never stored, and models of several sizes share the same passes.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,6 +14,8 @@ import numpy as np
 from chatterloom.models.matrix import TermMatrix
 from chatterloom.models.sparse import SparseRows
 
+log = logging.getLogger(__name__)
+
 # Every term keeps a trace in every topic, so no topic dies and any known term points to a topic.
 _TRACE = 1e-12
 _MIN_GAIN = 1e-3
@@ -80,6 +83,8 @@ def non_negative_least_squares(
             break
         unsolved = unsolved[going]
         amounts, slack = amounts.compress(going, axis=1), slack.compress(going, axis=1)
+    else:
+        log.warning("%d rows were still moving after %d sweeps", len(unsolved), _MAX_SWEEPS)
     return solution
 
 

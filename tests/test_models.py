@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chatterloom.jobs.topics import english_matrix
 from chatterloom.models import lda, lsa, matrix, nmf, topics
 from chatterloom.models.classifiers import NAIVE_BAYES, TRAINERS, Classifier, TrainingSet
 from chatterloom.models.matrix import TermMatrix
 from chatterloom.models.sparse import SparseRows
 from chatterloom.models.topics import TopicModel
 from chatterloom.models.vocabulary import Vocabulary
+from chatterloom.plans.inputs import Inputs
 from tests.support import by_key, tuples
 
 VOCABULARY = Vocabulary(pa.array(["cat", "cat dog", "dog", "tax", "unused"]), np.ones(5))
@@ -56,6 +58,16 @@ def test_digamma_series():
     assert lda.exp_digamma(points) == pytest.approx(np.exp(slopes), rel=1e-4)
 
 
+def test_inference_stops_on_its_tolerance_and_reports_its_ceiling(spark, data_root, monkeypatch, caplog):
+    texts = Inputs(spark, str(data_root / "sf0.001")).topic_texts()
+    with english_matrix(texts) as posts:
+        usual = lda.allocate(posts, 9)
+        monkeypatch.setattr(lda, "MAX_INFERENCE_STEPS", 10 * lda.MAX_INFERENCE_STEPS)
+        assert not usual.unsettled and lda.allocate(posts, 9).topics == pytest.approx(usual.topics)
+        monkeypatch.setattr(lda, "MAX_INFERENCE_STEPS", 2)
+        assert lda.allocate(posts, 9).unsettled and "had not settled" in caplog.text
+
+
 def test_partial_sums_are_the_same_in_a_tree_and_after_losing_the_cache(weights, monkeypatch):
     def column_sums() -> np.ndarray:
         return weights.total(lambda rows: np.bincount(rows.columns, rows.values, rows.width))
