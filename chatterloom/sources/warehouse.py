@@ -10,14 +10,14 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chatterloom.session import concurrently
@@ -28,6 +28,8 @@ from chatterloom.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+FOLDERS_PER_MERGE = 8
+
 
 class MissingTable(LookupError):
     """The job that publishes a table has not run yet."""
@@ -65,11 +67,11 @@ class Snapshot:
         return [f"{self.root}/{folder}" for folder in self.tables[name].folders]
 
     def read(self, name: str) -> DataFrame:
-        locations = self.locations(name)
-        schema = StructType.fromJson(self.tables[name].schema)
-        if self.tables[name].file_format == "csv":
-            return csv_files.read_export(self.spark, locations, schema)
-        return self.spark.read.schema(schema).parquet(*locations)
+        return self._read(name, self.locations(name))
+
+    def read_parts(self, name: str, parts: Collection[int]) -> DataFrame:
+        """Some parts of a table that `replace_parts` wrote."""
+        return self._read(name, [own for own in self.locations(name) if _part_of(own) in parts])
 
     def read_if_present(self, name: str) -> DataFrame | None:
         return self.read(name) if self.has(name) else None
@@ -77,17 +79,38 @@ class Snapshot:
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         return self.read(name) if self.has(name) else small_table(self.spark, [], schema)
 
+    def _read(self, name: str, locations: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name].schema)
+        if self.tables[name].file_format == "csv":
+            return csv_files.read_export(self.spark, locations, schema)
+        return self.spark.read.schema(schema).parquet(*locations)
+
 
 class Release(Snapshot):
     """A snapshot in the making. It reads its own writes; nobody else sees them before it ends."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table and return them as stored."""
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object
+    ) -> DataFrame:
+        """Make `rows` the whole table and return them as stored. `options` are the writer's."""
         folder = self._new_folder(name)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         self.tables[name] = StoredTable("parquet", rows.schema.jsonValue(), [folder])
         return self.read(name)
 
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, parts: Collection[int]
+    ) -> None:
+        """Make `rows` the content of some numbered parts; the files of all others stay in place."""
+        folder = self._new_folder(name)
+        by_part = rows.withColumn("_part", part).hint("rebalance", "_part")
+        by_part.write.partitionBy("_part").parquet(f"{self.root}/{folder}")
+        written = (f"{folder}/_part={number}" for number in sorted(parts))
+        filled = [own for own in written if File(self.spark, f"{self.root}/{own}").exists()]
+        earlier = self.tables[name].folders if self.has(name) else []
+        kept = [own for own in earlier if _part_of(own) not in parts]
+        self.tables[name] = StoredTable("parquet", rows.schema.jsonValue(), kept + filled)
+
     def append(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
         """Add rows to a table, created if absent; return them as stored, and their number."""
         folder = self._new_folder(name)
@@ -97,6 +120,7 @@ class Release(Snapshot):
         if count or not self.has(name):
             earlier = self.tables[name].folders if self.has(name) else []
             self.tables[name] = StoredTable("parquet", rows.schema.jsonValue(), [*earlier, folder])
+            self._merge_latest(name)
         return added, count
 
     def compact(self, name: str) -> None:
@@ -113,6 +137,24 @@ class Release(Snapshot):
     def export_all(self, tables: Mapping[str, DataFrame]) -> None:
         concurrently(self.spark, [partial(self.export, *table) for table in tables.items()])
 
+    def _merge_latest(self, name: str) -> None:
+        """Merge a long run of appended folders whose first is no larger than the rest together.
+
+        The number of folders, and of the times that a row is rewritten, then grows only with the
+        logarithm of the number of appends.
+        """
+        table = self.tables[name]
+        if len(table.folders) < FOLDERS_PER_MERGE:
+            return
+        sizes = [File(self.spark, own).files_and_bytes()[1] for own in self.locations(name)]
+        for first in range(len(sizes) - FOLDERS_PER_MERGE + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                folder, rows = self._new_folder(name), self._read(name, self.locations(name)[first:])
+                rows.hint("rebalance").write.parquet(f"{self.root}/{folder}")
+                folders = [*table.folders[:first], folder]
+                self.tables[name] = StoredTable("parquet", table.schema, folders)
+                return
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.number:08d}-{uuid4().hex[:12]}"
 
@@ -134,9 +176,9 @@ class Warehouse:
         """A private series of releases in the same folder, where a long run keeps its stages."""
         return Warehouse(self.spark, self.root, f"_drafts/{run_id}")
 
-    def snapshot(self) -> Snapshot:
-        """The latest release. It stays readable and unchanged whatever is published later."""
-        number = self._latest_number()
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """A release, by default the latest. It stays unchanged whatever is published later."""
+        number = self._latest_number() if number is None else number
         if not number:
             return Snapshot(self.spark, self.root)
         manifest = json.loads(File(self.spark, self._manifest(number)).read_text())
@@ -146,6 +188,14 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders that only releases before the last `keep` need, and that may be expired."""
+        latest, last_use = self._latest_number(), {}
+        for snapshot in map(self.snapshot, range(1, latest + 1)):
+            for name in snapshot.tables:
+                last_use.update(dict.fromkeys(snapshot.locations(name), snapshot.number))
+        return sorted(own for own, number in last_use.items() if number <= latest - max(keep, 1))
+
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Publish everything written in the block at once, or nothing if the block fails."""
@@ -178,6 +228,10 @@ class Warehouse:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
 
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _describe(snapshot: Snapshot) -> str:
     tables = {name: asdict(table) for name, table in snapshot.tables.items()}
     return json.dumps({"tables": tables, "notes": snapshot.notes}, sort_keys=True)

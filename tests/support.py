@@ -1,5 +1,6 @@
 """Helpers for comparing results."""
 
+import codecs
 import inspect
 import math
 import pkgutil
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterloom import plans
+from chatterloom.sources.warehouse import Snapshot
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +41,30 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
     return {row[key]: row[value] for row in rows.collect()}
 
 
+def rows_by_step(result: DataFrame) -> dict[str, int]:
+    """Run a query, and tell for each kind of step the most rows that one such step put out."""
+    result.collect()
+    rows, pending = {}, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        name, metric, inputs = step.nodeName().strip(), step.metrics().get("numOutputRows"), step.children()
+        if metric.isDefined():
+            rows[name] = max(rows.get(name, 0), metric.get().value())
+        pending += map(inputs.apply, range(inputs.size()))
+        if name == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(step.plan())
+    return rows
+
+
+def written_lines(snapshot: Snapshot, name: str) -> list[str]:
+    """The lines of a report as a spreadsheet finds them: in one file with a byte order mark."""
+    (path,) = Path(*snapshot.locations(name)).glob("*.csv")
+    assert path.read_bytes().startswith(codecs.BOM_UTF8)
+    return path.read_text("utf-8-sig").splitlines()
+
+
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """Both hold the same rows, in any order, with fractions equal up to rounding error."""
     actual, expected = list(actual), list(expected)

@@ -10,7 +10,7 @@ import pytest
 
 from chatterloom.sources import scratch
 from chatterloom.sources.csv_files import as_report, read_any
-from chatterloom.sources.warehouse import ConcurrentRelease, MissingTable
+from chatterloom.sources.warehouse import FOLDERS_PER_MERGE, ConcurrentRelease, MissingTable
 from tests.support import tuples
 
 
@@ -41,6 +41,21 @@ def test_appends_accumulate_and_can_be_compacted(spark, warehouse):
     assert tuples(warehouse.read("numbers")) == [(0,), (0,), (1,)]
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_history(spark, warehouse):
+    with warehouse.release() as release:
+        release.append("numbers", spark.range(-100_000, 0))
+    (history,) = release.locations("numbers")
+    for number in range(18):
+        with warehouse.release() as release:
+            release.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        first, *others = release.locations("numbers")
+        assert first == history and len(others) < FOLDERS_PER_MERGE
+    assert tuples(warehouse.read("numbers").where("id >= -1")) == [(n,) for n in range(-1, 18)]
+    expired = warehouse.superseded()
+    assert expired and not set(expired) & set(release.locations("numbers"))
+    assert warehouse.superseded(keep=19) == []
+
+
 def test_the_latest_of_many_releases_is_found(warehouse):
     for number in range(1, 12):
         with warehouse.release() as release:
