@@ -18,10 +18,6 @@ SALTS = 32
 _BYTES_PER_ROW = 32
 
 
-class ListTooLongForStream(ValueError):
-    """A word list has to be joined, which a stream can do only batch by batch."""
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; absent columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
@@ -86,7 +82,7 @@ def with_word_list(
 
 def _with_own_entries(rows: DataFrame, word_list: DataFrame, words: Column) -> DataFrame:
     if rows.isStreaming:
-        raise ListTooLongForStream(f"Apply a list of over {INLINE_WORDS} words in foreachBatch.")
+        raise ValueError(f"Apply a list of over {INLINE_WORDS} words in foreachBatch.")
     keyed = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
     used = keyed.select("_row", F.explode(F.array_distinct(words)).alias("word"))
     own = (

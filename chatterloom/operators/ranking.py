@@ -20,12 +20,15 @@ _SLICES_PER_PARTITION = 16
 _PROBES_PER_PART = 30
 
 
-def cut_points(rows: DataFrame, value: Column, slices: int, min_rows: int = 1) -> list:
+def cut_points(
+    rows: DataFrame, value: Column, slices: int, min_rows: int = 1, count: int | None = None
+) -> list:
     """Distinct ascending values that cut the rows into at most `slices` parts of similar size.
 
     As in Spark's own range partitioning, they come from a fixed number of probes per part.
+    The rows are counted first unless their `count` is given.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     parts = min(slices, math.ceil(count / min_rows))
     if parts <= 1:
         return []

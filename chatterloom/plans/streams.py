@@ -14,6 +14,8 @@ from chatterloom.sources.warehouse import Warehouse
 from chatterloom.streaming import ingest, trends
 from chatterloom.streaming.replay import replay
 
+_COUNTED = ("row_id", "platform", "content", "published_date")
+
 
 def stream_append_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment master that a stream of fetches builds: each comment once, as first fetched."""
@@ -58,7 +60,7 @@ def stream_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per week and platform as a stream keeps them, old weeks corrected for late posts."""
     warehouse = Warehouse.temporary(spark)
     job = partial(trends.weekly_volume, warehouse=warehouse)
-    replay(Inputs(spark, data_dir).read("posts"), F.col("row_id"), job)
+    replay(Inputs(spark, data_dir).read("posts").select(*_COUNTED), F.col("row_id"), job)
     return warehouse.read(trends.WEEKLY_VOLUME)
 
 
@@ -66,5 +68,5 @@ def stream_weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment counts and shares per week and platform, from posts scored as they arrive."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     job = partial(trends.weekly_sentiment, warehouse=warehouse, lists=inputs.lists)
-    replay(inputs.read_spread("posts"), F.col("row_id"), job)
+    replay(inputs.read_spread("posts").select(*_COUNTED), F.col("row_id"), job)
     return warehouse.read(trends.WEEKLY_SENTIMENT)

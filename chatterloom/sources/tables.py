@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from chatterloom.sources.files import File
 from chatterloom.sources.schemas import TABLES, UNIQUE_KEYS, ddl
 
+BYTES_PER_TRIGGER = 16 << 30
+
 _BYTES_PER_TASK = 128 << 20
 
 
@@ -68,9 +70,10 @@ class Tables:
             return table.repartition(cores, *UNIQUE_KEYS.get(name, ()))
         return table
 
-    def stream(self, name: str) -> DataFrame:
-        """The files that land in a table's folder, as a stream with the declared schema."""
-        return self.spark.readStream.schema(ddl(TABLES[name])).parquet(self.location(name))
+    def stream(self, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+        """The files that land in a table's folder, oldest first, as a stream of bounded batches."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
+        return reader.schema(ddl(TABLES[name])).parquet(self.location(name))
 
     @property
     def lists(self) -> WordLists:

@@ -1,5 +1,6 @@
 """Continuous collection. Each job returns a writer, for the caller to trigger and start."""
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,10 +13,14 @@ from chatterloom.functions.dates import parse_day
 from chatterloom.jobs import collect, daily
 from chatterloom.operators.trends import TREND_WEEKS
 from chatterloom.sources.schemas import Source
+from chatterloom.sources.scratch import checkpointed
 from chatterloom.sources.warehouse import Release, Warehouse
 from chatterloom.streaming.sinks import ReleaseSink
 
+log = logging.getLogger(__name__)
+
 RECENT_POSTS = "recent_image_posts"
+LATE_POSTS = "late_image_posts"
 ON_TIME_COMMENTS = "on_time_comments"
 SET_ASIDE_COMMENTS = "set_aside_comments"
 
@@ -41,8 +46,8 @@ def keep_pool_current(responses: DataFrame, warehouse: Warehouse) -> DataStreamW
 def suppress_refetches(posts: DataFrame, warehouse: Warehouse, days: int = 7) -> DataStreamWriter:
     """Let a `post_id` through once, and again only when `days` of `collected_at` have passed.
 
-    Ids behind the watermark are forgotten, so the state stays bounded. Fetches must arrive in
-    order of `collected_at` to within those days; later ones are dropped.
+    Ids behind the watermark are forgotten, so the state stays bounded. A fetch that arrives behind
+    the watermark can no longer be judged; it goes to the table `LATE_POSTS` and is reported.
     """
     identified = posts.dropna(subset=["post_id", "collected_at"])
     midnight = F.timestamp_seconds(F.unix_date("collected_at").cast("bigint") * _SECONDS_PER_DAY)
@@ -55,9 +60,20 @@ def suppress_refetches(posts: DataFrame, warehouse: Warehouse, days: int = 7) ->
     )
 
     def append(release: Release, batch: DataFrame) -> None:
-        release.append(RECENT_POSTS, batch)
-
-    return ReleaseSink(warehouse, RECENT_POSTS, append).writer(passed)
+        batch, day = checkpointed(batch), F.unix_date("collected_at")
+        let_through, _ = release.append(RECENT_POSTS, batch.where("passed").drop("passed"))
+        latest = F.lit(release.notes.get(RECENT_POSTS)).cast("int")
+        behind = day <= latest - days
+        newest, any_behind = batch.agg(F.greatest(F.max(day), latest), F.bool_or(behind)).first()
+        release.notes[RECENT_POSTS] = newest
+        if any_behind:
+            late = batch.where(behind).drop("passed").join(let_through, "post_id", "left_anti")
+            _, count = release.append(LATE_POSTS, late.select(*posts.columns))
+            log.warning("%d fetches came too late to be judged; see table %s", count, LATE_POSTS)
+
+    arrived = identified.withColumn("passed", F.lit(False))
+    both = passed.withColumn("passed", F.lit(True)).unionByName(arrived)
+    return ReleaseSink(warehouse, RECENT_POSTS, append).writer(both)
 
 
 def route_by_lateness(
@@ -71,7 +87,7 @@ def route_by_lateness(
     ).withColumn("route", route)
 
     def append(release: Release, batch: DataFrame) -> None:
-        on_time = F.col("route") == "on_time"
+        batch, on_time = checkpointed(batch), F.col("route") == "on_time"
         release.append(ON_TIME_COMMENTS, batch.where(on_time))
         release.append(SET_ASIDE_COMMENTS, batch.where(~on_time))
 

@@ -1,15 +1,19 @@
 """Backfill: feed a stored table through a streaming job in the order in which it once arrived."""
 
+import math
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chatterloom.functions.columns import constant
 from chatterloom.operators.ranking import cut_points
+from chatterloom.sources.files import File
 from chatterloom.sources.scratch import new_folder
 
 DELIVERIES = 3
+ROWS_PER_DELIVERY = 200_000_000
 
 
 def replay(
@@ -18,17 +22,24 @@ def replay(
     job: Callable[[DataFrame], DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Land the table's rows, unchanged, in ranges of a numeric `order` that is never null.
+    """Land the table's rows, unchanged, in ranges of an integer `order` that is never null.
 
-    After each delivery the job starts from its checkpoint, takes in what has landed and stops, as
-    a scheduled stream does. That keeps the order however many files a delivery has.
+    There are at least `deliveries` ranges, and more where they would exceed `ROWS_PER_DELIVERY`.
+    All are written in one pass and then landed one by one. After each, the job starts from its
+    checkpoint, takes in what has landed and stops, as a scheduled stream does. That keeps the order
+    however many files a delivery has.
     """
-    spark = table.sparkSession
-    landing = new_folder(spark, "landing")
-    writer = None
-    for lower, upper in pairwise([None, *cut_points(table, order, deliveries), None]):
-        delivery = table if lower is None else table.where(order > lower)
-        delivery = delivery if upper is None else delivery.where(order <= upper)
-        delivery.write.mode("append").parquet(landing)
-        writer = writer or job(spark.readStream.schema(table.schema).parquet(landing))
+    spark, count = table.sparkSession, table.count()
+    folder = new_folder(spark, "replay")
+    deliveries = max(deliveries, math.ceil(count / ROWS_PER_DELIVERY))
+    cuts = cut_points(table, order, deliveries, count=count)
+    number = F.size(F.filter(constant(cuts, "array<bigint>"), lambda cut: cut < order))
+    table.withColumn("_delivery", number).write.partitionBy("_delivery").parquet(f"{folder}/waiting")
+    # Even an empty table makes one batch, so that the job creates its outputs.
+    table.limit(0).write.parquet(f"{folder}/landed/start")
+    writer = job(spark.readStream.schema(table.schema).parquet(f"{folder}/landed/*"))
+    for delivery in range(len(cuts) + 1):
+        waiting = File(spark, f"{folder}/waiting/_delivery={delivery}")
+        if waiting.exists() and not waiting.rename_if_free(f"{folder}/landed/{delivery}"):
+            raise OSError(f"Delivery {delivery} could not be landed in {folder}")
         writer.trigger(availableNow=True).start().awaitTermination()

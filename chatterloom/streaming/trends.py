@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chatterloom.functions.dates import week_of
 from chatterloom.operators.features import with_sentiment
-from chatterloom.operators.joins import ListTooLongForStream
 from chatterloom.operators.tallies import labelled, share_within
 from chatterloom.operators.text import non_blank
 from chatterloom.sources.tables import WordLists
@@ -38,26 +37,18 @@ def weekly_volume(posts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def weekly_sentiment(posts: DataFrame, warehouse: Warehouse, lists: WordLists) -> DataStreamWriter:
     """Label posts in the stream, and keep each label's count and share per week and platform.
 
-    With word lists that are too long for that, each batch is labelled and added on its own.
+    Each batch is labelled, counted and added to the stored counts, which are the only state. So
+    the word lists may change in any way between restarts.
     """
 
-    def counted(rows: DataFrame) -> DataFrame:
-        scored = labelled(with_sentiment(_dated(rows), lists))
-        return _weekly_counts(scored, "platform", "sentiment_label")
-
-    def upsert(release: Release, changed: DataFrame, combine: Combine = F.max) -> None:
-        latest = _latest_counts(release, WEEKLY_SENTIMENT, changed, combine)
-        shares = latest.withColumn("share_pct", share_within("week", "platform"))
-        release.replace(WEEKLY_SENTIMENT, shares)
-
     def add(release: Release, batch: DataFrame) -> None:
-        upsert(release, counted(batch), F.sum)
+        scored = labelled(with_sentiment(_dated(batch), lists))
+        counts = _weekly_counts(scored, "platform", "sentiment_label")
+        summed = _latest_counts(release, WEEKLY_SENTIMENT, counts, F.sum)
+        shares = summed.withColumn("share_pct", share_within("week", "platform"))
+        release.replace(WEEKLY_SENTIMENT, shares)
 
-    try:
-        counts = counted(posts)
-    except ListTooLongForStream:
-        return ReleaseSink(warehouse, WEEKLY_SENTIMENT, add).writer(posts)
-    return ReleaseSink(warehouse, WEEKLY_SENTIMENT, upsert).writer(counts).outputMode("update")
+    return ReleaseSink(warehouse, WEEKLY_SENTIMENT, add).writer(posts)
 
 
 def _dated(posts: DataFrame) -> DataFrame:

@@ -51,16 +51,18 @@ def test_counts_survive_a_stop_between_publishing_and_logging_a_batch(
     assert [row[2] for row in tuples(warehouse.read(trends.WEEKLY_VOLUME))] == [2, 1]
 
 
-def test_late_posts_correct_the_shares_also_with_long_word_lists(
+def test_late_posts_correct_the_shares_while_word_lists_cross_their_limit_both_ways(
     deliver, warehouse, lists, monkeypatch
 ):
     def post(content: str) -> dict:
         return {"platform": "video", "content": content, "published_date": MONDAY}
 
-    monkeypatch.setattr(joins, "INLINE_WORDS", 5)
     job = partial(trends.weekly_sentiment, lists=lists)
-    deliver(job, "posts", post("the good"), post("the bad"), post("muy good"))
-    deliver(job, "posts", post("the good"), post("the good"))
+    deliver(job, "posts", post("the good"), post("the bad"))
+    with monkeypatch.context() as long_lists:
+        long_lists.setattr(joins, "INLINE_WORDS", 5)
+        deliver(job, "posts", post("the good"), post("muy good"))
+    deliver(job, "posts", post("the good"))
     shares = [row[2:] for row in tuples(warehouse.read(trends.WEEKLY_SENTIMENT))]
     assert shares == [("negative", 1, 25.0), ("positive", 3, 75.0)]
 
@@ -75,3 +77,27 @@ def test_ids_are_remembered_for_a_week_and_then_forgotten(deliver, warehouse):
     deliver(ingest.suppress_refetches, "image_posts", fetch("a", 30), fetch("b", 30))
     passed = warehouse.read(ingest.RECENT_POSTS).select("post_id", "like_count")
     assert tuples(passed) == [("a", 0), ("a", 30), ("b", 30)]
+
+
+def test_an_unseen_id_that_comes_too_late_is_set_aside(deliver, warehouse, caplog):
+    def fetch(post_id: str, day: int) -> dict:
+        return {"post_id": post_id, "collected_at": MONDAY + timedelta(day)}
+
+    deliver(ingest.suppress_refetches, "image_posts", fetch("a", 30))
+    late = [fetch("b", 0), fetch("c", 23), fetch("d", 24), fetch("a", 29)]
+    deliver(ingest.suppress_refetches, "image_posts", *late)
+    assert tuples(warehouse.read(ingest.RECENT_POSTS).select("post_id")) == [("a",), ("d",)]
+    assert tuples(warehouse.read(ingest.LATE_POSTS).select("post_id")) == [("b",), ("c",)]
+    assert "2 fetches came too late" in caplog.text
+
+
+def test_a_backlog_is_taken_in_bounded_batches_without_loss(spark, table, warehouse, tmp_path):
+    landing = Tables(spark, str(tmp_path))
+    post = table("posts", {"platform": "video", "content": "x", "published_date": MONDAY})
+    for _ in range(3):
+        post.coalesce(1).write.mode("append").parquet(landing.location("posts"))
+    writer = trends.weekly_volume(landing.stream("posts", bytes_per_trigger=1), warehouse)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+    assert tuples(warehouse.read(trends.WEEKLY_VOLUME)) == [(MONDAY, "video", 3)]
