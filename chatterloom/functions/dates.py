@@ -1,11 +1,26 @@
 """Calendar days. Nothing here depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatterloom.functions.text import trim
 
+ISO_FORMAT = "YYYY-MM-DD"
+
 _SATURDAY = 5
+_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+# The parts of a date format, longest first, and what each matches.
+_FORMAT_PARTS = {
+    "YYYY": "[0-9]{4}",
+    "MMM": "[A-Za-z]{3}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "DD": "[0-9]{2}",
+    "D": "[0-9]{1,2}",
+}
 
 
 def parse_day(text: Column) -> Column:
@@ -13,6 +28,34 @@ def parse_day(text: Column) -> Column:
     return F.regexp_extract(trim(text), "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
 
 
+def parse_by_formats(text: Column, formats: Sequence[str]) -> Column:
+    """The `day` and the `format_no` of the first format that makes the trimmed text a real date.
+
+    A format has YYYY, one of M, MM and MMM (an English month), and D or DD; all else in it stands
+    for itself. It must match the whole text, except that a time may follow YYYY-MM-DD.
+    """
+    readings = [
+        F.struct(_parse_as(text, own).alias("day"), F.lit(number).alias("format_no"))
+        for number, own in enumerate(formats)
+    ]
+    return F.get(F.filter(F.array(readings), lambda reading: reading["day"].isNotNull()), 0)
+
+
+def _parse_as(text: Column, date_format: str) -> Column:
+    if date_format == ISO_FORMAT:
+        return parse_day(text)
+    pieces = re.split(f"({'|'.join(_FORMAT_PARTS)})", date_format)
+    order = [part[0] for part in pieces[1::2]]
+    if sorted(order) != ["D", "M", "Y"]:
+        raise ValueError(f"The format '{date_format}' needs one year, one month and one day.")
+    groups = (f"({_FORMAT_PARTS[own]})" if own in _FORMAT_PARTS else re.escape(own) for own in pieces)
+    pattern = rf"^{''.join(groups)}\z"
+    year, month, day = (F.regexp_extract(trim(text), pattern, order.index(own) + 1) for own in "YMD")
+    if "MMM" in pieces:
+        month = F.array_position(F.lit(_MONTHS), F.lower(month)).cast("string")
+    return parse_day(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
+
+
 def week_of(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.trunc(day, "week")

@@ -4,12 +4,14 @@
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chatterloom.operators.cleaning import ARRIVAL, Cleaner
 from chatterloom.operators.roles import infer_roles
+from chatterloom.sources.csv_drops import comparable_records
 from chatterloom.sources.schemas import Source
 from chatterloom.sources.scratch import checkpointed
 from chatterloom.sources.warehouse import Release
@@ -22,7 +24,7 @@ def cleaned_name(platform: str) -> str:
 
 
 def clean_source(
-    release: Release, source: Source, table: DataFrame, **switches: bool
+    release: Release, source: Source, table: DataFrame, **switches: object
 ) -> dict[str, int]:
     """Clean a known source by its declared roles, and store it under its platform's name.
 
@@ -30,11 +32,25 @@ def clean_source(
     """
     if ARRIVAL not in table.columns:
         table = checkpointed(table.select(F.monotonically_increasing_id().alias(ARRIVAL), "*"))
-    return _clean(release, source.platform, table, Cleaner(source.roles, **switches))
+    return _clean(release, source.platform, table, Cleaner.of(source, **switches))
+
+
+def clean_loaded_records(release: Release, source: Source, raw: DataFrame) -> dict[str, int]:
+    """Clean a source's records from CSV drops, whichever files repeat them.
+
+    Each record keeps the smallest `file_id` that holds it, and gets a `row_id`.
+    """
+
+    def numbered(cleaned: DataFrame) -> DataFrame:
+        row_id = F.monotonically_increasing_id().alias(ARRIVAL)
+        return cleaned.select(row_id, "file_id", *source.columns)
+
+    cleaner = Cleaner(source.roles, arrival="file_id")
+    return _clean(release, source.platform, comparable_records(raw, source), cleaner, numbered)
 
 
 def clean_unknown_table(
-    release: Release, platform: str, table: DataFrame, **switches: bool
+    release: Release, platform: str, table: DataFrame, **switches: object
 ) -> dict[str, int]:
     """Clean a table by roles that are inferred from it once, before any cleaning."""
     roles = infer_roles(table)
@@ -42,10 +58,16 @@ def clean_unknown_table(
     return _clean(release, platform, table, Cleaner(roles, **switches))
 
 
-def _clean(release: Release, platform: str, table: DataFrame, cleaner: Cleaner) -> dict[str, int]:
+def _clean(
+    release: Release,
+    platform: str,
+    table: DataFrame,
+    cleaner: Cleaner,
+    arrange: Callable[[DataFrame], DataFrame] = lambda cleaned: cleaned,
+) -> dict[str, int]:
     """The counts are observed in the stage that writes, where a retried task counts only once."""
     steps = Observation()
     traced = cleaner.trace(table).observe(steps, *cleaner.step_counts())
-    release.replace(cleaned_name(platform), cleaner.finish(traced))
+    release.replace(cleaned_name(platform), arrange(cleaner.finish(traced)))
     log.info("Cleaned %s: %s", platform, steps.get)
     return steps.get

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame
 
 from chatterloom.operators import profiling
-from chatterloom.operators.cleaning import ARRIVAL
 from chatterloom.operators.joins import union_all
-from chatterloom.operators.roles import infer_roles
 from chatterloom.sources.csv_files import as_report
-from chatterloom.sources.scratch import checkpointed
 from chatterloom.sources.tables import small_table
 from chatterloom.sources.warehouse import Release
 
@@ -17,13 +14,11 @@ def report_name(platform: str, stage: str) -> str:
 
 
 def profile_table(release: Release, platform: str, stage: str, table: DataFrame) -> DataFrame:
-    """Profile any table, apart from its arrival order, and return the metrics.
+    """Profile every column of any table, and return the metrics.
 
     The written report also lists every column, under the metric 'role'.
     """
-    table = table.drop(ARRIVAL)
-    roles = infer_roles(table)
-    metrics = checkpointed(profiling.profile(table, roles))
+    roles, metrics = profiling.profile(table)
     columns = small_table(
         release.spark,
         [(name, "role", str(role)) for name, role in roles.items()],

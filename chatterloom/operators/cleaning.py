@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from chatterloom.functions.columns import named
-from chatterloom.functions.dates import parse_day
+from chatterloom.functions.dates import parse_by_formats, parse_day
 from chatterloom.functions.numbers import nan_as_null, total
 from chatterloom.functions.text import scrub_social, strip_tags, trim
-from chatterloom.sources.schemas import Role
+from chatterloom.sources.schemas import Role, Source
 
 ARRIVAL = "row_id"
 
@@ -27,7 +27,8 @@ class Cleaner:
 
     Rows without an id are dropped. Strings are trimmed, texts scrubbed and never null, dates
     reduced to days, and missing numbers become 0; only ids, texts and dates need a listed role.
-    A column `row_id` is the arrival order: repeats may differ in it, and the first one is kept.
+    Repeats may differ in the column named as `arrival`, whose smallest value is kept. Dates are
+    read as YYYY-MM-DD, or by the first of the `date_formats` that fits if any are declared.
     """
 
     roles: Mapping[str, Role]
@@ -35,6 +36,13 @@ class Cleaner:
     strip_tags: bool = True
     scrub_social: bool = True
     drop_repeats_after: bool = False
+    date_formats: Sequence[str] = ()
+    arrival: str | None = None
+
+    @classmethod
+    def of(cls, source: Source, **switches: object) -> "Cleaner":
+        """The cleaner of a known source, whose rows carry their arrival order."""
+        return cls(source.roles, arrival=ARRIVAL, **switches)
 
     def clean(self, table: DataFrame) -> DataFrame:
         """The cleaned table, in the same columns."""
@@ -42,7 +50,7 @@ class Cleaner:
 
     def audit(self, table: DataFrame, texts: Sequence[str] | None = None) -> DataFrame:
         """One row with the count of every step and `repeats_left`, the rows made equal."""
-        compared = [named(name) for name in table.columns if name != ARRIVAL]
+        compared = [named(name) for name in table.columns if name != self.arrival]
         groups = self.trace(table, texts).groupBy(*compared).agg(*self.step_counts())
         counts = groups.columns[len(compared) :]
         left = total(F.col("rows_out") - 1, where=F.col("rows_out") > 0)
@@ -55,7 +63,7 @@ class Cleaner:
         """
         fields = table.schema.fields
         if self.drop_repeats:
-            rows = _without_repeats(table)
+            rows = _without_repeats(table, self.arrival)
         else:
             rows = table.withColumn("_copies", F.lit(1))
         cleaned = rows.select(
@@ -80,7 +88,9 @@ class Cleaner:
     def finish(self, traced: DataFrame) -> DataFrame:
         """Turn traced rows into the cleaned table."""
         cleaned = traced.where(F.col("_trace.ids_missing") == 0).drop("_trace")
-        return _without_repeats(cleaned).drop("_copies") if self.drop_repeats_after else cleaned
+        if self.drop_repeats_after:
+            return _without_repeats(cleaned, self.arrival).drop("_copies")
+        return cleaned
 
     @staticmethod
     def step_counts() -> list[Column]:
@@ -102,6 +112,8 @@ class Cleaner:
         is_string = isinstance(field.dataType, StringType)
         if isinstance(field.dataType, NumericType):
             return F.coalesce(nan_as_null(value), F.lit(0).cast(field.dataType))
+        if role == Role.DATE and is_string and self.date_formats:
+            return parse_by_formats(value, self.date_formats)["day"]
         if role == Role.DATE:
             return parse_day(value) if is_string else value.cast("date")
         if role == Role.TEXT:
@@ -112,10 +124,10 @@ class Cleaner:
         return trim(value) if is_string else value
 
 
-def _without_repeats(table: DataFrame) -> DataFrame:
+def _without_repeats(table: DataFrame, arrival: str | None) -> DataFrame:
     """One row per set of equal rows, with their number. Copies are merged before the shuffle."""
-    compared = [named(name) for name in table.columns if name != ARRIVAL]
-    first = [F.min(ARRIVAL).alias(ARRIVAL)] if ARRIVAL in table.columns else []
+    compared = [named(name) for name in table.columns if name != arrival]
+    first = [F.min(arrival).alias(arrival)] if arrival else []
     merged = table.groupBy(*compared).agg(F.count("*").alias("_copies"), *first)
     return merged.select(*map(named, table.columns), "_copies")
 

@@ -11,10 +11,11 @@ from chatterloom.functions.columns import constant
 from chatterloom.operators.joins import join_lookup
 from chatterloom.operators.quantiles import quantiles
 from chatterloom.operators.ranking import with_running_total
-from chatterloom.session import task_count
+from chatterloom.session import sketch_merger
 from chatterloom.sources.scratch import checkpointed
 
 HIGH_PERCENTILE = 0.75
+TIERS = ("none", "med", "high")
 FEATURES = (
     "engagement_raw",
     "engagement_log",
@@ -25,7 +26,7 @@ FEATURES = (
 
 _SUMMARY_BITS = 8
 _SUMMARY_STEPS = 2**_SUMMARY_BITS - 1
-_SUMMARY_ACCURACY = 1_000
+_SKETCH_SIZE = 2_000
 
 
 def raw_engagement() -> Column:
@@ -33,12 +34,14 @@ def raw_engagement() -> Column:
     return F.greatest(F.col("engagement_score"), F.lit(0))
 
 
-def with_engagement(posts: DataFrame, population: DataFrame | None = None) -> DataFrame:
-    """Add the engagement features and `platform_median`, the median of the scores above 0.
+def with_engagement(
+    posts: DataFrame, population: DataFrame | None = None, tiers: bool = True
+) -> DataFrame:
+    """Add the engagement features; with `tiers` also `platform_median`, that of the scores above 0.
 
     Ranks are taken among `population`, which must include the posts and defaults to them.
     """
-    scale = _scale(posts if population is None else population)
+    scale = _scale(posts if population is None else population, tiers)
     scored = posts.withColumn("engagement_raw", raw_engagement())
     return join_lookup(scored, scale, ["platform", "engagement_raw"])
 
@@ -52,10 +55,14 @@ def with_estimated_percentile(posts: DataFrame) -> DataFrame:
     scored = posts.withColumn("engagement_raw", raw_engagement())
     raw = F.col("engagement_raw")
     shares = [(step + 0.5) / _SUMMARY_STEPS for step in range(_SUMMARY_STEPS)]
-    steps = F.percentile_approx(raw, constant(shares, "array<double>"), _SUMMARY_ACCURACY)
-    # Each task hands over one sketch per platform, so their number must not grow with the posts.
-    grouped = scored.coalesce(task_count(posts.sparkSession))
-    summary = grouped.groupBy("platform").agg(steps.alias("_steps"))
+    merged = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
+    summary = (
+        scored.withColumn("_merger", sketch_merger())
+        .groupBy("platform", "_merger")
+        .agg(F.kll_sketch_agg_bigint(raw, _SKETCH_SIZE).alias("sketch"))
+        .groupBy("platform")
+        .agg(F.kll_sketch_get_quantile_bigint(merged, constant(shares, "array<double>")).alias("_steps"))
+    )
     placed = join_lookup(scored, summary, ["platform"])
     placed = _with_steps_up_to(_with_steps_up_to(placed, "_below", raw - 1), "_reached", raw)
     estimate = (F.col("_below") + F.col("_reached")) / (2 * _SUMMARY_STEPS)
@@ -77,24 +84,28 @@ def _with_steps_up_to(rows: DataFrame, name: str, score: Column) -> DataFrame:
     return rows
 
 
-def _scale(population: DataFrame) -> DataFrame:
+def _scale(population: DataFrame, tiers: bool) -> DataFrame:
     """The features of each distinct (platform, engagement_raw). Ties share their mean rank."""
     counts = checkpointed(
         population.groupBy("platform", raw_engagement().alias("engagement_raw")).count()
     )
     raw = F.col("engagement_raw")
     ranked = with_running_total(counts, "engagement_raw", ["platform"], weight="count")
-    medians = quantiles(
-        counts.where(raw > 0), "engagement_raw", "platform", {"platform_median": 0.5}, "count"
-    )
     percentile = (F.col("preceding") + (F.col("count") + 1) / 2) / F.col("group_total")
-    tier = F.when(raw == 0, "none").when(raw < F.col("platform_median"), "med").otherwise("high")
-    return ranked.join(medians, "platform", "left").select(
+    scale = ranked.select(
         "platform",
         "engagement_raw",
         F.log1p(raw).alias("engagement_log"),
         percentile.alias("engagement_pct"),
         (F.round(percentile, 4) >= HIGH_PERCENTILE).cast("int").alias("engagement_high"),
-        tier.alias("engagement_tier"),
-        "platform_median",
+    )
+    if not tiers:
+        return scale
+    medians = quantiles(
+        counts.where(raw > 0), "engagement_raw", "platform", {"platform_median": 0.5}, "count"
+    )
+    none, medium, high = TIERS
+    tier = F.when(raw == 0, none).when(raw < F.col("platform_median"), medium).otherwise(high)
+    return scale.join(medians, "platform", "left").select(
+        *scale.columns, tier.alias("engagement_tier"), "platform_median"
     )

@@ -1,20 +1,26 @@
 """Data-quality profiles of any table: exact ones for audits, an estimated one for routine use."""
 
 from collections.abc import Mapping
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from chatterloom.functions.columns import constant, named
+from chatterloom.functions.columns import named
 from chatterloom.functions.numbers import nan_as_null, total
-from chatterloom.operators.joins import union_all
 from chatterloom.operators.quantiles import quantiles
-from chatterloom.operators.ranking import place_by
-from chatterloom.operators.roles import cells
-from chatterloom.session import task_count
+from chatterloom.operators.roles import (
+    cardinality_sketches,
+    cells,
+    evident_role,
+    possible_categories,
+    settle_roles,
+)
+from chatterloom.session import concurrently, sketch_merger
 from chatterloom.sources.schemas import Role
-from chatterloom.sources.scratch import checkpointed
+from chatterloom.sources.tables import small_table
 
 TOP_VALUES = 20
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -22,22 +28,57 @@ METRIC_KEY = ["column_name", "metric", "item"]
 
 _WHOLE_TABLE = "*"
 _SKETCH_BITS = 14
-_RANK_ACCURACY = 1_000
+_QUANTILE_SKETCH_SIZE = 2_000
 
+# Figures by column and metric.
+Figures = dict[str, dict[str, Any]]
 
-def profile(table: DataFrame, roles: Mapping[str, Role]) -> DataFrame:
-    """A tall report of (column_name, metric, item, metric_value); roles choose the metrics."""
-    numbers = [name for name, role in roles.items() if role == Role.NUMERIC]
-    categories = [name for name, role in roles.items() if role == Role.CATEGORY]
-    parts = [_summary(table, roles), _duplicates(table)]
-    if numbers:
-        quartiles = _quartiles(table, numbers)
-        parts.append(quartiles.unpivot("column_name", list(QUARTILES), "metric", "metric_value"))
-    if categories:
-        parts.extend(_category_metrics(table, categories))
-    # The summary has a blank for each figure that the other parts omit when a column has no values.
-    report = union_all(parts).fillna({"item": ""})
-    return report.groupBy(*METRIC_KEY).agg(F.max("metric_value").alias("metric_value"))
+
+class Profile(NamedTuple):
+    """Each column's role, and a tall report of (column_name, metric, item, metric_value)."""
+
+    roles: dict[str, Role]
+    metrics: DataFrame
+
+
+def profile(table: DataFrame) -> Profile:
+    """Infer the roles of a table's columns, and measure each column as its role asks.
+
+    One scan yields every plain aggregate. It tells which columns may be categories and where the
+    quartiles lie; these and the repeated rows are then counted side by side.
+    """
+    sketches = cardinality_sketches(table)
+    wanted = {field.name: _plain_aggregates(field) for field in table.schema}
+    for name, sketch in sketches.items():
+        wanted[name]["estimate"] = sketch
+    records, figures = _aggregate(table, wanted)
+
+    counted = possible_categories({name: figures[name].pop("estimate") for name in sketches})
+    counted += [field.name for field in table.schema if evident_role(field) == Role.CATEGORY]
+    numbers = {name: own for name, own in figures.items() if "mean" in own}
+    counts, quartiles, duplicates = concurrently(
+        table.sparkSession,
+        [
+            partial(_value_counts, table, counted),
+            partial(_quartiles, table, numbers),
+            partial(_duplicates, table),
+        ],
+    )
+    roles = settle_roles(table, {name: len(own) for name, own in counts.items()}, records)
+
+    whole = {"records": records, "columns": len(table.columns), "duplicate_rows": duplicates}
+    rows = [(_WHOLE_TABLE, metric, "", value) for metric, value in whole.items()]
+    for name, own in figures.items():
+        if missing := own.pop("missing"):
+            rows.append((name, "missing", "", missing))
+        if roles[name] == Role.CATEGORY:
+            own = {"distinct": len(counts[name])}
+            commonest = sorted(counts[name].items(), key=lambda item: (-item[1], item[0]))
+            rows += [(name, "top", *item) for item in commonest[:TOP_VALUES]]
+        rows += [(name, metric, "", value) for metric, value in (own | quartiles.get(name, {})).items()]
+    as_doubles = [(*key, None if value is None else float(value)) for *key, value in rows]
+    schema = "column_name string, metric string, item string, metric_value double"
+    return Profile(roles, small_table(table.sparkSession, as_doubles, schema))
 
 
 def compare_profiles(raw: DataFrame, clean: DataFrame) -> DataFrame:
@@ -56,45 +97,52 @@ def compare_profiles(raw: DataFrame, clean: DataFrame) -> DataFrame:
 def numeric_profile(table: DataFrame) -> DataFrame:
     """One row per numeric column, with counts, moments, extremes and exact quartiles."""
     fields = [field for field in table.schema if isinstance(field.dataType, NumericType)]
-
-    def moments(field: StructField) -> Column:
-        value = _value(field).cast("double")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            *_presence(value),
-            F.avg(value).alias("mean_value"),
-            F.stddev_samp(value).alias("std_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
-
-    summary = _one_pass(table, [moments(field) for field in fields])
-    quartiles = _quartiles(table, [field.name for field in fields])
-    *leading, largest = summary.columns
-    return summary.join(quartiles, "column_name", "left").select(*leading, *QUARTILES, largest)
+    _, figures = _aggregate(table, {field.name: _plain_aggregates(field) for field in fields})
+    quartiles = _quartiles(table, figures)
+    shown = ("count", "missing", "mean", "std", "min", *QUARTILES, "max")
+    return small_table(
+        table.sparkSession,
+        [(name, *map((own | quartiles[name]).get, shown)) for name, own in figures.items()],
+        """column_name string, value_count bigint, missing bigint, mean_value double,
+        std_value double, min_value double, p25 double, p50 double, p75 double, max_value double""",
+    )
 
 
 def estimated_profile(table: DataFrame) -> DataFrame:
     """One row per column from a single scan: exact counts, sketched cardinality and quartiles."""
 
-    def estimates(field: StructField) -> Column:
+    def sketches(field: StructField) -> Column:
         value = _value(field)
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _SKETCH_BITS)
-        quartiles = F.lit(None)
-        if isinstance(field.dataType, NumericType):
-            quartiles = F.percentile_approx(value, list(QUARTILES.values()), _RANK_ACCURACY)
+        number = value if isinstance(field.dataType, NumericType) else F.lit(None)
+        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
         return F.struct(
             F.lit(field.name).alias("column_name"),
-            *_presence(value),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            quartiles.cast("array<double>").alias("quartiles"),
+            F.count(value).alias("value_count"),
+            F.count_if(F.isnull(value)).alias("missing"),
+            F.hll_sketch_agg(hashed, _SKETCH_BITS).alias("distinct"),
+            F.kll_sketch_agg_double(number.cast("double"), _QUANTILE_SKETCH_SIZE).alias("numbers"),
         )
 
-    # Each task hands over one set of sketches, so their number must not grow with the table.
-    grouped = table.coalesce(task_count(table.sparkSession))
-    summary = _one_pass(grouped, [estimates(field) for field in table.schema])
-    spread_out = {name: F.get("quartiles", at) for at, name in enumerate(QUARTILES)}
-    return summary.withColumns(spread_out).drop("quartiles")
+    every_column = small_table(table.sparkSession, zip(table.columns), "column_name string")
+    summary = (
+        table.withColumn("_merger", sketch_merger())
+        .groupBy("_merger")
+        .agg(F.array(*map(sketches, table.schema)).alias("columns"))
+        .select(F.inline("columns"))
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            *(total(name).alias(name) for name in ("value_count", "missing")),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("distinct_estimate"),
+            F.kll_merge_agg_double("numbers", _QUANTILE_SKETCH_SIZE).alias("numbers"),
+        )
+    )
+    has_numbers = F.kll_sketch_get_n_double("numbers") > 0
+    quartiles = {
+        name: F.when(has_numbers, F.kll_sketch_get_quantile_double("numbers", F.lit(share)))
+        for name, share in QUARTILES.items()
+    }
+    return summary.withColumns(quartiles).drop("numbers")
 
 
 def _value(field: StructField) -> Column:
@@ -102,74 +150,49 @@ def _value(field: StructField) -> Column:
     return nan_as_null(value) if isinstance(field.dataType, NumericType) else value
 
 
-def _presence(value: Column) -> list[Column]:
-    return [F.count(value).alias("value_count"), F.count_if(F.isnull(value)).alias("missing")]
-
-
-def _one_pass(table: DataFrame, rows: list[Column]) -> DataFrame:
-    """Evaluate structs of aggregates in one scan, and give each struct a row."""
-    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
-def _metrics(table: DataFrame, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    def row(column_name: str, metric: str, figure: Column) -> Column:
-        return F.struct(F.lit(column_name), F.lit(metric), F.lit(""), figure.cast("double"))
+def _plain_aggregates(field: StructField) -> dict[str, Column]:
+    """What one scan can tell of a column; lengths are measured for all that may be texts."""
+    value, role = _value(field), evident_role(field)
+    figures = {"missing": F.count_if(F.isnull(value))}
+    if role == Role.NUMERIC:
+        moments = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+        figures |= {metric: of(value.cast("double")) for metric, of in moments.items()}
+    elif role is None:
+        lengths = {"avg_length": F.avg, "min_length": F.min, "max_length": F.max}
+        figures |= {metric: of(F.length(value)) for metric, of in lengths.items()}
+    return figures
 
-    rows = [row(name, *metric) for name, metrics in figures.items() for metric in metrics.items()]
-    return _one_pass(table, rows).toDF(*METRIC_KEY, "metric_value")
 
+def _aggregate(table: DataFrame, wanted: Mapping[str, Mapping[str, Column]]) -> tuple[int, Figures]:
+    """The number of rows and the value of each aggregate, from one scan."""
+    records, *values = table.agg(F.count("*"), *(F.struct(*own.values()) for own in wanted.values())).first()
+    return records, {name: dict(zip(wanted[name], own)) for name, own in zip(wanted, values)}
 
-def _summary(table: DataFrame, roles: Mapping[str, Role]) -> DataFrame:
-    figures = {_WHOLE_TABLE: {"records": F.count("*"), "columns": F.lit(len(table.columns))}}
-    for field in table.schema:
-        value = _value(field)
-        missing = F.count_if(F.isnull(value))
-        figures[field.name] = {"missing": missing, **_figures_of_role(roles[field.name], value)}
-    nothing_missing = (F.col("metric") == "missing") & (F.col("metric_value") == 0)
-    return _metrics(table, figures).where(~nothing_missing)
 
-
-def _figures_of_role(role: Role, value: Column) -> dict[str, Column]:
-    if role == Role.NUMERIC:
-        return {
-            "count": F.count(value),
-            "mean": F.avg(value.cast("double")),
-            "std": F.stddev_samp(value),
-            "min": F.min(value),
-            "max": F.max(value),
-            **dict.fromkeys(QUARTILES, F.lit(None)),
-        }
-    if role == Role.TEXT:
-        length = F.length(value)
-        return {
-            "avg_length": F.avg(length),
-            "min_length": F.min(length),
-            "max_length": F.max(length),
-        }
-    return {"distinct": F.lit(0)} if role == Role.CATEGORY else {}
-
-
-def _duplicates(table: DataFrame) -> DataFrame:
+def _duplicates(table: DataFrame) -> int:
     copies = table.groupBy(*map(named, table.columns)).agg(F.count("*").alias("_copies"))
-    return _metrics(copies, {_WHOLE_TABLE: {"duplicate_rows": total(F.col("_copies") - 1)}})
-
-
-def _quartiles(table: DataFrame, names: list[str]) -> DataFrame:
-    """Columns go by their position until the end, because a number is the cheapest key."""
-    numbers = F.array(*(named(name).cast("double") for name in names))
-    values = table.select(F.posexplode(numbers).alias("position", "value"))
-    name = F.get(constant(names, "array<string>"), "position").alias("column_name")
-    return quantiles(values, "value", "position", QUARTILES).select(name, *QUARTILES)
-
-
-def _category_metrics(table: DataFrame, names: list[str]) -> list[DataFrame]:
-    """Each category's number of distinct values, and its commonest values with their counts."""
-    values = cells(table, names, "string").dropna().withColumnRenamed("value", "item")
-    size = F.count("*").alias("metric_value")
-    counts = checkpointed(values.groupBy("column_name", "item").agg(size))
-    place = place_by(F.desc("metric_value"), "item", within=["column_name"])
-    top = counts.withColumn("place", place).where(F.col("place") <= TOP_VALUES).drop("place")
-    return [
-        counts.groupBy("column_name").agg(size).withColumn("metric", F.lit("distinct")),
-        top.withColumn("metric", F.lit("top")),
-    ]
+    return copies.agg(total(F.col("_copies") - 1)).first()[0]
+
+
+def _quartiles(table: DataFrame, numbers: Figures) -> Figures:
+    """The quartiles of columns whose extremes are known. A column's position is the cheapest key."""
+    names, found = list(numbers), {name: dict.fromkeys(QUARTILES) for name in numbers}
+    if names:
+        ranges = [(at, own["min"], own["max"], own["count"]) for at, own in enumerate(numbers.values())]
+        schema = "position int, low double, high double, count bigint"
+        extents = small_table(table.sparkSession, ranges, schema)
+        row = F.array(*(named(name).cast("double") for name in names))
+        values = table.select(F.posexplode(row).alias("position", "value"))
+        for at, *own in quantiles(values, "value", "position", QUARTILES, extents=extents).collect():
+            found[names[at]] = dict(zip(QUARTILES, own))
+    return found
+
+
+def _value_counts(table: DataFrame, names: list[str]) -> dict[str, dict[str, int]]:
+    """How often each value occurs, in columns that are known to have a few hundred at most."""
+    counts = {name: {} for name in names}
+    if names:
+        values = cells(table, names, "string").dropna()
+        for name, value, count in values.groupBy("column_name", "value").count().collect():
+            counts[name][value] = count
+    return counts

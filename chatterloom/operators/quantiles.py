@@ -21,21 +21,34 @@ Ranks = Callable[[Column], Mapping[str, Column]]
 
 
 def values_at(
-    rows: DataFrame, value: str, by: str, ranks: Ranks, weight: str | None = None
+    rows: DataFrame,
+    value: str,
+    by: str,
+    ranks: Ranks,
+    weight: str | None = None,
+    extents: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, `group_total` and the values at the 0-based `ranks(group_total)`, by name.
 
-    A row stands for `weight` equal values. Null and NaN values are left out.
+    A row stands for `weight` equal values. Null and NaN values are left out. A caller that knows
+    the `extents` of unweighted groups (`by`, low, high, count) saves the scan that finds them.
     """
     # Inside a struct, null joins like any other group. A key that is never null is faster bare.
     is_wrapped = rows.schema[by].nullable
+    group = (F.struct(by) if is_wrapped else F.col(by)).alias("_group")
     values = rows.dropna(subset=value).select(
-        (F.struct(by) if is_wrapped else F.col(by)).alias("_group"),
+        group,
         F.col(value).alias("_value"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     )
     wanted = ranks(F.col("group_total"))
-    values = _near_ranks(values, list(wanted.values()))
+    if extents is None:
+        whole = checkpointed(_ranges(values, F.lit(True)))
+    else:
+        whole = extents.select(group, "low", "high", "count", F.lit(0), "count").toDF(
+            "_group", "_low", "_high", "_rows", "_first_rank", "group_total"
+        )
+    values = _near_ranks(values, whole, list(wanted.values()))
     picks = [F.max(F.when(_holds(at), F.col("_low"))).alias(name) for name, at in wanted.items()]
     found = _ranges(values, F.col("_value")).groupBy("_group", "group_total").agg(*picks)
     return found.withColumn(by, F.col(f"_group.{by}" if is_wrapped else "_group")).drop("_group")
@@ -47,6 +60,7 @@ def quantiles(
     by: str,
     shares: Mapping[str, float],
     weight: str | None = None,
+    extents: DataFrame | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles by name, for each group that has a value."""
 
@@ -65,11 +79,11 @@ def quantiles(
         fraction = position(F.col("group_total"), shares[name]) % 1
         return F.when(below == above, below).otherwise(below + (above - below) * fraction)
 
-    found = values_at(rows, value, by, neighbours, weight)
+    found = values_at(rows, value, by, neighbours, weight, extents)
     return found.select(by, *(interpolated(name).alias(name) for name in shares))
 
 
-def _near_ranks(values: DataFrame, ranks: list[Column]) -> DataFrame:
+def _near_ranks(values: DataFrame, ranges: DataFrame, ranks: list[Column]) -> DataFrame:
     """The values within ranges around the ranks that each have few rows or few distinct values."""
     value, low, high = (
         F.greatest(F.least(F.col(name), F.lit(_ALMOST_INFINITE)), F.lit(-_ALMOST_INFINITE))
@@ -77,7 +91,6 @@ def _near_ranks(values: DataFrame, ranks: list[Column]) -> DataFrame:
     )
     too_wide = (F.col("_rows") > SORTABLE_ROWS) & (low < high)
     bin_number = F.floor(F.try_divide(value - low, high - low) * BINS)
-    ranges = checkpointed(_ranges(values, F.lit(True)))
     if ranges.where(too_wide).isEmpty():
         return values
     while not ranges.where(too_wide).isEmpty():

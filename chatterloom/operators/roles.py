@@ -1,8 +1,9 @@
 """Column roles inferred from type, name and cardinality, so that any table can be handled."""
 
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,22 +40,33 @@ def evident_role(field: T.StructField) -> Role | None:
 
 
 def infer_roles(table: DataFrame) -> dict[str, Role]:
-    """The role of every column, without shuffling free text.
+    """The role of every column, without shuffling free text."""
+    sketches = cardinality_sketches(table)
+    if not sketches:
+        return settle_roles(table, {}, 0)
+    rows, *estimates = table.agg(F.count("*"), *sketches.values()).first()
+    few = possible_categories(dict(zip(sketches, estimates)))
+    return settle_roles(table, _distinct_counts(table, few), rows)
 
-    A sketch of under a hundred values never estimates twice as many. So a larger estimate proves
-    a column to be text, and only the other columns are counted exactly.
+
+def cardinality_sketches(table: DataFrame) -> dict[str, Column]:
+    """For each column whose values decide its role, an aggregate that estimates their number."""
+    undecided = [field.name for field in table.schema if evident_role(field) is None]
+    return {name: F.approx_count_distinct(named(name)) for name in undecided}
+
+
+def possible_categories(estimates: Mapping[str, int]) -> list[str]:
+    """The columns that have to be counted exactly.
+
+    A sketch of under a hundred values never estimates twice as many, so the others are text.
     """
-    roles = {field.name: evident_role(field) for field in table.schema}
-    undecided = [name for name, role in roles.items() if role is None]
-    if not undecided:
-        return roles
-    sketches = [F.approx_count_distinct(named(name)) for name in undecided]
-    rows, *estimates = table.agg(F.count("*"), *sketches).first()
-    few = [name for name, estimate in zip(undecided, estimates) if estimate < 2 * CATEGORY_VALUES]
-    roles.update(dict.fromkeys(undecided, Role.TEXT))
-    for name, distinct in _distinct_counts(table, few).items():
-        roles[name] = _role_by_cardinality(distinct, rows)
-    return roles
+    return [name for name, estimate in estimates.items() if estimate < 2 * CATEGORY_VALUES]
+
+
+def settle_roles(table: DataFrame, distinct: Mapping[str, int], rows: int) -> dict[str, Role]:
+    """The role of every column, given the distinct values of the possible categories."""
+    counted = {name: _role_by_cardinality(values, rows) for name, values in distinct.items()}
+    return {f.name: evident_role(f) or counted.get(f.name, Role.TEXT) for f in table.schema}
 
 
 def describe_roles(table: DataFrame) -> DataFrame:

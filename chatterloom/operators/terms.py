@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatterloom.functions.batches import count_terms
 from chatterloom.functions.columns import LookUp
 from chatterloom.operators.joins import with_word_list
+from chatterloom.session import sketch_merger
 from chatterloom.sources.scratch import checkpointed
 
 MIN_DOC_FREQ = 5
@@ -17,8 +18,6 @@ MAX_DOC_SHARE = 0.5
 
 # No real term is empty, so this one, which every text is said to hold, counts the texts.
 _EVERY_TEXT = ""
-_SKETCH_MERGERS = 256
-
 
 def term_counts(texts: DataFrame) -> DataFrame:
     """One row per `row_id` and term with its occurrences, counted without a shuffle."""
@@ -57,7 +56,7 @@ def frequent_terms(texts: DataFrame, share: float = 0.001) -> DataFrame:
         texts.select("tokens", F.posexplode("tokens").alias("at", "token"))
         .select(F.stack(F.lit(2), "token", pair).alias("term"))
         .dropna()
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .withColumn("merger", sketch_merger())
     )
     sketches = occurrences.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),

@@ -57,8 +57,8 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's clipped score, its logarithm, and its percentile within its platform."""
-    ranked = engagement.with_engagement(Inputs(spark, data_dir).posts())
-    return ranked.select("row_id", "platform", *engagement.FEATURES).drop("engagement_tier")
+    ranked = engagement.with_engagement(Inputs(spark, data_dir).posts(), tiers=False)
+    return ranked.select("row_id", "platform", *engagement.FEATURES[:-1])
 
 
 def engagement_tier(spark: SparkSession, data_dir: str) -> DataFrame:

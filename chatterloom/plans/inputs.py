@@ -41,7 +41,7 @@ class Inputs(Tables):
         )
 
     def cleaned(self, source: Source) -> DataFrame:
-        return Cleaner(source.roles).clean(self.read(source.table))
+        return Cleaner.of(source).clean(self.read(source.table))
 
     def examples(self) -> DataFrame:
         """The labelled short posts that sentiment models learn from."""

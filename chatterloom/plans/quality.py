@@ -10,7 +10,7 @@ from chatterloom.operators.cleaning import ARRIVAL
 from chatterloom.plans.inputs import Inputs
 from chatterloom.session import concurrently
 from chatterloom.sources.schemas import Source
-from chatterloom.sources.scratch import checkpointed, staged
+from chatterloom.sources.scratch import staged
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def profile_raw_vs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
 
     def profile(table: DataFrame) -> DataFrame:
-        return checkpointed(profiling.profile(table, roles.infer_roles(table)))
+        return profiling.profile(table).metrics
 
     def compare(source: Source) -> DataFrame:
         sides = [

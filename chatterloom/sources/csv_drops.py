@@ -1,73 +1,88 @@
 """CSV files that were handed over as rows of bytes, each with its own charset and header.
 
-Spark's CSV reader wants files of one charset and layout, so here each task decodes its own files
-and splits them into fields. Matching headers, typing values and rejecting records is left to Spark.
+Spark's CSV reader wants files of one charset and layout. Here Python only decodes each file as a
+whole; built-in expressions cut it into records and fields, match the header and type the values.
 """
 
 import codecs
-import csv
-import io
-from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from chatterloom.functions.columns import with_computed
 from chatterloom.functions.file_names import file_tags
-from chatterloom.functions.text import WHITE_SPACE
+from chatterloom.functions.text import trim
 from chatterloom.sources.csv_files import BYTE_ORDER_MARK, parse_as
 from chatterloom.sources.schemas import SOURCES, Source
 
-_RECORDS_PER_BATCH = 10_000
-_RECORD = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "file_path": pa.string(),
-        "record_no": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "fields": pa.list_(pa.string()),
-    }
-)
+# Only a quote that opens a field quotes anything, and only LF or CRLF ends a record.
+_QUOTED = r'"((?:[^"]++|"")*+)"?+'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record, with the `raw_table` that its header matches or a `rejection`.
 
-    A file whose charset is unknown gives one rejected row with record number 0.
+    The `fields` of an accepted record are in the order of its table's columns. A file whose charset
+    is unknown gives one rejected row with record number 0.
     """
-    records = files.select("file_id", "file_path", "charset", "file_bytes").mapInArrow(
-        _split_files, from_arrow_schema(_RECORD)
-    )
-    names = F.array_join(F.sort_array("header"), ",")
-    raw_table = F.coalesce(
-        *(F.when(names == ",".join(sorted(source.columns)), source.table) for source in SOURCES)
-    )
+    text = F.arrow_udf(_decode, "string")("file_bytes", "charset")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    cut = with_computed(files, lines=lines)
+    headed = with_computed(cut, header=F.transform(_fields(F.get("lines", 0)), trim))
+    matched = with_computed(headed, layout=F.coalesce(*map(_layout, SOURCES)))
+
+    body = F.coalesce(F.slice("lines", 2, F.size("lines")), F.array(F.lit(None).cast("string")))
+    records = matched.select("file_id", "file_path", "layout.*", F.posexplode(body).alias("at", "line"))
     rejection = (
-        F.when(F.isnull("header"), "unknown_charset")
+        F.when(F.isnull("fields"), "unknown_charset")
         .when(F.isnull("raw_table"), "unknown_header")
-        .when(F.size("fields") > F.size("header"), "surplus_fields")
+        .when(F.size("fields") > F.size("places"), "surplus_fields")
+    )
+    in_order = F.transform("places", lambda place: F.try_element_at("fields", place))
+    return with_computed(records, fields=_fields(F.col("line"))).select(
+        "file_id",
+        "file_path",
+        F.when(F.isnull("fields"), 0).otherwise(F.col("at") + 1).cast("bigint").alias("record_no"),
+        "raw_table",
+        rejection.alias("rejection"),
+        F.when(rejection.isNull(), in_order).otherwise(F.col("fields")).alias("fields"),
     )
-    return records.withColumn("raw_table", raw_table).withColumn("rejection", rejection)
 
 
 def accepted_records(records: DataFrame, source: Source) -> DataFrame:
     """The records of one source in its declared columns, tagged from their file's name.
 
-    Values that don't fit their type are null. Likes may have a fraction in exports.
+    Values that don't fit their type are null. Likes may have a fraction in exports. They, dates
+    and flags are also kept `as_written`.
     """
     types = {**source.columns, source.likes: "double"}
+    texts = {name: F.get("fields", place) for place, name in enumerate(source.columns)}
+    written = [texts[name].alias(name) for name in (source.likes, *_dates_and_flags(source))]
     own = records.where((F.col("raw_table") == source.table) & F.isnull("rejection"))
     return own.withColumns(file_tags(F.col("file_path"))).select(
         "file_id",
         "record_no",
         "platform",
         "stage",
-        *(_field(name, data_type).alias(name) for name, data_type in types.items()),
+        *(parse_as(texts[name], data_type).alias(name) for name, data_type in types.items()),
+        F.struct(*written).alias("as_written"),
     )
 
 
+def comparable_records(raw: DataFrame, source: Source) -> DataFrame:
+    """Accepted records in exactly the source's types, with what tells whether two are the same.
+
+    Numbers compare by value, and all else as it was written.
+    """
+    written = F.col("as_written")
+    typed = raw.withColumn(source.likes, parse_as(written[source.likes], source.columns[source.likes]))
+    texts = [written[name].alias(f"{name}_text") for name in _dates_and_flags(source)]
+    return typed.select("file_id", *source.columns, *texts)
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that no raw table takes, with their file and the reason."""
     return records.where(F.isnotnull("rejection")).select(
@@ -75,30 +90,36 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str, data_type: str) -> Column:
-    place = F.array_position("header", name).cast("int")
-    return parse_as(F.get("fields", place - 1), data_type)
+def _dates_and_flags(source: Source) -> list[str]:
+    return [name for name, data_type in source.columns.items() if data_type in ("date", "boolean")]
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
-    records = (
-        {"file_id": file["file_id"], "file_path": file["file_path"], **record}
-        for batch in batches
-        for file in batch.to_pylist()
-        for record in _split_file(file["file_bytes"], file["charset"])
-    )
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _RECORD)
-
-
-def _split_file(content: bytes, charset: str) -> Iterator[dict]:
-    try:
-        text = content.removeprefix(codecs.BOM_UTF8).decode(charset, errors="replace")
-    except LookupError:
-        yield {"record_no": 0}
-        return
-    lines = filter(None, csv.reader(io.StringIO(text.removeprefix(BYTE_ORDER_MARK), newline="")))
-    header = [name.strip(WHITE_SPACE) for name in next(lines, [])]
-    for record_no, fields in enumerate(lines, start=1):
-        yield {"record_no": record_no, "header": header, "fields": [f or None for f in fields]}
+def _layout(source: Source) -> Column:
+    """If `header` names the source's columns, its `raw_table` and the `places` of those."""
+    places = [F.array_position("header", name).cast("int") for name in source.columns]
+    layout = F.struct(F.lit(source.table).alias("raw_table"), F.array(places).alias("places"))
+    return F.when(F.sort_array("header") == F.lit(sorted(source.columns)), layout)
+
+
+def _fields(record: Column) -> Column:
+    """A record's fields without their quotes; empty ones are null."""
+
+    def value(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        unquoted = F.concat(inner, F.regexp_replace(field, f"^{_QUOTED}", ""))
+        filled = F.when(field.startswith('"'), unquoted).otherwise(field)
+        return F.when(~field.isin("", '"', '""'), filled)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(written, value)
+
+
+def _decode(contents: pa.Array, charsets: pa.Array) -> pa.Array:
+    def decoded(content: bytes, charset: str) -> str | None:
+        try:
+            text = content.removeprefix(codecs.BOM_UTF8).decode(charset, errors="replace")
+        except LookupError:
+            return None
+        return text.removeprefix(BYTE_ORDER_MARK)
+
+    return pa.array(list(map(decoded, contents.to_pylist(), charsets.to_pylist())), pa.string())

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from chatterloom.jobs import clean, unify
+from chatterloom.jobs import clean, profile, unify
 from chatterloom.operators import profiling
 from chatterloom.operators.cleaning import Cleaner
 from chatterloom.operators.roles import infer_roles
@@ -55,7 +55,7 @@ def test_profile_reports_undefined_statistics_as_null(frame):
         *[(NAN, True, None, "é")] * 2,
         (None, None, None, ""),
     )
-    metrics = {row[:3]: row[3] for row in tuples(profiling.profile(table, infer_roles(table)))}
+    metrics = {row[:3]: row[3] for row in tuples(profiling.profile(table).metrics)}
     undefined = ("mean", "std", "min", "p25", "p50", "p75", "max")
     assert metrics == {
         **{("*", "records", ""): 3, ("*", "columns", ""): 4, ("*", "duplicate_rows", ""): 1},
@@ -95,7 +95,7 @@ def test_cleaning_job_stores_the_rows_and_accounts_for_them(dirty_images, wareho
         **{"rows_in": 6, "repeats_dropped": 1, "missing_id_dropped": 1, "rows_out": 4},
         **{"texts_filled": 3, "texts_emptied": 1, "numbers_filled": 5, "dates_unparsed": 1},
     }
-    assert Cleaner(IMAGE.roles).audit(dirty_images).first().asDict() == {**steps, "repeats_left": 1}
+    assert Cleaner.of(IMAGE).audit(dirty_images).first().asDict() == {**steps, "repeats_left": 1}
 
 
 def test_an_empty_table_cleans_to_an_empty_table(table, warehouse):
@@ -114,7 +114,7 @@ def test_an_empty_table_cleans_to_an_empty_table(table, warehouse):
     ],
 )
 def test_cleaning_switches(dirty_images, switch, captions):
-    cleaned = Cleaner(IMAGE.roles, **switch).clean(dirty_images.where("row_id IN (2, 3, 4)"))
+    cleaned = Cleaner.of(IMAGE, **switch).clean(dirty_images.where("row_id IN (2, 3, 4)"))
     assert by_key(cleaned, "row_id", "caption") == captions
 
 
@@ -130,3 +130,38 @@ def test_unifier_skips_missing_sources_and_drops_off_topic_posts(table, warehous
     assert "Skipping video" in caplog.text
     assert not release.has("modelling_pool")
     assert tuples(release.read("eda_pool_csv")) == [(1, "short", "NIM", "nim", "u", None, 5, "t")]
+
+
+@pytest.mark.parametrize("key", ["row_id", "page_id"])
+def test_no_column_of_an_unknown_table_is_taken_for_an_arrival_order(frame, warehouse, key):
+    table = frame(f"{key} int, letter string", (1, "a"), (2, "a"), (3, "b"), (3, "b"))
+    with warehouse.release() as release:
+        clean.clean_unknown_table(release, "any", table)
+        metrics = profile.profile_table(release, "any", "raw", table)
+    assert tuples(release.read("any_cleaned")) == [(1, "a"), (2, "a"), (3, "b")]
+    assert ("*", "duplicate_rows", "", 1) in tuples(metrics)
+
+
+def test_declared_date_formats_are_tried_in_order(frame):
+    days = {
+        "2025-03-04T23:00:00Z": date(2025, 3, 4),
+        "\xa003/04/2025 ": date(2025, 3, 4),
+        "13/04/2025": date(2025, 4, 13),
+        "Feb 9, 2024": date(2024, 2, 9),
+        **dict.fromkeys(["Feb 30, 2024", "Foo 9, 2024", "3/4/2025", "03/04/2025 x", "", None]),
+    }
+    table = frame("given string, posted string", *zip(days, days))
+    formats = ["YYYY-MM-DD", "MM/DD/YYYY", "DD/MM/YYYY", "MMM D, YYYY"]
+    for declared, expected in ((formats, days.values()), ((), [date(2025, 3, 4)] + [None] * 9)):
+        cleaner = Cleaner({"posted": Role.DATE}, drop_repeats=False, date_formats=declared)
+        assert [row.posted for row in cleaner.clean(table).collect()] == list(expected)
+    with pytest.raises(ValueError, match="one day"):
+        Cleaner({"posted": Role.DATE}, date_formats=["MM/YYYY"]).clean(table)
+
+
+def test_estimates_keep_every_scan_task_and_cover_empty_tables(spark, capsys):
+    numbers = spark.range(0, 100, numPartitions=20)
+    profiling.estimated_profile(numbers).explain()
+    assert "Coalesce" not in capsys.readouterr().out
+    assert tuples(profiling.estimated_profile(numbers)) == [("id", 100, 0, 100, 24, 49, 74)]
+    assert tuples(profiling.estimated_profile(numbers.limit(0))) == [("id", 0, 0, 0, *[None] * 3)]
