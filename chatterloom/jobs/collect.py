@@ -68,9 +68,13 @@ def _append_unseen(
     if not fetched:
         log.info("%s: nothing fetched, total %d", name, before)
         return Intake(0, 0, before)
+    firsts = masters.with_key_digest(firsts, key)
     if release.has(name):
-        firsts = masters.unseen(firsts, release.read(name), key)
+        master = release.read(name)
+        if masters.KEY_DIGEST not in master.columns:
+            master = release.replace(name, masters.with_key_digest(master, key))
+        firsts = masters.unseen(firsts, master, [masters.KEY_DIGEST])
     new_rows, added = release.append(name, firsts.drop("fetches"))
     release.notes[name] = {"rows": before + added}
     log.info("%s: fetched %d, added %d, total %d", name, fetched, added, before + added)
-    return Intake(fetched, added, before + added, new_rows)
+    return Intake(fetched, added, before + added, new_rows.drop(masters.KEY_DIGEST))

@@ -29,6 +29,7 @@ POOL = "daily/modelling_pool"
 RUN_LOG = "daily/runs"
 FAILED_RESPONSES = "daily/failed_responses"
 
+_LAST_RESPONSES = "daily/last_responses"
 _POOL_TOTALS = ("pool_rows", "pool_non_empty", "pool_engagement")
 _RUN_LOG_SCHEMA = """
     run_date date, platform string, fetched bigint, added bigint, master_rows bigint,
@@ -38,6 +39,10 @@ _RUN_LOG_SCHEMA = """
 Collector = Callable[[Release, Source, DataFrame], Intake]
 
 
+def cleaned_name(source: Source) -> str:
+    return f"daily/{source.platform}_cleaned"
+
+
 def load_history(warehouse: Warehouse, fetch_logs: Mapping[Source, DataFrame]) -> None:
     """Start the masters and the pool from the rows that earlier runs fetched."""
     with warehouse.release() as release:
@@ -45,14 +50,23 @@ def load_history(warehouse: Warehouse, fetch_logs: Mapping[Source, DataFrame]) -
 
 
 def run_day(warehouse: Warehouse, responses: DataFrame, run_date: date) -> None:
-    """Process the responses fetched on one day, as a single release. A finished day is skipped."""
+    """Process the responses fetched on one day, as a single release.
+
+    A day that has run before takes in only the responses that have landed since, if there are any.
+    """
     with warehouse.release() as release:
-        finished = release.notes.get(RUN_LOG, [])
-        if run_date.isoformat() in finished:
-            log.info("The run of %s is already finished", run_date)
-            return
-        _log_run(release, run_date, admit_responses(release, fetched_on(responses, run_date)))
-        release.notes[RUN_LOG] = [*finished, run_date.isoformat()]
+        last_ids, day = release.notes.get(_LAST_RESPONSES, {}), run_date.isoformat()
+        batch = fetched_on(responses, run_date)
+        if last_ids.get(day) is not None:
+            batch = batch.where(F.col("response_id") > last_ids[day])
+        landed, last_id = batch.agg(F.count("*"), F.max("response_id")).first()
+        if day in last_ids:
+            if not landed:
+                log.info("The run of %s is already finished", day)
+                return
+            log.warning("%d responses of %s landed after its run; collecting them now", landed, day)
+        _log_run(release, run_date, admit_responses(release, batch))
+        release.notes[_LAST_RESPONSES] = {**last_ids, day: last_id}
 
 
 def run_all_days(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -98,7 +112,7 @@ def _admit(
 
 def _clean_and_map(release: Release, source: Source, new_rows: DataFrame) -> DataFrame:
     cleaned = Cleaner(source.roles, drop_repeats=False).clean(new_rows)
-    stored, _ = release.append(f"daily/{source.platform}_cleaned", cleaned)
+    stored, _ = release.append(cleaned_name(source), cleaned)
     return to_pool(stored, source, keep=list(ARRIVAL))
 
 

@@ -4,7 +4,9 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chatterloom.jobs import clean, unify
 from chatterloom.session import concurrently
 from chatterloom.sources import csv_drops
 from chatterloom.sources.schemas import SOURCES, Source
@@ -26,7 +28,39 @@ def load_drops(release: Release, files: DataFrame) -> int:
     tables = {raw_name(source): csv_drops.accepted_records(records, source) for source in SOURCES}
     tables[REJECTED] = csv_drops.rejected_records(records)
     concurrently(release.spark, [partial(release.replace, *table) for table in tables.items()])
-    rejected = release.read(REJECTED).count()
-    if rejected:
-        log.warning("Rejected %d records; table %s lists them with their files", rejected, REJECTED)
-    return rejected
+    reasons = release.read(REJECTED).groupBy("rejection")
+    rejected = reasons.agg(F.count("*"), F.count_distinct("file_id")).collect()
+    for reason, count, files_hit in rejected:
+        log.warning("Rejected %d records of %d files: %s; see %s", count, files_hit, reason, REJECTED)
+    return sum(count for _, count, _ in rejected)
+
+
+def drops_to_pools(
+    release: Release, files: DataFrame, tracked_keywords: DataFrame
+) -> dict[str, dict[str, int]]:
+    """Load, clean and unify the drops, and tell per platform what became of its records.
+
+    A source without any record is skipped; it is an error if all are.
+    """
+    load_drops(release, files)
+    cleanings = {}
+    for source in SOURCES:
+        raw = release.read(raw_name(source))
+        if raw.isEmpty():
+            log.warning("Skipping %s: no drop holds a record of it", source.platform)
+        else:
+            cleanings[source] = partial(clean.clean_loaded_records, release, source, raw)
+    steps = concurrently(release.spark, cleanings.values())
+    pooled = unify.build_pools(release, tracked_keywords, cleanings).rows
+    report = {
+        source.platform: {
+            "loaded": own["rows_in"],
+            "repeats": own["repeats_dropped"],
+            "without_id": own["missing_id_dropped"],
+            "off_topic": own["rows_out"] - pooled[source.platform],
+            "kept": pooled[source.platform],
+        }
+        for source, own in zip(cleanings, steps)
+    }
+    log.info("Records of the drops: %s", report)
+    return report

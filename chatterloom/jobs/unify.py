@@ -1,6 +1,7 @@
 """The unifier: cleaned sources in one layout, with biased ones kept out of the modelling pool."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,7 @@ from chatterloom.jobs.clean import cleaned_name
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.pools import POOL_COLUMNS, to_pool
 from chatterloom.session import concurrently
-from chatterloom.sources.schemas import SOURCES, ddl
+from chatterloom.sources.schemas import SOURCES, Source, ddl
 from chatterloom.sources.warehouse import MissingTable, Release, Snapshot
 
 log = logging.getLogger(__name__)
@@ -33,10 +34,15 @@ def read_pool(snapshot: Snapshot, pool: str) -> DataFrame:
     return snapshot.read_or_empty(pool_name(pool), ddl(POOL_COLUMNS))
 
 
-def build_pools(release: Release, tracked_keywords: DataFrame) -> PoolReport:
-    """Replace and export each pool for which some source has been cleaned."""
+def build_pools(
+    release: Release, tracked_keywords: DataFrame, sources: Iterable[Source] = SOURCES
+) -> PoolReport:
+    """Replace and export each pool for which one of the sources has been cleaned.
+
+    Posts that came from CSV drops keep their `file_id`.
+    """
     cleaned = {}
-    for source in SOURCES:
+    for source in sources:
         if release.has(cleaned_name(source.platform)):
             cleaned[source] = release.read(cleaned_name(source.platform))
         else:
@@ -44,9 +50,12 @@ def build_pools(release: Release, tracked_keywords: DataFrame) -> PoolReport:
     if not cleaned:
         raise MissingTable("None of the sources has a cleaned table")
 
+    def mapped(source: Source) -> DataFrame:
+        origin = [name for name in ("row_id", "file_id") if name in cleaned[source].columns]
+        return to_pool(cleaned[source], source, tracked_keywords, origin)
+
     def write(pool: str) -> dict[str, int]:
-        members = [source for source in cleaned if source.pool == pool]
-        posts = union_all(to_pool(cleaned[source], source, tracked_keywords) for source in members)
+        posts = union_all(mapped(source) for source in cleaned if source.pool == pool)
         stored = release.replace(pool_name(pool), posts)
         release.export(f"{pool_name(pool)}_csv", stored)
         return dict(stored.groupBy("platform").count().collect())

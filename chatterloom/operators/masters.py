@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from chatterloom.operators.joins import matching_rows, union_all
 from chatterloom.sources.schemas import Source
 
+KEY_DIGEST = "key_digest"
+
+
+def with_key_digest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add 128 bits that stand for the key, so that a probe need not read a key's long texts."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*key)), 256))
+    return rows.withColumn(KEY_DIGEST, F.substring(digest, 1, 16))
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's earliest row by `order`, with `fetches`, the number of rows that have the key.

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterloom.jobs import clean, unify
+from chatterloom.jobs import clean, load_csv, unify
 from chatterloom.operators.cleaning import Cleaner
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.keywords import with_keyword
@@ -20,6 +20,7 @@ from chatterloom.sources.schemas import (
     VIDEO,
     Source,
 )
+from chatterloom.sources.warehouse import Snapshot
 
 
 def clean_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, every row and cell that cleaning drops, empties or fills."""
     inputs = Inputs(spark, data_dir)
     return inputs.per_source(
-        lambda source: Cleaner(source.roles).audit(inputs.read(source.table), [source.content])
+        lambda source: Cleaner.of(source).audit(inputs.read(source.table), [source.content])
     )
 
 
@@ -68,12 +69,25 @@ def build_unified_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     with inputs.release() as release:
         concurrently(spark, [partial(clean.clean_source, release, *own) for own in raw.items()])
         unify.build_pools(release, inputs.read("tracked_keywords"))
+    return _both_pools(release, "row_id")
+
+
+def csv_drops_to_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both pools as built from the CSV drops, each record once, with the first file that has it."""
+    inputs = Inputs(spark, data_dir)
+    files, keywords = inputs.read_spread("csv_exports"), inputs.read("tracked_keywords")
+    with inputs.release() as release:
+        load_csv.drops_to_pools(release, files, keywords)
+    return _both_pools(release, "file_id")
+
+
+def _both_pools(snapshot: Snapshot, origin: str) -> DataFrame:
     pools = union_all(
-        unify.read_pool(release, pool).withColumn("pool", F.lit(pool))
+        unify.read_pool(snapshot, pool).withColumn("pool", F.lit(pool))
         for pool in (MODELLING_POOL, EDA_POOL)
     )
-    post = ["row_id", "keyword", "content", "author", "published_date", "engagement_score"]
-    return pools.select("pool", "platform", *post)
+    post = ["keyword", "content", "author", "published_date", "engagement_score"]
+    return pools.select("pool", "platform", origin, *post)
 
 
 def _clean_source(inputs: Inputs, source: Source) -> DataFrame:

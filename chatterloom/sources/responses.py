@@ -62,9 +62,13 @@ def parse_responses(responses: DataFrame, source: Source) -> DataFrame:
     `items` holds its usable records. `failure` says why some or all are missing, if they are.
     """
     own = responses.where(F.col("platform") == source.platform).dropDuplicates(["response_id"])
-    # Spark ignores whatever follows a document. Only after a valid one does it reach the flag.
+    # Spark ignores whatever follows a document, and reaches the flag only after a valid one. More
+    # members could still be slipped in before the flag, but not into an array of one element.
     flagged = F.concat(F.lit('{"body":'), "payload", F.lit(',"is_valid":true}'))
-    document = F.from_json(flagged, f"body {_PAYLOAD}, is_valid boolean", _STRICT_JSON)
+    document = F.when(
+        F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1,
+        F.from_json(flagged, f"body {_PAYLOAD}, is_valid boolean", _STRICT_JSON),
+    )
     opened = with_computed(own, document=document).select("*", "document.*")
     failure = (
         F.when(F.isnull("payload"), "no_payload")

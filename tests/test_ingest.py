@@ -11,9 +11,12 @@ import pytest
 
 from chatterloom.jobs import collect, daily, load_csv
 from chatterloom.operators import joins, masters
-from chatterloom.plans import ingest
+from chatterloom.plans import cleaning, ingest
+from chatterloom.sources.csv_drops import split_records
 from chatterloom.sources.responses import failures, fetched_rows, parse_responses
-from chatterloom.sources.schemas import IMAGE, VIDEO
+from chatterloom.sources.schemas import IMAGE, SHORT, VIDEO
+from chatterloom.sources.tables import Tables
+from chatterloom.sources.warehouse import MissingTable
 from tests.support import assert_same_rows, by_key, tuples
 
 IDENTIFIERS = ("video_id", "post_id", "tweet_id")
@@ -64,6 +67,16 @@ def test_comments_are_taken_up_to_the_first_incomplete_one(table):
     }
 
 
+def test_a_payload_must_be_exactly_one_json_value(table):
+    valid = '{"items":[{"id":"1"}]}'
+    tails = [" \n", ',"x":1', ',"is_valid":true}', "]", ",1", valid]
+    landed = [response(number, "image", valid + tail) for number, tail in enumerate(tails)]
+    parsed = parse_responses(table("api_responses", *landed), IMAGE)
+    assert tuples(fetched_rows(parsed, IMAGE).select("arrival_id")) == [(0,)]
+    failed = by_key(failures(parsed), "response_id", "failure")
+    assert failed == dict.fromkeys(range(1, len(tails)), "invalid_json")
+
+
 def test_image_ids_keep_their_digits_and_only_integers_are_counts(table):
     items = [
         {"id": 97100000000047000141, "likesCount": -1, "commentsCount": "3"},
@@ -142,6 +155,74 @@ def test_a_stopped_day_leaves_no_trace_and_a_finished_one_is_not_repeated(
     assert tuples(failed.select("response_id", "failure")) == [(3, "api_error")]
 
 
+def test_responses_that_land_after_their_day_has_run_are_collected(table, warehouse, caplog):
+    landed = [response(number, "image", {"items": [{"id": number}]}) for number in (1, 2)]
+    for count in (0, 1, 2, 2):
+        daily.run_day(warehouse, table("api_responses", *landed[:count]), date(2025, 6, 1))
+    assert warehouse.snapshot().number == 3 and "landed after its run" in caplog.text
+    assert by_key(warehouse.read(daily.POOL), "row_id", "source_key") == {0: "1", 1: "2"}
+
+
+def test_a_batch_is_probed_against_the_digests_of_the_master_alone(table, warehouse):
+    fetches = table("video_comments", {"row_id": 1, "author": "x"}, {"row_id": 2, "comment_text": "x"})
+    with warehouse.release() as release:
+        collect.collect_fetch_log(release, VIDEO, fetches.where("row_id = 2"))
+        release.replace("video_master", release.read("video_master").select(masters.KEY_DIGEST))
+        intake = collect.collect_fetch_log(release, VIDEO, fetches)
+    assert tuples(intake.new_rows.select("arrival_id")) == [(1,)]
+
+
+def drop(file_id: int, source, *records: str) -> dict:
+    content = "\r\n".join([",".join(source.columns), *records]).encode()
+    return {"file_id": file_id, "file_path": "x.csv", "charset": "utf-8", "file_bytes": content}
+
+
+def test_only_line_feeds_end_records(table):
+    records = {
+        "1,x\ry,3": ["1", "x\ry", "3"],
+        "\r,a\r": ["\r", "a\r"],
+        '"a"b,"""",c"d,""': ["ab", '"', 'c"d', None],
+        '"never closed\n,': ["never closed\n,"],
+    }
+    split = split_records(table("csv_exports", drop(1, VIDEO, *records)))
+    expected = [fields + [None] * (8 - len(fields)) for fields in records.values()]
+    assert by_key(split, "record_no", "fields") == dict(enumerate(expected, start=1))
+
+
+def test_drops_reach_the_pools_without_their_repeats(table, warehouse, caplog):
+    said = "k,v,t,<b>hi</b>,me,2025-04-01,{},{}"
+    first = drop(4, VIDEO, said.format("3", "soon"), said.format(" 3.0", "soon"), "k,,no id")
+    second = drop(7, VIDEO, said.format("3", "soon"), said.format("3", "later"), said.format("3.5", ""))
+    short = drop(9, SHORT, "1,,,,,,,1,2,,,about nim,,u", "2,,,,,,,,,,,other,,u")
+    tracked = table("tracked_keywords", {"keyword": "NIM", "priority": 1})
+    with warehouse.release() as release:
+        report = load_csv.drops_to_pools(release, table("csv_exports", first, second, short), tracked)
+        with pytest.raises(MissingTable):
+            load_csv.drops_to_pools(release, table("csv_exports"), tracked)
+    assert report == {
+        "video": {"loaded": 6, "repeats": 2, "without_id": 1, "off_topic": 0, "kept": 3},
+        "short": {"loaded": 2, "repeats": 0, "without_id": 0, "off_topic": 1, "kept": 1},
+    }
+    assert "Skipping image" in caplog.text
+    shown = ["file_id", "content", "engagement_score"]
+    pooled = [tuples(release.read(pool).select(*shown)) for pool in ("modelling_pool", "eda_pool")]
+    assert pooled == [[(4, "hi", 3), (7, "hi", 0), (7, "hi", 3)], [(9, "about nim", 3)]]
+
+
+def test_delivering_all_drops_again_changes_no_pool(spark, dataset, warehouse):
+    tables = Tables(spark, str(dataset.folder))
+    files = tables.read("csv_exports")
+    twice = files.union(files.withColumn("file_id", files.file_id + 2**50))
+    with warehouse.release() as release:
+        load_csv.drops_to_pools(release, twice, tables.read("tracked_keywords"))
+    once = dataset.rows(cleaning.csv_drops_to_pools)
+    for pool, platforms in (("modelling", {"video", "image"}), ("eda", {"short"})):
+        expected = [row for row in once if row["pool"] == pool]
+        stored = release.read(f"{pool}_pool").selectExpr(f"'{pool}' AS pool", *list(once[0])[1:])
+        assert {row["platform"] for row in expected} == platforms
+        assert_same_rows(stored.toArrow().to_pylist(), expected)
+
+
 def test_csv_drops_are_loaded_or_rejected_record_by_record(table, warehouse):
     header = ", ".join(reversed(VIDEO.columns)).encode()
     files = [
