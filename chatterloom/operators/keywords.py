@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import let, with_computed
+from chatterloom.functions.columns import LookUp, let, with_computed
 from chatterloom.functions.text import WORD_CHARACTER
-from chatterloom.functions.tokens import matches
-from chatterloom.operators.joins import join_lookup
+from chatterloom.operators.joins import with_word_list
+from chatterloom.operators.phrases import with_contained
 
 INLINE_KEYWORDS = 100
 
@@ -17,8 +17,8 @@ _WHOLE_WORDS = f"(?:^|[^{WORD_CHARACTER}])%s(?!{WORD_CHARACTER})"
 def with_keyword(posts: DataFrame, text: str, tracked_keywords: DataFrame) -> DataFrame:
     """Add `keyword`: the first tracked keyword by priority that the text names as whole words.
 
-    Case is ignored. A short list is tried row by row. A long one is joined on each keyword's first
-    word, for which `row_id` must identify a post.
+    Case is ignored. A short list is tried row by row. Of a long one, a text is tried only on the
+    keywords that it contains somewhere.
     """
     phrase = F.lower("keyword")
     quoted = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
@@ -30,7 +30,7 @@ def with_keyword(posts: DataFrame, text: str, tracked_keywords: DataFrame) -> Da
     )
     listed = keywords.orderBy("priority", "keyword").head(INLINE_KEYWORDS + 1)
     if len(listed) > INLINE_KEYWORDS:
-        return _with_joined_keyword(posts, F.lower(text), keywords)
+        return _with_keyword_of_many(posts, F.lower(text), keywords)
 
     def first_match(lower_text: Column) -> Column:
         tried = (
@@ -42,18 +42,14 @@ def with_keyword(posts: DataFrame, text: str, tracked_keywords: DataFrame) -> Da
     return with_computed(posts, keyword=let(F.lower(text), first_match))
 
 
-def _with_joined_keyword(posts: DataFrame, lower_text: Column, keywords: DataFrame) -> DataFrame:
-    word = WORD_CHARACTER + "+"
-    # A keyword without any word, such as '++', is filed under '' and tried on every post.
-    words = F.array_distinct(F.array_append(matches(F.col("text"), word), ""))
-    candidates = join_lookup(
-        posts.select("row_id", lower_text.alias("text")).withColumn("word", F.explode(words)),
-        keywords.withColumn("word", F.regexp_extract("phrase", word, 0)),
-        ["word"],
-    )
-    best = (
-        candidates.where(F.regexp_like("text", "pattern"))
-        .groupBy("row_id")
-        .agg(F.min(F.struct("priority", "keyword"))["keyword"].alias("keyword"))
-    )
-    return posts.join(best, "row_id", "left")
+def _with_keyword_of_many(posts: DataFrame, lower_text: Column, keywords: DataFrame) -> DataFrame:
+    first = F.min(F.struct("priority", "keyword", "pattern")).alias("entry")
+    by_phrase = keywords.groupBy(F.col("phrase").alias("word")).agg(first)
+
+    def best(entry_of: LookUp) -> dict[str, Column]:
+        candidates = F.transform("_contained", lambda phrase: entry_of(phrase))
+        named = F.filter(candidates, lambda own: F.regexp_like(lower_text, own["pattern"]))
+        return {"keyword": F.array_min(named)["keyword"]}
+
+    found = with_contained(posts, "_contained", lower_text, keywords.select("phrase"))
+    return with_word_list(found, by_phrase, F.col("_contained"), best).drop("_contained")

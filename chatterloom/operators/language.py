@@ -1,9 +1,11 @@
 """The language of a post, from a ready-made word list or from learned trigram profiles."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import LookUp, let
+from chatterloom.functions.columns import LookUp, let, with_computed
 from chatterloom.functions.labels import ENGLISH, UNKNOWN_LANGUAGE
 from chatterloom.functions.numbers import total
 from chatterloom.functions.text import trim
@@ -17,6 +19,7 @@ from chatterloom.operators.joins import join_lookup, with_word_list
 from chatterloom.sources.scratch import checkpointed
 
 MIN_CODE_POINTS = 3
+SHIPPED_PROFILE_CELLS = 16_000_000
 
 
 def with_language(texts: DataFrame, language_cues: DataFrame) -> DataFrame:
@@ -63,34 +66,66 @@ def detect_by_trigrams(texts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per `row_id`, the likeliest `lang` of `clean_text` under the profiles, and its likelihood.
 
     A gram scores ln(occurrences + 1) - ln(smoothed total), and only the first part depends on the
-    gram. With one column of first parts per language, each gram of a text joins a single row.
+    gram. While the table of first parts has at most `SHIPPED_PROFILE_CELLS`, it goes to the tasks
+    and posts are scored in place. A larger one is joined to each post's counts of distinct grams.
     """
-    totals = _smoothed_totals(profiles).select("lang", F.log("smoothed_total")).collect()
+    totals = dict(sorted(_smoothed_totals(profiles).select("lang", F.log("smoothed_total")).collect()))
     if not totals:
         nothing = F.lit(None).cast("double").alias("log_likelihood")
         return texts.select("row_id", F.lit(UNKNOWN_LANGUAGE).alias("lang"), nothing)
 
-    evidence = profiles.groupBy(fixed_width(F.col("gram")).alias("gram")).agg(
-        F.lit(1).alias("known"),
-        *(F.log1p(total("occurrences", F.col("lang") == lang)).alias(lang) for lang, _ in totals),
+    first_parts = [F.log1p(total("occurrences", F.col("lang") == lang)) for lang in totals]
+    evidence = checkpointed(
+        profiles.groupBy("gram").agg(F.array(F.lit(1.0), *first_parts).alias("parts"))
     )
-    grams = with_character_runs(texts, F.when(_is_long_enough(), F.col("clean_text")), 3)
-    costs = []
-    for lang, log_total in totals:
-        cost = F.sum("known") * log_total - F.sum(lang)
+    posts = texts.select("row_id", F.when(_is_long_enough(), F.col("clean_text")).alias("text"))
+    width = len(totals) + 1
+    sum_parts = _sum_in_place if evidence.count() * width <= SHIPPED_PROFILE_CELLS else _sum_by_join
+    known, costs = F.get("sums", 0), []
+    for place, (lang, log_total) in enumerate(totals.items(), start=1):
+        cost = known * log_total - F.get("sums", place)
         costs.append(F.struct(cost.alias("cost"), F.lit(lang).alias("lang")))
-    scored = (
-        join_lookup(grams.select("row_id", "gram"), evidence, ["gram"], "left")
-        .groupBy("row_id")
-        .agg(F.when(F.sum("known") > 0, F.array_min(F.array(*costs))).alias("best"))
-    )
-    return scored.select(
+    best = F.when(known > 0, F.array_min(F.array(*costs)))
+    return sum_parts(posts, evidence, width).select(
         "row_id",
-        F.coalesce("best.lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
-        (-F.col("best.cost")).alias("log_likelihood"),
+        F.coalesce(best["lang"], F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
+        (-best["cost"]).alias("log_likelihood"),
     )
 
 
+def _sum_in_place(posts: DataFrame, evidence: DataFrame, width: int) -> DataFrame:
+    """Add `sums`: the `parts` of all known grams of `text`, added up."""
+    table = evidence.toArrow().sort_by("gram")
+    grams, _ = _trigram_codes(table["gram"].to_pylist())
+    parts = table["parts"].combine_chunks().flatten().to_numpy().reshape(-1, width).T.copy()
+
+    def sums(texts: pa.Array) -> pa.Array:
+        codes, owners = _trigram_codes(texts.fill_null("").to_pylist())
+        places = np.minimum(grams.searchsorted(codes), len(grams) - 1)
+        known = grams[places] == codes
+        places, owners = places[known], owners[known]
+        summed = np.column_stack([np.bincount(owners, own[places], len(texts)) for own in parts])
+        return pa.FixedSizeListArray.from_arrays(summed.ravel(), width).cast(pa.list_(pa.float64()))
+
+    return with_computed(posts, sums=F.arrow_udf(sums, "array<double>")("text"))
+
+
+def _sum_by_join(posts: DataFrame, evidence: DataFrame, width: int) -> DataFrame:
+    uses = with_character_runs(posts, F.col("text"), 3).groupBy("row_id", "gram").count()
+    lookup = evidence.withColumn("gram", fixed_width(F.col("gram")))
+    sums = F.array([F.sum(F.col("count") * F.get("parts", place)) for place in range(width)])
+    return join_lookup(uses, lookup, ["gram"], "left").groupBy("row_id").agg(sums.alias("sums"))
+
+
+def _trigram_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of three code points as one number that sorts as they do, and the text it is in."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+    owners = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    in_one_text = owners[:-2] == owners[2:]
+    codes = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+    return codes[in_one_text], owners[2:][in_one_text]
+
+
 def _is_long_enough() -> Column:
     return F.length(trim(F.col("content"))) >= MIN_CODE_POINTS
 

@@ -28,11 +28,12 @@ _CANCELLED_OUT = 1e-9
 
 
 def rule_entries(lexicon: DataFrame) -> DataFrame:
-    """The lexicon as a word list of (valence, boost, factor), for `with_rule_score`."""
+    """The lexicon as a word list of (valence, boost, factor, can_shout), for `with_rule_score`."""
     entry = F.struct(
         F.nullif("valence", F.lit(0.0)).alias("valence"),
         "boost",
         F.when(F.col("negates"), NEGATION_FACTOR).alias("factor"),
+        F.lit(True).alias("can_shout"),
     )
     return lexicon.select(F.col("term").alias("word"), entry.alias("entry"))
 
@@ -136,9 +137,10 @@ def _values_in_context(text: Column, tokens: Column, entries: Column) -> Column:
     def value(is_mixed_case: Column, entry: Column, at: Column) -> Column:
         token, valence = F.get(tokens, at), entry["valence"]
         before = [F.get(entries, at - step) for step in range(1, len(BOOST_BY_DISTANCE) + 1)]
+        shouts = entry["can_shout"] & is_mixed_case & (F.upper(token) == token)
         emphasis = sum(
             (F.zeroifnull(other["boost"]) * fade for other, fade in zip(before, BOOST_BY_DISTANCE)),
-            F.when(is_mixed_case & (F.upper(token) == token), CAPITALS_EMPHASIS).otherwise(0.0),
+            F.when(shouts, CAPITALS_EMPHASIS).otherwise(0.0),
         )
         factors = (F.coalesce(other["factor"], F.lit(1.0)) for other in before)
         adjusted = math.prod(factors, start=valence + F.signum(valence) * emphasis)

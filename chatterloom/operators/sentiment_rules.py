@@ -1,4 +1,4 @@
-"""The complete rule-based score: the production score plus the rules that need built-in lists.
+"""The complete rule-based score: the production score plus the rules for whole expressions.
 
 Idioms, emoticons, emoji and special negations are cut out as single tokens and given entries of
 their own, so the ordinary rules for boosts and negation apply to them. The rules follow Hutto and
@@ -6,6 +6,7 @@ Gilbert's paper on rule-based sentiment in social media (ICWSM 2014).
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from chatterloom.functions.columns import let
 from chatterloom.functions.text import count_of
 from chatterloom.functions.tokens import SENTIMENT_TOKEN
 from chatterloom.operators import sentiment
+from chatterloom.operators.joins import union_all
 from chatterloom.sources.tables import small_table
 
-# Valences on the lexicon's scale of -4 to 4. A term in the user's lexicon takes precedence.
+# Valences on the lexicon's scale of -4 to 4. The user's own lists add to these and override them.
 IDIOMS = {
     "the bomb": 3.0,
     "to die for": 3.0,
@@ -90,38 +92,73 @@ BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
 # Two or three question marks add this much each; four or more add the maximum.
 QUESTION_EMPHASIS, MAX_QUESTION_EMPHASIS = 0.18, 0.96
 
-
-def with_full_compound(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text") -> DataFrame:
-    """Add `hits` and `compound`. Where no extra rule applies, they equal the production score."""
-    cased = F.col(text)
+# Terms other than single words become one pattern, which is tried at the start of every token.
+MAX_EXPRESSIONS = 20_000
+
+_WORD = rf"^{SENTIMENT_TOKEN}\z"
+_WORDS = rf"^{SENTIMENT_TOKEN}(?:[ -]{SENTIMENT_TOKEN})*\z"
+
+
+def with_full_compound(
+    texts: DataFrame,
+    lexicon: DataFrame,
+    text: str = "cased_text",
+    expressions: DataFrame | None = None,
+) -> DataFrame:
+    """Add `hits` and `compound`. Where no extra rule applies, they equal the production score.
+
+    Idioms, emoticons and emoji come from the lexicon, from `expressions` (term, kind, valence) and
+    from the built-in lists, in that order of precedence. The longest that fits is taken, and one of
+    valence 0, like 'good morning', only keeps its words from counting. Capitals strengthen words
+    and idioms, but not emoticons or emoji.
+    """
+    entries, cased = _entries(lexicon, expressions), F.col(text)
+    listed = entries.where(~F.col("word").rlike(_WORD)).select("word").head(MAX_EXPRESSIONS + 1)
+    if len(listed) > MAX_EXPRESSIONS:
+        raise ValueError(f"The lists have over {MAX_EXPRESSIONS} idioms, emoticons and emoji.")
+    pattern = _token_pattern(term for (term,) in listed if term.strip())
     emphasis = sentiment.exclamation_emphasis(cased) + _question_emphasis(cased)
-    return sentiment.with_rule_score(
-        texts, _entries(lexicon), cased, emphasis, _token_pattern(), _weighed_by_contrast
-    )
+    return sentiment.with_rule_score(texts, entries, cased, emphasis, pattern, _weighed_by_contrast)
 
 
-def _token_pattern() -> str:
-    def any_of(terms) -> str:
-        return "(?i:" + "|".join(map(re.escape, sorted(terms, key=len, reverse=True))) + ")"
+def _token_pattern(expressions: Iterable[str]) -> str:
+    """An expression with a letter or digit can't be part of a word: 'x<3' holds no heart."""
+    character = SENTIMENT_TOKEN.removesuffix("+")
 
-    ends_here = f"(?!{SENTIMENT_TOKEN})"
-    phrases = any_of([*IDIOMS, *BOOSTS, *FACTORS]) + ends_here
-    emoticons = any_of(EMOTICONS) + ends_here + "(?!/)"
-    return "|".join([phrases, SENTIMENT_TOKEN, emoticons, any_of(EMOJI)])
+    def rest_of(term: str) -> str:
+        before = f"(?<!{character}.)" if re.search(r"\w", term) else ""
+        after = f"(?!{character})" if re.search(r"\w$", term) else ""
+        in_address = f"(?!/|{character})" if term.endswith("/") else ""
+        return f"{before}{re.escape(term[1:])}{after}{in_address}"
 
+    by_start: dict[str, list[str]] = {}
+    for term in sorted(expressions, key=lambda own: (-len(own), own)):
+        by_start.setdefault(term[0], []).append(rest_of(term))
+    options = (f"{re.escape(start)}(?:{'|'.join(rests)})" for start, rests in by_start.items())
+    return f"(?iu:{'|'.join(options)})|{SENTIMENT_TOKEN}"
 
-def _entries(lexicon: DataFrame) -> DataFrame:
+
+def _entries(lexicon: DataFrame, expressions: DataFrame | None) -> DataFrame:
     valences = {**IDIOMS, **EMOTICONS, **EMOJI}
     built_in = small_table(
         lexicon.sparkSession,
         [
-            (word, (valences.get(word), BOOSTS.get(word), FACTORS.get(word)))
+            (word, valences.get(word), BOOSTS.get(word), FACTORS.get(word))
             for word in {**valences, **BOOSTS, **FACTORS}
         ],
-        "word string, entry struct<valence: double, boost: double, factor: double>",
+        "word string, valence double, boost double, factor double",
+    )
+    lists = [sentiment.rule_entries(lexicon).select("word", "entry.*"), built_in]
+    if expressions is not None:
+        own = "term AS word", "nullif(valence, 0) AS valence", "kind = 'idiom' AS can_shout"
+        lists.insert(1, expressions.selectExpr(*own))
+    can_shout = F.coalesce("can_shout", F.lit(True)) & F.col("word").rlike(_WORDS)
+    entry = F.struct("valence", "boost", "factor", can_shout.alias("can_shout"))
+    return (
+        union_all(own.withColumn("rank", F.lit(rank)) for rank, own in enumerate(lists))
+        .groupBy("word")
+        .agg(F.min_by(entry, "rank").alias("entry"))
     )
-    own = sentiment.rule_entries(lexicon)
-    return own.unionByName(built_in.join(own, "word", "left_anti"))
 
 
 def _weighed_by_contrast(tokens: Column, values: Column) -> Column:

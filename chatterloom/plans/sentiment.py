@@ -10,7 +10,7 @@ from chatterloom.models.vocabulary import SENTIMENT_TERMS
 from chatterloom.operators import evaluation, sampling, sentiment, terms
 from chatterloom.operators.language import english
 from chatterloom.operators.sentiment_rules import with_full_compound
-from chatterloom.operators.text import with_classifier_tokens
+from chatterloom.operators.text import non_blank, with_classifier_tokens, with_modelling_text
 from chatterloom.plans.inputs import Inputs
 from chatterloom.sources.schemas import SHORT
 from chatterloom.sources.scratch import checkpointed
@@ -27,8 +27,13 @@ def lexicon_compound(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's score, also heeding contrast, idioms, emoticons, emoji and question marks."""
     inputs = Inputs(spark, data_dir)
-    scored = with_full_compound(inputs.texts(), inputs.lists.lexicon)
-    return scored.select("row_id", "hits", "compound")
+    return _by_full_rules(inputs, inputs.texts())
+
+
+def reaction_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same score for each non-blank reaction: short replies, where those rules matter most."""
+    inputs = Inputs(spark, data_dir)
+    return _by_full_rules(inputs, with_modelling_text(non_blank(inputs.read_spread("reactions"))))
 
 
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +101,7 @@ def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a logistic regression of all examples, and label the posts with the loaded copy."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    examples = with_classifier_tokens(checkpointed(inputs.examples()), "post_text")
+    examples = checkpointed(with_classifier_tokens(inputs.examples(), "post_text"))
     with warehouse.release() as release:
         TrainingSet.of(examples).train(classifiers.LOGISTIC_REGRESSION).save(release)
     scored = job.score_posts(warehouse.snapshot(), inputs.spread_posts())
@@ -141,6 +146,13 @@ def gold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         return job.evaluate_on_gold(release, sheets, inputs.lists.lexicon)
 
 
+def _by_full_rules(inputs: Inputs, texts: DataFrame) -> DataFrame:
+    name = "sentiment_expressions"
+    expressions = inputs.read(name) if inputs.has(name) else None
+    scored = with_full_compound(texts, inputs.lists.lexicon, expressions=expressions)
+    return scored.select("row_id", "hits", "compound")
+
+
 def _train_and_predict(inputs: Inputs, name: str) -> DataFrame:
     split = job.split_examples(inputs.examples())
     model = TrainingSet.of(job.part_of(split, sampling.TRAIN)).train(name)

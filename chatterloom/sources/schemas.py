@@ -165,6 +165,7 @@ TABLES: Mapping[str, Columns] = {
         "content": "string",
         "gold_label": "string",
     },
+    "reactions": {"row_id": "bigint", "content": "string"},
     "tracked_keywords": {"keyword": "string", "priority": "bigint"},
     "sentiment_lexicon": {
         "term": "string",
@@ -174,6 +175,7 @@ TABLES: Mapping[str, Columns] = {
         "boost": "double",
         "negates": "boolean",
     },
+    "sentiment_expressions": {"term": "string", "kind": "string", "valence": "double"},
     "stop_words": {"word": "string", "list_name": "string"},
     "language_cues": {"word": "string", "lang": "string", "weight": "bigint"},
 }
@@ -181,5 +183,6 @@ TABLES: Mapping[str, Columns] = {
 UNIQUE_KEYS: Mapping[str, tuple[str, ...]] = {
     **{source.table: ("row_id",) for source in SOURCES},
     "posts": ("row_id",),
+    "reactions": ("row_id",),
     "csv_exports": ("file_id",),
 }

@@ -1,14 +1,22 @@
 """Language, sentiment and keywords of made-up posts, with short and with long word lists."""
 
 import math
+import re
 
 import pytest
 
-from chatterloom.operators import joins, keywords, language, sentiment, terms
+from chatterloom.operators import joins, keywords, language, phrases, sentiment, terms
 from chatterloom.operators.features import with_post_features, with_sentiment
-from chatterloom.operators.sentiment_rules import with_full_compound
+from chatterloom.operators.sentiment_rules import (
+    BOOSTS,
+    CONTRAST_WORDS,
+    FACTORS,
+    IDIOMS,
+    with_full_compound,
+)
 from chatterloom.operators.text import with_modelling_text, with_topic_tokens
-from tests.support import by_key, tuples
+from chatterloom.plans import sentiment as queries
+from tests.support import by_key, rows_by_step, tuples
 
 # Texts with the sum that their score is squeezed from.
 RULE_SUMS = {
@@ -31,7 +39,13 @@ FULL_RULE_SUMS = {
     "not the bomb": 3 * -0.74,
     "the bombastic good": 2,
     "fine :) \N{THUMBS DOWN SIGN}": 2 - 1.8,
-    "HTTP://x note:day": 0,
+    "zzz :)": 2,
+    "zzz:) :D": 2 + 2.5,
+    "zzz \N{THUMBS DOWN SIGN}": -1.8,
+    "it is THE BOMB": 3.733,
+    "if x<3 then": 0,
+    "x <3": 2.5,
+    "HTTP://x note:day c:/x": 0,
     "never so good": 2 * 1.25,
     "the least good": 2 * -0.74,
     "at least good": 2,
@@ -47,6 +61,8 @@ def any_list_size(request, monkeypatch):
     if request.param == "joined":
         monkeypatch.setattr(joins, "INLINE_WORDS", 1)
         monkeypatch.setattr(keywords, "INLINE_KEYWORDS", 1)
+        monkeypatch.setattr(phrases, "CHARACTERS_PER_PASS", 10)
+        monkeypatch.setattr(language, "SHIPPED_PROFILE_CELLS", 1)
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +86,41 @@ def test_full_rules_extend_the_production_score(texts, lists):
     assert by_key(scored, "content", "compound") == squeezed(RULE_SUMS | FULL_RULE_SUMS)
 
 
+def test_own_lists_add_and_override_idioms_emoticons_and_emoji(texts, table):
+    hundred, thumb = "\N{HUNDRED POINTS SYMBOL}", "\N{THUMBS UP SIGN}"
+    toned = thumb + "\N{EMOJI MODIFIER FITZPATRICK TYPE-4}"
+    own = {"break a leg": 1.5, "=)": 1.25, hundred: 2.25, "good": 2.0}
+    lexicon = table("sentiment_lexicon", *({"term": t, "valence": v} for t, v in own.items()))
+    listed = [("=)", "emoticon", 3.0), ("xd", "emoticon", 1.4), (toned, "emoji", 0.5)]
+    listed += [("good morning", "idiom", 0.0), (":)", "emoticon", 0.25)]
+    expressions = table(
+        "sentiment_expressions", *(dict(zip(("term", "kind", "valence"), row)) for row in listed)
+    )
+    sums = {f"so {term}": valence for term, valence in own.items()}
+    sums |= {"so XD": 1.4, f"so{toned}{thumb}": 0.5 + 1.8, "Good morning :)": 0.25}
+    scored = with_full_compound(texts(sums), lexicon, expressions=expressions)
+    assert by_key(scored, "content", "compound") == squeezed(sums)
+
+
+def test_the_full_rule_queries_differ_from_the_production_score_only_by_their_rules(dataset):
+    dataset.start([queries.full_rule_sentiment, queries.lexicon_compound, queries.reaction_sentiment])
+    full, plain, reactions = (
+        {row["row_id"]: row["compound"] for row in dataset.rows(query)}
+        for query in (queries.full_rule_sentiment, queries.lexicon_compound, queries.reaction_sentiment)
+    )
+    assert full.keys() == plain.keys() and full != plain
+    valences = {row["term"]: row["valence"] for row in dataset.sql("FROM sentiment_expressions")}
+    cues = [*valences, *IDIOMS, *BOOSTS, *FACTORS, *CONTRAST_WORDS]
+    may_differ = re.compile("|".join(["[^a-z .,!]", *map(re.escape, cues)]))
+    posts = dataset.sql("SELECT row_id, lower(content) AS text FROM posts WHERE trim(content) <> ''")
+    simple = [row["row_id"] for row in posts if not may_differ.search(re.sub(" +", " ", row["text"]))]
+    assert simple and all(full[row_id] == plain[row_id] for row_id in simple)
+
+    alone = dataset.sql("FROM reactions SEMI JOIN sentiment_expressions ON content = term")
+    scores = {row["content"]: reactions[row["row_id"]] for row in alone}
+    assert scores and scores == squeezed({term: valences[term] for term in scores})
+
+
 def test_polarity_skips_missing_subjectivities(any_list_size, texts, lists):
     scored = sentiment.with_polarity(
         texts(["not GOOD plain bad bad", "bad", "none"]), lists.lexicon
@@ -137,7 +188,7 @@ def test_keywords_match_whole_words_in_list_order(any_list_size, frame):
     assert by_key(keywords.with_keyword(posts, "text", tracked), "text", "keyword") == expected
 
 
-def test_trigram_detection_ignores_grams_that_no_language_has(frame, texts):
+def test_trigram_detection_ignores_grams_that_no_language_has(any_list_size, frame, texts):
     labelled = frame("lang string, text string", ("en", "THE"), ("de", "derer"), ("und", "xyz"))
     profiles = language.trigram_profiles(labelled, "text")
     posts = texts(["the the xyz", "der", "xyz", "&#;"])
@@ -149,3 +200,9 @@ def test_trigram_detection_ignores_grams_that_no_language_has(frame, texts):
     ]
     untrained = language.detect_by_trigrams(posts, profiles.limit(0))
     assert {row.lang for row in untrained.collect()} == {"unknown"}
+
+
+def test_trigram_detection_scores_posts_where_they_lie(frame, texts):
+    profiles = language.trigram_profiles(frame("lang string, text string", ("en", "the")), "text")
+    detected = language.detect_by_trigrams(texts(["the " * 500] * 4), profiles)
+    assert max(rows_by_step(detected).values()) == 4
