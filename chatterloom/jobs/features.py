@@ -1,27 +1,29 @@
 """The feature mart: one row per post, rebuilt in full or updated with a batch of posts."""
 
 import logging
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chatterloom.functions.dates import week_of
+from chatterloom.functions.labels import SENTIMENT_LABELS, UNDETERMINED
 from chatterloom.jobs import topics
 from chatterloom.models.topics import TOPIC_COUNTS
 from chatterloom.operators import engagement
 from chatterloom.operators.features import numbered_posts, with_post_features
-from chatterloom.operators.joins import fits_broadcast, matching_rows
+from chatterloom.operators.joins import fits_broadcast, union_all
 from chatterloom.operators.text import with_topic_tokens
 from chatterloom.sources.scratch import staged
 from chatterloom.sources.tables import WordLists
-from chatterloom.sources.warehouse import Release
+from chatterloom.sources.warehouse import Release, Snapshot
 
 log = logging.getLogger(__name__)
 
 MART = "feature_mart"
-ROLLING_MART = "rolling_mart"
+ROLLING_FEATURES = "rolling_mart/features"
+ROLLING_RANKS = "rolling_mart/ranks"
 
 MART_COLUMNS = (
     *("row_id", "post_id", "platform", "keyword", "author", "published_date", "content"),
@@ -36,6 +38,7 @@ MART_COLUMNS = (
 )
 
 _PREVIOUS = {"previous_pct": "engagement_pct", "previous_tier": "engagement_tier"}
+_RANKED = ("row_id", "platform", "engagement_score")
 
 
 @dataclass(frozen=True)
@@ -59,41 +62,62 @@ def build_mart(
     texts = staged(with_topic_tokens(featured, lists.stop_words))
     model = topics.select_and_publish(release, texts, topic_counts)
     complete = engagement.with_engagement(model.assign(texts), population=texts)
-    mart = release.replace(MART, complete.select(*MART_COLUMNS))
 
-    labels, tiers = Counter(), Counter()
-    for label, tier, count in mart.groupBy("sentiment_label", "engagement_tier").count().collect():
-        labels[label] += count
-        tiers[tier] += count
-    report = MartReport(posts.count() - labels.total(), dict(labels), dict(tiers))
+    labels, tiers = Observation(), Observation()
+    mart = (
+        complete.select(*MART_COLUMNS)
+        .observe(labels, *_counts("sentiment_label", (*SENTIMENT_LABELS, UNDETERMINED)))
+        .observe(tiers, *_counts("engagement_tier", engagement.TIERS))
+    )
+    release.replace(MART, mart)
+    report = MartReport(posts.count() - sum(labels.get.values()), labels.get, tiers.get)
     log.info("Built the mart: %s", report)
     return report
 
 
-def merge_posts(release: Release, batch: DataFrame, table: str = ROLLING_MART) -> DataFrame:
-    """Merge featured posts by `row_id` into a table, created if absent, and return it as stored.
+def merge_posts(release: Release, batch: DataFrame) -> DataFrame:
+    """Merge featured posts by `row_id` into the rolling mart, created if absent, and return it.
 
-    The batch has `platform`, `engagement_score` and any per-post features. Stored posts keep those,
-    but their engagement is ranked anew because the batch shifts it. `inserted`, `previous_pct` and
-    `previous_tier` tell what this merge changed.
+    The batch has `platform`, `engagement_score`, `published_date` and any per-post features. These
+    are stored by week, and only the weeks that the batch touches are rewritten. The batch shifts
+    everyone's engagement ranks, so those are kept in a narrow table of their own. `inserted`,
+    `previous_pct` and `previous_tier` tell what this merge changed.
     """
-    batch = staged(batch)
-    if release.has(table):
-        merged = _overlay(release.read(table), batch)
+    # A week goes by the number of its Monday. Undated posts take 0, which is a Thursday.
+    week = F.coalesce(F.unix_date(week_of("published_date")), F.lit(0))
+    features = batch = staged(batch)
+    scores = batch.select(*_RANKED, week.alias("week"))
+    if release.has(ROLLING_RANKS):
+        previous = [F.col(current).alias(name) for name, current in _PREVIOUS.items()]
+        stored = release.read(ROLLING_RANKS).select(*scores.columns, *previous)
+        ids = batch.select("row_id")
+        ids = F.broadcast(ids) if fits_broadcast(ids) else ids
+        replaced = stored.join(ids, "row_id", "left_semi")
+        weeks = _weeks(union_all([scores, replaced]))
+        neighbours = release.read_parts(ROLLING_FEATURES, weeks).join(ids, "row_id", "left_anti")
+        features = batch.unionByName(neighbours)
+        scores = scores.join(replaced.select("row_id", *_PREVIOUS), "row_id", "left")
+        scores = scores.unionByName(stored.join(ids, "row_id", "left_anti"))
     else:
-        merged = batch.withColumn("previous_pct", F.lit(None).cast("double"))
-        merged = merged.withColumn("previous_tier", F.lit(None).cast("string"))
-    ranked = engagement.with_engagement(merged).withColumn("inserted", F.isnull("previous_tier"))
-    columns = [*batch.columns, *engagement.FEATURES, "inserted", *_PREVIOUS]
-    return release.replace(table, ranked.select(*columns))
-
-
-def _overlay(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows with those of the batch in their place. A small batch leaves them unshuffled."""
-    previous = [F.col(current).alias(name) for name, current in _PREVIOUS.items()]
-    ids = batch.select("row_id")
-    untouched = stored.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "row_id", "left_anti")
-    replaced = matching_rows(stored.select("row_id", *previous), batch, ["row_id"])
-    return untouched.select(*batch.columns, *previous).unionByName(
-        batch.join(replaced, "row_id", "left")
-    )
+        weeks = _weeks(scores)
+        scores = scores.withColumn("previous_pct", F.lit(None).cast("double"))
+        scores = scores.withColumn("previous_tier", F.lit(None).cast("string"))
+    release.replace_parts(ROLLING_FEATURES, features, week, weeks)
+    ranked = engagement.with_engagement(scores).select(*scores.columns, *engagement.FEATURES)
+    release.replace(ROLLING_RANKS, ranked)
+    return read_rolling_mart(release)
+
+
+def read_rolling_mart(snapshot: Snapshot) -> DataFrame:
+    """Each merged post with its features and its current ranks."""
+    inserted = F.isnull("previous_tier").alias("inserted")
+    ranks = snapshot.read(ROLLING_RANKS).select("row_id", *engagement.FEATURES, inserted, *_PREVIOUS)
+    return snapshot.read(ROLLING_FEATURES).join(ranks, "row_id")
+
+
+def _weeks(rows: DataFrame) -> set[int]:
+    return {week for (week,) in rows.select("week").distinct().collect()}
+
+
+def _counts(column: str, values: Iterable[str]) -> list[Column]:
+    return [F.count_if(F.col(column) == value).alias(value) for value in values]

@@ -24,7 +24,8 @@ _RESULTS_BY_TASK = {"sentiment": sentiment.LEADERBOARD, "topic": topics.EVALUATI
 
 def store_features(release: Release, featured: DataFrame) -> DataFrame:
     """Replace the table that lookups read. The posts are read twice, so should be stored ones."""
-    return release.replace(POST_FEATURES, search.arrange_features(featured), search.FEATURE_FOLDERS)
+    arranged, options = search.arrange_features(featured), search.page_options(featured.count())
+    return release.replace(POST_FEATURES, arranged, search.FEATURE_FOLDERS, **options)
 
 
 def store_index(release: Release, texts: DataFrame) -> DataFrame:

@@ -1,36 +1,44 @@
 """Retrieval: file layouts that let Spark skip most of a stored table, and lookups that use them.
 
-Folders are named after hash buckets rather than values, which bounds their number and keeps any
-value intact. Within a folder, sorted rows let Parquet skip files, row groups and pages.
+Folders are few and coarse: months for the posts, hash buckets for the tokens. Within a folder, files
+hold sorted ranges, so that Parquet's statistics rule out files, row groups and pages.
 """
 
+import operator
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from datetime import date
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.functions.batches import invert
-from chatterloom.functions.columns import bucket_of, constant, dictionary
-from chatterloom.functions.tokens import matches, search_tokens
+from chatterloom.functions.columns import bucket_of, constant, dictionary, with_computed
+from chatterloom.functions.tokens import search_tokens
 from chatterloom.operators.joins import join_lookup
+from chatterloom.operators.phrases import with_contained
+from chatterloom.sources.scratch import checkpointed
 
 INDEXED_FIELDS = ("clean_text", "keyword", "platform")
 INDEX_FOLDERS = ("field", "token_bucket")
-FEATURE_FOLDERS = ("platform_bucket", "keyword_bucket")
+FEATURE_FOLDERS = ("published_month",)
+# Posts are sorted by these. Facets with fewer values come first, which keeps the runs of all long.
 FACETS = (
     "platform",
-    "keyword",
-    "sentiment_label",
     "engagement_tier",
+    "sentiment_label",
     "dominant_topic_id",
+    "keyword",
     "published_date",
 )
 INLINE_PHRASES = 1_000
+SCANNED_PHRASES = 100
 
 _BUCKETS = 16
+_PAGES = 4_000
+_PAGE_ROWS = (16, 20_000)
 _HIT = ("search_phrase", "row_id", "platform")
 _POSTING_LISTS = """
     field string, token string,
@@ -43,11 +51,20 @@ def arrange_features(features: DataFrame) -> DataFrame:
 
     Ranges that end in `row_id` give files of even size however common one platform or keyword is.
     """
-    buckets = {
-        f"{name}_bucket": bucket_of(F.col(name), _BUCKETS) for name in ("platform", "keyword")
-    }
-    order = [*FEATURE_FOLDERS, *(name for name in FACETS if name in features.columns), "row_id"]
-    return features.withColumns(buckets).repartitionByRange(*order).sortWithinPartitions(*order)
+    by_month = features.withColumn("published_month", F.trunc("published_date", "month"))
+    keys = {name: [F.col(name)] for name in FACETS if name in features.columns}
+    if {"dominant_topic_id", "keyword"} <= keys.keys():
+        # Keywords run backwards under every other topic, so no page spans from last to first.
+        forwards = F.when(F.col("dominant_topic_id") % 2 == 0, F.col("keyword"))
+        keys["keyword"] = [forwards, F.desc("keyword")]
+    order = [*FEATURE_FOLDERS, *chain.from_iterable(keys.values()), "row_id"]
+    return by_month.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def page_options(posts: int) -> dict[str, int]:
+    """Writer options by which even a small store has enough pages for a lookup to skip most."""
+    fewest, most = _PAGE_ROWS
+    return {"parquet.page.row.count.limit": min(max(posts // _PAGES, fewest), most)}
 
 
 def look_up(
@@ -59,12 +76,12 @@ def look_up(
     """The posts that have the given facet values and were published in an inclusive range."""
     for name, value in facets.items():
         features = features.where(F.col(name).eqNullSafe(value))
-        if f"{name}_bucket" in features.columns:
-            features = features.where(F.col(f"{name}_bucket") == bucket_of(F.lit(value), _BUCKETS))
-    if since is not None:
-        features = features.where(F.col("published_date") >= since)
-    if until is not None:
-        features = features.where(F.col("published_date") <= until)
+    for limit, within in ((since, operator.ge), (until, operator.le)):
+        if limit is not None:
+            features = features.where(within(F.col("published_date"), limit))
+            if "published_month" in features.columns:
+                month = F.trunc(F.lit(limit), "month")
+                features = features.where(within(F.col("published_month"), month))
     return features.drop(*FEATURE_FOLDERS)
 
 
@@ -72,16 +89,22 @@ def build_index(texts: DataFrame) -> DataFrame:
     """The positional inverted index of the posts, to be written in folders by `INDEX_FOLDERS`.
 
     A row lists one token's postings in one batch of posts, so only lists are shuffled and sorted,
-    and none grows without bound. Rebalancing splits a very common token over many files.
-    Postings carry platform and keyword, so that hits need no join back to the posts.
+    and none grows without bound. A token's lists lie together in one file, or in neighbouring files
+    if it is very common. Postings carry platform and keyword, so hits need no join to the posts.
     """
     tokens = [search_tokens(F.col(field)).alias(f"{field}_tokens") for field in INDEXED_FIELDS]
     lists = (
         texts.select("row_id", "platform", "keyword", *tokens)
         .mapInArrow(_posting_lists, _POSTING_LISTS)
-        .withColumn("token_bucket", bucket_of(F.col("token"), _BUCKETS))
+        .withColumn("token_bucket", token_bucket(F.col("token")))
     )
-    return lists.hint("rebalance", *INDEX_FOLDERS).sortWithinPartitions(*INDEX_FOLDERS, "token")
+    order, spread = [*INDEX_FOLDERS, "token"], F.get("postings", 0)["row_id"]
+    return checkpointed(lists).repartitionByRange(*order, spread).sortWithinPartitions(*order)
+
+
+def token_bucket(token: Column) -> Column:
+    """The folder of the index that holds a token."""
+    return bucket_of(token, _BUCKETS)
 
 
 def entries(index: DataFrame) -> DataFrame:
@@ -119,14 +142,10 @@ def compare_matching(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         F.lower(phrase).alias("substring"),
         F.when(F.size(search_tokens(phrase)) > 0, spaced_tokens(phrase)).alias("spaced_phrase"),
     )
-    haystacks = texts.select("clean_text", spaced_tokens(F.col("clean_text")).alias("spaced_text"))
-    outcomes = _candidates(haystacks, needles).select(
-        "search_phrase",
-        F.contains("spaced_text", "spaced_phrase").alias("by_token"),
-        F.contains("clean_text", "substring").alias("by_substring"),
-    )
+    haystacks = with_computed(texts.select("clean_text"), spaced_text=spaced_tokens(F.col("clean_text")))
     return (
-        outcomes.unionByName(phrases, allowMissingColumns=True)
+        matching_pairs(haystacks, needles)
+        .unionByName(phrases, allowMissingColumns=True)
         .groupBy("search_phrase")
         .agg(
             F.count_if("by_token").alias("token_posts"),
@@ -143,7 +162,7 @@ def _entries_for(lists: DataFrame, phrases: Mapping[str, list[str]]) -> DataFram
         for step, token in enumerate(tokens):
             uses[token].append({"search_phrase": phrase, "length": len(tokens), "step": step})
     uses_of = dictionary(uses, "array<struct<search_phrase: string, length: int, step: int>>")
-    buckets = [bucket_of(F.lit(token), _BUCKETS) for token in uses]
+    buckets = [token_bucket(F.lit(token)) for token in uses]
     wanted = lists.where(F.col("token_bucket").isin(buckets) & F.col("token").isin(list(uses)))
     return entries(wanted).select("*", F.inline(uses_of(F.col("token"))))
 
@@ -170,17 +189,34 @@ def _posting_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"field": fields, "token": tokens, "postings": postings})
 
 
-def _candidates(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
-    """Try a short list on every text; join a long one on a character that every hit must have."""
-    listed = needles.head(INLINE_PHRASES + 1)
-    if len(listed) <= INLINE_PHRASES:
-        rows = [row.asDict() for row in listed]
-        literal = constant(rows, f"array<{needles.schema.simpleString()}>")
-        return haystacks.select("*", F.inline(literal))
-    certain = F.coalesce(F.get(search_tokens(F.col("substring")), 0), "substring")
-    characters = F.array_distinct(F.array_append(matches(F.col("clean_text"), "(?s)."), ""))
-    return join_lookup(
-        haystacks.withColumn("character", F.explode(characters)),
-        needles.withColumn("character", F.left(certain, F.lit(1))),
-        ["character"],
+def matching_pairs(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
+    """A row for each text and phrase that match `by_token`, `by_substring` or both, and no others.
+
+    A short list is tried within the row. For a long one an automaton names the matches, which are
+    then joined to their phrases.
+    """
+    listed = needles.head(SCANNED_PHRASES + 1)
+    if len(listed) <= SCANNED_PHRASES:
+        literal = constant([row.asDict() for row in listed], f"array<{needles.schema.simpleString()}>")
+        outcomes = F.transform(
+            literal,
+            lambda needle: F.struct(
+                needle["search_phrase"].alias("search_phrase"),
+                F.contains("spaced_text", needle["spaced_phrase"]).alias("by_token"),
+                F.contains("clean_text", needle["substring"]).alias("by_substring"),
+            ),
+        )
+        hits = F.filter(outcomes, lambda own: own["by_token"] | own["by_substring"])
+        return haystacks.select(F.inline(hits))
+
+    found = with_contained(haystacks, "whole", F.col("spaced_text"), needles.select("spaced_phrase"))
+    found = with_contained(found, "literal", F.col("clean_text"), needles.select("substring"))
+    keys = found.select("whole", "literal", F.explode(F.array_union("whole", "literal")).alias("key"))
+    own_keys = F.array_distinct(F.array("substring", "spaced_phrase"))
+    pairs = join_lookup(keys, needles.withColumn("key", F.explode(own_keys)), ["key"])
+    by_token = F.array_contains("whole", F.col("spaced_phrase"))
+    by_substring = F.array_contains("literal", F.col("substring"))
+    deciding_key = F.when(by_substring, F.col("substring")).when(by_token, F.col("spaced_phrase"))
+    return pairs.where(F.col("key") == deciding_key).select(
+        "search_phrase", by_token.alias("by_token"), by_substring.alias("by_substring")
     )

@@ -1,11 +1,17 @@
-"""The feature mart, built in full and updated with a batch."""
+"""The feature mart, built in full, updated with a batch and handed over."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterloom.jobs import features
+from chatterloom.jobs import clean, export, features
+from chatterloom.operators.joins import union_all
+from chatterloom.operators.tallies import TOPIC
 from chatterloom.operators.trends import days_before
 from chatterloom.plans.inputs import Inputs
+from chatterloom.session import concurrently
+from chatterloom.sources.schemas import SOURCES
 from chatterloom.sources.warehouse import Warehouse
 
 
@@ -27,7 +33,24 @@ def upsert_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     for in_batch in (older, recent):
         with warehouse.release() as release:
             features.merge_posts(release, scored.where(in_batch))
-    return warehouse.read(features.ROLLING_MART).select(
+    return features.read_rolling_mart(warehouse.snapshot()).select(
         *("row_id", "platform", "sentiment_label", "engagement_pct", "engagement_tier"),
         *("inserted", "previous_pct", "previous_tier"),
     )
+
+
+def export_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the cleaned sources and the mart as CSV, and describe each column from the files.
+
+    The topic columns are exported too, but depend on the fitted model and are not described.
+    """
+    inputs = Inputs(spark, data_dir)
+    with inputs.release() as stored:
+        jobs = [partial(clean.clean_source, stored, own, inputs.read(own.table)) for own in SOURCES]
+        jobs.append(partial(features.build_mart, stored, inputs.read("posts"), inputs.lists))
+        concurrently(spark, jobs)
+    tables = [*(clean.cleaned_name(own.platform) for own in SOURCES), features.MART]
+    with inputs.release() as exports:
+        names = concurrently(spark, [partial(export.export_table, stored, t, exports) for t in tables])
+    described = union_all(export.manifest(exports, name) for name in names)
+    return described.where(~F.col("column_name").isin(*TOPIC, "topic_weight"))

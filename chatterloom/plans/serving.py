@@ -1,17 +1,29 @@
 """The feature store, its lookups and its full-text search."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterloom.functions.labels import NEGATIVE, POSITIVE
 from chatterloom.jobs import features, serving
 from chatterloom.operators import search
+from chatterloom.operators.boolean_search import find_posts
 from chatterloom.operators.features import with_sentiment
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.trends import days_before
 from chatterloom.plans.inputs import Inputs
 from chatterloom.sources.scratch import staged
 
+SAVED_SEARCHES = (
+    "NIM",
+    "clean_text:verbalux NOT keyword:verbalux",
+    'platform:image AND (pric* OR "cash flow")',
+    "scam OR broken AND keyword:outreach NOT today",
+    'clean_text:("task rob"* OR Café) NOT (good OR great)',
+    'video AND erv AND rank* NOT "not good" NOT audit',
+)
+
 
 def load_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart, load the store, and summarise what it holds per platform and keyword."""
@@ -76,6 +88,17 @@ def fulltext_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search(_stored_index(inputs), _tracked_phrases(inputs))
 
 
+def fulltext_boolean_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SAVED_SEARCHES
+) -> DataFrame:
+    """The posts that each search expression finds in the stored index, by its number from 1."""
+    index = _stored_index(Inputs(spark, data_dir))
+    return union_all(
+        find_posts(index, expression).select(F.lit(number).alias("search_no"), "*")
+        for number, expression in enumerate(searches, start=1)
+    )
+
+
 def match_vs_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked keyword, how far a plain substring search differs from the search for words."""
     inputs = Inputs(spark, data_dir)

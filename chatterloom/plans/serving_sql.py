@@ -34,6 +34,34 @@ starts AS (
 SELECT search_phrase, row_id, platform, CAST(count(*) AS INTEGER) AS hits
 FROM starts JOIN posts USING (row_id) GROUP BY ALL"""
 
+
+def _has(needle: str, *fields: str) -> str:
+    """Whether spaced-out tokens hold a needle, which lacks the last space if it is a prefix."""
+    tests = (f"contains({field}, ' {needle}')" for field in fields or ("said", "tag", "site"))
+    return f"({' OR '.join(tests)})"
+
+
+def _spaced(text: str) -> str:
+    return f"concat(' ', array_to_string({_tokens(text)}, ' '), ' ')"
+
+
+FULLTEXT_BOOLEAN_SEARCH = f"""
+SELECT search_no, row_id, platform, keyword FROM (
+    SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS search_no, unnest([
+        {_has("nim ")},
+        {_has("verbalux ", "said")} AND NOT {_has("verbalux ", "tag")},
+        {_has("image ", "site")} AND ({_has("pric")} OR {_has("cash flow ")}),
+        {_has("scam ")} OR {_has("broken ")} AND {_has("outreach ", "tag")} AND NOT {_has("today ")},
+        ({_has("task rob", "said")} OR {_has("café ", "said")})
+            AND NOT ({_has("good ")} OR {_has("great ")}),
+        {_has("video ")} AND {_has("erv ")} AND {_has("rank")}
+            AND NOT {_has("not good ")} AND NOT {_has("audit ")}]) AS found
+    FROM (
+        SELECT row_id, platform, keyword, {_spaced("clean_text")} AS said,
+            {_spaced("keyword")} AS tag, {_spaced("platform")} AS site
+        FROM posts JOIN ({MODELLING_TEXT}) USING (row_id)))
+WHERE found"""
+
 MATCH_VS_SUBSTRING = f"""
 WITH texts AS ({MODELLING_TEXT}), found AS (FROM ({FULLTEXT_SEARCH}) JOIN texts USING (row_id))
 SELECT keyword AS search_phrase,

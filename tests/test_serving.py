@@ -1,14 +1,14 @@
 """The feature store's layout, its full-text search, and merges into the mart."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from chatterloom.jobs import features, serving
 from chatterloom.operators import joins, search
+from chatterloom.operators.boolean_search import MalformedSearch, find_posts
 from chatterloom.sources.warehouse import Warehouse
-from tests.support import by_key, tuples
+from tests.support import by_key, rows_by_step, tuples
 
 POSTS = [
     (1, "video", "NIM", "task, robots: no no no", date(2025, 1, 1)),
@@ -17,6 +17,8 @@ POSTS = [
     (4, "image", "NIM", "", date(2025, 1, 3)),
 ]
 PHRASES = ["Task Robots", "no no", "NIM", "café", "++", "tool"]
+STORED_POSTS = 60_000
+MERGED = "row_id bigint, platform string, engagement_score bigint, published_date date"
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,7 @@ def store(spark, posts):
 def phrases(request, frame, monkeypatch):
     if request.param == "many":
         monkeypatch.setattr(search, "INLINE_PHRASES", 1)
+        monkeypatch.setattr(search, "SCANNED_PHRASES", 1)
     return frame("search_phrase string", *zip(PHRASES))
 
 
@@ -76,16 +79,83 @@ def test_lookups_compare_exactly(store, facets, found):
     assert tuples(search.look_up(store.read(serving.POST_FEATURES), **facets)) == found
 
 
-def test_lookups_and_searches_skip_most_of_the_store(store, frame, capsys):
-    search.look_up(store.read(serving.POST_FEATURES), keyword="NIM").explain("formatted")
-    phrase = frame("search_phrase string", ["no"])
-    search.search(store.read(serving.FULLTEXT_INDEX), phrase).explain("formatted")
-    plans = capsys.readouterr().out.splitlines()
-    lookup_folders, search_folders = (line for line in plans if line.startswith("PartitionFilters"))
-    lookup_rows, search_rows = (line for line in plans if line.startswith("PushedFilters"))
-    assert "keyword_bucket" in lookup_folders and "(keyword,NIM)" in lookup_rows
-    assert "token_bucket" in search_folders and "(token,no)" in search_rows
-    assert len(list(Path(*store.locations(serving.FULLTEXT_INDEX)).glob("field=*/*"))) > 5
+@pytest.fixture(scope="module")
+def large_store(spark):
+    """A store of posts whose facets are independent of each other, the hardest case for a layout."""
+    posts = spark.range(STORED_POSTS).selectExpr(
+        "id AS row_id",
+        "'p' || pmod(hash(id, 1), 3) AS platform",
+        "'k' || pmod(hash(id, 2), 12) AS keyword",
+        "'s' || pmod(hash(id, 3), 4) AS sentiment_label",
+        "'t' || pmod(hash(id, 4), 3) AS engagement_tier",
+        "pmod(hash(id, 5), 9) AS dominant_topic_id",
+        "date'2025-01-01' + pmod(hash(id, 6), 90) AS published_date",
+        "'common w' || pmod(hash(id, 7), 3000) AS clean_text",
+    )
+    with Warehouse.temporary(spark).release() as release:
+        release.replace(features.MART, posts)
+        serving.load_store(release)
+    return release
+
+
+@pytest.mark.parametrize(
+    "facets",
+    [
+        {"platform": "p1"},
+        {"keyword": "k7"},
+        {"sentiment_label": "s2"},
+        {"engagement_tier": "t1"},
+        {"dominant_topic_id": 4},
+        {"since": date(2025, 2, 14), "until": date(2025, 2, 14)},
+    ],
+)
+def test_a_lookup_by_any_facet_reads_less_than_half_of_the_store(large_store, facets):
+    found = search.look_up(large_store.read(serving.POST_FEATURES), **facets)
+    wanted = search.look_up(large_store.read(features.MART), **facets).count()
+    assert 0 < wanted == found.count() <= rows_by_step(found)["Scan parquet"] < STORED_POSTS / 2
+
+
+def test_a_search_reads_a_small_part_of_the_index(large_store, frame):
+    index = large_store.read(serving.FULLTEXT_INDEX)
+    for found in (search.search(index, frame("search_phrase string", ["w77"])), find_posts(index, "w77")):
+        assert 0 < rows_by_step(found)["Scan parquet"] < index.count() / 12
+
+
+@pytest.mark.parametrize("count", [search.SCANNED_PHRASES, 1_001])
+def test_comparing_searches_makes_rows_only_for_matches(spark, frame, count):
+    texts = spark.range(2_000).selectExpr("'some word' || id || 'x here' AS clean_text")
+    phrases = frame("search_phrase string", *([f"word{number}x"] for number in range(count)))
+    compared = search.compare_matching(texts, phrases)
+    assert max(rows_by_step(compared).values()) <= 2_002
+    assert {row[1:] for row in tuples(compared)} == {(1, 1, 1)}
+
+
+@pytest.mark.parametrize(
+    ("expression", "found"),
+    [
+        ("nim", [1, 2, 4]),
+        ("clean_text:NIM", [2]),
+        ('"task rob"* OR mini*', [1, 2]),
+        ('"no no no" NOT "no no no no"', [1]),
+        ("cafe OR task AND keyword:nim", [1, 3]),
+        ("(cafe OR task) AND keyword:nim", [1]),
+        ("nim NOT video NOT task", [4]),
+        ("nim NOT (video NOT minimal)", [2, 4]),
+        ("platform:(nim OR image) OR keyword:(platform:video)", [4]),
+        ('"nim video"', []),
+    ],
+)
+def test_search_expressions(store, expression, found):
+    posts = find_posts(store.read(serving.FULLTEXT_INDEX), expression)
+    assert tuples(posts) == [POSTS[row_id - 1][:3] for row_id in found]
+
+
+@pytest.mark.parametrize(
+    "expression", ["", "NOT a", "a AND", "a b", "(a", "a)", '"a', "*", "++", "author:a", "keyword:"]
+)
+def test_malformed_expressions_are_rejected(store, expression):
+    with pytest.raises(MalformedSearch):
+        find_posts(store.read(serving.FULLTEXT_INDEX), expression)
 
 
 def test_model_results_that_do_not_exist_are_skipped(store):
@@ -95,7 +165,7 @@ def test_model_results_that_do_not_exist_are_skipped(store):
 def test_a_merge_replaces_posts_ranks_all_anew_and_can_be_repeated(frame, warehouse, monkeypatch):
     def merge(*rows: tuple):
         with warehouse.release() as release:
-            batch = frame("row_id bigint, platform string, engagement_score bigint", *rows)
+            batch = frame(MERGED, *((*row, None) for row in rows))
             return features.merge_posts(release, batch)
 
     merge((1, "video", 5), (2, "video", 0))
@@ -112,3 +182,18 @@ def test_a_merge_replaces_posts_ranks_all_anew_and_can_be_repeated(frame, wareho
     for table in (merged, merge(*batch)):
         assert table.count() == 4
         assert by_key(table, "row_id", "engagement_pct") == {1: 0.25, 2: 0.5, 3: 0.875, 4: 0.875}
+
+
+def test_a_merge_rewrites_only_the_weeks_that_it_touches(frame, warehouse):
+    def merge(days: dict[int, int]) -> set[str]:
+        rows = [(row_id, "video", 1, date(2025, 3, day)) for row_id, day in days.items()]
+        with warehouse.release() as release:
+            features.merge_posts(release, frame(MERGED, *rows))
+        return set(release.locations(features.ROLLING_FEATURES))
+
+    assert merge({}) == set()
+    before, after = merge({1: 3, 2: 10, 3: 17, 4: 18}), merge({2: 19, 5: 24})
+    assert (len(before), len(after), len(before & after)) == (3, 3, 1)
+    days = by_key(features.read_rolling_mart(warehouse.snapshot()), "row_id", "published_date")
+    assert {row_id: own.day for row_id, own in days.items()} == {1: 3, 2: 19, 3: 17, 4: 18, 5: 24}
+    assert warehouse.read(features.ROLLING_FEATURES).count() == 5
