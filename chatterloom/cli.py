@@ -19,7 +19,9 @@ from chatterloom.functions.file_names import file_tags
 from chatterloom.jobs import (
     clean,
     daily,
+    export,
     features,
+    full_run,
     language,
     load_csv,
     profile,
@@ -31,7 +33,8 @@ from chatterloom.jobs import (
     weekly,
 )
 from chatterloom.operators import search
-from chatterloom.operators.cleaning import Cleaner
+from chatterloom.operators.boolean_search import MalformedSearch, find_posts
+from chatterloom.operators.cleaning import ARRIVAL, Cleaner
 from chatterloom.operators.features import with_post_features, with_sentiment
 from chatterloom.operators.pools import as_posts
 from chatterloom.operators.tallies import ALL_FACETS, POST_FACETS, shared_tally
@@ -39,8 +42,17 @@ from chatterloom.operators.text import non_blank
 from chatterloom.operators.trends import TREND_WEEKS, latest_day, recent
 from chatterloom.session import build_session
 from chatterloom.sources.csv_files import read_any
-from chatterloom.sources.schemas import COLLECTED_SOURCES, EDA_POOL, IMAGE, SHORT, SOURCES, VIDEO
-from chatterloom.sources.tables import Tables, small_table
+from chatterloom.sources.files import File
+from chatterloom.sources.schemas import (
+    COLLECTED_SOURCES,
+    EDA_POOL,
+    IMAGE,
+    SHORT,
+    SOURCES,
+    VIDEO,
+    Source,
+)
+from chatterloom.sources.tables import BYTES_PER_TRIGGER, Tables, small_table
 from chatterloom.sources.warehouse import MissingTable, Warehouse
 from chatterloom.streaming import ingest, trends
 
@@ -70,7 +82,7 @@ class Run:
         return self.tables.read_spread("posts")
 
     def short_posts(self) -> DataFrame:
-        return Cleaner(SHORT.roles).clean(self.tables.read(SHORT.table))
+        return Cleaner.of(SHORT).clean(self.tables.read(SHORT.table))
 
     def mart_tally(self) -> DataFrame:
         return shared_tally(self.warehouse.read(features.MART), *ALL_FACETS)
@@ -90,6 +102,10 @@ class Run:
             rows.show(truncate=60)
 
 
+def _source_of(table: DataFrame) -> Source | None:
+    return next((own for own in SOURCES if own.columns.keys() <= set(table.columns)), None)
+
+
 def _switch(description: str, default: bool = True) -> dict:
     return {"action": argparse.BooleanOptionalAction, "default": default, "help": description}
 
@@ -98,6 +114,7 @@ _OPTIONS = {
     "input": {"help": "a Parquet table, or a file or folder whose name ends in .csv"},
     "name": {},
     "phrases": {"nargs": "+"},
+    "expression": {"help": 'such as: platform:image AND (pric* OR "cash flow") NOT scam'},
     "job": {"choices": ["master", "pool", "refetches", "lateness", "volume", "sentiment"]},
     "--tables": {"required": True, "help": "folder of the input tables, each as NAME.parquet"},
     "--warehouse": {"required": True, "help": "folder of the published tables and reports"},
@@ -105,6 +122,11 @@ _OPTIONS = {
     "--pool": {"help": "read this pool of the warehouse instead of the input table 'posts'"},
     "--output": {"help": "write the rows to this new folder instead of showing them"},
     "--charset": {"default": "utf-8", "help": "charset of a CSV input"},
+    "--date-formats": {"nargs": "+", "default": (), "help": "such as DD.MM.YYYY, in order of trial"},
+    "--sheets": {"nargs": "+", "help": "filled CSV sheets; default: the table 'sentiment_gold'"},
+    "--to": {"required": True, "help": "folder of the exports, apart from the warehouse"},
+    "--keep": {"type": int, "default": 10, "help": "how many of the latest releases stay readable"},
+    "--batch-bytes": {"type": int, "default": BYTES_PER_TRIGGER, "help": "most input per batch"},
     "--platform": {},
     "--keyword": {},
     "--sentiment-label": {},
@@ -159,24 +181,34 @@ def _load_csv(run: Run) -> None:
         load_csv.load_drops(release, run.tables.read_spread("csv_exports"))
 
 
+@_command("csv-to-pools", "--tables", "--warehouse")
+def _csv_to_pools(run: Run) -> None:
+    """Load, clean and unify the CSV drops."""
+    files, keywords = run.tables.read_spread("csv_exports"), run.tables.read("tracked_keywords")
+    with run.warehouse.release() as release:
+        load_csv.drops_to_pools(release, files, keywords)
+
+
 @_command("profile", "input", "--warehouse", "--charset", "--platform")
 def _profile(run: Run) -> None:
     """Write the data-quality report of any table or CSV file."""
     table, platform, stage = run.input_table()
+    if _source_of(table):
+        table = table.drop(ARRIVAL)
     with run.warehouse.release() as release:
         profile.profile_table(release, platform, stage, table)
 
 
 @_command(
-    *("clean", "input", "--warehouse", "--charset", "--platform"),
+    *("clean", "input", "--warehouse", "--charset", "--platform", "--date-formats"),
     *("--drop-repeats", "--strip-tags", "--scrub-social", "--drop-repeats-after"),
 )
 def _clean(run: Run) -> None:
     """Clean any table or CSV file, by inferred roles unless it is a known source."""
     table, platform, _ = run.input_table()
-    names = ("drop_repeats", "strip_tags", "scrub_social", "drop_repeats_after")
+    names = ("drop_repeats", "strip_tags", "scrub_social", "drop_repeats_after", "date_formats")
     switches = {name: getattr(run.args, name) for name in names}
-    source = next((s for s in SOURCES if s.columns.keys() <= set(table.columns)), None)
+    source = _source_of(table)
     with run.warehouse.release() as release:
         if source:
             clean.clean_source(release, source, table, **switches)
@@ -252,12 +284,19 @@ def _gold_sample(run: Run) -> None:
         sentiment.draw_gold_sheet(release, release.read(features.MART))
 
 
-@_command("gold-eval", "--tables", "--warehouse", "--models")
+@_command("gold-eval", "--tables", "--warehouse", "--models", "--sheets")
 def _gold_eval(run: Run) -> None:
     """Choose the production scorer on the hand-labelled sheets."""
-    sheets, lexicon = run.tables.read_spread("sentiment_gold"), run.tables.lists.lexicon
+    lexicon, models = run.tables.lists.lexicon, run.models.snapshot()
     with run.warehouse.release() as release:
-        sentiment.evaluate_on_gold(release, sheets, lexicon, run.models.snapshot()).show()
+        before = release.tables.get(sentiment.GOLD_RANKING)
+        if run.args.sheets:
+            sentiment.evaluate_sheet_files(release, run.args.sheets, lexicon, models)
+        else:
+            sheets = run.tables.read_spread("sentiment_gold")
+            sentiment.evaluate_on_gold(release, sheets, lexicon, models)
+    if release.tables.get(sentiment.GOLD_RANKING) != before:
+        release.read(sentiment.GOLD_RANKING).show()
 
 
 @_command("trends", "--warehouse", "--weeks")
@@ -305,6 +344,22 @@ def _weekly(run: Run) -> None:
     weekly.refresh(run.warehouse, run.args.run_id, run.posts(), run.tables.lists)
 
 
+@_command("run-all", "--tables", "--warehouse")
+def _run_all(run: Run) -> None:
+    """Go from the raw sources to the mart, the store, all reports and the dashboard."""
+    full_run.run_everything(run.warehouse, run.tables)
+
+
+@_command("export", "name", "--warehouse", "--to")
+def _export(run: Run) -> None:
+    """Hand a stored table over as CSV, such as video_cleaned or feature_mart."""
+    if File(run.spark, run.args.to).address() == File(run.spark, run.args.warehouse).address():
+        sys.exit("chatterloom: an export into the warehouse would replace the table itself")
+    with Warehouse(run.spark, run.args.to).release() as exports:
+        name = export.export_table(run.warehouse.snapshot(), run.args.name, exports)
+    export.manifest(exports, name).show(100, truncate=False)
+
+
 @_command("load-store", "--warehouse")
 def _load_store(run: Run) -> None:
     """Load the mart, its full-text index and the model results into the feature store."""
@@ -330,7 +385,13 @@ def _search(run: Run) -> None:
     run.deliver(search.search(run.warehouse.read(serving.FULLTEXT_INDEX), phrases, run.args.field))
 
 
-@_command("stream", "job", "--tables", "--warehouse", "--allowed-days", "--once")
+@_command("find", "expression", "--warehouse", "--output")
+def _find(run: Run) -> None:
+    """Find posts by an expression with AND, OR, NOT, phrases, prefixes and fields."""
+    run.deliver(find_posts(run.warehouse.read(serving.FULLTEXT_INDEX), run.args.expression))
+
+
+@_command("stream", "job", "--tables", "--warehouse", "--allowed-days", "--batch-bytes", "--once")
 def _stream(run: Run) -> None:
     """Run a streaming job on the files that land in its input table's folder."""
     table, job = {
@@ -342,7 +403,8 @@ def _stream(run: Run) -> None:
         "sentiment": ("posts", partial(trends.weekly_sentiment, lists=run.tables.lists)),
     }[run.args.job]
     trigger = {"availableNow": True} if run.args.once else {"processingTime": "1 minute"}
-    job(run.tables.stream(table), run.warehouse).trigger(**trigger).start().awaitTermination()
+    landed = run.tables.stream(table, run.args.batch_bytes)
+    job(landed, run.warehouse).trigger(**trigger).start().awaitTermination()
 
 
 @_command("query", "name", "--tables", "--output")
@@ -361,6 +423,13 @@ def _list(run: Run) -> None:
         print(name, *snapshot.locations(name), sep="\t")
 
 
+@_command("superseded", "--warehouse", "--keep")
+def _superseded(run: Run) -> None:
+    """Print the folders that no recent release needs, for you to expire."""
+    for folder in run.warehouse.superseded(run.args.keep):
+        print(folder)
+
+
 @_command("compact", "name", "--warehouse")
 def _compact(run: Run) -> None:
     """Rewrite a table that appends have scattered over many small files."""
@@ -382,5 +451,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("chatterloom").setLevel(logging.INFO)
     try:
         args.command(Run(build_session(), args))
-    except (FileNotFoundError, MissingTable) as missing:
-        sys.exit(f"chatterloom: {missing}")
+    except (FileNotFoundError, MissingTable, MalformedSearch) as mistake:
+        sys.exit(f"chatterloom: {mistake}")

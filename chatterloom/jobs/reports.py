@@ -24,6 +24,7 @@ SENTIMENT_OVER_TIME = "trends/sentiment_over_time"
 KEYWORD_OVER_TIME = "trends/keyword_over_time"
 TOPIC_OVER_TIME = "trends/topic_over_time"
 EMERGING_TOPICS = "trends/emerging_topics"
+SENTIMENT_BY_KEYWORD = "features/sentiment_by_keyword"
 SENTIMENT_BY_PLATFORM = "features/sentiment_by_platform"
 INSIGHTS = "insights"
 HEADLINE = "dashboard/headline"
@@ -56,16 +57,11 @@ _TRENDS = {
     ),
     KEYWORD_OVER_TIME: Report(trends.keyword_over_time, ["week", "keyword"]),
     TOPIC_OVER_TIME: Report(trends.topic_over_time, ["week", "dominant_topic_id"]),
-    # These shares are fractions, so three decimals are one decimal of a percentage.
-    EMERGING_TOPICS: Report(
-        trends.emerging_topics,
-        ["place"],
-        decimals={"early_share": 3, "late_share": 3, "change_pct_points": 2},
-    ),
+    EMERGING_TOPICS: Report(trends.emerging_topics, ["place"], decimals={"change_pct_points": 2}),
 }
 
 _SUMMARIES = {
-    "features/sentiment_by_keyword": Report(
+    SENTIMENT_BY_KEYWORD: Report(
         summaries.sentiment_by_keyword, ["platform", "keyword", "sentiment_label"], decimals=1
     ),
     "features/topic_by_keyword": Report(summaries.topic_by_keyword, ["keyword", "place"]),

@@ -5,6 +5,7 @@ benchmark still has to beat the lexicon scorers on a gold sample of those posts.
 """
 
 import logging
+from collections.abc import Sequence
 from contextlib import nullcontext
 from functools import partial
 
@@ -17,10 +18,16 @@ from chatterloom.models import classifiers
 from chatterloom.models.classifiers import TRAINERS, Classifier, TrainingSet
 from chatterloom.operators import evaluation, sampling
 from chatterloom.operators.language import english
-from chatterloom.operators.sentiment import LEXICON_MODELS, with_lexicon_predictions
+from chatterloom.operators.sentiment import (
+    COMPOUND_MODEL,
+    LEXICON_MODELS,
+    POLARITY_MODEL,
+    with_lexicon_predictions,
+)
 from chatterloom.operators.text import with_classifier_tokens
 from chatterloom.session import concurrently
-from chatterloom.sources.csv_files import as_report
+from chatterloom.sources.csv_files import as_report, read_sheets
+from chatterloom.sources.schemas import TABLES
 from chatterloom.sources.scratch import checkpointed
 from chatterloom.sources.warehouse import Release, Snapshot, Warehouse
 
@@ -42,7 +49,7 @@ _FAMILIES = {
 
 def split_examples(examples: DataFrame) -> DataFrame:
     """Labelled examples with their `split` and their `tokens`, cheap to read again."""
-    return with_classifier_tokens(sampling.with_split(checkpointed(examples)), "post_text")
+    return sampling.with_split(checkpointed(with_classifier_tokens(examples, "post_text")))
 
 
 def part_of(split: DataFrame, part: str) -> DataFrame:
@@ -115,13 +122,34 @@ def evaluate_on_gold(
 ) -> DataFrame:
     """Rank the scorers on returned sheets and return the ranking, which is also written.
 
-    The supervised model is loaded from `models`, and left out if none has been saved.
+    The supervised model is loaded from `models`, and left out if none has been saved. Without a
+    valid label the ranking is empty and nothing is written.
     """
+    return _rank_on_gold(release, _gold_predictions(sheets, lexicon), models or release)
+
+
+def evaluate_sheet_files(
+    release: Release, locations: Sequence[str], lexicon: DataFrame, models: Snapshot | None = None
+) -> DataFrame:
+    """The same for filled CSV sheets, as they were drawn.
+
+    Returns the validly labelled records with the label that each lexicon scorer gives them.
+    """
+    sheets = read_sheets(release.spark, locations, TABLES["sentiment_gold"])
+    spread = checkpointed(sheets.repartition(release.spark.sparkContext.defaultParallelism))
+    predictions = checkpointed(_gold_predictions(spread, lexicon))
+    _rank_on_gold(release, predictions, models or release)
+    labels = {COMPOUND_MODEL: "compound_label", POLARITY_MODEL: "polarity_label"}
+    return predictions.select("record.*", *labels).withColumnsRenamed(labels)
+
+
+def _gold_predictions(sheets: DataFrame, lexicon: DataFrame) -> DataFrame:
     log.info("Gold labels: %s", dict(evaluation.gold_label_counts(sheets).collect()))
-    models = models or release
+    return with_lexicon_predictions(evaluation.gold_examples(sheets), lexicon, "scrubbed_text")
+
+
+def _rank_on_gold(release: Release, predictions: DataFrame, models: Snapshot) -> DataFrame:
     names = list(LEXICON_MODELS)
-    gold = evaluation.gold_examples(sheets)
-    predictions = with_lexicon_predictions(gold, lexicon, "scrubbed_text")
     if models.has(classifiers.STORED_AS):
         predictions = score_posts(models, predictions, SAVED_MODEL)
         names.append(SAVED_MODEL)
@@ -137,5 +165,8 @@ def evaluate_on_gold(
         "place",
         (F.col("place") == 1).alias("is_production"),
     )
-    release.export(GOLD_RANKING, as_report(ranking, ["place"], decimals=4))
+    if ranking.isEmpty():
+        log.warning("No record has a valid label, so there is no ranking")
+    else:
+        release.export(GOLD_RANKING, as_report(ranking, ["place"], decimals=4))
     return ranking

@@ -10,7 +10,9 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chatterloom.functions.labels import NO_TOPIC_ID
 from chatterloom.models import lsa, topics
 from chatterloom.models.matrix import TermMatrix
 from chatterloom.models.topics import TOPIC_COUNTS, Rating, TopicModel
@@ -140,6 +142,15 @@ def run_topic_job(release: Release, posts: DataFrame, lists: WordLists) -> Topic
 
 
 def assign_saved(models: Snapshot, posts: DataFrame, lists: WordLists) -> DataFrame:
-    """The non-blank posts with their topic by the saved model, without fitting anything."""
+    """The non-blank posts with their topics by the saved model, without fitting anything.
+
+    A rising share of `unknown_terms`, or of posts without a topic, shows that a refit is due.
+    """
+    model = TopicModel.load(models)
     texts = with_topic_tokens(with_modelling_text(non_blank(posts)), lists.stop_words)
-    return TopicModel.load(models).assign(texts).select(*posts.columns, *TOPIC, "topic_weight")
+    covered = texts.withColumn("_coverage", model.vocabulary.coverage())
+    verdict = ["_coverage.*", "topic_mix", *TOPIC, "topic_weight"]
+    assigned = staged(model.assign(covered).select(*posts.columns, *verdict))
+    without_topic = assigned.where(F.col("dominant_topic_id") == NO_TOPIC_ID).count()
+    log.info("%d posts have no topic under the saved model", without_topic)
+    return assigned

@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from chatterloom.jobs import features, reports, sentiment
+from chatterloom.jobs import features, reports, sentiment, serving
 from chatterloom.models.topics import TOPIC_COUNTS
 from chatterloom.operators.tallies import ALL_FACETS, shared_tally
 from chatterloom.sources.tables import WordLists
@@ -23,11 +23,13 @@ def refresh(
     posts: DataFrame,
     lists: WordLists,
     topic_counts: Iterable[int] = TOPIC_COUNTS,
+    serve: bool = False,
 ) -> None:
     """Run the four stages in order and publish their outputs in one release.
 
     Finished stages are kept in a draft that readers don't see. After a failure, the same `run_id`
     resumes behind them, so all outputs still come from one state of the pool and one topic model.
+    With `serve`, the feature store and the dashboard follow as two more stages.
     """
     published = warehouse.snapshot()
     if run_id in published.notes.get(_FINISHED_RUNS, []):
@@ -46,6 +48,8 @@ def refresh(
         lambda stage: reports.publish_trends(stage, counts()),
         lambda stage: reports.publish_insights(stage, counts(), gold_ranking),
     ]
+    if serve:
+        stages += [serving.load_store, lambda stage: reports.publish_dashboard(stage, counts())]
     for run_stage in stages[draft.snapshot().number :]:
         with draft.release() as stage:
             run_stage(stage)

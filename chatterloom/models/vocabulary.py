@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from chatterloom.functions.batches import count_terms
 from chatterloom.models.sparse import SparseRows, tfidf_rows
 from chatterloom.operators.terms import select_vocabulary
 
@@ -75,6 +76,21 @@ class Vocabulary:
 
         return self.apply(entries, "array<struct<term: string, weight: double>>")
 
+    def coverage(self) -> Column:
+        """How many of a text's distinct terms are `known_terms`, and how many `unknown_terms`."""
+        terms = self.terms
+
+        def count(token_lists: pa.Array) -> pa.Array:
+            used = count_terms(token_lists)
+            is_known = pc.is_in(used.terms, terms).to_numpy(zero_copy_only=False)[used.codes]
+            known, unknown = (
+                np.bincount(used.texts[own], minlength=len(token_lists)).astype(np.int32)
+                for own in (is_known, ~is_known)
+            )
+            return pa.StructArray.from_arrays([known, unknown], ["known_terms", "unknown_terms"])
+
+        return F.arrow_udf(count, "known_terms int, unknown_terms int")("tokens")
+
     def features(self) -> Column:
         """A text's weights as a sparse vector for `pyspark.ml`."""
         layout = to_arrow_type(VectorUDT.sqlType())

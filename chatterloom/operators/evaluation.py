@@ -26,12 +26,13 @@ def training_examples(short_posts: DataFrame) -> DataFrame:
 
 
 def gold_examples(sheets: DataFrame) -> DataFrame:
-    """The validly labelled rows of returned sheets, as (label, content, scrubbed_text)."""
+    """The validly labelled rows of returned sheets: label, content, scrubbed_text and `record`."""
     content = F.coalesce("content", F.lit(""))
     return sheets.where(F.col("gold_label").isin(*SENTIMENT_LABELS)).select(
         F.col("gold_label").alias("label"),
         content.alias("content"),
         scrub_social(content).alias("scrubbed_text"),
+        F.struct("*").alias("record"),
     )
 
 

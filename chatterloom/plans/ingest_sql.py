@@ -65,6 +65,8 @@ def pooled(comments: str, images: str) -> str:
 _COMMENT_MASTER = master("FROM video_comments", FETCHED_COMMENTS, COMMENT_KEY)
 _IMAGE_MASTER = master("FROM image_posts", FETCHED_IMAGES, "post_id")
 
+COLLECTED_POOL = pooled(_COMMENT_MASTER, _IMAGE_MASTER)
+
 COLLECT_VIDEO_COMMENTS = f"""
 SELECT {COMMENT_KEY}, keyword, video_title, published_date, like_count, collected_at
 FROM ({_COMMENT_MASTER})"""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterloom.functions.labels import POSITIVE
-from chatterloom.jobs import features, reports, topics, weekly
+from chatterloom.functions.numbers import total
+from chatterloom.jobs import daily, features, full_run, reports, serving, topics, weekly
 from chatterloom.models.topics import TopicModel, rate
-from chatterloom.operators import insights, summaries
+from chatterloom.operators import insights, summaries, trends
 from chatterloom.operators.engagement import with_engagement
+from chatterloom.operators.joins import union_all
 from chatterloom.operators.tallies import (
     ALL_FACETS,
     POST_FACETS,
@@ -103,6 +105,33 @@ def weekly_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sources_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run everything from the raw sources on, and reconcile pool, store and reports per keyword."""
+    warehouse = Warehouse.temporary(spark)
+    full_run.run_everything(warehouse, Inputs(spark, data_dir))
+    published, key = warehouse.snapshot(), ("platform", "keyword")
+    stored = published.read(serving.POST_FEATURES)
+    outputs = [
+        daily.read_pool(published).select(*key, F.lit(True).alias("pooled")),
+        stored.select(*key, "post_id", "engagement_tier", "engagement_pct"),
+        trends.recent(stored, trends.latest_day(stored)).select(*key, "published_date"),
+        published.read(reports.SENTIMENT_BY_KEYWORD),
+    ]
+    return (
+        union_all(outputs)
+        .groupBy(*key)
+        .agg(
+            F.count("pooled").alias("pool_rows"),
+            F.count("post_id").alias("mart_posts"),
+            F.count_if(F.col("engagement_tier") == "high").alias("high_tier_posts"),
+            F.count("published_date").alias("period_posts"),
+            F.avg("engagement_pct").alias("avg_engagement_pct"),
+            total("posts").alias("labelled_posts"),
+            total("posts", F.col("sentiment_label") == POSITIVE).alias("positive_posts"),
+        )
+    )
+
+
 def _sentiment_tally(inputs: Inputs, *facets: str) -> DataFrame:
     return tally(inputs.scored_posts(), "platform", "sentiment_label", *facets)
 

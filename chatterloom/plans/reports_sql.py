@@ -1,7 +1,8 @@
 """DuckDB SQL for the summaries, facts and figures that depend on no fitted model."""
 
-from chatterloom.plans.features_sql import ENGAGEMENT_PERCENTILE
+from chatterloom.plans.features_sql import ENGAGEMENT_PERCENTILE, with_engagement
 from chatterloom.plans.inputs_sql import NON_BLANK_POSTS
+from chatterloom.plans.ingest_sql import COLLECTED_POOL
 from chatterloom.plans.sentiment_sql import LABELLED_POSTS, SCORED_POSTS
 from chatterloom.plans.trends_sql import CATEGORY_TRENDS
 
@@ -90,3 +91,16 @@ SELECT platform, count(*) AS mart_posts,
     count(*) FILTER (age <= 84) AS trend_posts, count(*) AS insight_posts
 FROM (SELECT *, max(published_date) OVER () - published_date AS age FROM ({SCORED_POSTS}))
 GROUP BY platform"""
+
+SOURCES_TO_REPORTS = f"""
+WITH posts AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM ({COLLECTED_POOL})),
+featured AS (
+    SELECT row_id, engagement_tier, engagement_pct, sentiment_label,
+        max(published_date) OVER () - published_date AS age
+    FROM ({with_engagement(SCORED_POSTS)}))
+SELECT platform, keyword, count(*) AS pool_rows, count(engagement_tier) AS mart_posts,
+    count(*) FILTER (engagement_tier = 'high') AS high_tier_posts,
+    count(*) FILTER (age <= 84) AS period_posts, avg(engagement_pct) AS avg_engagement_pct,
+    count(*) FILTER (sentiment_label <> 'undetermined') AS labelled_posts,
+    count(*) FILTER (sentiment_label = 'positive') AS positive_posts
+FROM posts LEFT JOIN featured USING (row_id) GROUP BY platform, keyword"""

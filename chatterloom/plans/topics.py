@@ -11,6 +11,7 @@ from chatterloom.operators import terms
 from chatterloom.operators.language import english
 from chatterloom.operators.tallies import TOPIC
 from chatterloom.operators.text import with_topic_tokens
+from chatterloom.operators.trends import days_before
 from chatterloom.plans.inputs import Inputs, with_topics
 
 
@@ -58,6 +59,17 @@ def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("row_id", "topic_mix", *TOPIC, "topic_weight")
 
 
+def assign_topics_to_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save nine topics of all but the last week's posts, and assign every post by the saved copy."""
+    inputs = Inputs(spark, data_dir)
+    is_new = (F.col("published_date") > days_before(inputs.latest_day(), 7)).eqNullSafe(True)
+    posts = inputs.read_spread("posts").select("row_id", is_new.alias("is_new"), "content")
+    model = job.fit_topics(job.stage_texts(posts.where(~F.col("is_new")), inputs.lists))
+    with inputs.release() as release:
+        job.publish_model(release, model)
+    return job.assign_saved(release, posts, inputs.lists).drop("content")
+
+
 def umass_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the ten commonest terms of each keyword's posts hold together."""
     texts = Inputs(spark, data_dir).topic_texts("keyword")

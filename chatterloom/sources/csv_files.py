@@ -19,7 +19,7 @@ from chatterloom.functions.dates import parse_day
 from chatterloom.functions.numbers import parse_number
 from chatterloom.functions.text import WHITE_SPACE
 from chatterloom.sources.files import File
-from chatterloom.sources.schemas import SOURCES
+from chatterloom.sources.schemas import SOURCES, Columns
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -79,6 +79,22 @@ def parse_as(text: Column, data_type: str) -> Column:
     return parse_day(text) if data_type == "date" else text.try_cast(data_type)
 
 
+def read_sheets(spark: SparkSession, locations: Sequence[str], columns: Columns) -> DataFrame:
+    """Exports that people have filled in, as files or folders. Only empty fields are null.
+
+    Columns are found by name; all sheets must have them in the same order.
+    """
+    for location in locations:
+        if not File(spark, location).exists():
+            raise FileNotFoundError(f"No sheet at {location}")
+    texts = spark.read.options(**_DIALECT, enforceSchema=False).csv(list(locations))
+    fields = {name.strip(WHITE_SPACE + BYTE_ORDER_MARK): named(name) for name in texts.columns}
+    if missing := columns.keys() - fields.keys():
+        raise ValueError(f"The sheets lack the columns {sorted(missing)}")
+    filled = {name: F.nullif(fields[name], F.lit("")) for name in columns}
+    return texts.select([parse_as(text, columns[name]).alias(name) for name, text in filled.items()])
+
+
 def read_any(spark: SparkSession, location: str, charset: str = "utf-8") -> DataFrame:
     """A table of unknown layout: CSV if its name ends in '.csv', else Parquet."""
     if not File(spark, location).exists():

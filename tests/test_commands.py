@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from chatterloom.cli import main
-from chatterloom.jobs import features, reports, sentiment, serving, topics
+from chatterloom.jobs import features, full_run, reports, sentiment, serving, topics
+from chatterloom.sources.tables import Tables
 from chatterloom.sources.warehouse import Warehouse
 from tests.support import by_key, tuples
 
@@ -108,3 +109,22 @@ def test_weekly_refresh_resumes_after_a_stop_and_feeds_the_store(
     run("search nim --field keyword --output", tmp_path / "found")
     looked_up, found = (spark.read.parquet(str(tmp_path / name)) for name in ("looked_up", "found"))
     assert tuples(looked_up.select("row_id")) == tuples(found.select("row_id")) != []
+    run("find keyword:ni* --output", tmp_path / "by_prefix")
+    assert spark.read.parquet(str(tmp_path / "by_prefix")).count() == found.count()
+
+
+def test_the_whole_run_publishes_nothing_after_a_failure_and_nothing_twice(
+    spark, run, warehouse, data_root, monkeypatch
+):
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(reports, "publish_dashboard", lambda *_: 1 / 0)
+        run("run-all TABLES")
+    assert not any(map(warehouse.snapshot().has, [features.MART, serving.POST_FEATURES]))
+
+    monkeypatch.delattr(features, "build_mart")
+    run("run-all TABLES")
+    published = warehouse.snapshot()
+    assert all(map(published.has, [serving.FULLTEXT_INDEX, reports.INSIGHTS, reports.HEADLINE]))
+    rows = full_run.run_everything(warehouse, Tables(spark, str(data_root / "sf0.001")))
+    assert warehouse.snapshot() == published
+    assert rows[features.MART] == published.read(reports.HEADLINE).first().total_posts > 0

@@ -285,3 +285,21 @@ def test_published_trend_tables_add_up(dataset, recent_posts):
         for week in totals["volume_posts"]
     ]
     assert_same_rows(dataset.rows(trends.publish_trend_tables), expected)
+
+
+def test_new_posts_are_counted_against_the_vocabulary_of_the_old_ones(dataset):
+    cutoff = dataset.sql(f"SELECT max(published_date) - 7 AS day FROM ({NON_BLANK_POSTS})")[0]["day"]
+    is_new = f"coalesce(published_date > '{cutoff}', false)"
+    known = f"""WITH posts AS (FROM main.posts WHERE NOT {is_new})
+        SELECT term, idf FROM ({topics_sql.TOPIC_VOCABULARY})"""
+    expected = dataset.sql(f"""
+        SELECT row_id, {is_new} AS is_new, count(idf) AS known_terms,
+            count(term) - count(idf) AS unknown_terms
+        FROM ({NON_BLANK_POSTS}) LEFT JOIN ({topics_sql.TOPIC_TERM_COUNTS}) USING (row_id)
+        LEFT JOIN ({known}) USING (term) GROUP BY ALL""")
+    rows = dataset.rows(topics.assign_topics_to_new_posts)
+    assert_same_rows((dict(list(row.items())[:4]) for row in rows), expected)
+    assert any(row["is_new"] and row["known_terms"] for row in rows)
+    for row in rows:
+        strongest = np.argmax(row["topic_mix"]) if row["known_terms"] else -1
+        assert len(row["topic_mix"]) == 9 and row["dominant_topic_id"] == strongest
