@@ -32,7 +32,7 @@ _UNSURE_PRE_TOKENS = 2
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary of merge ranks, and the size of the chunks and of their overlap in characters."""
+    """Merge ranks, and the size of the chunks and of their overlap in characters."""
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatterloom.functions.columns import constant, let
+from chatterloom.functions.columns import constant
 from chatterloom.llm.spans import cutting, running
 from chatterloom.llm.tasks import text_or_empty
 
 TURNS_PER_SLICE = 1024
 
 _ESCAPE = "\\"
+_ROLE = "struct<next: array<string>, opens: boolean, closes: boolean, loss: boolean>"
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,14 @@ class Template:
     def __post_init__(self) -> None:
         escaped = [*self.controls, self.separator]
         if len(escaped) > 9 or not all(re.fullmatch(r"[^\\0-9][^\\]*", own) for own in escaped):
-            raise ValueError("Up to 8 controls, without a backslash or a leading digit, can be escaped.")
+            raise ValueError(
+                "Up to 8 controls, without a backslash or a leading digit, can be escaped."
+            )
         for marker in (self.opening, self.closing):
             if not marker.startswith(tuple(self.controls)):
-                raise ValueError(f"A text could forge {marker!r}: it does not start with a control.")
+                raise ValueError(
+                    f"A text could forge {marker!r}: it does not start with a control."
+                )
 
     def escape(self, text: Column, in_role: bool = False) -> Column:
         for digit, string in enumerate(self._escaped(in_role)):
@@ -95,9 +100,7 @@ def segments(turns: DataFrame, template: Template = CHATML) -> DataFrame:
     columns are ignored.
     """
     declared = {name: vars(role) for name, role in template.roles.items()}
-    roles = constant(
-        declared, "map<string, struct<next array<string>, opens boolean, closes boolean, loss boolean>>"
-    )
+    roles = constant(declared, f"map<string, {_ROLE}>")
     role, state = (F.try_element_at(roles, F.col(name)) for name in ("role", "state"))
     allowed = F.when(F.isnull("state"), role["opens"]).otherwise(
         F.array_contains(state["next"], F.col("role"))
@@ -165,18 +168,21 @@ def turns_in(text: Column, template: Template = CHATML) -> Column:
 
 def text_under_loss(text: Column, spans: Column, template: Template = CHATML) -> Column:
     """All that the loss spans of a formatted conversation cover, unescaped."""
-    covered = cutting(text, lambda cut: F.transform(spans, lambda own: cut(own["start"], own["end"])))
+    covered = cutting(
+        text, lambda cut: F.transform(spans, lambda own: cut(own["start"], own["end"]))
+    )
     return template.unescape(F.array_join(covered, ""))
 
 
 def _with_states(turns: DataFrame) -> DataFrame:
     """Each turn with its `position`, the `state` before it (null at first), and `is_last`."""
+    number = F.floor(F.col("turn") / TURNS_PER_SLICE).alias("number")
     rows = turns.select(
         "conv_id",
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
-        F.struct("conv_id", F.floor(F.col("turn") / TURNS_PER_SLICE).alias("number")).alias("slice"),
+        F.struct("conv_id", number).alias("slice"),
     )
     slices_in_order = Window.partitionBy("slice.conv_id").orderBy("slice.number")
     summaries = (

@@ -7,7 +7,7 @@ from chatterloom.llm.tasks import settled
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """From links (`node`, `other`), each `node` that reaches a smaller one, and the smallest, `root`.
+    """Each `node` that the links (`node`, `other`) join to smaller ones, and the least, `root`.
 
     In every pass a node takes its smallest neighbour as its parent and moves on to its
     grandparent, while its other links are handed to the parents. Chains halve in each pass, and

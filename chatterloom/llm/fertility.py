@@ -2,7 +2,8 @@
 
 Each vocabulary gives three measures: characters per token, the share of tokens that are fallback
 bytes, and the entropy of the tokens in bits. What is usual for them depends on the language and
-the length of a text, so the accepted bands are taken from the corpus itself, per language or script.
+the length of a text, so the accepted bands are taken from the corpus itself, per language or
+script.
 """
 
 import unicodedata
@@ -150,7 +151,9 @@ def _measurer(documents: DataFrame, files: Sequence[Path]) -> Callable[[Column],
         words = Words.of(texts)
         counts = _base_counts(texts, words)
         by_vocabulary = [
-            struct_of(vocabulary=[name] * len(texts), **_fertility(words, counts["word_chars"], own))
+            struct_of(
+                vocabulary=[name] * len(texts), **_fertility(words, counts["word_chars"], own)
+            )
             for name, own in spellers().items()
         ]
         by_text = np.arange(len(recipes) * len(texts)).reshape(len(recipes), -1).T.ravel()

@@ -4,7 +4,8 @@ Similar documents share a shingle among the rarest few of each, their prefixes.
 documents on those would write out all pairs of a group of near copies, so the join is made between
 cohorts: bounded groups of documents that have one prefix shingle in common. Cohorts that share any
 prefix shingle meet once, in a task that applies the prefix, length, positional and suffix filters
-to their members and verifies what is left. Every pair of documents lies in exactly one such meeting.
+to their members and verifies what is left. Every pair of documents lies in exactly one such
+meeting.
 
 Equal sets are compared as one, so exact copies cost linear work. Counting the links among n
 different near copies takes n squared comparisons, but those are spread over many small tasks.
@@ -62,7 +63,9 @@ class JaccardJoin:
             raise ValueError("A shingle needs a word, and the threshold lies above 0, up to 1.")
         ratio = Fraction(threshold).limit_denominator(1_000_000)
         all_shared = (F.length("tokens") == 8 * F.col("size")) & (F.col("size") > 0)
-        set_key = F.when(all_shared, F.sha2("tokens", 256)).otherwise(F.col("doc_id").cast("string"))
+        set_key = F.when(all_shared, F.sha2("tokens", 256)).otherwise(
+            F.col("doc_id").cast("string")
+        )
         ranked = ranked_sets(documents, shingle_words, ratio, block_bytes)
         sets = settled(ranked.withColumn("set_key", set_key))
         classes = settled(
@@ -117,14 +120,14 @@ class JaccardJoin:
 def without_near_copies(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The rows, with all their columns, except those that links lead to a smaller id from."""
+    """The rows, with all their columns, that have their group's smallest id or no id at all."""
     groups = JaccardJoin.of(documents, shingle_words, threshold).groups()
     copies = settled(groups.where("component_id != doc_id").select("doc_id"))
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _meetings(classes: DataFrame) -> DataFrame:
-    """The `members` of each two cohorts that share a prefix token; alone, `other_members` is null."""
+    """Each cohort's `members`, alone and with the `other_members` of any that shares a prefix."""
     placed = classes.join(_cohorts(classes), "doc_id")
     member = F.struct("doc_id", "copies", "size", F.size("prefix").alias("prefix_size"), "tokens")
     cohorts = settled(

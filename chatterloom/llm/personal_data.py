@@ -82,7 +82,9 @@ def identifier_spans(text: Column, identifiers: Sequence[Identifier] = IDENTIFIE
             return labelled(match, rank, identifier.kind, F.lit(label), value)
 
         found = matches(text, identifier.pattern)
-        valid = F.transform(F.filter(found, lambda match: identifier.is_valid(match["value"])), span)
+        valid = F.transform(
+            F.filter(found, lambda match: identifier.is_valid(match["value"])), span
+        )
         return F.when(text.contains(identifier.hint), valid).otherwise(F.array())
 
     return F.sort_array(F.concat(*(spans(*ranked) for ranked in enumerate(identifiers))))

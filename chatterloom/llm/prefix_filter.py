@@ -53,7 +53,7 @@ class Cohort:
         return members[linked], common[linked]
 
     def _prefix_overlaps(self, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per member, the tokens that both prefixes have, and the places after the last of those."""
+        """Per member, the number of tokens in both prefixes, and the places after the last."""
         starts = self._indexed.searchsorted(prefix)
         counts = self._indexed.searchsorted(prefix, "right") - starts
         hits = ranges(starts, counts)
@@ -71,7 +71,7 @@ class Cohort:
         own_next: np.ndarray,
         their_next: np.ndarray,
     ) -> np.ndarray:
-        """Pivots cut both suffixes into parts, of which each can match only the shorter's tokens."""
+        """Pivots cut both suffixes into parts; two parts share no more than the shorter has."""
         suffix_size = len(tokens) - prefix_size
         pivots = np.arange(prefix_size, len(tokens), suffix_size // _SUFFIX_PARTS + 1)
         pivot_ranks = self._vocabulary.searchsorted(tokens[pivots])
@@ -101,6 +101,8 @@ def links_between(
     links = []
     for member, (size, prefix_size) in enumerate(zip(left.sizes, left.prefix_sizes)):
         first = member + 1 if left is right else 0
-        others, common = right.similar_to(left.tokens_of(member), size, prefix_size, threshold, first)
+        others, common = right.similar_to(
+            left.tokens_of(member), size, prefix_size, threshold, first
+        )
         links.append((np.full(len(others), member), others, common))
     return tuple(map(np.concatenate, zip(*links)))

@@ -61,7 +61,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column | str) -> Column:
-        entries = F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        entries = F.transform(
+            spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])
+        )
         return F.array_join(entries, ",")
 
     direct = F.filter("spans", lambda span: span["kind"] != TERM_KIND)
@@ -100,7 +102,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         turns=turns_in(F.col("text")),
         learned=text_under_loss(F.col("text"), F.col("loss_spans")),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return formatted.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

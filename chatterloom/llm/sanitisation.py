@@ -132,7 +132,9 @@ def _cooccurrences(texts: DataFrame, policy: Policy) -> DataFrame:
             "row", "entity", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term")
         )
         .groupBy("entity", "term")
-        .agg(F.countDistinct("row").alias("with_both"), F.countDistinct("context").alias("contexts"))
+        .agg(
+            F.countDistinct("row").alias("with_both"), F.countDistinct("context").alias("contexts")
+        )
         .where(F.least("with_both", "contexts") >= policy.min_sightings)
         .join(entities, "entity")
     )

@@ -17,7 +17,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.functions.columns import with_computed
@@ -69,7 +69,9 @@ def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
         "doc_id", location.cast("string").alias("path"), text_or_empty().alias("text")
     )
     found = with_computed(texts, spans=matches(F.col("text"), _CANDIDATE))
-    return found.select("doc_id", "path", F.inline(in_context(F.col("text"), F.col("spans"), CONTEXT)))
+    return found.select(
+        "doc_id", "path", F.inline(in_context(F.col("text"), F.col("spans"), CONTEXT))
+    )
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,9 @@ class SecretScanner:
 
         Findings without a value or a verdict are left out; both verdicts must occur in the rest.
         """
-        dictionary, inputs = frozenset(dictionary), ["value", "path", "before", "after", "is_secret"]
+        dictionary, inputs = frozenset(dictionary), [
+            "value", "path", "before", "after", "is_secret"
+        ]
         usable = findings.select(*inputs).dropna(subset=["value", "is_secret"])
         sample = usable.orderBy(F.xxhash64(*inputs)).limit(max_findings)
         label = F.col("is_secret").cast("double").alias("label")

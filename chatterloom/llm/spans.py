@@ -10,11 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatterloom.functions.columns import let
+from chatterloom.functions.tokens import fixed_width, from_fixed_width
 
 Cut = Callable[[Column, Column], Column]
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each value combined with all before it, by steps that double in length."""
@@ -35,10 +34,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """`start`, `end` and `value` of the leftmost, non-overlapping matches, which are never empty."""
+    """`start`, `end` and `value` of each leftmost, non-overlapping match; none may be empty."""
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        return F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+        )
 
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
@@ -55,24 +56,23 @@ def cutting(text: Column, body: Callable[[Cut], Column]) -> Column:
     def with_fixed_width(wide: Column) -> Column:
         def cut(start: Column, end: Column) -> Column:
             start = F.greatest(start, F.lit(0))
-            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+            return from_fixed_width(F.substring(wide, 4 * start + 1, 4 * (end - start)))
 
         return body(cut)
 
-    return let(F.encode(text, "UTF-32"), with_fixed_width)
+    return let(fixed_width(text), with_fixed_width)
 
 
 def in_context(text: Column, spans: Column, width: int) -> Column:
     """The spans, each with up to `width` code points of the text `before` and `after` it."""
 
     def widened(cut: Cut) -> Column:
-        return F.transform(
-            spans,
-            lambda span: span.withField("before", cut(span["start"] - width, span["start"])).withField(
-                "after", cut(span["end"], span["end"] + width)
-            ),
-        )
+        def widen(span: Column) -> Column:
+            start, end = span["start"], span["end"]
+            before, after = cut(start - width, start), cut(end, end + width)
+            return span.withField("before", before).withField("after", after)
+
+        return F.transform(spans, widen)
 
     return F.when(F.size(spans) > 0, cutting(text, widened)).otherwise(F.array())
 

@@ -51,7 +51,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("A window has at least one word.")
     texts = named_texts(documents)
     spans = F.sort_array(F.collect_set(F.struct(*_SPAN_FIELDS)))
-    found = _factors(texts, _routes(texts, window), window).groupBy("doc_id").agg(spans.alias("spans"))
+    factors = _factors(texts, _routes(texts, window), window)
+    found = factors.groupBy("doc_id").agg(spans.alias("spans"))
     cut = per_text(_cut, "n_words long, n_removed long, text string")
     return (
         texts.join(found, "doc_id", "left")
@@ -62,9 +63,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
 def _routes(texts: DataFrame, window: int) -> DataFrame:
     """The passages that may repeat: doc_id, start, length and the `source_id` to compare with."""
-    anchors = texts.mapInArrow(
-        partial(_anchor_runs, window), "anchor long, doc_id long, start int, windows int, recurs int"
-    )
+    schema = "anchor long, doc_id long, start int, windows int, recurs int"
+    anchors = texts.mapInArrow(partial(_anchor_runs, window), schema)
     sources = settled(
         anchors.groupBy("anchor")
         .agg(F.min("doc_id").alias("source_id"), F.sum(F.col("recurs") + 1).alias("uses"))
@@ -200,7 +200,9 @@ def _cut(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
     text_ends = np.repeat(offsets[1:], np.diff(first_words))
     sizes = np.minimum(np.append(word_starts, len(data))[1:], text_ends) - word_starts
     edges = np.column_stack([word_starts, word_starts + sizes])[removed].ravel()
-    kept = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
+    kept = np.repeat(
+        np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data))
+    )
     return struct_of(
         n_words=np.diff(first_words),
         n_removed=part_sums(removed, first_words),

@@ -34,7 +34,9 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
 
 def merge_by_rank(ranks: dict[bytes, int]) -> EncodeAll:
     """Byte-pair merging of pieces that are not split any further."""
-    encoding = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda pieces: map(encoding.encode_ordinary, pieces)
 
 

@@ -8,7 +8,9 @@ from chatterloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from chatterloom.llm.vocabularies import read_ranks, vocabulary_file
 from tests.llm.texts import prose, sha256
 
-FRAGMENTS = ["'", "'ll", "'s", "l", " ", "  ", "\n", "\t", "é", "word", "7", "42", "!", "🙂", "漢", "\xa0"]
+FRAGMENTS = [
+    "'", "'ll", "'s", "l", " ", "  ", "\n", "\t", "é", "word", "7", "42", "!", "🙂", "漢", "\xa0"
+]
 
 
 @pytest.fixture(scope="module")
@@ -64,4 +66,5 @@ def test_repeated_rows_missing_ids_and_empty_tables(documents, ranks):
 
 def test_decoding_gives_raw_bytes(frame, ranks):
     ids = frame("ids array<int>", ([ranks[b"\xff"], -1, None, 10**6, ranks[b"a"]],), ([],), (None,))
-    assert [row[0] for row in ids.select(ByteBpe(ranks).decode("ids")).collect()] == [b"\xffa", b"", None]
+    decoded = ids.select(ByteBpe(ranks).decode("ids"))
+    assert [row[0] for row in decoded.collect()] == [b"\xffa", b"", None]

@@ -51,14 +51,17 @@ def test_the_machine_names_the_first_fault(frame, monkeypatch, turns_per_slice):
 
 
 def test_no_text_or_role_can_forge_a_turn(frame):
-    fragments = [*CHATML.controls, "<|im_", "end|>", "<", "|>", "\\", "0", "1", "\\2", "4", "\n", "🙂"]
+    fragments = [
+        *CHATML.controls, "<|im_", "end|>", "<", "|>", "\\", "0", "1", "\\2", "4", "\n", "🙂"
+    ]
     chance = random.Random(0)
 
     def noise() -> str:
         return "".join(chance.choices(fragments, k=chance.randrange(8)))
 
     chats = [
-        [(chance.choice(["assistant", "user", noise()]), noise()) for _ in range(5)] for _ in range(300)
+        [(chance.choice(["assistant", "user", noise()]), noise()) for _ in range(5)]
+        for _ in range(300)
     ]
     rows = [(own, turn, *said) for own, chat in enumerate(chats) for turn, said in enumerate(chat)]
     read = assemble(segments(frame(SCHEMA, *rows))).select(
@@ -82,8 +85,12 @@ def test_nulls_ties_repeats_and_clashing_columns(frame):
 
 def test_a_huge_conversation_is_segmented_without_python_or_gathering(spark, capsys):
     role = "if(id % 2 = 0, 'user', 'assistant') AS role"
-    parts = segments(spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", role, "'t' AS text"))
-    totals = parts.agg(F.countDistinct("segment"), F.max("segment"), F.count("fault"), F.count_if("loss"))
+    parts = segments(
+        spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", role, "'t' AS text")
+    )
+    totals = parts.agg(
+        F.countDistinct("segment"), F.max("segment"), F.count("fault"), F.count_if("loss")
+    )
     assert tuple(totals.first()) == (90_000, 89_999, 0, 15_000)
     parts.explain()
     assert not re.search("Python|Pandas|Arrow|collect_list", capsys.readouterr().out)

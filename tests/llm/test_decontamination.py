@@ -46,14 +46,20 @@ def test_the_query_matches_brute_force(dataset, corpus):
 def test_all_copies_and_nearly_all_edited_ones_are_found(documents, frame, words_per_scan):
     lengths = [*range(5, 70, 2), 130, 255, 256, 700]
     items = {length: prose(length, length) for length in lengths}
-    planted = [edited(words, edits, seed) for words in items.values() for seed, edits in enumerate((0, 1, 1, 1, 2, 9), 1000)]
-    texts = {own: " ".join(prose(-own - 1, own % 40) + words + prose(own + 5000, own % 7)) for own, words in enumerate(planted)}
+    planted = [
+        edited(words, edits, seed)
+        for words in items.values()
+        for seed, edits in enumerate((0, 1, 1, 1, 2, 9), 1000)
+    ]
+    texts = {
+        own: " ".join(prose(-own - 1, own % 40) + words + prose(own + 5000, own % 7))
+        for own, words in enumerate(planted)
+    }
     spelled = {item_id: " ".join(words) for item_id, words in items.items()}
     expected = brute_force(texts, spelled)
 
-    leaks = find_leaks(
-        documents(*texts.items()), frame(SCHEMA, *spelled.items()), Matching(words_per_scan=words_per_scan)
-    )
+    rows, benchmark = documents(*texts.items()), frame(SCHEMA, *spelled.items())
+    leaks = find_leaks(rows, benchmark, Matching(words_per_scan=words_per_scan))
     found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
     assert found == pytest.approx({pair: expected[pair] for pair in found})
     assert all(pair in found for pair, share in expected.items() if share > 0.9999)
@@ -69,14 +75,19 @@ def test_a_template_that_all_items_share_is_no_leak(documents, frame):
 
 def test_odd_rows(documents, frame):
     item, chinese = "Wie groß ist die Straße, bitte?", "中国的首都是哪里"
-    items = frame(SCHEMA, (1, item), (1, item), (None, chinese), (2, None), (3, ""), (4, "wie groß"))
+    items = frame(
+        SCHEMA, (1, item), (1, item), (None, chinese), (2, None), (3, ""), (4, "wie groß")
+    )
     shouted = "WIE GROSS IST\nDIE “STRASSE” BITTE!!"
     long = " ".join([*prose(0, 200_000), item, item])
     clean = [(1, None), (2, ""), (3, "Wie groß ist"), (4, "die Straße, bitte?"), (None, item)]
     rows = documents(*clean, (5, shouted), (5, shouted), (6, long), (7, f"问：{chinese}？"))
-    assert tuples(find_leaks(rows, items)) == [*[(5, 1, 0, 1.0)] * 2, (6, 1, 200_000, 1.0), (7, None, 1, 1.0)]
+    assert tuples(find_leaks(rows, items)) == [
+        *[(5, 1, 0, 1.0)] * 2, (6, 1, 200_000, 1.0), (7, None, 1, 1.0)
+    ]
     assert tuples(without_leaks(rows, items)) == tuples(documents(*clean))
-    assert find_leaks(rows, frame(SCHEMA)).collect() == find_leaks(documents(), items).collect() == []
+    assert find_leaks(rows, frame(SCHEMA)).collect() == []
+    assert find_leaks(documents(), items).collect() == []
 
 
 def test_window_fingerprints_are_majority_votes():

@@ -19,7 +19,9 @@ def base_counts(text: str | None) -> tuple:
     words = words_in(text)
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {start + step for start, own in enumerate(windows) if uses[own] > 1 for step in range(3)}
+    repeated = {
+        start + step for start, own in enumerate(windows) if uses[own] > 1 for step in range(3)
+    }
     lines = [line for line in (text or "").split("\n") if words_in(line)]
     return (
         len(words),
@@ -78,5 +80,8 @@ def test_each_language_has_its_own_bands_and_the_script_stands_in(frame, vocabul
     georgian = [text.translate(to_georgian) for text in latin]
     usual = [("en", text) for text in latin[:30]] + [("ka", text) for text in georgian[:30]]
     odd = [("en", georgian[30]), (None, georgian[31]), (None, latin[31].replace(" ", " 🦜"))]
-    rows = frame("doc_id long, lang string, text string", *((n, *own) for n, own in enumerate(usual + odd)))
-    assert sorted(row.doc_id for row in judge_quality(rows, vocabularies).collect() if not row.kept) == [60, 62]
+    rows = frame(
+        "doc_id long, lang string, text string", *((n, *own) for n, own in enumerate(usual + odd))
+    )
+    judged = judge_quality(rows, vocabularies).collect()
+    assert sorted(row.doc_id for row in judged if not row.kept) == [60, 62]

@@ -27,7 +27,9 @@ def brute_force(texts: dict[int, str | None], size: int, threshold: float) -> tu
             holders[shingle].append(doc_id)
     common = Counter(pair for own in holders.values() for pair in combinations(own, 2))
     shares = {(a, b): Fraction(n, len(sets[a]) + len(sets[b]) - n) for (a, b), n in common.items()}
-    links = {pair: float(share) for pair, share in shares.items() if share >= Fraction(str(threshold))}
+    links = {
+        pair: float(share) for pair, share in shares.items() if share >= Fraction(str(threshold))
+    }
     groups = {doc_id: {doc_id} for doc_id in sets}
     for a, b in links:
         if groups[a] is not groups[b]:
@@ -63,8 +65,23 @@ def test_odd_texts_and_ties(documents):
     long, twelve = prose(0, 120_000), prose(1, 12)
     texts = dict(
         enumerate(
-            [None, None, "", " \n", "One", "oNE\t", "É", "é", "one two", "one one one one", "one one"]
-            + [" ".join(words) for words in (long, edited(long, 500, 2), twelve, twelve[:-1], twelve[:-2])]
+            [
+                None,
+                None,
+                "",
+                " \n",
+                "One",
+                "oNE\t",
+                "É",
+                "é",
+                "one two",
+                "one one one one",
+                "one one",
+            ]
+            + [
+                " ".join(words)
+                for words in (long, edited(long, 500, 2), twelve, twelve[:-1], twelve[:-2])
+            ]
         )
     )
     rows = documents(*texts.items(), (4, "One"), (None, "One"))

@@ -21,7 +21,9 @@ def model(labelled) -> LanguageModel:
 
 
 def test_the_query_is_accurate_on_the_held_out_quarter(dataset):
-    truth = {row["doc_id"]: row["lang"] for row in dataset.sql("SELECT doc_id, lang FROM documents")}
+    truth = {
+        row["doc_id"]: row["lang"] for row in dataset.sql("SELECT doc_id, lang FROM documents")
+    }
     rows = dataset.rows(queries.document_languages)
     assert sorted(row["doc_id"] for row in rows) == sorted(truth)
     for row in rows:

@@ -18,10 +18,16 @@ from tests.support import by_key
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     folder = str(data_root / "sf0.001")
     tables = Tables(spark, folder)
-    odd = [(-1, None, None, None, None), (-2, "12 34", "en", "a", 5), (-3, "and of the", None, None, None)]
+    odd = [
+        (-1, None, None, None, None),
+        (-2, "12 34", "en", "a", 5),
+        (-3, "and of the", None, None, None),
+    ]
     docs = tables.read("documents")
     docs = docs.union(spark.createDataFrame(odd, docs.schema))
-    docs = docs.withColumns(dict.fromkeys(("score", "lang_pred", "spans", "component_id"), F.lit("own")))
+    docs = docs.withColumns(
+        dict.fromkeys(("score", "lang_pred", "spans", "component_id"), F.lit("own"))
+    )
     columns, texts = docs.dtypes, [by_key(docs, "doc_id", "text")]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = settled(stage(spark, docs, folder))
@@ -33,14 +39,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert by_key(docs, "doc_id", "lang")[-3] == "en"
     groups, _ = test_jaccard_join.brute_force(known, 5, 0.8)
     assert unique.keys() == {group[2] for group in groups} != known.keys()
-    leaks = test_decontamination.brute_force(unique, by_key(tables.read("benchmark"), "item_id", "text"))
+    leaks = test_decontamination.brute_force(
+        unique, by_key(tables.read("benchmark"), "item_id", "text")
+    )
     assert unique.keys() - clean.keys() == {doc_id for doc_id, _ in leaks} != set()
     changed = {doc_id for doc_id, text in clean.items() if masked[doc_id] != text}
     assert changed == {doc_id for doc_id, text in clean.items() if plain_spans(text)} != set()
     assert not any(plain_spans(text) or re.search("@", text) for text in masked.values())
 
     ranks = read_ranks(vocabulary_file(BYTE_RANKS))
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {row.doc_id: (row.ids, row.decoded_sha256) for row in encoded} == {
         doc_id: (library.encode_ordinary(text), sha256(text)) for doc_id, text in masked.items()

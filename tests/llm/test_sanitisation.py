@@ -54,7 +54,9 @@ def test_the_query_finds_what_plain_patterns_find(dataset, corpus):
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == sha256(",".join(listed))
         assert re.findall(r"(?:email|ip|card|phone):\d+:\d+", row["spans"]) == listed
-        assert all(row[f"n_{kind}"] == [own[0] for own in spans].count(kind) for kind in PLAIN_RULES)
+        assert all(
+            row[f"n_{kind}"] == [own[0] for own in spans].count(kind) for kind in PLAIN_RULES
+        )
         assert bool(row["spans"]) == bool(spans)
 
 
@@ -85,7 +87,9 @@ def test_a_revealing_term_is_generalised_if_its_stem_is_safe_and_else_removed(li
 @pytest.mark.parametrize("inline_words", [joins.INLINE_WORDS, 1])
 def test_it_is_masked_also_where_the_entity_is_absent(documents, linked, monkeypatch, inline_words):
     monkeypatch.setattr(joins, "INLINE_WORDS", inline_words)
-    rows = linked.union(documents((100, "Ask QUORVEX."), *((own, "and") for own in range(101, 120))))
+    rows = linked.union(
+        documents((100, "Ask QUORVEX."), *((own, "and") for own in range(101, 120)))
+    )
     texts = {row.doc_id: row.text for row in sanitise(rows, Policy(max_disclosure=0.9)).collect()}
     assert texts[0].endswith(" quo* and [REMOVED]: [EMAIL]") and texts[0].startswith("quorum ")
     assert (texts[4], texts[100]) == ("zed [IP]", "Ask quo*.")
@@ -103,7 +107,9 @@ def test_odd_and_very_long_texts(documents):
     result = sanitise(rows)
     assert sorted(result.columns) == sorted(rows.columns)
     masked = [None, "", runs, "[EMAIL]", "é [EMAIL] " * 20_000, "[EMAIL]", "[EMAIL]"]
-    assert [(row.text, row.start) for row in result.collect()] == [(text, "start") for text in masked]
+    assert [(row.text, row.start) for row in result.collect()] == [
+        (text, "start") for text in masked
+    ]
 
 
 def test_an_empty_table_and_a_plan_without_python(documents, linked, capsys):

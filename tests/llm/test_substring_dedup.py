@@ -79,7 +79,9 @@ def test_odd_and_very_long_texts(documents):
 
 
 def test_spacing_stays_and_ids_may_repeat_or_be_missing(documents):
-    rows = documents((1, "a b c"), (2, " x\ta b\nc  y\n\nz"), (2, " x\ta b\nc  y\n\nz"), (None, "a b c"))
+    rows = documents(
+        (1, "a b c"), (2, " x\ta b\nc  y\n\nz"), (2, " x\ta b\nc  y\n\nz"), (None, "a b c")
+    )
     result = remove_repeats(rows, window=3).select("doc_id", "n_removed", "text").collect()
     assert sorted(map(tuple, result)) == [(1, 0, "a b c"), *[(2, 3, " x\ty\n\nz")] * 2]
 

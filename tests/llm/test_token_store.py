@@ -24,7 +24,9 @@ ODD_TEXTS = {
 
 def library_ids(name: str, texts: dict[int, str | None]) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(str(vocabulary_file(name)))
-    encoded = tokenizer.encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    encoded = tokenizer.encode_batch(
+        [text or "" for text in texts.values()], add_special_tokens=False
+    )
     return {doc_id: [*encoding.ids, 1] for doc_id, encoding in zip(texts, encoded)}
 
 
@@ -36,7 +38,9 @@ def test_the_query_reads_back_what_the_tokenizer_gives(dataset, corpus):
     assert sorted(tuple(row.values()) for row in dataset.rows(queries.stored_tokens)) == expected
 
 
-@pytest.mark.parametrize("name, wordwise", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, wordwise", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_make_a_round_trip(spark, documents, tmp_path, name, wordwise):
     folder = tmp_path / "a store"
     rows = documents(*ODD_TEXTS.items(), (9, "same"), (9, "the larger text"), (None, "no key"))
