@@ -48,9 +48,13 @@ def _parse_as(text: Column, date_format: str) -> Column:
     order = [part[0] for part in pieces[1::2]]
     if sorted(order) != ["D", "M", "Y"]:
         raise ValueError(f"The format '{date_format}' needs one year, one month and one day.")
-    groups = (f"({_FORMAT_PARTS[own]})" if own in _FORMAT_PARTS else re.escape(own) for own in pieces)
+    groups = (
+        f"({_FORMAT_PARTS[own]})" if own in _FORMAT_PARTS else re.escape(own) for own in pieces
+    )
     pattern = rf"^{''.join(groups)}\z"
-    year, month, day = (F.regexp_extract(trim(text), pattern, order.index(own) + 1) for own in "YMD")
+    year, month, day = (
+        F.regexp_extract(trim(text), pattern, order.index(own) + 1) for own in "YMD"
+    )
     if "MMM" in pieces:
         month = F.array_position(F.lit(_MONTHS), F.lower(month)).cast("string")
     return parse_day(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))

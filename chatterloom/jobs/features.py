@@ -111,7 +111,9 @@ def merge_posts(release: Release, batch: DataFrame) -> DataFrame:
 def read_rolling_mart(snapshot: Snapshot) -> DataFrame:
     """Each merged post with its features and its current ranks."""
     inserted = F.isnull("previous_tier").alias("inserted")
-    ranks = snapshot.read(ROLLING_RANKS).select("row_id", *engagement.FEATURES, inserted, *_PREVIOUS)
+    ranks = snapshot.read(ROLLING_RANKS).select(
+        "row_id", *engagement.FEATURES, inserted, *_PREVIOUS
+    )
     return snapshot.read(ROLLING_FEATURES).join(ranks, "row_id")
 
 

@@ -31,7 +31,9 @@ def load_drops(release: Release, files: DataFrame) -> int:
     reasons = release.read(REJECTED).groupBy("rejection")
     rejected = reasons.agg(F.count("*"), F.count_distinct("file_id")).collect()
     for reason, count, files_hit in rejected:
-        log.warning("Rejected %d records of %d files: %s; see %s", count, files_hit, reason, REJECTED)
+        log.warning(
+            "Rejected %d records of %d files: %s; see %s", count, files_hit, reason, REJECTED
+        )
     return sum(count for _, count, _ in rejected)
 
 

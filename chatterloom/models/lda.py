@@ -51,7 +51,9 @@ def allocate(matrix: TermMatrix, k: int, seed: int = SEED) -> Allocation:
             break
         strengths = 1 / k + sums[:-3].reshape(strengths.shape)
     if fit.unsettled:
-        log.warning("%d mixtures had not settled after %d steps", fit.unsettled, MAX_INFERENCE_STEPS)
+        log.warning(
+            "%d mixtures had not settled after %d steps", fit.unsettled, MAX_INFERENCE_STEPS
+        )
     return fit
 
 
@@ -97,7 +99,9 @@ def _infer(affinity: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
             break
         if 3 * left < 2 * len(active):
             active, affinity, weights, amounts, moving = (
-                own.compress(moving, axis=-1) for own in (active, affinity, weights, amounts, moving)
+                own.compress(moving, axis=-1) for own in (
+                    active, affinity, weights, amounts, moving
+                )
             )
     result[:, active[moving]] = amounts[:, moving]
     return result, np.count_nonzero(moving)

@@ -74,7 +74,7 @@ def _is_token(token: str, is_prefix: bool) -> Column:
 
 
 class _Reader:
-    """Reads an expression into its `terms` and a condition on the numbers of those that a post has."""
+    """Reads an expression into its `terms` and a condition on which of them a post has."""
 
     def __init__(self, expression: str):
         self.terms: list[_Term] = []

@@ -56,12 +56,13 @@ def with_estimated_percentile(posts: DataFrame) -> DataFrame:
     raw = F.col("engagement_raw")
     shares = [(step + 0.5) / _SUMMARY_STEPS for step in range(_SUMMARY_STEPS)]
     merged = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
+    steps = F.kll_sketch_get_quantile_bigint(merged, constant(shares, "array<double>"))
     summary = (
         scored.withColumn("_merger", sketch_merger())
         .groupBy("platform", "_merger")
         .agg(F.kll_sketch_agg_bigint(raw, _SKETCH_SIZE).alias("sketch"))
         .groupBy("platform")
-        .agg(F.kll_sketch_get_quantile_bigint(merged, constant(shares, "array<double>")).alias("_steps"))
+        .agg(steps.alias("_steps"))
     )
     placed = join_lookup(scored, summary, ["platform"])
     placed = _with_steps_up_to(_with_steps_up_to(placed, "_below", raw - 1), "_reached", raw)

@@ -69,7 +69,9 @@ def detect_by_trigrams(texts: DataFrame, profiles: DataFrame) -> DataFrame:
     gram. While the table of first parts has at most `SHIPPED_PROFILE_CELLS`, it goes to the tasks
     and posts are scored in place. A larger one is joined to each post's counts of distinct grams.
     """
-    totals = dict(sorted(_smoothed_totals(profiles).select("lang", F.log("smoothed_total")).collect()))
+    totals = dict(
+        sorted(_smoothed_totals(profiles).select("lang", F.log("smoothed_total")).collect())
+    )
     if not totals:
         nothing = F.lit(None).cast("double").alias("log_likelihood")
         return texts.select("row_id", F.lit(UNKNOWN_LANGUAGE).alias("lang"), nothing)

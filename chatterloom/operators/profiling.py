@@ -75,7 +75,9 @@ def profile(table: DataFrame) -> Profile:
             own = {"distinct": len(counts[name])}
             commonest = sorted(counts[name].items(), key=lambda item: (-item[1], item[0]))
             rows += [(name, "top", *item) for item in commonest[:TOP_VALUES]]
-        rows += [(name, metric, "", value) for metric, value in (own | quartiles.get(name, {})).items()]
+        rows += [
+            (name, metric, "", value) for metric, value in (own | quartiles.get(name, {})).items()
+        ]
     as_doubles = [(*key, None if value is None else float(value)) for *key, value in rows]
     schema = "column_name string, metric string, item string, metric_value double"
     return Profile(roles, small_table(table.sparkSession, as_doubles, schema))
@@ -155,7 +157,9 @@ def _plain_aggregates(field: StructField) -> dict[str, Column]:
     value, role = _value(field), evident_role(field)
     figures = {"missing": F.count_if(F.isnull(value))}
     if role == Role.NUMERIC:
-        moments = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+        moments = {
+            "count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max
+        }
         figures |= {metric: of(value.cast("double")) for metric, of in moments.items()}
     elif role is None:
         lengths = {"avg_length": F.avg, "min_length": F.min, "max_length": F.max}
@@ -165,7 +169,8 @@ def _plain_aggregates(field: StructField) -> dict[str, Column]:
 
 def _aggregate(table: DataFrame, wanted: Mapping[str, Mapping[str, Column]]) -> tuple[int, Figures]:
     """The number of rows and the value of each aggregate, from one scan."""
-    records, *values = table.agg(F.count("*"), *(F.struct(*own.values()) for own in wanted.values())).first()
+    per_column = [F.struct(*own.values()) for own in wanted.values()]
+    records, *values = table.agg(F.count("*"), *per_column).first()
     return records, {name: dict(zip(wanted[name], own)) for name, own in zip(wanted, values)}
 
 
@@ -175,15 +180,18 @@ def _duplicates(table: DataFrame) -> int:
 
 
 def _quartiles(table: DataFrame, numbers: Figures) -> Figures:
-    """The quartiles of columns whose extremes are known. A column's position is the cheapest key."""
+    """The quartiles of columns whose extremes are known, keyed by position, which is cheapest."""
     names, found = list(numbers), {name: dict.fromkeys(QUARTILES) for name in numbers}
     if names:
-        ranges = [(at, own["min"], own["max"], own["count"]) for at, own in enumerate(numbers.values())]
+        ranges = [
+            (at, own["min"], own["max"], own["count"]) for at, own in enumerate(numbers.values())
+        ]
         schema = "position int, low double, high double, count bigint"
         extents = small_table(table.sparkSession, ranges, schema)
         row = F.array(*(named(name).cast("double") for name in names))
         values = table.select(F.posexplode(row).alias("position", "value"))
-        for at, *own in quantiles(values, "value", "position", QUARTILES, extents=extents).collect():
+        by_position = quantiles(values, "value", "position", QUARTILES, extents=extents)
+        for at, *own in by_position.collect():
             found[names[at]] = dict(zip(QUARTILES, own))
     return found
 

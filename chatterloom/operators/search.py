@@ -1,7 +1,7 @@
 """Retrieval: file layouts that let Spark skip most of a stored table, and lookups that use them.
 
-Folders are few and coarse: months for the posts, hash buckets for the tokens. Within a folder, files
-hold sorted ranges, so that Parquet's statistics rule out files, row groups and pages.
+Folders are few and coarse: months for the posts, hash buckets for the tokens. Within a folder,
+files hold sorted ranges, so that Parquet's statistics rule out files, row groups and pages.
 """
 
 import operator
@@ -142,7 +142,9 @@ def compare_matching(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         F.lower(phrase).alias("substring"),
         F.when(F.size(search_tokens(phrase)) > 0, spaced_tokens(phrase)).alias("spaced_phrase"),
     )
-    haystacks = with_computed(texts.select("clean_text"), spaced_text=spaced_tokens(F.col("clean_text")))
+    haystacks = with_computed(
+        texts.select("clean_text"), spaced_text=spaced_tokens(F.col("clean_text"))
+    )
     return (
         matching_pairs(haystacks, needles)
         .unionByName(phrases, allowMissingColumns=True)
@@ -197,7 +199,9 @@ def matching_pairs(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
     """
     listed = needles.head(SCANNED_PHRASES + 1)
     if len(listed) <= SCANNED_PHRASES:
-        literal = constant([row.asDict() for row in listed], f"array<{needles.schema.simpleString()}>")
+        literal = constant(
+            [row.asDict() for row in listed], f"array<{needles.schema.simpleString()}>"
+        )
         outcomes = F.transform(
             literal,
             lambda needle: F.struct(
@@ -209,9 +213,13 @@ def matching_pairs(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
         hits = F.filter(outcomes, lambda own: own["by_token"] | own["by_substring"])
         return haystacks.select(F.inline(hits))
 
-    found = with_contained(haystacks, "whole", F.col("spaced_text"), needles.select("spaced_phrase"))
+    found = with_contained(
+        haystacks, "whole", F.col("spaced_text"), needles.select("spaced_phrase")
+    )
     found = with_contained(found, "literal", F.col("clean_text"), needles.select("substring"))
-    keys = found.select("whole", "literal", F.explode(F.array_union("whole", "literal")).alias("key"))
+    keys = found.select(
+        "whole", "literal", F.explode(F.array_union("whole", "literal")).alias("key")
+    )
     own_keys = F.array_distinct(F.array("substring", "spaced_phrase"))
     pairs = join_lookup(keys, needles.withColumn("key", F.explode(own_keys)), ["key"])
     by_token = F.array_contains("whole", F.col("spaced_phrase"))

@@ -19,6 +19,7 @@ MAX_DOC_SHARE = 0.5
 # No real term is empty, so this one, which every text is said to hold, counts the texts.
 _EVERY_TEXT = ""
 
+
 def term_counts(texts: DataFrame) -> DataFrame:
     """One row per `row_id` and term with its occurrences, counted without a shuffle."""
     schema = "row_id bigint, term string, occurrences int"

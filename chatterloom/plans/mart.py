@@ -51,6 +51,8 @@ def export_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         concurrently(spark, jobs)
     tables = [*(clean.cleaned_name(own.platform) for own in SOURCES), features.MART]
     with inputs.release() as exports:
-        names = concurrently(spark, [partial(export.export_table, stored, t, exports) for t in tables])
+        names = concurrently(
+            spark, [partial(export.export_table, stored, t, exports) for t in tables]
+        )
     described = union_all(export.manifest(exports, name) for name in names)
     return described.where(~F.col("column_name").isin(*TOPIC, "topic_weight"))

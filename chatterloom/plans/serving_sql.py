@@ -51,7 +51,8 @@ SELECT search_no, row_id, platform, keyword FROM (
         {_has("nim ")},
         {_has("verbalux ", "said")} AND NOT {_has("verbalux ", "tag")},
         {_has("image ", "site")} AND ({_has("pric")} OR {_has("cash flow ")}),
-        {_has("scam ")} OR {_has("broken ")} AND {_has("outreach ", "tag")} AND NOT {_has("today ")},
+        {_has("scam ")} OR {_has("broken ")} AND {_has("outreach ", "tag")}
+            AND NOT {_has("today ")},
         ({_has("task rob", "said")} OR {_has("café ", "said")})
             AND NOT ({_has("good ")} OR {_has("great ")}),
         {_has("video ")} AND {_has("erv ")} AND {_has("rank")}

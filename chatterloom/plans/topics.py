@@ -60,7 +60,7 @@ def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_topics_to_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save nine topics of all but the last week's posts, and assign every post by the saved copy."""
+    """Save nine topics of all but the last week's posts, and assign every post by that copy."""
     inputs = Inputs(spark, data_dir)
     is_new = (F.col("published_date") > days_before(inputs.latest_day(), 7)).eqNullSafe(True)
     posts = inputs.read_spread("posts").select("row_id", is_new.alias("is_new"), "content")

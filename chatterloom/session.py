@@ -40,7 +40,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def sketch_merger() -> Column:
-    """A key by which the sketches of any number of scan tasks merge in two levels, not in one task."""
+    """A key by which the sketches of all scan tasks merge in two levels, not in one task."""
     return F.spark_partition_id() % SKETCH_MERGERS
 
 

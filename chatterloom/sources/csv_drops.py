@@ -35,7 +35,9 @@ def split_records(files: DataFrame) -> DataFrame:
     matched = with_computed(headed, layout=F.coalesce(*map(_layout, SOURCES)))
 
     body = F.coalesce(F.slice("lines", 2, F.size("lines")), F.array(F.lit(None).cast("string")))
-    records = matched.select("file_id", "file_path", "layout.*", F.posexplode(body).alias("at", "line"))
+    records = matched.select(
+        "file_id", "file_path", "layout.*", F.posexplode(body).alias("at", "line")
+    )
     rejection = (
         F.when(F.isnull("fields"), "unknown_charset")
         .when(F.isnull("raw_table"), "unknown_header")
@@ -78,7 +80,9 @@ def comparable_records(raw: DataFrame, source: Source) -> DataFrame:
     Numbers compare by value, and all else as it was written.
     """
     written = F.col("as_written")
-    typed = raw.withColumn(source.likes, parse_as(written[source.likes], source.columns[source.likes]))
+    typed = raw.withColumn(
+        source.likes, parse_as(written[source.likes], source.columns[source.likes])
+    )
     texts = [written[name].alias(f"{name}_text") for name in _dates_and_flags(source)]
     return typed.select("file_id", *source.columns, *texts)
 

@@ -92,7 +92,9 @@ def read_sheets(spark: SparkSession, locations: Sequence[str], columns: Columns)
     if missing := columns.keys() - fields.keys():
         raise ValueError(f"The sheets lack the columns {sorted(missing)}")
     filled = {name: F.nullif(fields[name], F.lit("")) for name in columns}
-    return texts.select([parse_as(text, columns[name]).alias(name) for name, text in filled.items()])
+    return texts.select(
+        [parse_as(text, columns[name]).alias(name) for name, text in filled.items()]
+    )
 
 
 def read_any(spark: SparkSession, location: str, charset: str = "utf-8") -> DataFrame:

@@ -34,7 +34,8 @@ def replay(
     deliveries = max(deliveries, math.ceil(count / ROWS_PER_DELIVERY))
     cuts = cut_points(table, order, deliveries, count=count)
     number = F.size(F.filter(constant(cuts, "array<bigint>"), lambda cut: cut < order))
-    table.withColumn("_delivery", number).write.partitionBy("_delivery").parquet(f"{folder}/waiting")
+    numbered = table.withColumn("_delivery", number)
+    numbered.write.partitionBy("_delivery").parquet(f"{folder}/waiting")
     # Even an empty table makes one batch, so that the job creates its outputs.
     table.limit(0).write.parquet(f"{folder}/landed/start")
     writer = job(spark.readStream.schema(table.schema).parquet(f"{folder}/landed/*"))

@@ -47,7 +47,8 @@ def rows_by_step(result: DataFrame) -> dict[str, int]:
     rows, pending = {}, [result._jdf.queryExecution().executedPlan()]
     while pending:
         step = pending.pop()
-        name, metric, inputs = step.nodeName().strip(), step.metrics().get("numOutputRows"), step.children()
+        name, inputs = step.nodeName().strip(), step.children()
+        metric = step.metrics().get("numOutputRows")
         if metric.isDefined():
             rows[name] = max(rows.get(name, 0), metric.get().value())
         pending += map(inputs.apply, range(inputs.size()))

@@ -164,7 +164,9 @@ def test_responses_that_land_after_their_day_has_run_are_collected(table, wareho
 
 
 def test_a_batch_is_probed_against_the_digests_of_the_master_alone(table, warehouse):
-    fetches = table("video_comments", {"row_id": 1, "author": "x"}, {"row_id": 2, "comment_text": "x"})
+    fetches = table(
+        "video_comments", {"row_id": 1, "author": "x"}, {"row_id": 2, "comment_text": "x"}
+    )
     with warehouse.release() as release:
         collect.collect_fetch_log(release, VIDEO, fetches.where("row_id = 2"))
         release.replace("video_master", release.read("video_master").select(masters.KEY_DIGEST))
@@ -192,11 +194,15 @@ def test_only_line_feeds_end_records(table):
 def test_drops_reach_the_pools_without_their_repeats(table, warehouse, caplog):
     said = "k,v,t,<b>hi</b>,me,2025-04-01,{},{}"
     first = drop(4, VIDEO, said.format("3", "soon"), said.format(" 3.0", "soon"), "k,,no id")
-    second = drop(7, VIDEO, said.format("3", "soon"), said.format("3", "later"), said.format("3.5", ""))
+    second = drop(
+        7, VIDEO, said.format("3", "soon"), said.format("3", "later"), said.format("3.5", "")
+    )
     short = drop(9, SHORT, "1,,,,,,,1,2,,,about nim,,u", "2,,,,,,,,,,,other,,u")
     tracked = table("tracked_keywords", {"keyword": "NIM", "priority": 1})
     with warehouse.release() as release:
-        report = load_csv.drops_to_pools(release, table("csv_exports", first, second, short), tracked)
+        report = load_csv.drops_to_pools(
+            release, table("csv_exports", first, second, short), tracked
+        )
         with pytest.raises(MissingTable):
             load_csv.drops_to_pools(release, table("csv_exports"), tracked)
     assert report == {

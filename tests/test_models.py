@@ -58,7 +58,9 @@ def test_digamma_series():
     assert lda.exp_digamma(points) == pytest.approx(np.exp(slopes), rel=1e-4)
 
 
-def test_inference_stops_on_its_tolerance_and_reports_its_ceiling(spark, data_root, monkeypatch, caplog):
+def test_inference_stops_on_its_tolerance_and_reports_its_ceiling(
+    spark, data_root, monkeypatch, caplog
+):
     texts = Inputs(spark, str(data_root / "sf0.001")).topic_texts()
     with english_matrix(texts) as posts:
         usual = lda.allocate(posts, 9)

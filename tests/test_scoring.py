@@ -103,17 +103,25 @@ def test_own_lists_add_and_override_idioms_emoticons_and_emoji(texts, table):
 
 
 def test_the_full_rule_queries_differ_from_the_production_score_only_by_their_rules(dataset):
-    dataset.start([queries.full_rule_sentiment, queries.lexicon_compound, queries.reaction_sentiment])
+    dataset.start(
+        [queries.full_rule_sentiment, queries.lexicon_compound, queries.reaction_sentiment]
+    )
     full, plain, reactions = (
         {row["row_id"]: row["compound"] for row in dataset.rows(query)}
-        for query in (queries.full_rule_sentiment, queries.lexicon_compound, queries.reaction_sentiment)
+        for query in (
+            queries.full_rule_sentiment, queries.lexicon_compound, queries.reaction_sentiment
+        )
     )
     assert full.keys() == plain.keys() and full != plain
     valences = {row["term"]: row["valence"] for row in dataset.sql("FROM sentiment_expressions")}
     cues = [*valences, *IDIOMS, *BOOSTS, *FACTORS, *CONTRAST_WORDS]
     may_differ = re.compile("|".join(["[^a-z .,!]", *map(re.escape, cues)]))
-    posts = dataset.sql("SELECT row_id, lower(content) AS text FROM posts WHERE trim(content) <> ''")
-    simple = [row["row_id"] for row in posts if not may_differ.search(re.sub(" +", " ", row["text"]))]
+    posts = dataset.sql(
+        "SELECT row_id, lower(content) AS text FROM posts WHERE trim(content) <> ''"
+    )
+    simple = [
+        row["row_id"] for row in posts if not may_differ.search(re.sub(" +", " ", row["text"]))
+    ]
     assert simple and all(full[row_id] == plain[row_id] for row_id in simple)
 
     alone = dataset.sql("FROM reactions SEMI JOIN sentiment_expressions ON content = term")

@@ -117,7 +117,9 @@ def test_a_lookup_by_any_facet_reads_less_than_half_of_the_store(large_store, fa
 
 def test_a_search_reads_a_small_part_of_the_index(large_store, frame):
     index = large_store.read(serving.FULLTEXT_INDEX)
-    for found in (search.search(index, frame("search_phrase string", ["w77"])), find_posts(index, "w77")):
+    for found in (
+        search.search(index, frame("search_phrase string", ["w77"])), find_posts(index, "w77")
+    ):
         assert 0 < rows_by_step(found)["Scan parquet"] < index.count() / 12
 
 

@@ -61,7 +61,9 @@ def test_exploration_files(posts, warehouse):
 
 
 def test_trends_summaries_and_model_facts(frame, counts, warehouse):
-    gold = frame("model string, macro_f1 double, is_production boolean", ("m", 0.7, True), ("n", 0.1, False))
+    gold = frame(
+        "model string, macro_f1 double, is_production boolean", ("m", 0.7, True), ("n", 0.1, False)
+    )
     fits = frame("model string, k int, umass_coherence double", ("nmf", 6, -1.5), ("lda", 6, -2.0))
     with warehouse.release() as release:
         release.export(topics.EVALUATION, fits)
@@ -74,7 +76,9 @@ def test_trends_summaries_and_model_facts(frame, counts, warehouse):
         (str(2 / 3), "-66.67"),
     ]
     assert "2025-03-03,video,positive,2,66.7" in written_lines(release, reports.SENTIMENT_OVER_TIME)
-    places = release.read("features/topic_by_keyword").select("keyword", "dominant_topic_id", "place")
+    places = release.read("features/topic_by_keyword").select(
+        "keyword", "dominant_topic_id", "place"
+    )
     assert tuples(places) == [("a", 0, 1), ("a", 1, 2), ("b", 1, 1)]
     assert set(tuples(facts)) >= {
         ("topic", "T0", 2),
@@ -102,7 +106,9 @@ def test_the_report_of_a_mart_build(table, lists, warehouse):
 
 
 def test_a_drawn_sheet_is_filled_in_and_evaluated(posts, frame, lists, warehouse, tmp_path, caplog):
-    examples = frame("tokens array<string>, label string", *[(["yay"], "positive"), (["boo"], "negative")] * 5)
+    examples = frame(
+        "tokens array<string>, label string", *[(["yay"], "positive"), (["boo"], "negative")] * 5
+    )
     with warehouse.release() as release:
         sentiment.draw_gold_sheet(release, posts)
         TrainingSet.of(examples).train(NAIVE_BAYES).save(release)
@@ -120,7 +126,9 @@ def test_a_drawn_sheet_is_filled_in_and_evaluated(posts, frame, lists, warehouse
         csv.writer(sheet).writerows([header, *([*row, label] for row, label in zip(shown, labels))])
 
     lists.lexicon.write.parquet(str(tmp_path / "sentiment_lexicon.parquet"))
-    main(["gold-eval", f"--tables={tmp_path}", f"--warehouse={warehouse.root}", f"--sheets={filled}"])
+    main(
+        ["gold-eval", f"--tables={tmp_path}", f"--warehouse={warehouse.root}", f"--sheets={filled}"]
+    )
     assert written_lines(warehouse.snapshot(), sentiment.GOLD_RANKING)[1:] == [
         "lexicon_compound,gold,3,0.6667,1.0,1,true",
         "lexicon_polarity,gold,3,0.6667,1.0,2,false",
@@ -129,8 +137,12 @@ def test_a_drawn_sheet_is_filled_in_and_evaluated(posts, frame, lists, warehouse
 
 
 def test_an_export_replaces_the_last_and_is_described_from_its_files(frame, warehouse, tmp_path):
-    schema, exports = "text string, number bigint, day date", Warehouse(warehouse.spark, str(tmp_path / "out"))
-    for rows in ([("old", 1, None)], [("NA", -(2**60), EARLY), ("", None, None), (' é"\n', 0, None)]):
+    schema, exports = "text string, number bigint, day date", Warehouse(
+        warehouse.spark, str(tmp_path / "out")
+    )
+    for rows in (
+        [("old", 1, None)], [("NA", -(2**60), EARLY), ("", None, None), (' é"\n', 0, None)]
+    ):
         with warehouse.release() as release:
             release.replace("any_cleaned", frame(schema, *rows).coalesce(1))
         main(["export", "any_cleaned", f"--warehouse={warehouse.root}", f"--to={exports.root}"])
