@@ -24,7 +24,7 @@ from chatterloom.functions.columns import with_computed
 from chatterloom.llm.spans import in_context, matches
 from chatterloom.llm.tasks import per_text, per_worker, text_or_empty
 from chatterloom.llm.vocabularies import read_ranks
-from chatterloom.sources.scratch import checkpointed
+from chatterloom.sources.scratch import checkpointed, new_folder
 
 CONTEXT = 60
 MIN_TOKEN_LENGTH = 16
@@ -87,10 +87,13 @@ class SecretScanner:
         max_findings: int = 10_000,
         trees: int = 40,
         depth: int = 10,
+        folder: str | None = None,
     ) -> SecretScanner:
         """Learn from at most `max_findings` labelled findings, drawn by hash.
 
         Findings without a value or a verdict are left out; both verdicts must occur in the rest.
+        The forest is saved in a new `folder`, by default in scratch space, and used as read back:
+        a freshly fitted one holds on to its session, which cannot always be sent to a task.
         """
         dictionary, inputs = frozenset(dictionary), [
             "value", "path", "before", "after", "is_secret"
@@ -101,8 +104,20 @@ class SecretScanner:
         examples = checkpointed(_with_features(sample, dictionary).select("features", label))
         if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             raise ValueError("A scanner needs both real secrets and false alarms to learn from.")
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0)
-        return cls(forest.fit(examples), dictionary)
+        folder = folder or new_folder(findings.sparkSession, "forest")
+        RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0).fit(examples).save(folder)
+        return cls.load(folder, dictionary)
+
+    @classmethod
+    def load(cls, folder: str, dictionary: Iterable[str]) -> SecretScanner:
+        """A saved forest, with the dictionary that it was fitted with."""
+        return cls(RandomForestClassificationModel.load(folder), frozenset(dictionary))
+
+    def judge(self, findings: DataFrame) -> DataFrame:
+        """Add to candidates the `probability` that each is a real secret."""
+        voted = self.forest.transform(_with_features(findings, self.dictionary))
+        probability = vector_to_array(F.col("probability"))[1]
+        return voted.select(*findings.columns, probability.alias("probability"))
 
     def scan(self, documents: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
         """A row per secret: `doc_id`, `start` and `end` in code points, `probability` and a digest.
@@ -111,15 +126,9 @@ class SecretScanner:
         empty texts have no findings, a null or absent path is no evidence either way, repeated
         rows and rows without an id are scanned like any other, and other columns are ignored.
         """
-        described = _with_features(candidates(documents, path), self.dictionary)
-        scored = self.forest.transform(described).select(
-            "doc_id",
-            "start",
-            "end",
-            vector_to_array(F.col("probability"))[1].alias("probability"),
-            F.sha2("value", 256).alias("value_sha256"),
-        )
-        return scored.where(F.col("probability") >= threshold)
+        secrets = self.judge(candidates(documents, path)).where(F.col("probability") >= threshold)
+        digest = F.sha2("value", 256).alias("value_sha256")
+        return secrets.select("doc_id", "start", "end", "probability", digest)
 
 
 def _with_features(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
