@@ -52,7 +52,7 @@ class QualityRules:
     size_classes: Sequence[int] = (128, 512)
     fence: float = 3.0
     margin: Mapping[str, float] = field(
-        default_factory=lambda: {"chars_per_token": 0.25, "fallback_share": 0.05, "entropy": 0.5}
+        default_factory=lambda: {"chars_per_token": 0.15, "fallback_share": 0.05, "entropy": 0.35}
     )
     min_peers: int = 20
 

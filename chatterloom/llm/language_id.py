@@ -64,9 +64,13 @@ class LanguageModel:
             return cls((), idf, np.zeros(_FEATURES, np.int32), np.zeros((1, 0), np.float32))
 
         sample = _vectorised(_sample(rows, sizes, max_examples), idf)
-        labels = np.tile([languages.index(lang) for lang in sample["lang"].to_pylist()], 2)
+        classes = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()], int)
+        held_back = np.zeros(len(classes), bool)
+        for number in range(len(languages)):
+            own = np.flatnonzero(classes == number)
+            held_back[own[_HELD_BACK_ONE_IN - 1 :: _HELD_BACK_ONE_IN]] = True
         examples = _examples(sample["whole"]) + _examples(sample["excerpt"])
-        held_back = np.tile(np.arange(1, len(sample) + 1) % _HELD_BACK_ONE_IN == 0, 2)
+        labels, held_back = np.tile(classes, 2), np.tile(held_back, 2)
         shown = [examples[place] for place in np.flatnonzero(~held_back)]
         weights = optimiser.fit(shown, labels[~held_back], _FEATURES, len(languages))
 
