@@ -3,6 +3,8 @@
 Every stage takes the session, the documents that the stage before it kept, and the input folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from chatterloom.llm.queries import BYTE_RANKS
 from chatterloom.llm.sanitisation import sanitise
 from chatterloom.llm.tasks import settled, unused_name
 from chatterloom.llm.vocabularies import vocabulary_file
+from chatterloom.session import build_session
 from chatterloom.sources.tables import Tables
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
