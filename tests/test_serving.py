@@ -81,7 +81,7 @@ def test_lookups_compare_exactly(store, facets, found):
 
 @pytest.fixture(scope="module")
 def large_store(spark):
-    """A store of posts whose facets are independent of each other, the hardest case for a layout."""
+    """A store of posts with independent facets, the hardest case for a layout."""
     posts = spark.range(STORED_POSTS).selectExpr(
         "id AS row_id",
         "'p' || pmod(hash(id, 1), 3) AS platform",

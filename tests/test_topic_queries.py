@@ -288,7 +288,8 @@ def test_published_trend_tables_add_up(dataset, recent_posts):
 
 
 def test_new_posts_are_counted_against_the_vocabulary_of_the_old_ones(dataset):
-    cutoff = dataset.sql(f"SELECT max(published_date) - 7 AS day FROM ({NON_BLANK_POSTS})")[0]["day"]
+    (latest,) = dataset.sql(f"SELECT max(published_date) AS day FROM ({NON_BLANK_POSTS})")
+    cutoff = latest["day"] - timedelta(7)
     is_new = f"coalesce(published_date > '{cutoff}', false)"
     known = f"""WITH posts AS (FROM main.posts WHERE NOT {is_new})
         SELECT term, idf FROM ({topics_sql.TOPIC_VOCABULARY})"""
