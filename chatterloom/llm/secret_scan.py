@@ -43,6 +43,8 @@ _CANDIDATE = "|".join(
         # A value that is assigned to the name of a credential.
         rf"""(?<=[=:\s"'])(?<=[=:] ?["']?)(?<=(?i:{CREDENTIAL_WORDS})["']? ?[=:] ?["']?)"""
         r"""[^\s"']{6,}+""",
+        # A private key in PEM form.
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]++-----END [A-Z ]*PRIVATE KEY-----",
         # A password in an address.
         r"(?<=:)(?<=://[^\s/:@]{1,64}:)[^\s/:@]++(?=@)",
         # A long token with a digit or with capitals inside, and any further parts after dots.
