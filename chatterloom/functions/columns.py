@@ -28,7 +28,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     would repeat the whole chain of text processing. It never does so for a generator's output.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    replaced = [rows[name] for name in columns if name in rows.columns]
+    taken = {name.lower() for name in rows.columns}
+    replaced = [rows[name] for name in columns if name.lower() in taken]
     return rows.select("*", F.inline(F.array(values))).drop(*replaced)
 
 
