@@ -53,14 +53,18 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def per_text(function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
-    """A column function from one that maps a slice of texts, and of other columns, to an array."""
+    """A column function from one that maps a slice of texts, and of other columns, to an array.
+
+    Results go back slice by slice, so that neither side holds those of a whole batch.
+    """
     data_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(data_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[part] for column in columns)) for part in slices(columns[0]))
-        typed = [part.cast(arrow_type) for part in parts]
-        return pa.chunked_array(typed, arrow_type).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0]):
+                yield function(*(column[part] for column in columns)).cast(arrow_type)
 
     return F.arrow_udf(apply, data_type)
 
