@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterloom.functions.numbers import total
 from chatterloom.models.sparse import SparseRows
 from chatterloom.models.vocabulary import Vocabulary
 from chatterloom.sources.scratch import checkpointed
 
 SUMS_PER_TASK = 32
+BYTES_PER_PARTITION = 256 << 20
 
 _BLOCK_FIELDS = {"lengths": np.int32, "columns": np.int32, "values": np.float64}
 
@@ -48,8 +50,7 @@ class TermMatrix:
                     yield pa.record_batch(dict(zip(_BLOCK_FIELDS, packed)))
 
         schema = ", ".join(f"{name} binary" for name in _BLOCK_FIELDS)
-        blocks = checkpointed(texts.select("tokens").mapInArrow(pack, schema))
-        partitions = blocks.rdd.getNumPartitions()
+        blocks, partitions = _filled(checkpointed(texts.select("tokens").mapInArrow(pack, schema)))
         try:
             yield cls(vocabulary, blocks.persist(), partitions)
         finally:
@@ -82,6 +83,17 @@ class TermMatrix:
         return sum(map(_unpacked, sums.toArrow()["sum"]))
 
 
+def _filled(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The blocks in few, full partitions, since each partition sends a term-sized sum per pass."""
+    partitions = blocks.rdd.getNumPartitions()
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    if partitions <= cores:
+        return blocks, partitions
+    size = blocks.agg(total(sum(map(F.octet_length, _BLOCK_FIELDS)))).first()[0]
+    partitions = min(partitions, max(cores, math.ceil(size / BYTES_PER_PARTITION)))
+    return blocks.coalesce(partitions), partitions
+
+
 def _packed(array: np.ndarray, dtype: type = np.float64) -> list[bytes]:
     return [array.astype(dtype, copy=False).tobytes()]
 
