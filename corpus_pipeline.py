@@ -1,6 +1,9 @@
 """From raw documents to token ids: language, near copies, benchmark leaks, personal data, BPE.
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder.
+All but the last return the columns that they were given, whatever their names, and an empty table
+stays empty. A null or empty text goes in the first stage; any later stage would keep it as it is.
+Rows without an id are never taken for copies or leaks, and rows that share an id share its fate.
 """
 
 import argparse
