@@ -3,6 +3,9 @@
 Documents are hashed into blocks. A block counts its own shingles and sends the counts, packed, to
 as many buckets; a bucket adds them up and answers with a rarity for each. However common a
 shingle is, it takes one entry per block.
+
+The more blocks there are, the emptier their packs get. So from some tens of gigabytes of text on,
+blocks grow, up to sixteen times `BLOCK_BYTES`; a task needs about twenty times its block in memory.
 """
 
 import math
@@ -20,6 +23,8 @@ from chatterloom.llm.words import Words, sequence_fingerprints
 
 BLOCK_BYTES = 4 << 20
 
+_MAX_BLOCK_GROWTH = 16
+_FULL_PACKS_UP_TO = 20_000
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -40,6 +45,7 @@ def ranked_sets(
     """
     texts = named_texts(documents)
     count = block_count(texts, F.octet_length("text") + ROW_BYTES, block_bytes)
+    count = min(count, max(math.isqrt(count * _FULL_PACKS_UP_TO), count // _MAX_BLOCK_GROWTH))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("block")
     rarities = (
         blocks.applyInArrow(

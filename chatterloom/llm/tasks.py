@@ -2,7 +2,9 @@
 
 import math
 import pickle
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import numpy as np
@@ -25,6 +27,7 @@ SLICE_BYTES = 1 << 20
 ROW_BYTES = 128
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_setting = threading.Lock()
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -45,10 +48,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of about `SLICE_BYTES`, so that working arrays stay small."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of about `size` bytes, so that working arrays stay small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    starts = run_starts((np.cumsum(sizes) - sizes) // SLICE_BYTES).tolist()
+    starts = run_starts((np.cumsum(sizes) - sizes) // size).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -98,10 +101,19 @@ def settled(rows: DataFrame) -> DataFrame:
     The next step of a job then starts from a table that outlives any executor, and the job needs
     only as much scratch disk as its largest step.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return staged(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the thread that turned the setting on turns it off, so it ends as the user had it."""
+    with _changing_setting:
+        was_on = spark.conf.get(_FREE_SHUFFLES) == "true"
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if not was_on:
+            with _changing_setting:
+                spark.conf.set(_FREE_SHUFFLES, "false")
