@@ -7,8 +7,10 @@ prefix shingle meet once, in a task that applies the prefix, length, positional
 to their members and verifies what is left. Every pair of documents lies in exactly one such
 meeting.
 
-Equal sets are compared as one, so exact copies cost linear work. Counting the links among n
-different near copies takes n squared comparisons, but those are spread over many small tasks.
+Documents that differ only in shingles of their own, and have equally many of those, relate alike to
+every other document and are compared as one class. So exact copies, and a template filled with ids
+or dates, cost linear work. Counting the links among n different classes of one text takes n squared
+comparisons, but those are spread over many small tasks.
 """
 
 from __future__ import annotations
@@ -43,8 +45,8 @@ class JaccardJoin:
     right on the threshold links. Rows without an id are left out, rows that share an id are one
     document with the shingles of all, and other columns are ignored.
 
-    `members` has each `doc_id` with its `n_shingles`, the number of `copies` of that very set, and
-    `class_id`, the smallest id among those.
+    `members` has each `doc_id` with its `n_shingles`, the number of `copies` in its class, the
+    smallest id of those, `class_id`, and `mutual`: whether the copies link with each other.
     """
 
     members: DataFrame
@@ -62,19 +64,23 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold lies above 0, up to 1.")
         ratio = Fraction(threshold).limit_denominator(1_000_000)
-        all_shared = (F.length("tokens") == 8 * F.col("size")) & (F.col("size") > 0)
-        set_key = F.when(all_shared, F.sha2("tokens", 256)).otherwise(
-            F.col("doc_id").cast("string")
+        shared, size = F.length("tokens").cast("long") / 8, F.col("size")
+        profile = F.concat_ws(":", size, F.sha2("tokens", 256))
+        own_key = F.col("doc_id").cast("string")
+        sets = settled(
+            ranked_sets(documents, shingle_words, ratio, block_bytes)
+            .withColumn("set_key", F.when(F.size("prefix") > 0, profile).otherwise(own_key))
+            .withColumn(
+                "mutual", ratio.denominator * shared >= ratio.numerator * (2 * size - shared)
+            )
         )
-        ranked = ranked_sets(documents, shingle_words, ratio, block_bytes)
-        sets = settled(ranked.withColumn("set_key", set_key))
         classes = settled(
             sets.where(F.size("prefix") > 0)
             .groupBy("set_key")
             .agg(
                 F.min("doc_id").alias("doc_id"),
                 F.count("*").alias("copies"),
-                *(F.first(name).alias(name) for name in ("size", "prefix", "tokens")),
+                *(F.first(name).alias(name) for name in ("size", "mutual", "prefix", "tokens")),
             )
         )
         names = classes.select("set_key", F.col("doc_id").alias("class_id"), "copies")
@@ -83,6 +89,7 @@ class JaccardJoin:
             F.col("size").alias("n_shingles"),
             F.coalesce("copies", F.lit(1)).alias("copies"),
             F.coalesce("class_id", "doc_id").alias("class_id"),
+            "mutual",
         )
         return cls(members, _meetings(classes), ratio)
 
@@ -95,11 +102,14 @@ class JaccardJoin:
         forest = settled(self._links(_spanning_forest, "node long, other long, links long"))
         links = forest.groupBy("node").agg(F.sum("links").alias("links"))
         linked = settled(links.join(smallest_reachable(forest), "node", "left"))
+        has_links = F.col("mutual") | F.col("links").isNotNull()
+        component = F.when(has_links, F.coalesce("root", "class_id")).otherwise(F.col("doc_id"))
+        within_class = F.when(F.col("mutual"), F.col("copies") - 1).otherwise(0)
         return self.members.join(linked, F.col("class_id") == F.col("node"), "left").select(
             "doc_id",
             "n_shingles",
-            F.coalesce("root", "class_id").alias("component_id"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            component.alias("component_id"),
+            (within_class + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
 
     def _links(self, report: Report, schema: str) -> DataFrame:
@@ -127,11 +137,15 @@ def without_near_copies(
 
 
 def _meetings(classes: DataFrame) -> DataFrame:
-    """Each cohort's `members`, alone and with the `other_members` of any that shares a prefix."""
+    """Each cohort's `members`, alone and with the `other_members` of any that shares a prefix.
+
+    The smaller side of a link shares enough to link with its own copies. So two cohorts need to
+    meet only if one of them is `mutual`.
+    """
     placed = classes.join(_cohorts(classes), "doc_id")
     member = F.struct("doc_id", "copies", "size", F.size("prefix").alias("prefix_size"), "tokens")
     cohorts = settled(
-        placed.groupBy("token", "part")
+        placed.groupBy("token", "mutual", "part")
         .agg(
             F.min("doc_id").alias("cohort"),
             F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefixes"),
@@ -139,18 +153,19 @@ def _meetings(classes: DataFrame) -> DataFrame:
         )
         .drop("token", "part")
     )
-    postings = cohorts.select(F.explode("prefixes").alias("token"), "cohort")
+    postings = cohorts.select(F.explode("prefixes").alias("token"), "cohort", "mutual")
     members = cohorts.select("cohort", "members")
     across = (
-        postings.join(postings.toDF("token", "other"), "token")
-        .where("cohort < other")
+        postings.where("mutual")
+        .join(postings.toDF("token", "other", "both_mutual"), "token")
+        .where("cohort < other OR NOT both_mutual")
         .select("cohort", "other")
         .distinct()
         .join(members, "cohort")
         .join(members.toDF("other", "other_members"), "other")
         .select("members", "other_members")
     )
-    within = members.where(F.size("members") > 1).select("members")
+    within = cohorts.where("mutual AND size(members) > 1").select("members")
     return across.unionByName(within, allowMissingColumns=True)
 
 
@@ -160,17 +175,17 @@ def _cohorts(classes: DataFrame) -> DataFrame:
     Near copies mostly choose the same token, so a group of them fills few cohorts.
     """
     weight = (F.col("size") + COHORT_TOKENS // COHORT_MEMBERS).alias("weight")
-    postings = classes.select("doc_id", weight, F.explode("prefix").alias("token"))
+    postings = classes.select("doc_id", "mutual", weight, F.explode("prefix").alias("token"))
     shared = settled(postings.groupBy("token").count().where("count > 1"))
     choices = settled(
         postings.join(shared, "token")
-        .groupBy("doc_id", "weight")
+        .groupBy("doc_id", "mutual", "weight")
         .agg(F.max(F.struct("count", "token"))["token"].alias("token"))
     )
     parts = F.ceil(F.sum("weight") / COHORT_TOKENS).alias("parts")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
-    split = settled(choices.groupBy("token").agg(parts))
-    return choices.join(split, "token").select("doc_id", "token", part)
+    split = settled(choices.groupBy("token", "mutual").agg(parts))
+    return choices.join(split, ["token", "mutual"]).select("doc_id", "token", part)
 
 
 def _each_link(

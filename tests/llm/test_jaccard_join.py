@@ -61,6 +61,25 @@ def test_no_link_is_lost_or_found_twice_across_cohorts(documents, monkeypatch, s
     assert tuples(join.pairs()) == sorted(between)
 
 
+def test_filled_templates_are_compared_as_a_few_classes(documents):
+    close, loose, lonely = (prose(seed, 44) for seed in range(3))
+
+    def filled(template: list[str], doc_id: int, fields: int) -> tuple[int, str]:
+        return doc_id, " ".join([*template, *(f"{doc_id}-{field}" for field in range(fields))])
+
+    rows = [filled(close, doc_id, 1) for doc_id in range(3000)]
+    rows += [filled(loose, doc_id, 8) for doc_id in range(3000, 6000)] + [filled(loose, 6000, 0)]
+    rows += [filled(lonely, doc_id, 8) for doc_id in range(7000, 9000)]
+    join = JaccardJoin.of(documents(*rows))
+    assert join.members.select("class_id").distinct().count() == 4
+    assert [row[2:] for row in tuples(join.groups())] == [
+        *[(0, 2999)] * 3000,
+        *[(3000, 1)] * 3000,
+        (3000, 3000),
+        *((doc_id, 0) for doc_id in range(7000, 9000)),
+    ]
+
+
 def test_odd_texts_and_ties(documents):
     long, twelve = prose(0, 120_000), prose(1, 12)
     texts = dict(
