@@ -34,7 +34,7 @@ from chatterloom.functions.numbers import total
 from chatterloom.llm.arrays import offsets_of, pack, run_starts
 from chatterloom.llm.perfect_hash import build_table, look_up
 from chatterloom.llm.tasks import named_texts, per_worker, settled, slices
-from chatterloom.llm.vocabularies import PieceEncoder
+from chatterloom.llm.vocabularies import PieceEncoder, encode_by_word, encode_whole
 from chatterloom.llm.words import Words
 from chatterloom.operators.joins import join_lookup
 from chatterloom.session import task_count
@@ -46,7 +46,8 @@ _PLACE = np.dtype([("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i8"), ("s
 _IN_SHARD = "doc_id long, shard int, offset long, n_tokens long"
 _IDS_PER_READ = 1 << 16
 _PAGE_BYTES = 4096
-_PIECES_PER_CALL = 2048
+_SLICE_BYTES = 6 << 20
+_REMEMBERED_WORDS = 600_000
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -186,14 +187,9 @@ def _encoder(definition: str, end_id: int, wordwise: bool) -> Encode:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_all(pieces: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
-
-    encode_pieces = PieceEncoder(encode_all)
+    by_text = partial(map, partial(encode_whole, tokenizer))
+    encode_all = encode_by_word(tokenizer) if wordwise else by_text
+    encode_pieces = PieceEncoder(encode_all, _REMEMBERED_WORDS)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         one_each = np.arange(len(texts) + 1)
@@ -208,7 +204,7 @@ def _write_shard(
     folder: str, id_type: str, encoder: Callable[[], Encode], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition as the shard of its number, and tell where each document went."""
-    parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+    parts = (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES))
     first = next(parts, None)
     if first is None:
         return

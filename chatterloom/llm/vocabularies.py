@@ -5,20 +5,27 @@ A file is read where the application runs and travels to the executors as a broa
 
 import base64
 import os
-from array import array
+import re
 from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+from tokenizers import Tokenizer
 
-from chatterloom.llm.arrays import unpack
+from chatterloom.llm.arrays import pack, unpack
 
 EncodeAll = Callable[[list[str]], Iterable[Sequence[int]]]
 
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 120_000
+
 _LONGEST_REMEMBERED = 64
+# Latin, Greek and Cyrillic letters, no two of which combine, and marks that often follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_MARKS = '.,;:!?")#$%&*'
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -40,23 +47,59 @@ def merge_by_rank(ranks: dict[bytes, int]) -> EncodeAll:
     return lambda pieces: map(encoding.encode_ordinary, pieces)
 
 
+def encode_whole(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def encode_by_word(tokenizer: Tokenizer) -> EncodeAll:
+    """Encoding of single words, for a tokenizer that drops white space and never merges across it.
+
+    Normalising and splitting take most of a tokenizer's time, yet a run of plain letters always
+    comes out of them as one pre-token, letter by letter. So the tokenizer is asked once which
+    letters and marks behave like that, and such runs go straight to its model.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [own for own, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    reserved = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
+    spelling = {ord(own): "".join(pre_tokens(own)) for own in _LETTERS}
+    letters = {own for own in _LETTERS if pre_tokens(f"a{own}a") == [f"a{spelling[ord(own)]}a"]}
+    marks = {own for own in _MARKS if pre_tokens(f"a{own}") == ["a", *pre_tokens(own)]}
+    classes = (re.escape("".join(sorted(own - reserved))) for own in (letters, marks))
+    plain, tokenize = re.compile("([ {}]+)([ {}]*)".format(*classes)), tokenizer.model.tokenize
+    encode_marks = lru_cache(1024)(lambda tail: encode_whole(tokenizer, tail))
+
+    def encode(word: str) -> list[int]:
+        if not (parts := plain.fullmatch(word)):
+            return encode_whole(tokenizer, word)
+        run, tail = parts.groups()
+        return [token.id for token in tokenize(run.translate(spelling))] + encode_marks(tail)
+
+    return lambda words: map(encode, words)
+
+
 class PieceEncoder:
-    """Encodes words or pre-tokens one by one, remembering the first `REMEMBERED_PIECES`."""
+    """Encodes words or pre-tokens one by one, and remembers the ids of the first that it meets.
+
+    Every call hashes the remembered pieces anew, so they should not outnumber those of a call.
+    """
 
-    def __init__(self, encode_all: EncodeAll):
-        self._encode_all = encode_all
-        self._known: dict[str, bytes] = {}
+    def __init__(self, encode_all: EncodeAll, remembered: int = REMEMBERED_PIECES):
+        self._encode_all, self._remembered = encode_all, remembered
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, pieces: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the pieces of some texts and their offsets, the texts' ids and their offsets."""
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        unknown = [distinct[place] for place in missing]
-        for place, piece, ids in zip(missing, unknown, self._encode_all(unknown)):
-            packed[place] = array("I", ids).tobytes()
-            if len(self._known) < REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED:
-                self._known[piece] = packed[place]
-        ids, piece_offsets = unpack(pa.array(packed, pa.large_binary()).take(coded.indices), "I")
+        known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, pieces.cast(pa.string())]).dictionary_encode()
+        unknown = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        new = pa.array(self._encode_all(unknown), pa.list_(pa.int32()), size=len(unknown))
+        table = pa.concat_arrays([self._ids, pack(new.values.to_numpy(), new.offsets.to_numpy())])
+        if known < self._remembered:
+            is_short = pc.binary_length(coded.dictionary).to_numpy() <= _LONGEST_REMEMBERED
+            kept = np.flatnonzero(is_short)[: self._remembered]
+            self._pieces, self._ids = coded.dictionary.take(kept), table.take(kept)
+        ids, piece_offsets = unpack(table.take(coded.indices[known:]), np.int32)
         return ids, piece_offsets[offsets]

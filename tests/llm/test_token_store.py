@@ -1,13 +1,15 @@
+import random
 import zlib
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from chatterloom.llm import queries
+from chatterloom.llm import queries, token_store
 from chatterloom.llm.perfect_hash import build_table, look_up
 from chatterloom.llm.token_store import TokenStore
-from chatterloom.llm.vocabularies import vocabulary_file
+from chatterloom.llm.vocabularies import encode_by_word, vocabulary_file
 from tests.llm.texts import prose
 
 RECORD = np.dtype([("number", "<i8")])
@@ -57,6 +59,31 @@ def test_odd_rows_make_a_round_trip(spark, documents, tmp_path, name, wordwise):
     assert all(ids[row.start : row.start + row.n_tokens] == expected[row.doc_id] for row in fetched)
 
 
+def test_words_get_the_ids_that_the_whole_tokenizer_gives_them():
+    tokenizer = Tokenizer.from_file(str(vocabulary_file(queries.STORE_TOKENIZER)))
+    chance, characters = random.Random(0), [chr(point) for point in range(0x21, 0x540)]
+    endings = ["", ".", "!!", ",###", "'s", "')", "\u030c", "<|endoftext|>"]
+    words = [
+        "".join(chance.choices(characters, k=3)) + chance.choice(endings) for _ in range(20_000)
+    ]
+    expected = [own.ids for own in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert list(encode_by_word(tokenizer)(words)) == expected
+
+
+def test_a_task_that_fails_halfway_leaves_no_trace(documents, tmp_path, monkeypatch):
+    def failing_once(texts, size):
+        yield slice(0, 1)
+        assert TaskContext.get().attemptNumber(), "this attempt fails on purpose"
+        yield slice(1, len(texts))
+
+    monkeypatch.setattr(token_store, "slices", failing_once)
+    texts = {doc_id: " ".join(prose(doc_id, 9)) for doc_id in range(40)}
+    name, folder = queries.STORE_TOKENIZER, tmp_path / "store"
+    TokenStore.write(documents(*texts.items()), str(folder), vocabulary_file(name), 1)
+    stream = b"".join(path.read_bytes() for path in sorted(folder.glob("shards/*.bin")))
+    assert np.frombuffer(stream, "<u2").tolist() == sum(library_ids(name, texts).values(), [])
+
+
 def test_an_empty_store_has_no_keys_and_is_not_overwritten(documents, tmp_path):
     arguments = str(tmp_path / "store"), vocabulary_file(queries.STORE_TOKENIZER), 70_000
     store = TokenStore.write(documents(), *arguments)
