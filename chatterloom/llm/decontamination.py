@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterloom.functions.numbers import total
-from chatterloom.llm.arrays import as_lists, locate, offsets_of, pack
+from chatterloom.llm.arrays import as_lists, offsets_of, pack
 from chatterloom.llm.simhash import LONGEST_WINDOW, BitVotes, HammingIndex
 from chatterloom.llm.tasks import (
     named_texts,
@@ -42,7 +42,7 @@ _MATCHES = pa.schema(
         ("similarity", pa.float64()),
     ]
 )
-_WORDS_PER_STEP = 8192
+_WORDS_PER_STEP = 32_768
 _ASCII_PUNCTUATION_TO_SPACE = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
 )
@@ -163,11 +163,13 @@ class _ItemFinder:
     def matches(self, documents: pa.RecordBatch) -> Iterator[tuple]:
         words = _normalised_words(documents["text"])
         prints = words.fingerprints()
+        shingles = sequence_fingerprints(prints, self._matching.shingle_words)
+        ends = words.offsets[1:] - self._matching.shingle_words + 1
         best: dict[tuple[int, int], tuple[int, float]] = {}
         for text, item, start in sorted(set(self._candidates(words, prints))):
             _, so_far = best.get((text, item), (0, 0.0))
             if so_far < 1:
-                own = prints[words.offsets[text] : words.offsets[text + 1]]
+                own = shingles[words.offsets[text] : max(ends[text], 0)]
                 first_word, similarity = self._verify(own, item, start)
                 if similarity > so_far:
                     best[text, item] = first_word, similarity
@@ -186,18 +188,18 @@ class _ItemFinder:
                 found = np.column_stack([texts, items[stored], places - starts[stored]])
                 yield from map(tuple, found[places + size <= words.counts[texts]].tolist())
 
-    def _verify(self, words: np.ndarray, item: int, start: int) -> tuple[int, float]:
+    def _verify(self, shingles: np.ndarray, item: int, start: int) -> tuple[int, float]:
         """Where the item's shingles begin near `start`, and their weighted share.
 
         The passage has a quarter of the item's length to spare at either end, for insertions.
         """
         length = int(self._lengths[item])
         first = max(start - length // 4, 0)
-        passage = words[first : start + length + length // 4]
-        present, places = np.unique(
-            sequence_fingerprints(passage, self._matching.shingle_words), return_index=True
-        )
+        stop = start + length + length // 4 - self._matching.shingle_words + 1
+        passage = shingles[first : max(stop, 0)].tolist()
         own = slice(self._offsets[item], self._offsets[item + 1])
-        found, hits = locate(present, self._shingles[own])
-        share = self._weights[own][found].sum() / self._weights[own].sum()
-        return first + int(places[hits].min(initial=len(passage))), round(float(share), 12)
+        weights = dict(zip(self._shingles[own].tolist(), self._weights[own].tolist()))
+        if not (found := weights.keys() & passage):
+            return first, 0.0
+        share = math.fsum(map(weights.get, found)) / math.fsum(weights.values())
+        return first + [own in found for own in passage].index(True), round(share, 12)

@@ -1,11 +1,14 @@
 """SimHash fingerprints of sliding windows, and an index of fingerprints by Hamming distance."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from chatterloom.llm.arrays import offsets_of, ranges
 
 LONGEST_WINDOW = 255
 
+_WINDOWS_IN_CACHE = 4096
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 
@@ -24,8 +27,13 @@ class BitVotes:
 
     def simhashes(self, size: int) -> np.ndarray:
         """For the window of `size` words at each position, the bits that most of its words have."""
-        votes = (self._running[size:] - self._running[:-size]).view(np.uint8)
-        return np.packbits(votes > size // 2).view(np.uint64)
+        ends, starts = self._running[size:], self._running[:-size]
+        simhashes = np.empty(len(ends), np.uint64)
+        for first in range(0, len(ends), _WINDOWS_IN_CACHE):
+            own = slice(first, first + _WINDOWS_IN_CACHE)
+            votes = (ends[own] - starts[own]).view(np.uint8)
+            simhashes[own] = np.packbits(votes > size // 2).view(np.uint64)
+        return simhashes
 
 
 class HammingIndex:
@@ -51,8 +59,8 @@ class HammingIndex:
         """The places of probe and stored fingerprint in every close pair, once per close block."""
         pairs = []
         for block, (filled, offsets, entries) in zip(_blocks(probes), self._tables):
-            asked = np.flatnonzero(filled.take(block))
-            keys = block[asked].astype(np.intp)
+            asked = np.flatnonzero(filled.take(block, mode="clip"))
+            keys = block[asked]
             counts = offsets[keys + 1] - offsets[keys]
             asked, stored = np.repeat(asked, counts), entries[ranges(offsets[keys], counts)]
             close = np.bitwise_count(probes[asked] ^ self._fingerprints[stored]) <= self._radius
@@ -60,5 +68,6 @@ class HammingIndex:
         return tuple(map(np.concatenate, zip(*pairs)))
 
 
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+def _blocks(fingerprints: np.ndarray) -> Iterator[np.ndarray]:
+    for block in range(_BLOCKS):
+        yield (fingerprints.view(np.int64) >> 16 * block) & (_BLOCK_VALUES - 1)
