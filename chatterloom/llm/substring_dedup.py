@@ -82,15 +82,16 @@ def _routes(texts: DataFrame, window: int) -> DataFrame:
         .withColumn("opens", ~continues.eqNullSafe(True))
         .withColumn("passage", F.count_if("opens").over(in_text))
         .groupBy("doc_id", "passage", "source_id")
-        .agg(F.min("start").alias("start"), (F.sum("windows") + window - 1).alias("length"))
-        .drop("passage")
+        .agg(F.min("start").alias("start"), F.max(stop + window - 1).alias("end"))
+        .selectExpr("doc_id", "source_id", "start", "end - start AS length")
     )
 
 
 def _factors(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """Parse the routed passages. A source that many passages quote is copied to several blocks."""
     blocks = block_count(routes, F.col("length"), PASSAGE_WORDS_PER_BLOCK)
-    sizes = texts.select(F.col("doc_id").alias("source_id"), F.octet_length("text").alias("bytes"))
+    size = F.max(F.octet_length("text")).alias("bytes")
+    sizes = texts.groupBy(F.col("doc_id").alias("source_id")).agg(size)
     share = F.greatest(F.lit(PASSAGE_WORDS_PER_COPY), F.col("bytes") / _BYTES_PER_WORD)
     copies = settled(
         routes.groupBy("source_id")
@@ -106,7 +107,7 @@ def _factors(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
 
     def passages_in(words: Column) -> Column:
         def passage(route: Column) -> Column:
-            own = F.slice(words, route["start"] + 1, route["length"].cast("int"))
+            own = F.slice(words, route["start"] + 1, route["length"])
             return route.withField("text", F.array_join(own, " ")).dropFields("length")
 
         return F.transform("routes", passage)
@@ -120,6 +121,7 @@ def _factors(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     passages = texts.join(per_document, "doc_id").select(
         F.inline(let(words_of("text"), passages_in))
     )
+    # Both sides of the cogroup come from `texts`; `inline` gives each columns of its own.
     whole = F.lit(0).alias("start")
     block_texts = (
         texts.join(copies, F.col("doc_id") == F.col("source_id"))

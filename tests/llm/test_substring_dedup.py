@@ -7,7 +7,7 @@ from chatterloom.llm import queries, queries_sql, substring_dedup
 from chatterloom.llm.lempel_ziv import parse_block
 from chatterloom.llm.substring_dedup import remove_repeats
 from tests.llm.texts import prose, words_in
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 
 def kept_by_brute_force(texts: dict[int, str | None], window: int) -> dict[int, list[str]]:
@@ -86,5 +86,11 @@ def test_spacing_stays_and_ids_may_repeat_or_be_missing(documents):
     assert sorted(map(tuple, result)) == [(1, 0, "a b c"), *[(2, 3, " x\ty\n\nz")] * 2]
 
 
+def test_rows_may_repeat_many_times(documents):
+    text = " ".join(prose(0, 40))
+    result = remove_repeats(documents(*[(1, text)] * 2000, *[(2, f"new {text}")] * 500))
+    assert tuples(result.groupBy("doc_id", "n_removed").count()) == [(1, 0, 2000), (2, 40, 500)]
+
+
 def test_an_empty_table_gives_no_rows(documents):
     assert remove_repeats(documents()).collect() == []
