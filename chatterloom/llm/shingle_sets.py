@@ -14,12 +14,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chatterloom.llm.arrays import as_lists, offsets_of, pack, ranges, scramble, tally, unpack
 from chatterloom.llm.tasks import ROW_BYTES, block_count, named_texts
 from chatterloom.llm.words import Words, sequence_fingerprints
+from chatterloom.session import task_count
 
 BLOCK_BYTES = 4 << 20
 
@@ -46,16 +47,22 @@ def ranked_sets(
     texts = named_texts(documents)
     count = block_count(texts, F.octet_length("text") + ROW_BYTES, block_bytes)
     count = min(count, max(math.isqrt(count * _FULL_PACKS_UP_TO), count // _MAX_BLOCK_GROWTH))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("block")
-    rarities = (
-        blocks.applyInArrow(
-            lambda block: _count(block, shingle_words, count),
-            "sender long, bucket long, tags binary, counts binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_rate, "sender long, bucket long, rarities binary")
+    tasks = task_count(documents.sparkSession)
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Groups dealt out in turn; hashing so few would give some tasks thrice their share."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    block_of = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+    blocks = dealt(texts.withColumn("block", block_of), "block")
+    counts = blocks.applyInArrow(
+        lambda block: _count(block, shingle_words, count),
+        "sender int, bucket int, tags binary, counts binary",
+    )
+    rarities = dealt(counts, "bucket").applyInArrow(
+        _rate, "sender int, bucket int, rarities binary"
     )
-    return blocks.cogroup(rarities.groupBy("sender")).applyInArrow(
+    return blocks.cogroup(dealt(rarities, "sender")).applyInArrow(
         lambda block, answers: _rank(block, answers, shingle_words, threshold),
         "doc_id long, size long, prefix array<long>, tokens binary",
     )
@@ -88,8 +95,8 @@ def _count(block: pa.Table, size: int, buckets: int) -> pa.Table:
     used, sizes = tally((distinct >> 32) * np.uint64(buckets) >> 32)
     return pa.table(
         {
-            "sender": np.full(len(used), block["block"][0].as_py()),
-            "bucket": used.astype(np.int64),
+            "sender": np.full(len(used), block["block"][0].as_py(), np.int32),
+            "bucket": used.astype(np.int32),
             "tags": pack(distinct.astype(np.uint32), offsets_of(sizes)),
             "counts": pack(np.bincount(shingles).astype(np.uint32), offsets_of(sizes)),
         }
