@@ -97,11 +97,11 @@ class SecretScanner:
         The forest is saved in a new `folder`, by default in scratch space, and used as read back:
         a freshly fitted one holds on to its session, which cannot always be sent to a task.
         """
-        dictionary, inputs = frozenset(dictionary), [
-            "value", "path", "before", "after", "is_secret"
-        ]
-        usable = findings.select(*inputs).dropna(subset=["value", "is_secret"])
-        sample = usable.orderBy(F.xxhash64(*inputs)).limit(max_findings)
+        dictionary = frozenset(dictionary)
+        usable = findings.select("value", "path", "before", "after", "is_secret")
+        usable, draw = usable.dropna(subset=["value", "is_secret"]), F.xxhash64(*usable.columns)
+        likely = usable.where(F.pmod(draw, F.lit(usable.count() + 1)) < 2 * max_findings)
+        sample = likely.orderBy(draw).limit(max_findings)
         label = F.col("is_secret").cast("double").alias("label")
         examples = checkpointed(_with_features(sample, dictionary).select("features", label))
         if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
