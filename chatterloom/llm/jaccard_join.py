@@ -4,8 +4,7 @@ Similar documents share a shingle among the rarest few of each, their prefixes.
 documents on those would write out all pairs of a group of near copies, so the join is made between
 cohorts: bounded groups of documents that have one prefix shingle in common. Cohorts that share any
 prefix shingle meet once, in a task that applies the prefix, length, positional and suffix filters
-to their members and verifies what is left. Every pair of documents lies in exactly one such
-meeting.
+to their members and verifies what is left. No pair of documents lies in two such meetings.
 
 Documents that differ only in shingles of their own, and have equally many of those, relate alike to
 every other document and are compared as one class. So exact copies, and a template filled with ids
@@ -67,12 +66,11 @@ class JaccardJoin:
         shared, size = F.length("tokens").cast("long") / 8, F.col("size")
         profile = F.concat_ws(":", size, F.sha2("tokens", 256))
         own_key = F.col("doc_id").cast("string")
+        mutual = ratio.denominator * shared >= ratio.numerator * (2 * size - shared)
         sets = settled(
             ranked_sets(documents, shingle_words, ratio, block_bytes)
             .withColumn("set_key", F.when(F.size("prefix") > 0, profile).otherwise(own_key))
-            .withColumn(
-                "mutual", ratio.denominator * shared >= ratio.numerator * (2 * size - shared)
-            )
+            .withColumn("mutual", mutual)
         )
         classes = settled(
             sets.where(F.size("prefix") > 0)

@@ -76,9 +76,8 @@ def _shingles(block: pa.Table, size: int) -> tuple[np.ndarray, ...]:
     owners, starts = words.windows(size)
     short = np.flatnonzero((counts > 0) & (counts < size))
     padded = np.zeros((len(short), size), np.uint64)
-    padded[np.arange(size) < counts[short, None]] = prints[
-        ranges(words.offsets[short], counts[short])
-    ]
+    short_words = prints[ranges(words.offsets[short], counts[short])]
+    padded[np.arange(size) < counts[short, None]] = short_words
     whole_texts = sequence_fingerprints(padded.ravel(), size)[::size]
     found = np.concatenate([sequence_fingerprints(prints, size)[starts], whole_texts])
     distinct, shingles = np.unique(found, return_inverse=True)

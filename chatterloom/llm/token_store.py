@@ -7,6 +7,7 @@ A store is a folder on a file system that every executor reaches:
     index/N.mph    a minimal perfect hash table from doc_id to shard, offset and length
     store.json     the id type and the number of index files; written last
 
+There is a shard per shuffle partition, so `spark.sql.shuffle.partitions` sets their size.
 A task writes a file under a name of its own and then renames it, so repeated attempts are safe.
 """
 
