@@ -10,7 +10,7 @@ from chatterloom.jobs import features, sentiment, topics
 from chatterloom.operators import search
 from chatterloom.operators.joins import union_all
 from chatterloom.session import concurrently
-from chatterloom.sources.warehouse import Release
+from chatterloom.sources.warehouse import Release, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -33,28 +33,35 @@ def store_index(release: Release, texts: DataFrame) -> DataFrame:
     return release.replace(FULLTEXT_INDEX, search.build_index(texts), search.INDEX_FOLDERS)
 
 
-def store_model_results(release: Release) -> None:
-    """Copy the model reports that exist so far into the store, the evaluations as one table."""
+def store_model_results(release: Release, published: Snapshot | None = None) -> None:
+    """Copy the model reports that exist so far into the store, the evaluations as one table.
+
+    A report that the release lacks may come from `published`.
+    """
+    reports = {}
+    for name in (*_RESULTS_BY_TASK.values(), topics.TERMS):
+        holder = published if published and not release.has(name) else release
+        if holder.has(name):
+            reports[name] = holder.read(name)
+        else:
+            log.info("Skipping %s: it doesn't exist yet", name)
     results = [
-        release.read(name).select(F.lit(task).alias("task"), "*")
+        reports[name].select(F.lit(task).alias("task"), "*")
         for task, name in _RESULTS_BY_TASK.items()
-        if release.has(name)
+        if name in reports
     ]
     if results:
         release.replace(MODEL_EVAL, union_all(results))
-    if release.has(topics.TERMS):
-        release.replace(TOPIC_TERMS, release.read(topics.TERMS))
-    for name in (*_RESULTS_BY_TASK.values(), topics.TERMS):
-        if not release.has(name):
-            log.info("Skipping %s: it doesn't exist yet", name)
+    if topics.TERMS in reports:
+        release.replace(TOPIC_TERMS, reports[topics.TERMS])
 
 
-def load_store(release: Release) -> None:
+def load_store(release: Release, published: Snapshot | None = None) -> None:
     """Replace the whole store from the mart and the model reports."""
     mart = release.read(features.MART)
     loads = [
         partial(store_features, release, mart),
         partial(store_index, release, mart),
-        partial(store_model_results, release),
+        partial(store_model_results, release, published),
     ]
     concurrently(release.spark, loads)

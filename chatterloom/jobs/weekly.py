@@ -49,7 +49,10 @@ def refresh(
         lambda stage: reports.publish_insights(stage, counts(), gold_ranking),
     ]
     if serve:
-        stages += [serving.load_store, lambda stage: reports.publish_dashboard(stage, counts())]
+        stages += [
+            lambda stage: serving.load_store(stage, published),
+            lambda stage: reports.publish_dashboard(stage, counts()),
+        ]
     for run_stage in stages[draft.snapshot().number :]:
         with draft.release() as stage:
             run_stage(stage)
