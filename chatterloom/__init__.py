@@ -4,6 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few helpers that run inside tasks travel with those tasks, so executors need only
-# numpy and pyarrow, not an installed copy of this package.
+# The helpers that run inside tasks travel with those tasks, so executors need only this
+# package's dependencies, not an installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

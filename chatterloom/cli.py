@@ -122,9 +122,7 @@ _OPTIONS = {
     "--pool": {"help": "read this pool of the warehouse instead of the input table 'posts'"},
     "--output": {"help": "write the rows to this new folder instead of showing them"},
     "--charset": {"default": "utf-8", "help": "charset of a CSV input"},
-    "--date-formats": {
-        "nargs": "+", "default": (), "help": "such as DD.MM.YYYY, in order of trial"
-    },
+    "--date-formats": {"nargs": "+", "default": (), "help": "such as DD.MM.YYYY, tried in order"},
     "--sheets": {"nargs": "+", "help": "filled CSV sheets; default: the table 'sentiment_gold'"},
     "--to": {"required": True, "help": "folder of the exports, apart from the warehouse"},
     "--keep": {"type": int, "default": 10, "help": "how many of the latest releases stay readable"},

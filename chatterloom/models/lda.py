@@ -98,11 +98,8 @@ def _infer(affinity: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
         if not left:
             break
         if 3 * left < 2 * len(active):
-            active, affinity, weights, amounts, moving = (
-                own.compress(moving, axis=-1) for own in (
-                    active, affinity, weights, amounts, moving
-                )
-            )
+            state = active, affinity, weights, amounts, moving
+            active, affinity, weights, amounts, moving = [own.compress(moving, -1) for own in state]
     result[:, active[moving]] = amounts[:, moving]
     return result, np.count_nonzero(moving)
 

@@ -149,9 +149,8 @@ class Release(Snapshot):
         sizes = [File(self.spark, own).files_and_bytes()[1] for own in self.locations(name)]
         for first in range(len(sizes) - FOLDERS_PER_MERGE + 1):
             if sizes[first] <= sum(sizes[first + 1 :]):
-                folder, rows = self._new_folder(name), self._read(
-                    name, self.locations(name)[first:]
-                )
+                folder = self._new_folder(name)
+                rows = self._read(name, self.locations(name)[first:])
                 rows.hint("rebalance").write.parquet(f"{self.root}/{folder}")
                 folders = [*table.folders[:first], folder]
                 self.tables[name] = StoredTable("parquet", table.schema, folders)
