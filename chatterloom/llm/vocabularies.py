@@ -1,4 +1,4 @@
-"""Public tokenizer files, and encoding that visits each distinct piece of text only once.
+"""Public tokenizer files, and encoding that does not repeat its work for common pieces of text.
 
 A file is read where the application runs and travels to the executors as a broadcast.
 """
@@ -68,6 +68,7 @@ def encode_by_word(tokenizer: Tokenizer) -> EncodeAll:
     letters = {own for own in _LETTERS if pre_tokens(f"a{own}a") == [f"a{spelling[ord(own)]}a"]}
     marks = {own for own in _MARKS if pre_tokens(f"a{own}") == ["a", *pre_tokens(own)]}
     classes = (re.escape("".join(sorted(own - reserved))) for own in (letters, marks))
+    # No word has a space; it only keeps a class from being empty.
     plain, tokenize = re.compile("([ {}]+)([ {}]*)".format(*classes)), tokenizer.model.tokenize
     encode_marks = lru_cache(1024)(lambda tail: encode_whole(tokenizer, tail))
 
