@@ -57,7 +57,7 @@ def test_exploration_files(posts, warehouse):
     assert written["eda/platform_summary"] == ["image,1,1,5.0,5.0,5", "video,3,1,0.33,0.0,1"]
     assert written["eda/keyword_distribution"] == ["image,b,1", "video,a,3"]
     assert written["eda/engagement_by_keyword"] == ["image,b,1,5.0,5,1", "video,a,3,0.33,1,1"]
-    assert [line.split(",")[:2] for line in written["eda/top_authors"]] == [["y", "5"], ["x", "1"]]
+    assert written["eda/top_authors"] == ["1,image,y,1,5", "2,video,x,2,1", "3,video,y,1,0"]
 
 
 def test_trends_summaries_and_model_facts(frame, counts, warehouse):
