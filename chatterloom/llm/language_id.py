@@ -64,13 +64,11 @@ class LanguageModel:
             return cls((), idf, np.zeros(_FEATURES, np.int32), np.zeros((1, 0), np.float32))
 
         sample = _vectorised(_sample(rows, sizes, max_examples), idf)
-        classes = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()], int)
-        held_back = np.zeros(len(classes), bool)
+        labels = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()], int)
+        examples, held_back = _examples(sample["vector"]), np.zeros(len(labels), bool)
         for number in range(len(languages)):
-            own = np.flatnonzero(classes == number)
-            held_back[own[_HELD_BACK_ONE_IN - 1 :: _HELD_BACK_ONE_IN]] = True
-        examples = _examples(sample["whole"]) + _examples(sample["excerpt"])
-        labels, held_back = np.tile(classes, 2), np.tile(held_back, 2)
+            both_forms = np.flatnonzero(labels == number).reshape(-1, 2)
+            held_back[both_forms[_HELD_BACK_ONE_IN - 1 :: _HELD_BACK_ONE_IN]] = True
         shown = [examples[place] for place in np.flatnonzero(~held_back)]
         weights = optimiser.fit(shown, labels[~held_back], _FEATURES, len(languages))
 
@@ -168,7 +166,10 @@ def _sample(rows: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
 
 
 def _vectorised(sample: DataFrame, idf: np.ndarray) -> pa.Table:
-    """The sample in a fixed order, with the vectors of each `whole` text and of an `excerpt`."""
+    """The sample in a fixed order, as two rows with a `vector` each: a text and an excerpt of it.
+
+    Two columns would give every task a second Python worker, which then stays in memory.
+    """
 
     def vectors(texts: pa.Array) -> pa.Array:
         owners, features, values = _tf_idf(texts.to_pylist(), idf)
@@ -179,16 +180,13 @@ def _vectorised(sample: DataFrame, idf: np.ndarray) -> pa.Table:
     vector = per_text(vectors, "features binary, values binary")
     size = F.lit(list(_EXCERPT_SIZES))[(F.col("draw") % len(_EXCERPT_SIZES)).cast("int")]
     start = F.pmod(F.hash("draw"), F.greatest(F.length("text") - size, F.lit(1))) + 1
+    forms = F.array("text", F.substring("text", start, size))
     spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
     return (
-        spread.select(
-            F.xxhash64("draw").alias("order"),
-            "lang",
-            vector("text").alias("whole"),
-            vector(F.substring("text", start, size)).alias("excerpt"),
-        )
+        spread.select("draw", "lang", F.posexplode(forms).alias("form", "text"))
+        .select(F.xxhash64("draw").alias("order"), "form", "lang", vector("text").alias("vector"))
         .toArrow()
-        .sort_by("order")
+        .sort_by([(key, "ascending") for key in ("order", "lang", "form")])
     )
 
 

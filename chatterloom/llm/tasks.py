@@ -68,6 +68,7 @@ def per_text(function: Callable[..., pa.Array], result: str) -> Callable[..., Co
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0]):
                 yield function(*(column[part] for column in columns)).cast(arrow_type)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, data_type)
 
