@@ -23,6 +23,7 @@ from chatterloom.session import build_session
 from chatterloom.sources.tables import Tables
 
 MIN_LANGUAGE_SCORE = 0.5
+ARROW_BATCH_BYTES = 6 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The model learns from the documents that have a label. If none has, nothing can be judged and
     all documents stay.
     """
+    _use_small_batches(spark)
     model = LanguageModel.fit(docs)
     if not model.languages:
         return docs
@@ -64,6 +66,17 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from here on, unless the user has chosen a size.
+
+    Executors keep their Arrow buffers and Python workers from stage to stage, so the largest batch
+    of any stage adds to the memory of all later ones.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("jaccard_join", drop_near_copies),
