@@ -52,6 +52,8 @@ _CANDIDATE = "|".join(
         rf"{_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
     )
 )
+# Every candidate comes with a digit, a sign or an inner capital; this is far cheaper to look for.
+_ANY_SIGN = r"[0-9=:A-Z-](?<![^a-z][A-Z]|^[A-Z])"
 _WORD_LENGTHS = range(4, 13)
 
 
@@ -70,10 +72,9 @@ def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     texts = documents.select(
         "doc_id", location.cast("string").alias("path"), text_or_empty().alias("text")
     )
-    found = with_computed(texts, spans=matches(F.col("text"), _CANDIDATE))
-    return found.select(
-        "doc_id", "path", F.inline(in_context(F.col("text"), F.col("spans"), CONTEXT))
-    )
+    text = F.col("text")
+    found = with_computed(texts.where(text.rlike(_ANY_SIGN)), spans=matches(text, _CANDIDATE))
+    return found.select("doc_id", "path", F.inline(in_context(text, F.col("spans"), CONTEXT)))
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,8 @@ class SecretScanner:
         """
         dictionary = frozenset(dictionary)
         usable = findings.select("value", "path", "before", "after", "is_secret")
-        usable, draw = usable.dropna(subset=["value", "is_secret"]), F.xxhash64(*usable.columns)
+        usable = checkpointed(usable).dropna(subset=["value", "is_secret"])
+        draw = F.xxhash64(*usable.columns)
         likely = usable.where(F.pmod(draw, F.lit(usable.count() + 1)) < 2 * max_findings)
         sample = likely.orderBy(draw).limit(max_findings)
         label = F.col("is_secret").cast("double").alias("label")
