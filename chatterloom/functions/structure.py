@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatterloom.functions.ascii import census
 from chatterloom.functions.numbers import ratio
 from chatterloom.functions.text import (
     HASHTAG_SIGN,
@@ -18,25 +19,34 @@ from chatterloom.functions.text import (
 EMOJI = r"[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}\x{1F000}-\x{1F0FF}\x{2190}-\x{21FF}]"
 
 
-def structure_features(text: Column) -> dict[str, Column]:
-    """Ten measures of length, tagging and emphasis, by name. Lengths are in code points."""
+def structure_features(text: Column, batched: bool = False) -> dict[str, Column]:
+    """Ten measures of length, tagging and emphasis, by name. Lengths are in code points.
 
-    def occurrences(pattern: str, possible: Column) -> Column:
-        return F.when(possible, F.regexp_count(text, F.lit(pattern))).otherwise(0)
+    `batched` counts words and ASCII letters per Arrow batch, which is faster but needs Python.
+    """
 
-    spaced = collapse_space(text)
-    spaces = count_of(" ", spaced)
-    words = spaces + (spaced != "").cast("int")
-    letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
+    def occurrences(pattern: str, possible: Column, within: Column = text) -> Column:
+        return F.when(possible, F.regexp_count(within, F.lit(pattern))).otherwise(0)
+
+    if batched:
+        counted = census(text)
+        words, rest = counted["words"], counted["others"]
+        visible = counted["visible"] + F.length(rest)
+    else:
+        counted, rest, spaced = {"letters": 0, "capitals": 0}, text, collapse_space(text)
+        spaces = count_of(" ", spaced)
+        words, visible = spaces + (spaced != "").cast("int"), F.length(spaced) - spaces
+    letters = F.length(F.regexp_replace(rest, r"\P{L}+", "")) + counted["letters"]
+    capitals = F.regexp_count(rest, F.lit(r"\p{Lu}")) + counted["capitals"]
     return {
         "char_len": F.length(text),
         "word_count": words,
-        "avg_word_len": ratio(F.length(spaced) - spaces, words),
+        "avg_word_len": ratio(visible, words),
         "hashtag_count": occurrences(HASHTAG_SIGN, contains_any(text, ["#"])),
         "mention_count": occurrences(MENTION, contains_any(text, ["@"])),
         "url_count": occurrences(LINK, contains_any(text, LINK_MARKS)),
-        "emoji_count": occurrences(EMOJI, F.octet_length(text) > F.length(text)),
-        "uppercase_ratio": ratio(F.regexp_count(text, F.lit(r"\p{Lu}")), letters),
+        "emoji_count": occurrences(EMOJI, F.octet_length(rest) > F.length(rest), rest),
+        "uppercase_ratio": ratio(capitals, letters),
         "exclaim_count": count_of("!", text),
         "question_count": count_of("?", text),
     }

@@ -1,6 +1,7 @@
 """Ways to cut a text into tokens."""
 
 import codecs
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from chatterloom.functions.text import WORD_CHARACTER
 
 SENTIMENT_TOKEN = r"[\p{L}\p{N}_']+"
+# The ASCII characters that `SENTIMENT_TOKEN` and `letter_runs` take into a word.
+SENTIMENT_ASCII = string.ascii_letters + string.digits + "_'"
+LETTER_ASCII = string.ascii_letters
 
 
 def matches(text: Column, pattern: str) -> Column:

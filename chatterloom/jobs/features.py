@@ -58,7 +58,7 @@ def build_mart(
     Posts are shuffled once, to number them. Their text is processed once, into a staged table from
     which the models and the engagement scale read only the columns that they need.
     """
-    featured = with_post_features(numbered_posts(posts), lists)
+    featured = with_post_features(numbered_posts(posts), lists, batched=True)
     texts = staged(with_topic_tokens(featured, lists.stop_words))
     model = topics.select_and_publish(release, texts, topic_counts)
     complete = engagement.with_engagement(model.assign(texts), population=texts)

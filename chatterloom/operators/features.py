@@ -1,13 +1,22 @@
 """The features of a post. Apart from its id, they need no shuffle and also work on streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterloom.functions.ascii import thinned
+from chatterloom.functions.columns import named
 from chatterloom.functions.dates import calendar_features
 from chatterloom.functions.structure import structure_features
+from chatterloom.functions.tokens import LETTER_ASCII, SENTIMENT_ASCII
+from chatterloom.operators import joins
 from chatterloom.operators.language import with_language
 from chatterloom.operators.ranking import with_row_number
-from chatterloom.operators.sentiment import with_compound, with_polarity, with_sentiment_label
+from chatterloom.operators.sentiment import (
+    BOOST_BY_DISTANCE,
+    with_compound,
+    with_polarity,
+    with_sentiment_label,
+)
 from chatterloom.operators.text import non_blank, with_modelling_text
 from chatterloom.sources.tables import WordLists
 
@@ -27,9 +36,38 @@ def with_sentiment(posts: DataFrame, lists: WordLists) -> DataFrame:
     return with_sentiment_label(with_compound(with_text_and_language(posts, lists), lists.lexicon))
 
 
-def with_post_features(posts: DataFrame, lists: WordLists) -> DataFrame:
-    """Add text, language, structure, sentiment and calendar features."""
-    scored = with_polarity(with_sentiment(posts, lists), lists.lexicon)
-    return scored.drop("cased_text", "hits", "polarity_hits").withColumns(
-        {**structure_features(F.col("content")), **calendar_features("published_date")}
-    )
+def with_post_features(posts: DataFrame, lists: WordLists, batched: bool = False) -> DataFrame:
+    """Add text, language, structure, sentiment and calendar features.
+
+    `batched` gives the same values in less time, but needs Python on the executors: most words are
+    on no list, and one Arrow step rids each scorer's text of them.
+    """
+    clean, cased = F.col("clean_text"), F.col("cased_text")
+    words = {"_cue_words": clean, "_rule_words": cased, "_polar_words": cased}
+    if batched:
+        words |= _words_that_count(clean, cased, lists)
+    structure = structure_features(F.col("content"), batched)
+    texts = with_modelling_text(posts).withColumns({**structure, **words})
+    tagged = with_language(texts, lists.language_cues, "_cue_words")
+    rated = with_sentiment_label(with_compound(tagged, lists.lexicon, words=F.col("_rule_words")))
+    scored = with_polarity(rated, lists.lexicon, "_polar_words")
+    scores = scored.drop("cased_text", "hits", "polarity_hits", *words, *structure).columns
+    ordered = scored.select(*map(named, scores), *structure)
+    return ordered.withColumns(calendar_features("published_date"))
+
+
+def _words_that_count(clean: Column, cased: Column, lists: WordLists) -> dict[str, Column]:
+    """A thinned text for each scorer whose list is short enough to send to the tasks."""
+    words = {}
+    cues = lists.language_cues.select("word").head(joins.INLINE_WORDS + 1)
+    if len(cues) <= joins.INLINE_WORDS:
+        words["_cue_words"] = thinned(clean, LETTER_ASCII, (word for (word,) in cues))
+    lexicon = lists.lexicon.head(joins.INLINE_WORDS + 1)
+    if len(lexicon) <= joins.INLINE_WORDS:
+        valued = (own.term for own in lexicon if own.valence is not None)
+        modifying = (own.term for own in lexicon if own.negates or own.boost is not None)
+        polar = (own.term for own in lexicon if own.polarity is not None)
+        reach = len(BOOST_BY_DISTANCE)
+        words["_rule_words"] = thinned(cased, SENTIMENT_ASCII, valued, modifying, reach)
+        words["_polar_words"] = thinned(cased, SENTIMENT_ASCII, polar)
+    return words

@@ -22,15 +22,17 @@ MIN_CODE_POINTS = 3
 SHIPPED_PROFILE_CELLS = 16_000_000
 
 
-def with_language(texts: DataFrame, language_cues: DataFrame) -> DataFrame:
-    """Add `lang`, whose listed words weigh most in `clean_text`, and `sentiment_reliable`.
+def with_language(
+    texts: DataFrame, language_cues: DataFrame, text: str = "clean_text"
+) -> DataFrame:
+    """Add `lang`, whose listed words weigh most in the text, and `sentiment_reliable`.
 
     Ties go to the first code in the alphabet. Very short or unlisted texts are 'unknown'.
     """
     cues = language_cues.groupBy("word").agg(
         F.collect_set(F.struct("lang", "weight")).alias("entry")
     )
-    words = letter_runs(F.col("clean_text"))
+    words = letter_runs(F.col(text))
 
     def language(cues_of: LookUp) -> dict[str, Column]:
         found = F.flatten(F.array_compact(F.transform(words, lambda word: cues_of(word))))

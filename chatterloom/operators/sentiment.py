@@ -50,13 +50,15 @@ def with_rule_score(
     emphasis: Column,
     token_pattern: str = SENTIMENT_TOKEN,
     reweigh: Callable[[Column, Column], Column] | None = None,
+    words: Column | None = None,
 ) -> DataFrame:
     """Add `hits`, the tokens with a valence, and `compound`, a score between -1 and 1.
 
     The score sums the hits' values in context, moves away from zero by `emphasis`, and is squeezed
     into its range. `reweigh(tokens, values)` may adjust the values, which are null beside misses.
+    Tokens are cut from `words` if given: the text without words that can't affect the score.
     """
-    all_tokens = matches(text, token_pattern)
+    all_tokens = matches(text if words is None else words, token_pattern)
 
     def squeezed(summed: Column) -> Column:
         score = let(summed + F.signum(summed) * emphasis, lambda s: s / F.sqrt(s * s + NORMALISER))
@@ -75,10 +77,12 @@ def with_rule_score(
     return with_computed(valued_texts, hits=F.size("_values"), compound=compound).drop("_values")
 
 
-def with_compound(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text") -> DataFrame:
+def with_compound(
+    texts: DataFrame, lexicon: DataFrame, text: str = "cased_text", words: Column | None = None
+) -> DataFrame:
     """Add `compound`, the production score, and `hits`, the number of words that carry it."""
-    cased = F.col(text)
-    return with_rule_score(texts, rule_entries(lexicon), cased, exclamation_emphasis(cased))
+    cased, entries = F.col(text), rule_entries(lexicon)
+    return with_rule_score(texts, entries, cased, exclamation_emphasis(cased), words=words)
 
 
 def with_polarity(texts: DataFrame, lexicon: DataFrame, text: str = "cased_text") -> DataFrame:
