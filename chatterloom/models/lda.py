@@ -22,6 +22,9 @@ MAX_INFERENCE_STEPS = 2_000
 
 _WARM_UP_PASSES = 5
 _MIN_GAIN = 1e-3
+_FEW_POSTS = 200
+# Posts are padded to the width of the rectangle that they join, so this bounds its growth.
+_CARRIED_PER_POST = 4
 
 
 @dataclass(frozen=True)
@@ -60,52 +63,107 @@ def allocate(matrix: TermMatrix, k: int, seed: int = SEED) -> Allocation:
 def _statistics(strengths: np.ndarray, rows: SparseRows) -> np.ndarray:
     """The weight that each term gives each topic, then log-likelihood, weight and unsettled posts.
 
-    In the products, t runs over topics, p over posts and w over the terms of a post.
+    Arrays run over posts, then over the terms of a post, then over topics.
     """
     affinity = exp_digamma(strengths) / exp_digamma(strengths.sum(axis=0))
-    by_topic, probability = affinity.T.copy(), (strengths / strengths.sum(axis=0)).T.copy()
-    given, log_likelihood, unsettled = np.zeros(by_topic.shape), 0.0, 0
-    for _, columns, values in rows.rectangles(len(by_topic)):
-        terms, weights = columns.T.copy(), values.T.copy()
-        own_affinity = by_topic.take(terms, axis=1)
-        amounts, still_moving = _infer(own_affinity, weights)
-        leaning = exp_digamma(amounts)
-        scaled = weights / np.einsum("twp,tp->wp", own_affinity, leaning)
-        given += [np.bincount(terms.ravel(), (scaled * own).ravel(), rows.width) for own in leaning]
-        mixtures = amounts / amounts.sum(axis=0)
-        mixed = np.einsum("twp,tp->wp", probability.take(terms, axis=1), mixtures)
+    probability, k = strengths / strengths.sum(axis=0), strengths.shape[1]
+    rectangles = list(rows.rectangles(k))
+    amounts, unsettled = _infer(affinity, rectangles, len(rows.lengths))
+    given, log_likelihood = np.zeros((k, rows.width)), 0.0
+    for posts, terms, weights in rectangles:
+        own = amounts.take(posts, axis=0)
+        leaning, mixtures = exp_digamma(own), own / (own @ np.ones(k))[:, None]
+        # Unlike a matrix product, this rounds all terms alike, so inseparable terms stay tied.
+        scaled = weights / np.einsum("pwt,pt->pw", affinity.take(terms, axis=0), leaning)
+        places, shares = terms.T.astype(np.intp, order="C").ravel(), scaled.T.copy()
+        for topic, towards in zip(given, leaning.T.copy()):
+            topic += np.bincount(places, (shares * towards).ravel(), rows.width)
+        mixed = _per_term(probability.take(terms, axis=0), mixtures)
         log_likelihood += np.vdot(weights, np.log(np.minimum(mixed, 1)))
-        unsettled += still_moving
     totals = [log_likelihood, rows.values.sum(), unsettled]
     return np.concatenate([(given.T * affinity).ravel(), totals])
 
 
-def _infer(affinity: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
+def _infer(
+    by_term: np.ndarray, rectangles: list[tuple[np.ndarray, ...]], count: int
+) -> tuple[np.ndarray, int]:
     """Each post's amounts of the topics, and how many posts did not settle.
 
-    A post stops on its own, as soon as a step moves its amounts by less than the tolerance.
+    A post stops on its own, as soon as a step moves its amounts by less than the tolerance. The
+    few that need many steps go on with the next rectangle, so that no step runs nearly empty.
     """
-    k, _, posts = affinity.shape
-    result, amounts = np.ones((2, k, posts))
-    active, moving = np.arange(posts), np.ones(posts, bool)
-    for _ in range(MAX_INFERENCE_STEPS):
-        leaning, before = exp_digamma(amounts), amounts
-        scaled = weights / np.einsum("twp,tp->wp", affinity, leaning)
-        amounts = 1 / k + leaning * np.einsum("twp,wp->tp", affinity, scaled)
-        stops = moving & (np.abs(amounts - before).sum(axis=0) < k * INFERENCE_TOLERANCE)
-        result[:, active[stops]], moving = amounts[:, stops], moving & ~stops
-        left = np.count_nonzero(moving)
-        if not left:
-            break
-        if 3 * left < 2 * len(active):
-            state = active, affinity, weights, amounts, moving
-            active, affinity, weights, amounts, moving = [own.compress(moving, -1) for own in state]
-    result[:, active[moving]] = amounts[:, moving]
-    return result, np.count_nonzero(moving)
+    k = by_term.shape[1]
+    result, unsettled, slow = np.ones((count, k)), 0, ()
+    allowed = np.full(count, MAX_INFERENCE_STEPS)
+    sizes = [len(posts) for posts, _, _ in rectangles]
+    for rectangle, next_size in zip(rectangles, [*sizes[1:], 0]):
+        posts, terms, weights = map(_stacked, slow, rectangle) if slow else rectangle
+        affinity, amounts = by_term.take(terms, axis=0), result.take(posts, axis=0)
+        few = min(_FEW_POSTS, _CARRIED_PER_POST * next_size)
+        moving, steps, first_ceiling = np.ones(len(posts), bool), 0, allowed[posts].min()
+        while (left := np.count_nonzero(moving)) > few:
+            if 5 * left < 4 * len(posts):
+                state = _rows_where(moving, posts, terms, weights, affinity, amounts, moving)
+                posts, terms, weights, affinity, amounts, moving = state
+            amounts, moved = _step(affinity, weights, amounts)
+            stops, steps = moving & (moved < k * INFERENCE_TOLERANCE), steps + 1
+            if steps >= first_ceiling:
+                spent = moving & ~stops & (allowed[posts] <= steps)
+                stops, unsettled = stops | spent, unsettled + np.count_nonzero(spent)
+            stopped, final = _rows_where(stops, posts, amounts)
+            result[stopped], moving = final, moving ^ stops
+        *slow, so_far = _rows_where(moving, posts, terms, weights, amounts)
+        result[slow[0]] = so_far
+        allowed[slow[0]] -= steps
+    return result, unsettled
+
+
+def _step(
+    affinity: np.ndarray, weights: np.ndarray, amounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The posts' next amounts, and how far each post has moved."""
+    leaning, k = exp_digamma(amounts), amounts.shape[1]
+    scaled = _per_term(affinity, leaning)
+    following = (np.divide(weights, scaled, out=scaled)[:, None, :] @ affinity)[:, 0]
+    following *= leaning
+    following += 1 / k
+    change = np.subtract(following, amounts, out=leaning)
+    return following, np.abs(change, out=change) @ np.ones(k)
+
+
+def _per_term(cells: np.ndarray, by_topic: np.ndarray) -> np.ndarray:
+    """For each post and term, the sum of its cells as weighted by the post's numbers per topic."""
+    return (cells @ by_topic[:, :, None])[:, :, 0]
+
+
+def _rows_where(wanted: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    (places,) = wanted.nonzero()
+    return [own.take(places, axis=0) for own in arrays]
+
+
+def _stacked(narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """The posts of both arrays. Those with fewer terms are padded with zeros."""
+    if narrow.shape[1:] != wide.shape[1:]:
+        narrow = np.pad(narrow, [(0, 0), (0, wide.shape[1] - narrow.shape[1])])
+    return np.concatenate([narrow, wide])
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
-    """exp(digamma(x)) for x > 0, to five digits: a short series at x + 3, shifted back down."""
-    y = x + 2.5
-    series = y + (1 / 24 - 37 / 5760 / (y * y)) / y
-    return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+    """exp(digamma(x)) for x > 0, to five digits: a short series at x + 3, shifted back down.
+
+    The shift is -1/x - 1/(x + 1) - 1/(x + 2) over one denominator, since dividing is slow.
+    """
+    y, product = x + 2.5, x + 2
+    product *= x
+    shift = product * -3
+    shift -= 2
+    product *= x + 1
+    shift /= product
+    inverse = np.divide(1, y, out=product)
+    series = np.square(inverse)
+    series *= -37 / 5760
+    series += 1 / 24
+    series *= inverse
+    series += y
+    series *= np.exp(shift, out=shift)
+    return series
