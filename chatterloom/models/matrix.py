@@ -10,12 +10,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterloom.functions.columns import constant
 from chatterloom.functions.numbers import total
 from chatterloom.models.sparse import SparseRows
 from chatterloom.models.vocabulary import Vocabulary
@@ -24,6 +26,7 @@ from chatterloom.sources.scratch import checkpointed
 SUMS_PER_TASK = 32
 BYTES_PER_PARTITION = 256 << 20
 
+_IDS_PER_PARTITION = 1 << 33
 _BLOCK_FIELDS = {"lengths": np.int32, "columns": np.int32, "values": np.float64}
 
 
@@ -84,14 +87,23 @@ class TermMatrix:
 
 
 def _filled(blocks: DataFrame) -> tuple[DataFrame, int]:
-    """The blocks in few, full partitions, since each partition sends a term-sized sum per pass."""
-    partitions = blocks.rdd.getNumPartitions()
+    """The blocks in few, equally full partitions, as many for each core.
+
+    Each partition sends a term-sized sum per pass, and every pass waits for the fullest one.
+    """
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    if partitions <= cores:
-        return blocks, partitions
-    size = blocks.agg(total(sum(map(F.octet_length, _BLOCK_FIELDS)))).first()[0]
-    partitions = min(partitions, max(cores, math.ceil(size / BYTES_PER_PARTITION)))
-    return blocks.coalesce(partitions), partitions
+    held = blocks.groupBy(F.spark_partition_id()).agg(
+        F.count("*"), total(sum(map(F.octet_length, _BLOCK_FIELDS)))
+    )
+    counts, size = [0] * blocks.rdd.getNumPartitions(), 0
+    for partition, own_count, own_size in held.collect():
+        counts[partition], size = own_count, size + own_size
+    waves = math.ceil(size / (cores * BYTES_PER_PARTITION))
+    partitions = max(1, min(sum(counts), cores * waves))
+    earlier = constant([0, *accumulate(counts)], "array<bigint>")[F.spark_partition_id()]
+    number = earlier + F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    addressed = blocks.withColumn("target", (number % partitions).cast("int"))
+    return addressed.repartitionById(partitions, "target").drop("target"), partitions
 
 
 def _packed(array: np.ndarray, dtype: type = np.float64) -> list[bytes]:
