@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+POSTINGS_PER_LIST = 256
+
 
 class TermCounts(NamedTuple):
     """Text `texts[i]` uses the term `terms[codes[i]]` `uses[i]` times; ordered by text and code."""
@@ -38,7 +40,10 @@ def count_terms(token_lists: pa.Array, terms: pa.Array | None = None) -> TermCou
 
 
 def invert(token_lists: pa.Array, owners: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
-    """Each distinct token with its postings: the owners of its texts, with its `positions`."""
+    """Tokens with lists of their postings: the owners of a token's texts, with its `positions`.
+
+    A token with more than `POSTINGS_PER_LIST` postings comes as often as it takes to list all.
+    """
     tokens, texts = _flattened(token_lists)
     positions = np.arange(len(texts)) - np.searchsorted(texts, texts)
     encoded = tokens.dictionary_encode()
@@ -46,7 +51,10 @@ def invert(token_lists: pa.Array, owners: pa.RecordBatch) -> tuple[pa.Array, pa.
     codes, texts = encoded.indices.to_numpy()[order], texts[order]
     firsts, placed = _runs(codes * np.int64(len(owners)) + texts, positions[order].astype(np.int32))
     postings = owners.take(texts[firsts]).append_column("positions", placed)
-    return encoded.dictionary, _runs(codes[firsts], postings.to_struct_array())[1]
+    codes, places = codes[firsts], np.arange(len(firsts))
+    in_list = (places - np.searchsorted(codes, codes)) % POSTINGS_PER_LIST
+    starts, lists = _runs(places - in_list, postings.to_struct_array())
+    return encoded.dictionary.take(codes[starts]), lists
 
 
 def _runs(keys: np.ndarray, values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:

@@ -19,7 +19,6 @@ from chatterloom.functions.columns import bucket_of, constant, dictionary, with_
 from chatterloom.functions.tokens import search_tokens
 from chatterloom.operators.joins import join_lookup
 from chatterloom.operators.phrases import with_contained
-from chatterloom.sources.scratch import checkpointed
 
 INDEXED_FIELDS = ("clean_text", "keyword", "platform")
 INDEX_FOLDERS = ("field", "token_bucket")
@@ -88,9 +87,10 @@ def look_up(
 def build_index(texts: DataFrame) -> DataFrame:
     """The positional inverted index of the posts, to be written in folders by `INDEX_FOLDERS`.
 
-    A row lists one token's postings in one batch of posts, so only lists are shuffled and sorted,
-    and none grows without bound. A token's lists lie together in one file, or in neighbouring files
-    if it is very common. Postings carry platform and keyword, so hits need no join to the posts.
+    A row lists up to a few hundred postings of one token, and further rows list the rest.
+    Lists differ widely in size, so each folder is dealt out to tasks by its bytes, not its rows: a
+    larger corpus gets more files, each sorted by token. Postings carry platform and keyword, so
+    hits need no join to the posts.
     """
     tokens = [search_tokens(F.col(field)).alias(f"{field}_tokens") for field in INDEXED_FIELDS]
     lists = (
@@ -98,8 +98,7 @@ def build_index(texts: DataFrame) -> DataFrame:
         .mapInArrow(_posting_lists, _POSTING_LISTS)
         .withColumn("token_bucket", token_bucket(F.col("token")))
     )
-    order, spread = [*INDEX_FOLDERS, "token"], F.get("postings", 0)["row_id"]
-    return checkpointed(lists).repartitionByRange(*order, spread).sortWithinPartitions(*order)
+    return lists.hint("rebalance", *INDEX_FOLDERS).sortWithinPartitions(*INDEX_FOLDERS, "token")
 
 
 def token_bucket(token: Column) -> Column:
