@@ -67,24 +67,32 @@ def non_negative_least_squares(
 
     Each row stops on its own, so its solution doesn't depend on the rows that it is solved with.
     """
-    solution = np.zeros(targets.shape)
-    unsolved = np.arange(len(targets))
-    amounts, slack = solution.T.copy(), targets.T.copy()
+    solution, diagonal = np.zeros(targets.shape), np.diag(gram)
+    divisors = np.where(diagonal == 0, 1, diagonal)[:, None]
+    pulls = np.divide(gram.T - np.diag(diagonal), divisors, order="C")
+    alone = np.divide(targets.T, divisors, order="C")
+    rows, going = np.arange(len(targets)), np.ones(len(targets), bool)
+    amounts = np.zeros(alone.shape)
     for _ in range(_MAX_SWEEPS):
-        moved = np.zeros(len(unsolved))
-        for j in np.flatnonzero(np.diag(gram)):
-            step = np.maximum(slack[j] / gram[j, j], -amounts[j])
-            amounts[j] += step
-            slack -= gram[j, :, None] * step
-            moved += np.abs(step)
-        solution[unsolved] = amounts.T
-        going = moved > precision * amounts.max(axis=0)
+        kept = np.flatnonzero(going)
+        if len(kept) == 1 or 2 * len(kept) < len(rows):
+            # A lone row is doubled, or numpy would add it up in another order and round otherwise.
+            kept = kept.repeat(2) if len(kept) == 1 else kept
+            state = rows, amounts, alone, going
+            rows, amounts, alone, going = [own.take(kept, -1) for own in state]
+        moved = np.zeros(len(rows))
+        for j in np.flatnonzero(diagonal):
+            best = np.einsum("t,tp->p", pulls[j], amounts)
+            np.maximum(np.subtract(alone[j], best, out=best), 0, out=best)
+            moved += np.abs(best - amounts[j])
+            amounts[j] = best
+        stops = np.flatnonzero(going & ~(moved > precision * amounts.max(axis=0)))
+        solution[rows[stops]], going[stops] = amounts.take(stops, axis=1).T, False
         if not going.any():
             break
-        unsolved = unsolved[going]
-        amounts, slack = amounts.compress(going, axis=1), slack.compress(going, axis=1)
     else:
-        log.warning("%d rows were still moving after %d sweeps", len(unsolved), _MAX_SWEEPS)
+        solution[rows[going]] = amounts[:, going].T
+        log.warning("%d rows were still moving after %d sweeps", len(set(rows[going])), _MAX_SWEEPS)
     return solution
 
 

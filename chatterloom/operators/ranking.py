@@ -66,6 +66,9 @@ def with_running_total(
 
     sliced = _with_slice(rows, value, by, cuts)
     placed = join_lookup(sliced, _slice_offsets(sliced, by, amount), ["_slice"])
+    # Left to itself, Spark would merge slices by their bytes, whatever work follows on each row.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    placed = placed.repartition(cores + len(cuts) // _SLICES_PER_PARTITION, "_slice")
     preceding = F.col("_offset") + earlier(Window.partitionBy("_slice"))
     return placed.select(*rows.columns, preceding.alias("preceding"), "group_total")
 

@@ -90,3 +90,10 @@ def test_sheet_takes_all_of_a_small_platform_and_depends_only_on_the_seed(posts)
     assert [row[0] for row in sheet] == ["image"] * 5 + ["quiet"] * 2 + ["solo"] + ["video"] * 5
     assert sheet == tuples(sampling.labelling_sheet(candidates.repartition(3), per_platform=5))
     assert sheet != tuples(sampling.labelling_sheet(candidates, per_platform=5, seed=1))
+
+
+def test_more_rows_are_numbered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MIN_SLICE_ROWS", 10)
+    few, many = (ranking.with_row_number(spark.range(size), "place", "id") for size in (100, 1_200))
+    assert many.rdd.getNumPartitions() > 2 * few.rdd.getNumPartitions()
+    assert tuples(many) == [(number, number) for number in range(1_200)]
