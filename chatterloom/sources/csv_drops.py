@@ -5,6 +5,7 @@ whole; built-in expressions cut it into records and fields, match the header and
 """
 
 import codecs
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from chatterloom.functions.text import trim
 from chatterloom.sources.csv_files import BYTE_ORDER_MARK, parse_as
 from chatterloom.sources.schemas import SOURCES, Source
 
+DECODED_BYTES = 1 << 20
+
 # Only a quote that opens a field quotes anything, and only LF or CRLF ends a record.
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -118,12 +121,24 @@ def _fields(record: Column) -> Column:
     return F.transform(written, value)
 
 
-def _decode(contents: pa.Array, charsets: pa.Array) -> pa.Array:
-    def decoded(content: bytes, charset: str) -> str | None:
-        try:
-            text = content.removeprefix(codecs.BOM_UTF8).decode(charset, errors="replace")
-        except LookupError:
-            return None
-        return text.removeprefix(BYTE_ORDER_MARK)
-
-    return pa.array(list(map(decoded, contents.to_pylist(), charsets.to_pylist())), pa.string())
+def _decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The files' texts, sent back every `DECODED_BYTES`, so that a batch is never copied whole."""
+    for contents, charsets in batches:
+        texts, size = [], 0
+        for cell, charset in zip(contents, charsets.to_pylist()):
+            content = cell.as_py()
+            texts.append(_decoded(content, charset))
+            size += len(content)
+            if size >= DECODED_BYTES:
+                yield pa.array(texts, pa.string())
+                texts, size = [], 0
+        if texts:
+            yield pa.array(texts, pa.string())
+
+
+def _decoded(content: bytes, charset: str) -> str | None:
+    try:
+        text = content.removeprefix(codecs.BOM_UTF8).decode(charset, errors="replace")
+    except LookupError:
+        return None
+    return text.removeprefix(BYTE_ORDER_MARK)

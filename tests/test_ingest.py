@@ -4,14 +4,17 @@ import csv
 import io
 import json
 import re
+import tracemalloc
 from datetime import date, datetime
 from pathlib import PurePosixPath
 
+import pyarrow as pa
 import pytest
 
 from chatterloom.jobs import collect, daily, load_csv
 from chatterloom.operators import joins, masters
 from chatterloom.plans import cleaning, ingest
+from chatterloom.sources import csv_drops
 from chatterloom.sources.csv_drops import split_records
 from chatterloom.sources.responses import failures, fetched_rows, parse_responses
 from chatterloom.sources.schemas import IMAGE, SHORT, VIDEO
@@ -291,3 +294,17 @@ def test_every_response_that_does_not_parse_is_listed_as_failed(dataset):
     failed = dataset.rows(ingest.failed_responses)
     listed = sorted(row["response_id"] for row in failed if row["failure"] == "invalid_json")
     assert listed == sorted(row["response_id"] for row in broken) != []
+
+
+def test_decoding_holds_only_a_few_files_of_a_batch_at_a_time():
+    text, files = "caf\xe9 \N{ROCKET}\n" * 5_000, 500
+    batch = pa.array([text.encode()] * files), pa.array(["utf-8", "no-such-charset"] * (files // 2))
+    tracemalloc.start()
+    try:
+        parts = csv_drops._decode(iter([batch]))
+        decoded = [own.as_py() and own.as_py() == text for part in parts for own in part]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert decoded == [True, None] * (files // 2)
+    assert peak < batch[0].nbytes / 4
