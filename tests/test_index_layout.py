@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chatterloom.jobs import serving
 from chatterloom.operators import search
+from chatterloom.operators.boolean_search import find_posts
 
 POSTS = 60_000
 
@@ -24,3 +26,10 @@ def test_no_task_sorts_all_postings_of_a_common_token(texts):
     postings = [count for _, count in per_task.agg(F.sum(F.size("postings"))).collect()]
     assert sum(postings) == 4 * POSTS
     assert max(postings) < POSTS / 2
+
+
+def test_a_common_token_has_many_short_lists_that_lose_no_post(texts, warehouse):
+    with warehouse.release() as release:
+        index = serving.store_index(release, texts.where("row_id < 3000"))
+    assert index.agg(F.max(F.size("postings"))).first()[0] <= 256
+    assert find_posts(index, 'platform:video AND "common w"* NOT w7').count() == 2_999
