@@ -30,7 +30,8 @@ def store_features(release: Release, featured: DataFrame) -> DataFrame:
 
 def store_index(release: Release, texts: DataFrame) -> DataFrame:
     """Replace the full-text index."""
-    return release.replace(FULLTEXT_INDEX, search.build_index(texts), search.INDEX_FOLDERS)
+    index = search.build_index(texts)
+    return release.replace(FULLTEXT_INDEX, index, search.INDEX_FOLDERS, **search.INDEX_OPTIONS)
 
 
 def store_model_results(release: Release, published: Snapshot | None = None) -> None:

@@ -34,6 +34,7 @@ FACETS = (
 )
 INLINE_PHRASES = 1_000
 SCANNED_PHRASES = 100
+INDEX_OPTIONS = {"parquet.page.row.count.limit": 2_000}
 
 _BUCKETS = 16
 _PAGES = 4_000

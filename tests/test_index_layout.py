@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chatterloom.jobs import serving
 from chatterloom.operators import search
 from chatterloom.operators.boolean_search import find_posts
+from tests.support import rows_by_step, tuples
 
 POSTS = 60_000
 
@@ -33,3 +34,14 @@ def test_a_common_token_has_many_short_lists_that_lose_no_post(texts, warehouse)
         index = serving.store_index(release, texts.where("row_id < 3000"))
     assert index.agg(F.max(F.size("postings"))).first()[0] <= 256
     assert find_posts(index, 'platform:video AND "common w"* NOT w7').count() == 2_999
+
+
+def test_a_search_skips_most_pages_of_its_folder(spark, frame, warehouse):
+    texts = spark.range(160_000).selectExpr(
+        "id AS row_id", "'' AS platform", "'' AS keyword", "'w' || id AS clean_text"
+    )
+    with warehouse.release() as release:
+        index = serving.store_index(release, texts)
+    found = search.search(index, frame("search_phrase string", ["w77"]))
+    assert tuples(found) == [("w77", 77, "", 1)]
+    assert rows_by_step(found)["Scan parquet"] <= 4_000
