@@ -5,6 +5,7 @@ trailing `*` makes its last token a prefix. `field:` confines the next word, phr
 `NOT` (left without right) binds tightest, then `AND`, then `OR`, each from the left.
 """
 
+import math
 import operator
 import re
 from functools import reduce
@@ -13,10 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterloom.functions.numbers import total
 from chatterloom.functions.tokens import search_tokens
 from chatterloom.operators.search import INDEXED_FIELDS, token_bucket
 from chatterloom.sources.tables import small_table
 
+POSITIONS_PER_TASK = 250_000
+
 _SYMBOL = re.compile(r'"[^"]*"\*?|[^\s()":*]+[:*]?|\S')
 # From the loosest to the tightest.
 _OPERATORS = {"OR": operator.or_, "AND": operator.and_, "NOT": lambda left, right: left & ~right}
@@ -36,6 +40,7 @@ def find_posts(index: DataFrame, expression: str) -> DataFrame:
     """The `row_id`, `platform` and `keyword` of each post that the expression matches, once.
 
     Only the lists of the expression's tokens are read, and only their entries are shuffled, once.
+    The lists are measured first to size the tasks, so the index should be a stored one.
     """
     reader = _Reader(expression)
     condition = reader.whole()
@@ -51,11 +56,13 @@ def find_posts(index: DataFrame, expression: str) -> DataFrame:
             wanted.append(F.col("field").isin(*term.fields) & _is_token(token, is_prefix))
             use = {"term": number, "length": len(tokens), "step": step}
             uses.append(F.when(wanted[-1], F.struct(*(F.lit(v).alias(k) for k, v in use.items()))))
+    lists = index.where(reduce(operator.or_, wanted)).select(
+        "field", "postings", F.array_compact(F.array(uses)).alias("uses")
+    )
     return (
-        index.where(reduce(operator.or_, wanted))
-        .select("field", "postings", F.inline(F.array_compact(F.array(uses))))
+        lists.select("field", "postings", F.inline("uses"))
         .select("field", "term", "length", "step", F.inline("postings"))
-        .repartition("row_id")
+        .repartition(_matching_tasks(lists), "row_id")
         .withColumn("position", F.explode("positions"))
         .groupBy(*_POST, "field", "term", "length", F.col("position") - F.col("step"))
         .count()
@@ -67,6 +74,16 @@ def find_posts(index: DataFrame, expression: str) -> DataFrame:
     )
 
 
+def _matching_tasks(lists: DataFrame) -> int:
+    """How many tasks it takes for each to match about `POSITIONS_PER_TASK` positions at most.
+
+    A task holds a group per position and use of a token. Left to itself, Spark sizes tasks by their
+    compressed bytes, which take twenty times the room or more as such groups.
+    """
+    positions = F.size(F.flatten("postings.positions")).cast("long") * F.size("uses")
+    return max(math.ceil(lists.agg(total(positions)).first()[0] / POSITIONS_PER_TASK), 1)
+
+
 def _is_token(token: str, is_prefix: bool) -> Column:
     if is_prefix:
         return F.col("token").startswith(token)

@@ -1,6 +1,7 @@
 """The feature store, its lookups and its full-text search."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from chatterloom.operators.features import with_sentiment
 from chatterloom.operators.joins import union_all
 from chatterloom.operators.trends import days_before
 from chatterloom.plans.inputs import Inputs
+from chatterloom.session import concurrently
 from chatterloom.sources.scratch import staged
 
 SAVED_SEARCHES = (
@@ -93,9 +95,10 @@ def fulltext_boolean_search(
 ) -> DataFrame:
     """The posts that each search expression finds in the stored index, by its number from 1."""
     index = _stored_index(Inputs(spark, data_dir))
+    found = concurrently(spark, [partial(find_posts, index, expression) for expression in searches])
     return union_all(
-        find_posts(index, expression).select(F.lit(number).alias("search_no"), "*")
-        for number, expression in enumerate(searches, start=1)
+        posts.select(F.lit(number).alias("search_no"), "*")
+        for number, posts in enumerate(found, start=1)
     )
 
 

@@ -1,5 +1,7 @@
 """The sizes of the tasks, rows and pages of the full-text index."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,19 @@ def test_a_search_skips_most_pages_of_its_folder(spark, frame, warehouse):
     found = search.search(index, frame("search_phrase string", ["w77"]))
     assert tuples(found) == [("w77", 77, "", 1)]
     assert rows_by_step(found)["Scan parquet"] <= 4_000
+
+
+@pytest.mark.parametrize("posts", [1_000, 4_000])
+def test_more_matches_make_more_search_tasks_not_larger_ones(spark, warehouse, posts):
+    # Made-up posts that repeat one word, so that their positions compress to almost nothing.
+    repeats = 250
+    texts = spark.range(posts).selectExpr(
+        "id AS row_id", "'' AS platform", "'' AS keyword", f"repeat('no ', {repeats}) AS clean_text"
+    )
+    with warehouse.release() as release:
+        index = serving.store_index(release, texts)
+    for expression, uses in {"no": 1, '"no n"*': 2}.items():
+        found = tuples(find_posts(index, expression).select("row_id", F.spark_partition_id()))
+        assert [row_id for row_id, _ in found] == list(range(posts))
+        assert max(Counter(task for _, task in found).values()) * repeats * uses < 300_000
+    assert tuples(find_posts(index, "absent")) == []
